@@ -1,0 +1,142 @@
+"""Jobs that report on running totals batch by batch.
+
+A straggler changes the totals of its own batch and of every later one. Each trigger therefore recomputes
+the batches from its oldest message on and revises just those; with punctual input that is the newest batch.
+"""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordweir.operators.counts import count_words
+from wordweir.operators.keyed import reduce_by_key, reducer
+from wordweir.operators.running import full_snapshots, leaderboards, merge_spells, threshold_crossings, total_changes
+from wordweir.sinks.tables import Snapshot, Table, Transaction
+from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob
+
+_COUNT_KEY = ["topic", "batch_id", "word"]
+
+TOTALS = Table("totals", "topic STRING, word STRING, cnt BIGINT", merge=reducer(["topic", "word"], cnt=F.sum))
+CHANGES = Table(
+    "changes", "topic STRING, batch_id BIGINT, word STRING, added BIGINT, old_cnt BIGINT, cnt BIGINT", clock="batch_id"
+)
+BATCHES = Table("batches", "topic STRING, batch_id BIGINT", merge=lambda rows: rows.distinct())
+
+
+class ChangeFeed(MessageJob):
+    """Emit the totals per topic and word that each batch changed."""
+
+    table = CHANGES
+
+    def __init__(self, spark: SparkSession, location: str, interval: int = LONG_INTERVAL):
+        super().__init__(spark, location, interval)
+
+    def result(self) -> DataFrame:
+        """The job's report as of the newest commit."""
+        return self.tables.read(self.table)
+
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        self._advance(delivery, transaction)
+
+    def _advance(self, delivery: Delivery, transaction: Transaction) -> tuple[DataFrame, DataFrame]:
+        """Update totals and changes. Returns the totals before the delivery's first batch, and the changes since."""
+        since = delivery.first_batch
+        counts = count_words(delivery.messages, "topic", "batch_id")
+        opening = counts.limit(0)
+        if transaction.has(CHANGES):
+            opening, reopened = _rewind(transaction, since)
+            counts = reduce_by_key(counts.unionByName(reopened), _COUNT_KEY, cnt=F.sum).unionByName(opening)
+        changes = transaction.revise(CHANGES, total_changes(counts).where(F.col("batch_id") >= since), since)
+        transaction.append(TOTALS, count_words(delivery.messages, "topic"))
+        return opening, changes
+
+
+def _rewind(snapshot: Snapshot, since: int) -> tuple[DataFrame, DataFrame]:
+    """Split the totals into their value before batch ``since``, dated one batch earlier, and the later counts."""
+    reopened = snapshot.read(CHANGES).where(F.col("batch_id") >= since).select(*_COUNT_KEY, F.col("added").alias("cnt"))
+    undone = snapshot.read(TOTALS).unionByName(reopened.select("topic", "word", (-F.col("cnt")).alias("cnt")))
+    opening = TOTALS.merge(undone).where(F.col("cnt") > 0).withColumn("batch_id", F.lit(since - 1).cast("long"))
+    return opening, reopened
+
+
+class ThresholdAlerts(ChangeFeed):
+    """Keep one alert for each power of ten that a total has reached."""
+
+    table = Table("alerts", "topic STRING, word STRING, threshold BIGINT, batch_id BIGINT, cnt BIGINT", clock="batch_id")
+
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        _, changes = self._advance(delivery, transaction)
+        transaction.revise(self.table, threshold_crossings(changes), delivery.first_batch)
+
+
+class _ReportOnAllTotals(ChangeFeed):
+    """A report after every batch with messages, which also covers the totals that the batch left untouched."""
+
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        since = delivery.first_batch
+        opening, changes = self._advance(delivery, transaction)
+        transaction.append(BATCHES, delivery.messages.select("topic", "batch_id").distinct())
+        # Like the opening totals, all older batches stand in as a single batch just before the first revised one.
+        batches = transaction.read(BATCHES).withColumn("batch_id", F.greatest("batch_id", F.lit(since - 1))).distinct()
+        report = self.report(opening.unionByName(changes.select(*opening.columns)), batches)
+        transaction.revise(self.table, report.where(F.col("batch_id") >= since), since)
+
+    @abstractmethod
+    def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
+        """The rows for ``batches``, given every total as of each batch that changed it."""
+
+
+class FullSnapshots(_ReportOnAllTotals):
+    """Write the complete table of totals after every batch."""
+
+    table = Table("snapshots", "topic STRING, batch_id BIGINT, word STRING, cnt BIGINT", clock="batch_id")
+
+    def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
+        return full_snapshots(changes, batches)
+
+
+class Leaderboards(_ReportOnAllTotals):
+    """Write each topic's ten highest totals after every batch."""
+
+    table = Table("leaderboards", "topic STRING, batch_id BIGINT, place INT, word STRING, cnt BIGINT", clock="batch_id")
+
+    def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
+        return leaderboards(changes, batches)
+
+
+class ExpiringTotals(MessageJob):
+    """Running totals in bounded state: a word unseen for ``idle_batches`` is retired and later starts anew."""
+
+    _SPELL = "word STRING, first_batch_id BIGINT, last_batch_id BIGINT, cnt BIGINT"
+    LIVE = Table("live_totals", _SPELL)
+    RETIRED = Table("retired_totals", _SPELL, clock="last_batch_id")
+
+    def __init__(self, spark: SparkSession, location: str, idle_batches: int, interval: int = LONG_INTERVAL):
+        super().__init__(spark, location, interval)
+        self.idle_batches = idle_batches
+
+    def result(self) -> DataFrame:
+        """Live and retired totals, told apart by ``retired``."""
+        snapshot = self.tables.snapshot()
+        live = snapshot.read(self.LIVE).withColumn("retired", F.lit(False))
+        return live.unionByName(snapshot.read(self.RETIRED).withColumn("retired", F.lit(True)))
+
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        newest = max(delivery.last_batch, transaction.notes.get("newest_batch", delivery.last_batch))
+        # A straggler may show that a retired word was not idle after all; totals within its reach are reopened.
+        reach = delivery.first_batch - self.idle_batches
+        reopened = transaction.read(self.RETIRED).where(F.col("last_batch_id") >= reach)
+        seen = count_words(delivery.messages, "batch_id").select(
+            "word", F.col("batch_id").alias("first_batch_id"), F.col("batch_id").alias("last_batch_id"), "cnt"
+        )
+        spells = merge_spells(seen.union(transaction.read(self.LIVE)).union(reopened), self.idle_batches).persist()
+        try:
+            is_idle = F.col("last_batch_id") <= newest - self.idle_batches
+            transaction.revise(self.RETIRED, spells.where(is_idle), reach)
+            transaction.replace(self.LIVE, spells.where(~is_idle))
+        finally:
+            spells.unpersist()
+        transaction.notes["newest_batch"] = newest
