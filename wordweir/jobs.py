@@ -9,41 +9,21 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout
-from wordweir.operators.counts import count_words
-from wordweir.operators.keyed import reducer
 from wordweir.operators.offsets import load_positions
 from wordweir.operators.positions import resume_from
 from wordweir.sinks import store
-from wordweir.sinks.preview import Show, preview_batches, show_on_console
-from wordweir.sinks.tables import Table, TableSet, Transaction
+from wordweir.sinks.preview import Show, show_on_console
+from wordweir.sinks.services import Connect, Mirror
+from wordweir.sinks.tables import TableSet
 from wordweir.sources.messages import MessageSource
-from wordweir.streaming.consumers import DurableCounters, Relay
-from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL, Delivery, MessageJob
+from wordweir.streaming.batch_counts import BatchCounts
+from wordweir.streaming.consumers import Consumer, DurableCounters, Relay
+from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL
 from wordweir.streaming.stateful import RunningTotals
 
 
-class BatchCounts(MessageJob):
-    """Counts the words within each batch and shows the leading ones. Nothing carries over between batches."""
-
-    COUNTS = Table("batch_counts", "batch_id BIGINT, word STRING, cnt BIGINT", merge=reducer(["batch_id", "word"], cnt=F.sum))
-
-    def __init__(self, spark: SparkSession, location: str, interval: int = SHORT_INTERVAL, show: Show | None = None):
-        super().__init__(spark, location, interval)
-        self.show = show
-
-    def result(self) -> DataFrame:
-        """The committed counts by batch and word."""
-        return self.tables.read(self.COUNTS)
-
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        counts = transaction.append(self.COUNTS, count_words(delivery.messages, "batch_id"))
-        if self.show:
-            preview_batches(counts, self.show)
-
-
 def count_batches(
     spark: SparkSession,
     source: MessageSource,
@@ -93,14 +73,16 @@ def relay(
     layout: Layout,
     interval: int = SHORT_INTERVAL,
     stored: DataFrame | None = None,
+    service: Connect | None = None,
     live: bool = False,
 ) -> Relay:
     """Pass every message value to ``output`` and commit the group's offsets after it.
 
     ``stored`` holds the entries that the job's store starts with; it is read on the first run only.
+    Committed offsets are also published to ``service``, if one is given.
     """
     job = Relay(spark, output, group, topics, layout, interval)
-    job.consume(source, stored, live=live)
+    _consume(job, source, stored, service, live)
     return job
 
 
@@ -113,17 +95,27 @@ def count_durably(
     store_location: str,
     interval: int = SHORT_INTERVAL,
     stored: DataFrame | None = None,
+    service: Connect | None = None,
     live: bool = False,
 ) -> DurableCounters:
     """Add word counts to the counters of a flat store, committing them together with the group's offsets.
 
     ``stored`` holds the entries that the store starts with; it is read on the first run only.
+    Committed counters and offsets are also published to ``service``, if one is given.
     """
     job = DurableCounters(spark, store_location, group, topics, KEY_LAYOUT, interval)
-    job.consume(source, stored, live=live)
+    _consume(job, source, stored, service, live)
     return job
 
 
+def _consume(job: Consumer, source: MessageSource, stored: DataFrame | None, service: Connect | None, live: bool) -> None:
+    if service is not None:
+        mirror = Mirror(job.tables, service)
+        mirror.sync()
+        job.after_commit.append(mirror.sync)
+    job.consume(source, stored, live=live)
+
+
 def subscribe(
     progress: TableSet,
     source: MessageSource,

@@ -23,7 +23,7 @@ from wordweir.sinks.tables import Table, TableSet
 FLAT_STORE = Table("kv_entries", STORE_ENTRIES)
 TREE_STORE = Table("tree_nodes", STORE_ENTRIES)
 QUARANTINE = Table("quarantine", f"{STORE_ENTRIES}, reason STRING")
-TOPIC_TOTALS = Table("topic_totals", "topic STRING, word STRING, cnt BIGINT", sort_by=("topic", "word"))
+TOPIC_TOTALS = Table("topic_totals", "topic STRING, word STRING, cnt BIGINT", sort_by=("topic",))
 TYPED_OFFSETS = Table("offsets", "group_id STRING, topic STRING, partition_id INT, next_offset BIGINT")
 TYPED_COUNTERS = Table("counters", "word STRING, cnt BIGINT")
 MIGRATION = Table("migration", f"source_key STRING, next_offset BIGINT, {STORE_ENTRIES}, outcome STRING")
@@ -38,10 +38,10 @@ REWIND = Table("rewind", "word STRING, old_cnt BIGINT, removed BIGINT, cnt BIGIN
 def backfill_counts(log: DataFrame, location: str) -> DataFrame:
     """Write and return the totals per topic and word of a stored log.
 
-    Files cover narrow ranges of topic and word. Reading one topic skips the rest, a large topic is spread
-    over many files, and thousands of small ones do not get a folder each.
+    Every file is sorted by topic, so reading one topic skips the pages of the others. A large topic stays
+    spread over many files, and thousands of small ones do not get a folder each.
     """
-    counts = count_words(distinct_messages(log, "msg_value"), "topic").repartitionByRange(*TOPIC_TOTALS.sort_by)
+    counts = count_words(distinct_messages(log, "msg_value"), "topic")
     return TableSet(log.sparkSession, location).publish({TOPIC_TOTALS: counts}).read(TOPIC_TOTALS)
 
 

@@ -15,6 +15,12 @@ from wordweir.operators.keyed import reduce_by_key, top_by_key
 TOP_PLACES = 10
 
 
+def with_word_lists(messages: DataFrame) -> DataFrame:
+    """Replace ``msg_value`` by the list of its ``words`` and their number, ``word_total``."""
+    listed = messages.withColumn("words", split_words("msg_value")).drop("msg_value")
+    return listed.withColumn("word_total", F.zeroifnull(F.array_size("words")).cast("long"))
+
+
 def explode_words(messages: DataFrame, *keep: ColumnOrName, value: str = "msg_value") -> DataFrame:
     """One row per occurrence of a ``word``, beside the ``keep`` columns."""
     return messages.select(*keep, F.explode(split_words(value)).alias("word"))

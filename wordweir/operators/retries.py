@@ -15,44 +15,50 @@ from wordweir.functions.clock import MICROS_PER_SECOND, batch_of
 from wordweir.operators.counts import explode_words
 from wordweir.operators.keyed import reduce_by_key
 
-SEND = ["topic", "msg_key", "sent_at", "value_digest"]
+# A send is known by its time and a 128-bit digest of the rest, so that finding retries shuffles no text.
+SEND = ["sent_at", "digest_high", "digest_low"]
 
 
 def send_slots(messages: DataFrame, gap: int) -> DataFrame:
-    """One row per send and slot: its value, its ``messages`` and their first and last arrival."""
+    """One row per send and slot: its ``messages`` and their first and last arrival in microseconds."""
     arrival = F.unix_micros("arrived_at")
     return (
-        messages.where(F.col("sent_at").isNotNull())
-        .groupBy("topic", "msg_key", "sent_at", "msg_value", batch_of("arrived_at", gap).alias("slot"))
-        .agg(F.count("*").alias("messages"), F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival"))
-        .withColumn("value_digest", F.unhex(F.sha2("msg_value", 256)))
+        _with_send(messages)
+        .groupBy(*SEND, batch_of("arrived_at", gap).alias("slot"))
+        .agg(F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .drop("slot")
     )
 
 
-def count_without_retries(messages: DataFrame, slots: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
-    """By how much new messages change ``cnt`` (originals) and ``retry_cnt`` for each topic and word.
+def added_retries(slots: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
+    """For the sends that gain any, by how many ``retries`` new slots raise those among the ``earlier`` ones.
 
-    ``slots`` is ``send_slots`` of the messages, and ``earlier`` holds slots that were counted before, without
-    their values. A straggler can turn a message that was counted as an original into a retry, so a change
-    may be negative.
+    That can exceed the new messages: a straggler may turn a message that passed as an original into a retry.
     """
-    known = earlier.withColumns({"known_first": F.col("first_arrival"), "known_last": F.col("last_arrival")})
-    in_order = Window.partitionBy(*SEND).orderBy("first_arrival").rowsBetween(Window.unboundedPreceding, -1)
-
-    def is_original(first: str, last: str) -> Column:
-        follows_closely = F.col(first) - F.max(last).over(in_order) <= gap * MICROS_PER_SECOND
-        return (F.col(first).isNotNull() & ~F.coalesce(follows_closely, F.lit(False))).cast("long")
-
-    gained = is_original("first_arrival", "last_arrival") - is_original("known_first", "known_last")
-    whole_send = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    timed = slots.unionByName(known, allowMissingColumns=True).select(
-        "topic",
-        F.first("msg_value", ignorenulls=True).over(whole_send).alias("msg_value"),
-        gained.alias("cnt"),
-        (F.zeroifnull("messages") - gained).alias("retry_cnt"),
-    )
-    untimed = messages.where(F.col("sent_at").isNull()).select(
-        "topic", "msg_value", F.lit(1).alias("cnt"), F.lit(0).alias("retry_cnt")
-    )
-    words = explode_words(timed.unionByName(untimed), "topic", "cnt", "retry_cnt")
+    before = Window.partitionBy(*SEND).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+
+    def originals(counted: Column) -> Column:
+        follows_closely = F.col("first") - F.max(F.when(counted, F.col("last"))).over(before) <= gap * MICROS_PER_SECOND
+        return (counted & ~F.coalesce(follows_closely, F.lit(False))).cast("long")
+
+    is_new = F.col("is_new")
+    gained = F.when(is_new, F.col("messages")).otherwise(0) - originals(F.lit(True)) + originals(~is_new)
+    both = slots.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    changed = both.withColumn("retries", gained).where(F.col("retries") != 0)
+    return reduce_by_key(changed, SEND, retries=F.sum)
+
+
+def count_without_retries(messages: DataFrame, retries: DataFrame) -> DataFrame:
+    """Per topic and word, what messages and their ``added_retries`` add to ``cnt`` and to ``retry_cnt``."""
+    texts = _with_send(messages).join(retries, SEND).select(*SEND, "topic", "msg_value", "retries").distinct()
+    moved = texts.select("topic", "msg_value", -F.col("retries"), "retries")
+    weighted = messages.select("topic", "msg_value", F.lit(1).alias("cnt"), F.lit(0).alias("retry_cnt")).union(moved)
+    words = explode_words(weighted, "topic", "cnt", "retry_cnt")
     return reduce_by_key(words, ["topic", "word"], cnt=F.sum, retry_cnt=F.sum)
+
+
+def _with_send(messages: DataFrame) -> DataFrame:
+    """The messages that have a sending time, and so can be retries, with the digest of their send."""
+    content = ["topic", F.col("msg_key").isNull(), "msg_key", F.col("msg_value").isNull(), "msg_value"]
+    digest = {"digest_high": F.xxhash64(*content), "digest_low": F.xxhash64(F.lit("low"), *reversed(content))}
+    return messages.where(F.col("sent_at").isNotNull()).withColumns(digest)

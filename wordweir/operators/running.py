@@ -51,23 +51,24 @@ def leaderboards(changes: DataFrame, batches: DataFrame, places: int = TOP_PLACE
     changed. Spark finds those few challengers; passing the board from batch to batch is all that is serial.
     """
     challengers = top_words(changes, ["topic", "batch_id"], places)
+    end_of_batch = {"place": F.lit(places + 1), "cnt": F.lit(0)}
     turns = (
-        challengers.unionByName(batches, allowMissingColumns=True)
+        challengers.unionByName(batches.withColumns(end_of_batch), allowMissingColumns=True)
         .repartition("topic")
-        .sortWithinPartitions("topic", "batch_id", F.asc_nulls_last("place"))
+        .sortWithinPartitions("topic", "batch_id", "place")
     )
 
     def pass_board_on(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_topic, board = None, {}
         for chunk in chunks:
+            columns = [values.to_numpy(zero_copy_only=False).tolist() for values in chunk.columns]
             standings = []
-            for topic, batch, place, word, total in zip(*chunk.to_pydict().values()):
+            for topic, batch, place, word, total in zip(*columns):
                 if topic != current_topic:
                     current_topic, board = topic, {}
-                if place is not None:
+                if place <= places:
                     board[word] = total
                 else:
-                    # The batch's own row has no place and comes after its challengers.
                     board = dict(sorted(board.items(), key=lambda entry: (-entry[1], entry[0]))[:places])
                     standings += [(topic, batch, rank, *entry) for rank, entry in enumerate(board.items(), 1)]
             if standings:

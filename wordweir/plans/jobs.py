@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweir import jobs
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout
+from wordweir.operators.offsets import both_stores
 from wordweir.plans import sql
 from wordweir.session import broadcast_if_small, work_folder
+from wordweir.sinks.services import dry_run_service, read_dry_run
 from wordweir.sources.messages import LogSource
-from wordweir.sources.tables import read_table, table_path
+from wordweir.sources.tables import read_stores, read_table, table_path
 
 SUBSCRIBED_AT = datetime.fromisoformat("2025-03-14 23:55:30+00:00")
 
@@ -121,18 +124,56 @@ def job_durable_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     ).entries()
 
 
+_TALLIED = f"""
+unread AS (
+    SELECT messages.* FROM messages LEFT JOIN kv_entries ON store_key = 'tally:notes:' || partition_id
+    WHERE topic = 'notes' AND coalesce(msg_offset >= {sql.number("store_value")}, true)),
+tallied AS (
+    SELECT 'wordcount:' || word AS store_key, (added + coalesce(cnt, 0))::VARCHAR AS store_value
+    FROM (SELECT word, count(*) AS added FROM (SELECT unnest(words) AS word FROM unread) GROUP BY word)
+    LEFT JOIN counters USING (word)
+    UNION ALL
+    SELECT 'tally:notes:' || partition_id, (max(msg_offset) + 1)::VARCHAR FROM unread GROUP BY partition_id)"""
+
 JOB_DURABLE_COUNTERS_SQL = sql.statement(
+    "SELECT * FROM tallied UNION ALL SELECT * FROM kv_entries ANTI JOIN tallied USING (store_key)",
+    sql.MESSAGES,
+    sql.COUNTERS,
+    _TALLIED,
+)
+
+
+def live_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of publishing: the entries that groups ``tally`` and ``relay-a`` would send to live services."""
+    source, folder = LogSource(table_path(data_dir, "message_log")), work_folder(spark, "store-sync")
+    flat, tree = read_stores(spark, data_dir)
+    jobs.count_durably(
+        spark,
+        source,
+        group="tally",
+        topics=["notes"],
+        store_location=f"{folder}/counters",
+        stored=flat,
+        service=partial(dry_run_service, f"{folder}/sent/key"),
+    )
+    jobs.relay(
+        spark,
+        source,
+        group="relay-a",
+        topics=["chatter"],
+        output=f"{folder}/relay",
+        layout=PATH_LAYOUT,
+        stored=tree,
+        service=partial(dry_run_service, f"{folder}/sent/path"),
+    )
+    return both_stores(read_dry_run(spark, f"{folder}/sent/key"), read_dry_run(spark, f"{folder}/sent/path"))
+
+
+LIVE_STORE_SYNC_SQL = sql.statement(
     f"""
-    unread AS (
-        SELECT messages.* FROM messages LEFT JOIN kv_entries ON store_key = 'tally:notes:' || partition_id
-        WHERE topic = 'notes' AND coalesce(msg_offset >= {sql.number("store_value")}, true)),
-    changed AS (
-        SELECT 'wordcount:' || word AS store_key, (added + coalesce(cnt, 0))::VARCHAR AS store_value
-        FROM (SELECT word, count(*) AS added FROM (SELECT unnest(words) AS word FROM unread) GROUP BY word)
-        LEFT JOIN counters USING (word)
-        UNION ALL
-        SELECT 'tally:notes:' || partition_id, (max(msg_offset) + 1)::VARCHAR FROM unread GROUP BY partition_id)
-    SELECT * FROM changed UNION ALL SELECT * FROM kv_entries ANTI JOIN changed USING (store_key)""",
+    SELECT *, 'key' AS layout FROM tallied
+    UNION ALL SELECT DISTINCT store_key, store_value, 'path' FROM ({JOB_RELAY_PATH_OFFSETS_SQL})""",
     sql.MESSAGES,
     sql.COUNTERS,
+    _TALLIED,
 )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.operators import classifier, graphs
+from wordweir.operators import classifier, graphs, themes
 from wordweir.operators.keyed import distinct_messages
 from wordweir.operators.vocabulary import forecast_vocabulary, vocabulary_curve
 from wordweir.plans import sql
@@ -18,6 +18,7 @@ from wordweir.sources.tables import read_table
 from wordweir.streaming.job import LONG_INTERVAL
 
 CENTRALITY_ITERATIONS = 10
+THEMES = 8
 CLASSIFIED_TOPICS = ["chatter", "notes", "alerts", "lookups"]
 TRAINED_UNTIL = datetime.fromisoformat("2025-03-15 00:03:00+00:00")
 
@@ -76,6 +77,12 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.TopicModel.load(saved).predict(distinct_messages(log.where(~is_training), "msg_value"))
 
 
+def message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to eight recurring themes of the log, each with its leading words and share of the messages with words."""
+    messages = distinct_messages(read_table(spark, data_dir, "message_log"), "msg_value")
+    return themes.describe_themes(themes.assign_themes(messages, themes.fit_themes(messages, THEMES)))
+
+
 def vocabulary_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how each topic's vocabulary grows, and forecast the counters needed at ten times the words."""
     messages = distinct_messages(read_table(spark, data_dir, "message_log"), "msg_value", "arrived_at")

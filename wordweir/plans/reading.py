@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.clock import batch_of
 from wordweir.functions.keys import KEY_LAYOUT
-from wordweir.functions.text import split_words, word_total
 from wordweir.jobs import subscribe
+from wordweir.operators.counts import with_word_lists
 from wordweir.operators.keyed import distinct_messages, reduce_by_key
 from wordweir.operators.offsets import group_entries
 from wordweir.operators.positions import only_listed
 from wordweir.plans import sql
-from wordweir.schemas import MESSAGE_ID, PARTITION
+from wordweir.schemas import PARTITION
 from wordweir.session import broadcast_if_small, materialize, work_folder
 from wordweir.sinks.export import export_in_order, folder_writer
 from wordweir.sources.messages import LogSource, decode
@@ -91,9 +91,7 @@ def raw_stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the list and the number of its words."""
-    return distinct_messages(read_table(spark, data_dir, "message_log"), "msg_value").select(
-        *MESSAGE_ID, split_words("msg_value").alias("words"), word_total("msg_value").alias("word_total")
-    )
+    return with_word_lists(distinct_messages(read_table(spark, data_dir, "message_log"), "msg_value"))
 
 
 TOKENIZE_MESSAGES_SQL = sql.statement(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +14,11 @@ from wordweir.session import work_folder
 from wordweir.sources.tables import read_table, stream_table
 from wordweir.streaming.history import ChangeFeed, ExpiringTotals, FullSnapshots, Leaderboards, ThresholdAlerts
 from wordweir.streaming.job import LONG_INTERVAL
-from wordweir.streaming.keyed_state import KeyedState, UpdateRule
+from wordweir.streaming.keyed_state import KeyedState, PythonState, UpdateRule
+from wordweir.streaming.outputs import BATCH_LOAD
 
 IDLE_BATCHES = 6
+RATE_MEMORY = 0.8
 
 _CHANGES = """
 changes AS (
@@ -149,6 +152,40 @@ CUSTOM_STATE_BY_KEY_SQL = sql.statement(
 )
 
 
+def _smooth_rate(_topic: tuple, batches: pd.DataFrame, old: tuple | None) -> tuple:
+    # A batch is weighted by its age, so one that is delivered late or in parts ends up with the same weight.
+    messages, last_batch, rate = old or (0, batches.batch_id.min(), 0.0)
+    newest = max(last_batch, batches.batch_id.max())
+    added = (1 - RATE_MEMORY) * (batches.messages * RATE_MEMORY ** (newest - batches.batch_id)).sum()
+    return int(messages + batches.messages.sum()), int(newest), float(rate * RATE_MEMORY ** (newest - last_batch) + added)
+
+
+def smoothed_topic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's exponentially smoothed messages per ten-second batch, kept by a rule written in Python."""
+    folder = work_folder(spark, "topic-rates")
+    job = PythonState(
+        spark,
+        f"{folder}/checkpoint",
+        f"{folder}/rates",
+        BATCH_LOAD,
+        key_schema="topic STRING",
+        state_schema="messages BIGINT, last_batch_id BIGINT, rate DOUBLE",
+        rule=_smooth_rate,
+    )
+    job.run(stream_table(spark, data_dir, "message_log"))
+    return job.result()
+
+
+SMOOTHED_TOPIC_RATES_SQL = sql.statement(
+    f"""
+    SELECT topic, count(*) AS messages, newest AS last_batch_id,
+           sum((1 - {RATE_MEMORY}) * pow({RATE_MEMORY}, newest - long_batch)) AS rate
+    FROM (SELECT topic, long_batch, max(long_batch) OVER (PARTITION BY topic) AS newest FROM messages)
+    GROUP BY topic, newest""",
+    sql.MESSAGES,
+)
+
+
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many totals each ten-second batch of a topic touches and adds."""
     messages = distinct_messages(read_table(spark, data_dir, "message_log"), "msg_value", "arrived_at")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 
+Result = TypeVar("Result")
+
 
 def build_session(name: str = "wordweir", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. The master and cluster sizes come from ``spark-submit`` or ``settings``."""
@@ -55,6 +60,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached within the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action at the same time as the block. Leaving the block waits for it and raises its error."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield outcome
+        outcome.result()
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A broadcast copy of ``rows`` if they prove small, so that a stream need not recompute them.
 

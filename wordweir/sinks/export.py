@@ -8,16 +8,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from itertools import groupby, pairwise
 from typing import NamedTuple
-from urllib.parse import urlsplit
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wordweir.sinks.task_files import task_file
+
 
 class Export(NamedTuple):
     """The messages of one partition within one batch."""
@@ -100,22 +98,11 @@ def _deliver(export: Export, slices: Iterator[tuple[Export, list[int], list[str
 
 @contextmanager
 def folder_writer(folder: str) -> Iterator[Write]:
-    """A writer that fills one file per task: for each slice a line of JSON naming it, then its lines.
-
-    The file gets its final name only when the task succeeds, so failed attempts add no duplicates.
-    """
-    address = urlsplit(folder)
-    if address.scheme in ("", "file"):
-        system, base = fs.LocalFileSystem(), address.path
-    else:
-        system, base = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    system.create_dir(base)
-    draft = f"{base}/_draft-{uuid4().hex}"
-    with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
+    """A writer that fills one file per task: for each slice a line of JSON that names it, then its lines."""
+    with task_file(folder, "txt") as stream:
 
         def write(export: Export, values: Sequence[str | None]) -> None:
             content = as_lines(values)
             stream.write(json.dumps({**export._asdict(), "bytes": len(content)}).encode() + b"\n" + content)
 
         yield write
-    system.move(draft, f"{base}/part-{TaskContext.get().partitionId():05d}.txt")

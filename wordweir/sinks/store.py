@@ -65,3 +65,8 @@ def entries(snapshot: Snapshot, prefix: str = "") -> DataFrame:
     return starting.join(changes, "store_key", "full").select(
         "store_key", F.coalesce(changed.cast("string"), "store_value").alias("store_value")
     )
+
+
+def changed_entries(snapshot: Snapshot, table: Table, earlier: Snapshot) -> DataFrame:
+    """The entries that ``OFFSETS`` or ``INCREMENTS`` has given a new value since an earlier snapshot."""
+    return entries(snapshot).join(snapshot.read_since(table, earlier).dropna(), "store_key", "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wordweir.functions.keys import COUNTER_PREFIX, KEY_LAYOUT, Layout
 from wordweir.operators.keyed import reduce_by_key
 from wordweir.operators.offsets import load_positions
-from wordweir.operators.positions import end_positions, resume_from
+from wordweir.operators.positions import resume_from
 from wordweir.schemas import GROUP_PARTITION
 from wordweir.sinks import store
 from wordweir.sinks.tables import Transaction
@@ -71,8 +71,8 @@ class Consumer(MessageJob):
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
         self.emit(delivery.messages, transaction)
         # With the offset as its own sequence number, a straggler never moves a partition backwards.
-        offsets = end_positions(delivery.messages).withColumns({"group_id": F.lit(self.group), "sequence": F.col("next_offset")})
-        store.set_offsets(transaction, offsets, self.layout)
+        offsets = delivery.end_positions().withColumn("sequence", F.col("next_offset"))
+        store.set_offsets(transaction, offsets.withColumn("group_id", F.lit(self.group)), self.layout)
 
     @abstractmethod
     def emit(self, messages: DataFrame, transaction: Transaction) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.functions.text import word_total
-from wordweir.operators.counts import explode_words
+from wordweir.operators.counts import count_words
 from wordweir.operators.keyed import reduce_by_key
+from wordweir.session import cached
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob
 
@@ -43,10 +43,10 @@ class HeavyHitters(MessageJob):
         # The previous trigger's cut is applied only now, which spares a second write of the candidates.
         cut = notes.get("pending_cut", 0)
         carried = transaction.read(CANDIDATES).where(F.col("cnt") > cut).withColumn("cnt", F.col("cnt") - cut)
-        seen = explode_words(delivery.messages).withColumn("cnt", F.lit(1))
-        counts = reduce_by_key(seen.unionByName(carried), ["word"], cnt=F.sum)
-        kept = transaction.replace(CANDIDATES, counts.orderBy(F.desc("cnt"), "word").limit(self.capacity))
+        with cached(count_words(delivery.messages)) as seen:
+            notes["total_words"] = notes.get("total_words", 0) + seen.agg(F.zeroifnull(F.sum("cnt"))).first()[0]
+            counts = reduce_by_key(seen.unionByName(carried), ["word"], cnt=F.sum)
+            kept = transaction.replace(CANDIDATES, counts.orderBy(F.desc("cnt"), "word").limit(self.capacity))
         size, lowest = kept.agg(F.count("*"), F.min("cnt")).first()
         notes["earlier_cuts"] = notes.get("earlier_cuts", 0) + cut
         notes["pending_cut"] = lowest if size == self.capacity else 0
-        notes["total_words"] = notes.get("total_words", 0) + delivery.messages.agg(F.sum(word_total("msg_value"))).first()[0]

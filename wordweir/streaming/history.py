@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from wordweir.operators.counts import count_words
 from wordweir.operators.keyed import reduce_by_key, reducer
 from wordweir.operators.running import full_snapshots, leaderboards, merge_spells, threshold_crossings, total_changes
+from wordweir.session import alongside, cached
 from wordweir.sinks.tables import Snapshot, Table, Transaction
 from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob
 
 _COUNT_KEY = ["topic", "batch_id", "word"]
 
-TOTALS = Table("totals", "topic STRING, word STRING, cnt BIGINT", merge=reducer(["topic", "word"], cnt=F.sum))
 CHANGES = Table(
     "changes", "topic STRING, batch_id BIGINT, word STRING, added BIGINT, old_cnt BIGINT, cnt BIGINT", clock="batch_id"
 )
-BATCHES = Table("batches", "topic STRING, batch_id BIGINT", merge=lambda rows: rows.distinct())
+# The totals over the batches before the note ``reopened_at``, from which the last trigger recomputed.
+OPENING = Table("opening_totals", "topic STRING, word STRING, cnt BIGINT", merge=reducer(["topic", "word"], cnt=F.sum))
+BATCHES = Table("batches", "topic STRING, batch_id BIGINT")
 
 
 class ChangeFeed(MessageJob):
@@ -39,27 +41,37 @@ class ChangeFeed(MessageJob):
         return self.tables.read(self.table)
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        self._advance(delivery, transaction)
+        _advance(delivery, transaction)
 
-    def _advance(self, delivery: Delivery, transaction: Transaction) -> tuple[DataFrame, DataFrame]:
-        """Update totals and changes. Returns the totals before the delivery's first batch, and the changes since."""
-        since = delivery.first_batch
-        counts = count_words(delivery.messages, "topic", "batch_id")
-        opening = counts.limit(0)
-        if transaction.has(CHANGES):
-            opening, reopened = _rewind(transaction, since)
-            counts = reduce_by_key(counts.unionByName(reopened), _COUNT_KEY, cnt=F.sum).unionByName(opening)
-        changes = transaction.revise(CHANGES, total_changes(counts).where(F.col("batch_id") >= since), since)
-        transaction.append(TOTALS, count_words(delivery.messages, "topic"))
-        return opening, changes
 
+def _advance(delivery: Delivery, transaction: Transaction) -> DataFrame:
+    """Revise and return the changes from the delivery's first batch on."""
+    counts = count_words(delivery.messages, "topic", "batch_id")
+    if not transaction.has(CHANGES):
+        changes = transaction.append(CHANGES, total_changes(counts))
+        transaction.notes["reopened_at"] = delivery.batches.start
+        return changes
+    since = delivery.batches.start
+    added = transaction.read(CHANGES).select(*_COUNT_KEY, F.col("added").alias("cnt"))
+    _move_opening(transaction, added, since)
+    counts = reduce_by_key(counts.unionByName(added.where(F.col("batch_id") >= since)), _COUNT_KEY, cnt=F.sum)
+    changes = total_changes(counts.unionByName(_opening_totals(transaction)))
+    return transaction.revise(CHANGES, changes.where(F.col("batch_id") >= since), since)
 
-def _rewind(snapshot: Snapshot, since: int) -> tuple[DataFrame, DataFrame]:
-    """Split the totals into their value before batch ``since``, dated one batch earlier, and the later counts."""
-    reopened = snapshot.read(CHANGES).where(F.col("batch_id") >= since).select(*_COUNT_KEY, F.col("added").alias("cnt"))
-    undone = snapshot.read(TOTALS).unionByName(reopened.select("topic", "word", (-F.col("cnt")).alias("cnt")))
-    opening = TOTALS.merge(undone).where(F.col("cnt") > 0).withColumn("batch_id", F.lit(since - 1).cast("long"))
-    return opening, reopened
+
+def _move_opening(transaction: Transaction, added: DataFrame, since: int) -> None:
+    """Bring the opening totals forward or back to batch ``since``, touching only the batches in between."""
+    previous, transaction.notes["reopened_at"] = transaction.notes["reopened_at"], since
+    if since != previous:
+        passed = added.where(F.col("batch_id").between(min(previous, since), max(previous, since) - 1))
+        sign = 1 if since > previous else -1
+        transaction.append(OPENING, OPENING.merge(passed.withColumn("cnt", sign * F.col("cnt"))))
+
+
+def _opening_totals(snapshot: Snapshot) -> DataFrame:
+    """The opening totals, dated to the batch just before the reopened ones."""
+    batch_before = F.lit(snapshot.notes["reopened_at"] - 1).cast("long")
+    return snapshot.read(OPENING).where(F.col("cnt") > 0).withColumn("batch_id", batch_before)
 
 
 class ThresholdAlerts(ChangeFeed):
@@ -68,20 +80,21 @@ class ThresholdAlerts(ChangeFeed):
     table = Table("alerts", "topic STRING, word STRING, threshold BIGINT, batch_id BIGINT, cnt BIGINT", clock="batch_id")
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        _, changes = self._advance(delivery, transaction)
-        transaction.revise(self.table, threshold_crossings(changes), delivery.first_batch)
+        alerts = threshold_crossings(_advance(delivery, transaction))
+        transaction.revise(self.table, alerts, delivery.batches.start)
 
 
 class _ReportOnAllTotals(ChangeFeed):
     """A report after every batch with messages, which also covers the totals that the batch left untouched."""
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        since = delivery.first_batch
-        opening, changes = self._advance(delivery, transaction)
-        transaction.append(BATCHES, delivery.messages.select("topic", "batch_id").distinct())
-        # Like the opening totals, all older batches stand in as a single batch just before the first revised one.
-        batches = transaction.read(BATCHES).withColumn("batch_id", F.greatest("batch_id", F.lit(since - 1))).distinct()
-        report = self.report(opening.unionByName(changes.select(*opening.columns)), batches)
+        active = delivery.rows.select("topic", "batch_id").distinct()
+        with alongside(self.spark, lambda: transaction.append(BATCHES, active)):
+            changes = _advance(delivery, transaction).select(*_COUNT_KEY, "cnt")
+        since = delivery.batches.start
+        opening = _opening_totals(transaction)
+        batches = transaction.read(BATCHES).where(F.col("batch_id") >= since).union(opening.select("topic", "batch_id"))
+        report = self.report(changes.unionByName(opening), batches.distinct())
         transaction.revise(self.table, report.where(F.col("batch_id") >= since), since)
 
     @abstractmethod
@@ -125,18 +138,15 @@ class ExpiringTotals(MessageJob):
         return live.unionByName(snapshot.read(self.RETIRED).withColumn("retired", F.lit(True)))
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        newest = max(delivery.last_batch, transaction.notes.get("newest_batch", delivery.last_batch))
+        newest = max(delivery.batches[-1], transaction.notes.get("newest_batch", delivery.batches[-1]))
         # A straggler may show that a retired word was not idle after all; totals within its reach are reopened.
-        reach = delivery.first_batch - self.idle_batches
+        reach = delivery.batches.start - self.idle_batches
         reopened = transaction.read(self.RETIRED).where(F.col("last_batch_id") >= reach)
         seen = count_words(delivery.messages, "batch_id").select(
             "word", F.col("batch_id").alias("first_batch_id"), F.col("batch_id").alias("last_batch_id"), "cnt"
         )
-        spells = merge_spells(seen.union(transaction.read(self.LIVE)).union(reopened), self.idle_batches).persist()
-        try:
+        with cached(merge_spells(seen.union(transaction.read(self.LIVE)).union(reopened), self.idle_batches)) as spells:
             is_idle = F.col("last_batch_id") <= newest - self.idle_batches
             transaction.revise(self.RETIRED, spells.where(is_idle), reach)
             transaction.replace(self.LIVE, spells.where(~is_idle))
-        finally:
-            spells.unpersist()
         transaction.notes["newest_batch"] = newest

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from concurrent.futures import Future
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wordweir.functions.clock import batch_of
-from wordweir.schemas import MESSAGE_ID
+from wordweir.functions.clock import MICROS_PER_SECOND, batch_of
+from wordweir.operators.bitmaps import chunk_end
+from wordweir.schemas import MESSAGE_ID, PARTITION
+from wordweir.session import alongside
 from wordweir.sinks.tables import TableSet, Transaction
 from wordweir.streaming import receipts
 
@@ -63,13 +66,29 @@ class StreamJob(ABC):
         """Apply one trigger's rows. Applying the same rows again must change nothing."""
 
 
-@dataclass(frozen=True)
 class Delivery:
-    """The messages of a trigger that the job has not seen before, once each and with their ``batch_id``."""
+    """What a trigger brings that the job has not seen before, with a ``batch_id`` on every row.
 
-    messages: DataFrame
-    first_batch: int
-    last_batch: int
+    ``messages`` has each message once. ``rows`` may still hold copies, and saves a shuffle where those do no
+    harm. The other facts come from the receipts, which spares a pass over the messages.
+    """
+
+    def __init__(self, rows: DataFrame, written_receipts: Future[DataFrame], interval: int):
+        self.rows = rows.withColumn("batch_id", batch_of("arrived_at", interval))
+        self.messages = self.rows.distinct()
+        self._receipts = written_receipts
+        self._interval = interval
+
+    @cached_property
+    def batches(self) -> range:
+        """The batches from that of the oldest message to that of the newest."""
+        span = self._receipts.result().agg(F.min("first_arrival"), F.max("last_arrival")).first()
+        first, last = (micros // (self._interval * MICROS_PER_SECOND) for micros in span)
+        return range(first, last + 1)
+
+    def end_positions(self) -> DataFrame:
+        """For each partition with messages, ``next_offset``: one past the highest of them."""
+        return self._receipts.result().groupBy(*PARTITION).agg(F.max(chunk_end()).alias("next_offset"))
 
 
 class MessageJob(StreamJob):
@@ -94,17 +113,12 @@ class MessageJob(StreamJob):
 
     def process(self, delivered: DataFrame) -> None:
         transaction = self.tables.begin()
-        messages = receipts.first_deliveries(delivered, transaction).persist()
-        try:
-            batched = messages.withColumn("batch_id", batch_of("arrived_at", self.interval))
-            first_batch, last_batch = batched.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if first_batch is None:
+        with receipts.unacknowledged(delivered, transaction) as rows:
+            if rows.isEmpty():
                 return
-            self.apply(Delivery(batched, first_batch, last_batch), transaction)
-            receipts.acknowledge(messages, transaction)
-            self._commit(transaction)
-        finally:
-            messages.unpersist()
+            with alongside(self.spark, lambda: receipts.acknowledge(rows, transaction)) as written_receipts:
+                self.apply(Delivery(rows, written_receipts, self.interval), transaction)
+        self._commit(transaction)
 
     @abstractmethod
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.clock import MICROS_PER_SECOND
 from wordweir.operators.keyed import reducer
-from wordweir.operators.retries import count_without_retries, send_slots
+from wordweir.operators.retries import added_retries, count_without_retries, send_slots
+from wordweir.session import cached
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
 
-SLOTS = Table(
-    "send_slots",
-    "topic STRING, msg_key STRING, sent_at TIMESTAMP, value_digest BINARY, first_arrival BIGINT, last_arrival BIGINT",
-)
+_SEND = "sent_at TIMESTAMP, digest_high BIGINT, digest_low BIGINT"
+SLOTS = Table("send_slots", f"{_SEND}, messages BIGINT, first BIGINT, last BIGINT")
+RETRIES = Table("retried_sends", f"{_SEND}, retries BIGINT")
 COUNTS = Table(
     "retry_free_counts",
     "topic STRING, word STRING, cnt BIGINT, retry_cnt BIGINT",
@@ -39,12 +39,10 @@ class RetryFreeCounts(MessageJob):
         return self.tables.read(COUNTS)
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        earliest = (delivery.first_batch * self.interval - self.gap) * MICROS_PER_SECOND
-        latest = ((delivery.last_batch + 1) * self.interval + self.gap) * MICROS_PER_SECOND
-        earlier = transaction.read(SLOTS).where((F.col("last_arrival") >= earliest) & (F.col("first_arrival") <= latest))
-        slots = send_slots(delivery.messages, self.gap).persist()
-        try:
-            transaction.append(COUNTS, count_without_retries(delivery.messages, slots, earlier, self.gap))
-            transaction.append(SLOTS, slots)
-        finally:
-            slots.unpersist()
+        earliest = (delivery.batches.start * self.interval - self.gap) * MICROS_PER_SECOND
+        latest = (delivery.batches.stop * self.interval + self.gap) * MICROS_PER_SECOND
+        earlier = transaction.read(SLOTS).where((F.col("last") >= earliest) & (F.col("first") <= latest))
+        with cached(delivery.messages) as messages:
+            slots = transaction.append(SLOTS, send_slots(messages, self.gap))
+            retries = transaction.append(RETRIES, added_retries(slots, earlier, self.gap))
+            transaction.append(COUNTS, count_without_retries(messages, retries))
