@@ -42,5 +42,6 @@ def _nearly(row: tuple) -> tuple:
 
 
 def _without_time_zones(table: pa.Table) -> pa.Table:
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = pa.timestamp("us")
+    fields = [field.with_type(naive) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields))

@@ -18,7 +18,8 @@ COMMANDS = {
     f"running-counts {SUBSCRIBED} --group totals --checkpoint {{scratch}}/saved": sql_of("job_running_counts"),
     f"durable-counters {FROM_FLAT_STORE} --group tally --topic notes": sql_of("job_durable_counters"),
     f"relay {FROM_FLAT_STORE} --group relay-b --topic chatter --layout key": (
-        f"SELECT batch_id, 'chatter' AS topic, partition_id, msg_offset, msg_value FROM ({sql_of('job_relay_key_offsets')})"
+        "SELECT batch_id, 'chatter' AS topic, partition_id, msg_offset, msg_value "
+        f"FROM ({sql_of('job_relay_key_offsets')})"
     ),
     "backfill --data {data}": sql_of("word_count_backfill"),
     "migrate-offsets --data {data}": sql_of("offsets_migrate_layout"),

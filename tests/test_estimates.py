@@ -86,7 +86,8 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_di
         if item.sent_at is not None:
             delays[item.topic].append((item.arrived_at - item.sent_at) // timedelta(microseconds=1))
     rows = rows_of(estimates.approx_delay_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(topic, p, len(delays[topic])) for topic in sorted(delays) for p in (50, 90, 99)]
+    expected = [(topic, percent, len(delays[topic])) for topic in sorted(delays) for percent in (50, 90, 99)]
+    assert [row[:3] for row in rows] == expected
     for topic, percent, count, delay in rows:
         ordered = sorted(delays[topic])
         places = range(bisect_left(ordered, delay) + 1, bisect_right(ordered, delay) + 1)

@@ -73,5 +73,7 @@ def test_reprocessing_after_a_rewind_restores_the_counters(spark, inbox, store_o
     assert dict(rows_of(stored)) == rewound
 
     inbox.deliver(*LOG)
-    job = jobs.count_durably(spark, inbox.source, group="g", topics=["t"], store_location=f"{location}/job", stored=stored)
+    job = jobs.count_durably(
+        spark, inbox.source, group="g", topics=["t"], store_location=f"{location}/job", stored=stored
+    )
     assert dict(rows_of(job.entries())) == counted

@@ -13,7 +13,9 @@ from wordweir.schemas import MESSAGES
 from wordweir.sinks.tables import TableSet
 
 
-def test_held_out_messages_get_the_topic_that_naive_bayes_scores_highest(spark, data_dir):
+@pytest.mark.parametrize("common_words", [classifier.COMMON_WORDS, 40])
+def test_held_out_messages_get_the_topic_that_naive_bayes_scores_highest(spark, data_dir, monkeypatch, common_words):
+    monkeypatch.setattr(classifier, "COMMON_WORDS", common_words)
     messages = [item for item in stored_messages(data_dir) if item.topic in mining.CLASSIFIED_TOPICS]
     training, held_out = defaultdict(list), {}
     for item in messages:
@@ -41,7 +43,7 @@ def test_held_out_messages_get_the_topic_that_naive_bayes_scores_highest(spark,
 def test_only_topics_seen_in_training_are_predicted(spark, location, training, expected):
     saved = TableSet(spark, location)
     classifier.train(frame(spark, training, MESSAGES), ["a", "b"], saved)
-    predictions = classifier.TopicModel.load(saved).predict(frame(spark, [message(1, "x", topic="a")], MESSAGES))
+    predictions = classifier.TopicModel(saved).predict(frame(spark, [message(1, "x", topic="a")], MESSAGES))
     assert rows_of(predictions) == [("a", 0, 1, expected)]
 
 

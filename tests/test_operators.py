@@ -35,22 +35,22 @@ def test_running_totals_carry_over_block_borders(spark, inclusive):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_every_probe_gets_the_facts_up_to_its_position(spark, inclusive):
+def test_every_probed_position_gets_the_facts_up_to_it(spark, inclusive):
     facts = frame(spark, [("a", at, at) for at in OFFSETS], "key STRING, at BIGINT, latest BIGINT")
-    positions = sorted([*range(-210, 410, 3), 64, 64])
-    probes = frame(spark, [("a", None), *(("a", at) for at in positions), ("b", 5)], "key STRING, at BIGINT")
+    positions = list(range(-210, 410, 3))
+    probes = frame(spark, [("a", None), *(("a", at) for at in positions * 2), ("b", 5)], "key STRING, at BIGINT")
     result = totals_at(probes, facts, ["key"], "at", {"latest": F.max}, inclusive=inclusive, block_bits=4)
     answers = [("a", at, max((fact for fact in OFFSETS if fact < at + inclusive), default=None)) for at in positions]
-    assert rows_of(result) == [("a", None, None), *answers, ("b", 5, None)]
+    assert rows_of(result) == [*answers, ("b", 5, None)]
 
 
 def test_bitmaps_count_messages_but_neither_copies_nor_holes(spark, log):
     masks = bitmaps.offset_bitmaps(log)
     assert rows_of(bitmaps.partition_extents(masks)) == [("t", 0, OFFSETS[0], OFFSETS[-1] + 1, len(OFFSETS))]
-    positions = [*range(-260, 460), 2**22, 10**18]
-    probes = frame(spark, [("t", 0, at) for at in positions], "topic STRING, partition_id INT, at BIGINT")
+    positions = [*range(-260, 460), 2**22, 2**22, 10**18]
+    probes = frame(spark, [("t", 0, at) for at in (None, *positions)], "topic STRING, partition_id INT, at BIGINT")
     result = bitmaps.with_messages_below(probes, masks, "at").select("at", "below")
-    assert rows_of(result) == [(at, sum(offset < at for offset in OFFSETS)) for at in positions]
+    assert rows_of(result) == [(None, 0), *((at, sum(offset < at for offset in OFFSETS)) for at in positions)]
 
 
 def test_ranges_of_any_length_find_their_messages_once(spark, log):
@@ -85,7 +85,8 @@ def test_reducing_in_two_steps_equals_reducing_at_once(spark):
 
 
 def test_window_length_need_not_be_a_multiple_of_the_step(spark):
-    counts = frame(spark, [("t", 4, "a", 1), ("t", 5, "a", 10)], "topic STRING, batch_id BIGINT, word STRING, cnt BIGINT")
+    schema = "topic STRING, batch_id BIGINT, word STRING, cnt BIGINT"
+    counts = frame(spark, [("t", 4, "a", 1), ("t", 5, "a", 10)], schema)
     windows = sliding_counts(counts, interval=5, length=15, step=10).select(F.unix_seconds("window_start"), "cnt")
     assert rows_of(windows) == [(10, 1), (20, 11)]
     with pytest.raises(ValueError, match="multiples"):

@@ -35,7 +35,8 @@ def test_decoded_messages_agree_with_plain_python(spark, data_dir):
 
 
 def test_totals_of_raw_messages_agree_with_plain_python(spark, data_dir):
-    truth = Counter((topic, word) for topic, *_, value, _ in raw_messages(data_dir) for word in words_of(decoded(value)))
+    values = [(topic, decoded(value)) for topic, *_, value, _ in raw_messages(data_dir)]
+    truth = Counter((topic, word) for topic, value in values for word in words_of(value))
     assert rows_of(reading.raw_stream_word_counts(spark, data_dir)) == sorted((*key, n) for key, n in truth.items())
 
 

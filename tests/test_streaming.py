@@ -80,17 +80,21 @@ def test_idle_totals_leave_the_state_and_a_straggler_can_rejoin_them(spark, loca
     assert rows_of(job.result()) == [("a", ZERO, ZERO + 7, 3, False), ("b", ZERO, ZERO, 1, True)]
 
 
-def test_a_callers_rule_sees_whole_batches_in_order(spark, location, deliver):
+@pytest.mark.parametrize("combiner", [F.sum, None])
+def test_a_callers_rule_sees_whole_batches_in_order(spark, location, deliver, combiner):
     def append_sum(key, _batch, values, old):
         batch_sum = F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
         return F.struct(F.concat(F.coalesce(old["trail"], key), F.lit(">"), batch_sum.cast("string")))
 
-    make_job = partial(KeyedState, spark, location, UpdateRule(F.length, "BIGINT", F.sum, append_sum, "trail STRING"))
+    rule = UpdateRule(F.length, "BIGINT", combiner, append_sum, "trail STRING")
+    make_job = partial(KeyedState, spark, location, rule)
     deliver(make_job, message(0, "x", 0, key="k"), message(1, "xxxxx", 0, key="idle"), message(2, "x", 0))
     job = deliver(make_job, message(5, "xxx", 20, key="k"))
     assert rows_of(job.result()) == [("idle", "idle>5"), ("k", "k>1>3")]
     job = deliver(make_job, message(3, "xx", 10, key="k"), message(6, "x", 25, key="k"))
     assert rows_of(job.result()) == [("idle", "idle>5"), ("k", "k>1>2>4")]
+    job = deliver(make_job, message(7, "x", 29, key="k"), message(8, "x", 30, key="k"))
+    assert rows_of(job.result()) == [("idle", "idle>5"), ("k", "k>1>2>5>1")]
 
 
 def test_a_straggler_can_turn_an_original_into_a_retry(spark, location, deliver):

@@ -53,6 +53,21 @@ def test_the_slower_of_two_writers_is_refused(spark, tables):
     assert rows_of(tables.read(SUMS)) == [(2, 2)]
 
 
+def test_replaced_and_abandoned_writes_are_stale_but_pending_ones_are_not(spark, tables):
+    rows = frame(spark, [(1, 1)], SCHEMA)
+    abandoned = tables.begin()
+    abandoned.append(SUMS, rows)
+    replaced = tables.publish({SUMS: rows})
+    tables.publish({SUMS: rows})
+    tables.begin().append(SUMS, rows)
+
+    def names(folders):
+        return {Path(folder).name for folder in folders}
+
+    assert names(tables.stale_folders(keep=2)) == names(abandoned.folders(SUMS))
+    assert names(tables.stale_folders(keep=1)) == names(abandoned.folders(SUMS) + replaced.folders(SUMS))
+
+
 def test_the_newest_commit_is_found_for_any_number_of_commits(spark, tables):
     for version in range(20):
         assert TableSet(spark, tables.location).version() == version
@@ -100,7 +115,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     chosen = spark.conf.get("spark.sql.shuffle.partitions")
     with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.wordweir.trial": "on"}):
-        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.wordweir.trial")) == (chosen, "on")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == chosen
+        assert spark.conf.get("spark.wordweir.trial") == "on"
     assert spark.conf.get("spark.wordweir.trial", None) is None
 
 

@@ -27,7 +27,7 @@ def one_export(spark):
 
 def test_an_export_larger_than_a_chunk_arrives_whole_and_in_order(spark, one_export, tmp_path):
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        receipts = rows_of(export_in_order(one_export, partial(folder_writer, f"file://{tmp_path}")))
+        receipts = rows_of(export_in_order(one_export, folder_writer(f"file://{tmp_path}")))
     content = "a \nnull\n\né\n\nz\n".encode()
     assert receipts == [(7, "t", 0, 5, 0, 9, len(content), sha256(content).hexdigest())]
     (path,) = tmp_path.iterdir()

@@ -96,6 +96,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wordweir", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
+    stale = commands.add_parser("stale-folders", help="List the data folders that a location no longer needs.")
+    stale.add_argument("location")
+    stale.add_argument("--keep", type=_positive, default=100, help="newest commits to stay readable (%(default)s)")
 
     def add(run: Command) -> ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -115,7 +118,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--topic", required=True, action="append", help="may be given several times")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables")
         command.add_argument("--stored", metavar="PATH", help="a store snapshot in Parquet to start from")
-        command.add_argument("--interval", type=_seconds, default=interval, help="seconds per batch (%(default)s)")
+        command.add_argument("--interval", type=_positive, default=interval, help="seconds per batch (%(default)s)")
         command.add_argument("--live", action="store_true", help="keep running after the backlog")
         return command
 
@@ -156,8 +159,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}".replace("``", ""))
         return
+    spark = SparkSession.getActiveSession() or build_session(f"wordweir {args.command}")
+    if args.command == "stale-folders":
+        for folder in TableSet(spark, args.location).stale_folders(args.keep):
+            print(folder)
+        return
     try:
-        result = args.run(SparkSession.getActiveSession() or build_session(f"wordweir {args.command}"), args)
+        result = args.run(spark, args)
     except MalformedStoreError as error:
         sys.exit(f"wordweir: {error}")
     if args.export:
@@ -189,9 +197,9 @@ def _time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
-def _seconds(text: str) -> int:
+def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise ArgumentTypeError(f"expected a whole number of seconds, at least 1, not {text!r}")
+        raise ArgumentTypeError(f"expected a whole number of at least 1, not {text!r}")
     return int(text)
 
 

@@ -24,6 +24,9 @@ class Files:
         """Bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def glob(self, pattern: str) -> list[str]:
+        return [found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or ()]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -108,7 +108,9 @@ def count_durably(
     return job
 
 
-def _consume(job: Consumer, source: MessageSource, stored: DataFrame | None, service: Connect | None, live: bool) -> None:
+def _consume(
+    job: Consumer, source: MessageSource, stored: DataFrame | None, service: Connect | None, live: bool
+) -> None:
     if service is not None:
         mirror = Mirror(job.tables, service)
         mirror.sync()

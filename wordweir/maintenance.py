@@ -47,14 +47,16 @@ def backfill_counts(log: DataFrame, location: str) -> DataFrame:
 
 def export_offsets(entries: DataFrame, layout: Layout, location: str) -> DataFrame:
     """Write and return every group's offsets. Unusable ones go to the quarantine table and never become 0."""
-    valid, invalid = split_offsets(entries, layout)
-    return TableSet(entries.sparkSession, location).publish({TYPED_OFFSETS: valid, QUARANTINE: invalid}).read(TYPED_OFFSETS)
+    return _publish_with_quarantine(location, TYPED_OFFSETS, *split_offsets(entries, layout))
 
 
 def export_counters(flat: DataFrame, location: str) -> DataFrame:
     """Write and return the word counters. Malformed ones go to the quarantine table."""
-    valid, invalid = split_counters(flat)
-    return TableSet(flat.sparkSession, location).publish({TYPED_COUNTERS: valid, QUARANTINE: invalid}).read(TYPED_COUNTERS)
+    return _publish_with_quarantine(location, TYPED_COUNTERS, *split_counters(flat))
+
+
+def _publish_with_quarantine(location: str, table: Table, valid: DataFrame, invalid: DataFrame) -> DataFrame:
+    return TableSet(valid.sparkSession, location).publish({table: valid, QUARANTINE: invalid}).read(table)
 
 
 def migrate_offsets(tree: DataFrame, flat: DataFrame, location: str) -> DataFrame:
@@ -87,7 +89,9 @@ def reset_offsets(
     return report.drop("layout")
 
 
-def rewind_counters(log: DataFrame, flat: DataFrame, group: str, topic: str, time: datetime, location: str) -> DataFrame:
+def rewind_counters(
+    log: DataFrame, flat: DataFrame, group: str, topic: str, time: datetime, location: str
+) -> DataFrame:
     """Write the flat store as it was before a counting group read what arrived from ``time`` on.
 
     Counters and offsets move back together, so reading those messages again counts them once. Returns the

@@ -6,6 +6,8 @@ Setting a bit twice changes nothing, so copies vanish without a separate step, a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,13 @@ def offset_bitmaps(log: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
+def count_messages(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """In column ``name``, the number of distinct messages among the rows of each combination of ``keys``."""
+    chunks = rows.groupBy(*dict.fromkeys([*keys, *PARTITION]), chunk_of("msg_offset"))
+    masks = chunks.agg(F.bit_or(bit_of("msg_offset")).alias("mask"))
+    return masks.groupBy(*keys).agg(F.sum(F.bit_count("mask")).alias(name))
+
+
 def partition_extents(bitmaps: DataFrame) -> DataFrame:
     """For each partition its ``first_offset``, its ``end_offset`` and its ``total`` of messages."""
     return bitmaps.groupBy(*PARTITION).agg(
@@ -74,7 +83,7 @@ def with_messages_below(probes: DataFrame, bitmaps: DataFrame, offset: str) -> D
     located = probes.withColumn("chunk", chunk_of(offset))
     whole_chunks = totals_at(located, sizes, PARTITION, "chunk", {"below": F.sum}, inclusive=False)
     return (
-        whole_chunks.join(bitmaps, CHUNK_ID, "left")
+        located.join(whole_chunks.join(bitmaps, CHUNK_ID, "left"), CHUNK_ID, "left")
         .withColumn("below", F.zeroifnull("below") + F.zeroifnull(count_below(offset)))
         .drop("chunk", "mask")
     )

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import split_words
@@ -23,6 +22,9 @@ MODEL = Table("topic_model", "word STRING, occurrences ARRAY<BIGINT>")
 # Log-probabilities are added as whole numbers, so equal values score the same in any order of summation.
 _SCALE = 1e9
 
+# A word is common if it makes up more than one in this many occurrences, so fewer than this many words are.
+COMMON_WORDS = 200_000
+
 
 def train(messages: DataFrame, topics: Sequence[str], location: TableSet) -> None:
     """Count the words of the messages of ``topics`` and save them as a model."""
@@ -32,41 +34,45 @@ def train(messages: DataFrame, topics: Sequence[str], location: TableSet) -> Non
     location.publish({MODEL: words.groupBy("word").agg(occurrences.alias("occurrences"))}, topics=list(topics))
 
 
-@dataclass(frozen=True)
 class TopicModel:
-    """The log prior of each topic seen in training, and per word one log-likelihood for each of them."""
-
-    priors: dict[str, int]
-    likelihoods: DataFrame
+    """A saved model, read back with add-one smoothing over its vocabulary."""
 
-    @classmethod
-    def load(cls, location: TableSet) -> TopicModel:
-        """Read a saved model and apply add-one smoothing over its vocabulary."""
+    def __init__(self, location: TableSet):
         snapshot = location.snapshot()
         topics, model = snapshot.notes["topics"], snapshot.read(MODEL)
-        sums = F.array(*(F.sum(F.col("occurrences")[index]) for index in range(len(topics))))
-        totals = {row[0]: row for row in model.groupBy(F.col("word").isNull()).agg(sums, F.count("*")).collect()}
-        nothing = (None, [0] * len(topics), 0)
-        (_, messages, _), (_, words, vocabulary) = totals.get(True, nothing), totals.get(False, nothing)
+        is_word, counts = F.col("word").isNotNull(), [F.col("occurrences")[index] for index in range(len(topics))]
+
+        def sums(wanted: Column) -> Column:
+            return F.array(*(F.zeroifnull(F.sum(F.when(wanted, count))) for count in counts))
+
+        messages, words, self.vocabulary = model.agg(sums(~is_word), sums(is_word), F.count("word")).first()
         seen = [index for index, count in enumerate(messages) if count]
-        likelihoods = [F.ln((F.col("occurrences")[index] + 1) / (words[index] + vocabulary)) for index in seen]
-        scaled = F.array(*(likelihood * _SCALE for likelihood in likelihoods)).cast("array<long>")
-        return cls(
-            {topics[index]: int(math.log(messages[index] / sum(messages)) * _SCALE) for index in seen},
-            model.where(F.col("word").isNotNull()).select("word", scaled.alias("likelihoods")),
+        self.priors = {topics[index]: int(math.log(messages[index] / sum(messages)) * _SCALE) for index in seen}
+        likelihoods = (F.ln((counts[index] + 1) / (words[index] + self.vocabulary)) * _SCALE for index in seen)
+        self._weights = model.where(is_word).select(
+            F.xxhash64("word").alias("word_hash"),
+            F.array(*likelihoods).cast("array<long>").alias("likelihoods"),
+            (sum(counts) > sum(words) / COMMON_WORDS).alias("is_common"),
         )
 
     def predict(self, messages: DataFrame) -> DataFrame:
         """``predicted_topic`` for each message. Unknown words are ignored; without any, the prior decides."""
         if not self.priors:
             return messages.select(*MESSAGE_ID, F.lit(None).cast("string").alias("predicted_topic"))
-        scores = (
-            F.struct((F.zeroifnull(F.sum(F.col("likelihoods")[index])) + prior).alias("score"), F.lit(topic).alias("topic"))
-            for index, (topic, prior) in enumerate(self.priors.items())
-        )
-        return (
-            messages.select(*MESSAGE_ID, F.explode_outer(split_words("msg_value")).alias("word"))
-            .join(self.likelihoods, "word", "left")
-            .groupBy(*MESSAGE_ID)
-            .agg(F.array_max(F.array(*scores))["topic"].alias("predicted_topic"))
-        )
+        standings = []
+        for index, (topic, prior) in enumerate(self.priors.items()):
+            score = F.zeroifnull(F.sum(F.col("likelihoods")[index])) + prior
+            standings.append(F.struct(score.alias("score"), F.lit(topic).alias("topic")))
+        best = F.array_max(F.array(*standings))["topic"]
+        return self._look_up(messages).groupBy(*MESSAGE_ID).agg(best.alias("predicted_topic"))
+
+    def _look_up(self, messages: DataFrame) -> DataFrame:
+        """The ``likelihoods`` of every known word of every message, and at least one row per message."""
+        words = messages.select(*MESSAGE_ID, F.explode_outer(split_words("msg_value")).alias("word"))
+        words = words.select(*MESSAGE_ID, F.xxhash64("word").alias("word_hash"))
+        if self.vocabulary <= COMMON_WORDS:
+            return words.join(F.broadcast(self._weights), "word_hash", "left")
+        # Common words are most of the text and all of its skew, so only the rare ones are shuffled.
+        common, rare = F.broadcast(self._weights.where("is_common")), self._weights.where("NOT is_common")
+        uncommon = words.join(common, "word_hash", "left_anti")
+        return words.join(common, "word_hash", "left").unionByName(uncommon.join(rare, "word_hash"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.clock import MICROS_PER_SECOND, MINUTE, batch_of
-from wordweir.operators.bitmaps import offset_bitmaps, with_messages_below
+from wordweir.operators.bitmaps import count_messages, offset_bitmaps, with_messages_below
 from wordweir.operators.counts import explode_words
-from wordweir.operators.keyed import distinct_messages, reduce_by_key
+from wordweir.operators.keyed import reduce_by_key
 from wordweir.operators.ordered import TIME_BLOCK_BITS, running, totals_at
 from wordweir.operators.positions import with_end_at
 from wordweir.operators.ranges import CELL_ID, cut_into_cells, messages_in_cells
@@ -65,8 +65,8 @@ def audit_delivery(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Per group and partition, the messages within its commits' span that it missed, read once or read again."""
     borders = materialize(_borders(commits), "borders")
     ranked = materialize(with_messages_below(borders, offset_bitmaps(log), "border"), "ranked-borders")
-    rules = {"reads": F.sum, "below_previous": F.max}
-    stretches = running(ranked.withColumn("below_previous", F.col("below")), GROUP_PARTITION, "border", rules, inclusive=False)
+    ranked = ranked.withColumn("below_previous", F.col("below"))
+    stretches = running(ranked, GROUP_PARTITION, "border", {"reads": F.sum, "below_previous": F.max}, inclusive=False)
     reads, messages = F.zeroifnull("reads"), F.zeroifnull(F.col("below") - F.col("below_previous"))
     in_span = F.max(F.when(F.col("closes"), F.col("below"))) - F.min(F.when(F.col("opens"), F.col("below")))
     once = F.sum(F.when(reads == 1, messages).otherwise(0))
@@ -99,9 +99,7 @@ def deadline_misses(log: DataFrame, commits: DataFrame, subscriptions: DataFrame
     within ``deadline`` seconds of its arrival, on either side because clocks differ.
     """
     members = subscriptions.select(*_SUBSCRIPTION, "subscribed_at").distinct()
-    messages = distinct_messages(log, "arrived_at").select(
-        *MESSAGE_ID, F.unix_micros("arrived_at").alias("instant"), batch_of("arrived_at", MINUTE).alias("minute")
-    )
+    messages = log.select(*MESSAGE_ID, *_instant_and_minute("arrived_at"))
     keys = [*_SUBSCRIPTION, "minute"]
     return (
         _owed(messages, members)
@@ -110,19 +108,23 @@ def deadline_misses(log: DataFrame, commits: DataFrame, subscriptions: DataFrame
     )
 
 
+def _instant_and_minute(time: str) -> tuple[Column, Column]:
+    return F.unix_micros(time).alias("instant"), batch_of(time, MINUTE).alias("minute")
+
+
 def _owed(messages: DataFrame, members: DataFrame) -> DataFrame:
     """Counts per minute, less the part of its first minute that a subscription came too late for."""
     keys = ["topic", "minute"]
-    arrivals = messages.groupBy(*keys, "instant").agg(F.count("*").alias("too_early"))
-    minutes = arrivals.groupBy(*keys).agg(F.sum("too_early").alias("arrived"))
-    starts = members.select(
-        *_SUBSCRIPTION, F.unix_micros("subscribed_at").alias("instant"), batch_of("subscribed_at", MINUTE).alias("minute")
+    starts = members.select(*_SUBSCRIPTION, *_instant_and_minute("subscribed_at"))
+    arrivals = count_messages(messages.join(starts, keys, "left_semi"), [*keys, "instant"], "too_early")
+    early = totals_at(
+        starts, arrivals, keys, "instant", {"too_early": F.sum}, inclusive=False, block_bits=TIME_BLOCK_BITS
     )
-    starts = totals_at(starts, arrivals, keys, "instant", {"too_early": F.sum}, inclusive=False, block_bits=TIME_BLOCK_BITS)
     unowed = F.zeroifnull(F.when(F.col("minute") == F.col("first_minute"), F.col("too_early")))
     return (
-        starts.withColumnRenamed("minute", "first_minute")
-        .join(minutes, "topic")
+        starts.join(early, [*keys, "instant"])
+        .withColumnRenamed("minute", "first_minute")
+        .join(count_messages(messages, keys, "arrived"), "topic")
         .where((F.col("minute") >= F.col("first_minute")) & (F.col("arrived") > unowed))
         .select(*_SUBSCRIPTION, "minute", (F.col("arrived") - unowed).alias("owed"))
     )
@@ -142,5 +144,4 @@ def _committed_in_time(messages: DataFrame, commits: DataFrame, members: DataFra
         )
     )
     covered = messages_in_cells(messages, pieces).where(F.col("instant").between(F.col("earliest"), F.col("latest")))
-    once_each = distinct_messages(covered, "group_id", "minute")
-    return once_each.groupBy(*_SUBSCRIPTION, "minute").agg(F.count("*").alias("in_time"))
+    return count_messages(covered, [*_SUBSCRIPTION, "minute"], "in_time")

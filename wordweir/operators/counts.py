@@ -11,6 +11,7 @@ from wordweir.functions import ColumnOrName
 from wordweir.functions.clock import MINUTE, batch_of, batch_start
 from wordweir.functions.text import split_words
 from wordweir.operators.keyed import reduce_by_key, top_by_key
+from wordweir.schemas import MESSAGE_ID
 
 TOP_PLACES = 10
 
@@ -31,6 +32,23 @@ def count_words(messages: DataFrame, *keys: str, value: str = "msg_value") -> Da
     return explode_words(messages, *keys, value=value).groupBy(*keys, "word").agg(F.count("*").alias("cnt"))
 
 
+def count_words_per_message(messages: DataFrame) -> DataFrame:
+    """``cnt``, the occurrences of each word, within each single message.
+
+    Grouping would barely shrink the rows, so each message's words are sorted and their runs measured in place.
+    """
+    words, borders = F.col("words"), F.col("borders")
+    indexes = F.sequence(F.lit(0), F.array_size(words))
+    between_runs = F.filter(indexes, lambda index: ~F.get(words, index - 1).eqNullSafe(F.get(words, index)))
+    runs = (
+        messages.select(*MESSAGE_ID, F.sort_array(split_words("msg_value")).alias("words"))
+        .withColumn("borders", between_runs)
+        .select("*", F.posexplode(F.slice(borders, 2, F.array_size(borders))).alias("run", "end"))
+    )
+    length = (F.col("end") - borders[F.col("run")]).cast("long")
+    return runs.select(*MESSAGE_ID, words[F.col("end") - 1].alias("word"), length.alias("cnt"))
+
+
 def top_words(counts: DataFrame, keys: Sequence[str], places: int = TOP_PLACES) -> DataFrame:
     """The most frequent words of each key; ties go to the lower word."""
     return top_by_key(counts, keys, [F.desc("cnt"), "word"], places).select(*keys, "place", "word", "cnt")
@@ -57,7 +75,7 @@ def word_stats(messages: DataFrame) -> DataFrame:
 def rising_words(messages: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """For each topic and minute, the words whose count rose most over the minute directly before."""
     counts = count_words(messages.withColumn("minute", batch_of("arrived_at", MINUTE)), "topic", "minute")
-    history = Window.partitionBy("topic", "word").orderBy("minute")
+    history = Window.partitionBy("word", "topic").orderBy("minute")
     adjacent = F.lag("minute").over(history) == F.col("minute") - 1
     compared = counts.withColumn("previous_cnt", F.when(adjacent, F.lag("cnt").over(history)).otherwise(0))
     rise = F.col("cnt") - F.col("previous_cnt")

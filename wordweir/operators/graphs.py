@@ -37,7 +37,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its lower neighbours over to the lowest of them."""
     handed = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest_roots(edges), "node").select(handed.alias("node"), F.col("lowest").alias("root")).distinct()
+    compared = edges.join(_lowest_roots(edges), "node")
+    return compared.select(handed.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:
@@ -68,7 +69,7 @@ def neighbour_weights(messages: DataFrame) -> DataFrame:
     """How often each ``word`` and a different ``neighbour`` stand side by side, once in each direction."""
     listed = messages.select(F.array_remove(split_words("msg_value"), "").alias("words")).where(F.size("words") > 1)
     gaps = F.size("words") - 1
-    pairs = listed.select(F.inline(F.arrays_zip(F.slice("words", 1, gaps).alias("a"), F.slice("words", 2, gaps).alias("b"))))
+    pairs = listed.select(F.inline(F.arrays_zip(F.slice("words", 1, gaps), F.slice("words", 2, gaps))).alias("a", "b"))
     weights = (
         pairs.where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))

@@ -44,6 +44,11 @@ def top_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def newest_version(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The merge step of a table of upserts: each key keeps its row with the highest ``version``."""
+    return lambda rows: top_by_key(rows, keys, [F.desc("version")], 1).drop("place")
+
+
 def latest_by_key(messages: DataFrame) -> DataFrame:
     """The newest message of each topic and key, by arrival, then partition, then offset."""
     newest_first = [F.desc(name) for name in ("arrived_at", "partition_id", "msg_offset")]

@@ -66,7 +66,7 @@ def totals_at(
     inclusive: bool = True,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
-    """Give each probe the aggregates of its key's facts up to its position, null if there are none.
+    """For each distinct key and position among ``probes``, the aggregates of the key's facts up to there.
 
     ``facts`` has one row per key and position. Probes and facts are sorted together instead of paired,
     so the cost is their sum and not their product.
@@ -75,5 +75,4 @@ def totals_at(
     known = facts.select(*keys, position, *rules, F.lit(False).alias("_asked"))
     tie = F.asc("_asked") if inclusive else F.desc("_asked")
     merged = known.unionByName(asked, allowMissingColumns=True)
-    answers = running(merged, keys, position, rules, block_bits=block_bits, ties=[tie])
-    return probes.join(answers.where("_asked").drop("_asked"), [*keys, position], "left")
+    return running(merged, keys, position, rules, block_bits=block_bits, ties=[tie]).where("_asked").drop("_asked")

@@ -16,7 +16,7 @@ from wordweir.operators import bitmaps
 from wordweir.operators.keyed import distinct_messages
 from wordweir.operators.ordered import TIME_BLOCK_BITS, running, totals_at
 from wordweir.operators.ranges import consumed_ranges
-from wordweir.schemas import GROUP_PARTITION, PARTITION
+from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID, PARTITION
 from wordweir.session import materialize
 
 
@@ -29,7 +29,7 @@ def resume_from(messages: DataFrame, positions: DataFrame, since: datetime | Non
 
 def only_listed(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Read listed partitions from their position and no others. A null position fails once it is needed."""
-    complaint = F.format_string("malformed start position for %s partition %d, needed at offset %d", *PARTITION, "msg_offset")
+    complaint = F.format_string("malformed start position for %s partition %d, needed at offset %d", *MESSAGE_ID)
     start = F.coalesce("next_offset", F.raise_error(complaint))
     return messages.join(positions, PARTITION).where(F.col("msg_offset") >= start).select(*messages.columns)
 
@@ -57,9 +57,10 @@ def with_end_at(probes: DataFrame, log: DataFrame, time: str, name: str, *, incl
         (F.max("msg_offset") + 1).alias(name)
     )
     timed = probes.withColumn("instant", F.unix_micros(time))
-    return totals_at(
+    ends = totals_at(
         timed, arrivals, PARTITION, "instant", {name: F.max}, inclusive=inclusive, block_bits=TIME_BLOCK_BITS
-    ).drop("instant")
+    )
+    return timed.join(ends, [*PARTITION, "instant"], "left").drop("instant")
 
 
 def with_stored_value(subscriptions: DataFrame, partitions: DataFrame, stores: DataFrame) -> DataFrame:
@@ -149,8 +150,11 @@ def backlog(offsets: DataFrame, log: DataFrame) -> DataFrame:
         .when(F.col("next_offset") > F.col("end_offset"), "ahead")
         .otherwise("ok")
     )
-    return behind.join(extents, PARTITION, "left").select(
-        *offsets.columns, "end_offset", F.zeroifnull("pending").alias("pending"), "oldest_pending", status.alias("status")
+    return (
+        probes.join(behind, [*PARTITION, "countdown"], "left")
+        .join(extents, PARTITION, "left")
+        .fillna({"pending": 0})
+        .select(*offsets.columns, "end_offset", "pending", "oldest_pending", status.alias("status"))
     )
 
 
@@ -162,5 +166,5 @@ def limited_ranges(unread: DataFrame, limit: int) -> DataFrame:
     chunks = running(chunks, PARTITION, "chunk", {"earlier": F.sum}, inclusive=False)
     offsets = chunks.withColumn("msg_offset", F.explode(F.sequence(bitmaps.chunk_first(), bitmaps.chunk_end() - 1)))
     rank = F.zeroifnull("earlier") + bitmaps.count_below("msg_offset")
-    numbered = offsets.where(bitmaps.holds("msg_offset")).withColumn("round_no", F.call_function("div", rank, F.lit(limit)))
-    return consumed_ranges(numbered, "round_no")
+    messages = offsets.where(bitmaps.holds("msg_offset"))
+    return consumed_ranges(messages.withColumn("round_no", F.call_function("div", rank, F.lit(limit))), "round_no")

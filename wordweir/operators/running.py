@@ -21,7 +21,7 @@ _POWERS_OF_TEN = [10**exponent for exponent in range(1, 19)]
 
 def total_changes(batch_counts: DataFrame) -> DataFrame:
     """For each topic, batch and word: what the batch ``added``, and the total before and after it."""
-    so_far = Window.partitionBy("topic", "word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("word", "topic").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     totals = batch_counts.withColumnRenamed("cnt", "added").withColumn("cnt", F.sum("added").over(so_far))
     old_total = F.nullifzero(F.col("cnt") - F.col("added"))
     return totals.select("topic", "batch_id", "word", "added", old_total.alias("old_cnt"), "cnt")
@@ -34,7 +34,7 @@ def full_snapshots(changes: DataFrame, batches: DataFrame) -> DataFrame:
     steps = broadcast_if_small(
         batches.withColumns({"step": F.row_number().over(topic.orderBy("batch_id")), "steps": F.count("*").over(topic)})
     )
-    next_change = F.lead("step").over(Window.partitionBy("topic", "word").orderBy("step"))
+    next_change = F.lead("step").over(Window.partitionBy("word", "topic").orderBy("step"))
     return (
         changes.join(steps, ["topic", "batch_id"])
         .withColumn("last_step", F.coalesce(next_change - 1, "steps"))

@@ -21,7 +21,8 @@ KLL_SIZE = 4096
 
 def vocabulary_sketches(log: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the words of each topic and minute. Copies of a message change nothing."""
-    timed = log.withColumn("minute_start", minute_start("arrived_at"))
+    # Spark sorts the input of many sketches by key. It is cheaper to have the messages in order already.
+    timed = log.withColumn("minute_start", minute_start("arrived_at")).sortWithinPartitions("topic", "minute_start")
     # Words go in as hashes, because the sketch would ignore the empty word as a string.
     hashes = explode_words(timed, "topic", "minute_start").withColumn("word", F.xxhash64("word"))
     return hashes.groupBy("topic", "minute_start").agg(F.hll_sketch_agg("word", HLL_BITS).alias("sketch"))
@@ -68,7 +69,8 @@ class CountMin:
         return lookups.groupBy("word").agg(F.min(F.zeroifnull("cnt")).alias("estimate"))
 
     def _cells(self) -> Column:
-        return F.array(*(row * self.width + F.pmod(F.xxhash64(F.lit(row), "word"), self.width) for row in range(self.depth)))
+        places = (F.pmod(F.xxhash64(F.lit(row), "word"), self.width) for row in range(self.depth))
+        return F.array(*(row * self.width + place for row, place in enumerate(places)))
 
 
 def delay_quantiles(messages: DataFrame, percents: Sequence[int]) -> DataFrame:

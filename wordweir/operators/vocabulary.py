@@ -15,7 +15,7 @@ def vocabulary_curve(messages: DataFrame, interval: int) -> DataFrame:
     """Per topic and batch with words: distinct words ``touched``, ``new_words`` among them, and the
     ``vocabulary`` and occurrences (``words``) so far."""
     counts = count_words(messages.withColumn("batch_id", batch_of("arrived_at", interval)), "topic", "batch_id")
-    first_batch = F.min("batch_id").over(Window.partitionBy("topic", "word"))
+    first_batch = F.min("batch_id").over(Window.partitionBy("word", "topic"))
     batches = (
         counts.withColumn("is_new", F.col("batch_id") == first_batch)
         .groupBy("topic", "batch_id")

@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordweir.plans import audits, consumers, counters, counting, estimates, jobs, mining, offsets, reading, recovery, running
+from wordweir.plans import (
+    audits,
+    consumers,
+    counters,
+    counting,
+    estimates,
+    jobs,
+    mining,
+    offsets,
+    reading,
+    recovery,
+    running,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -7,10 +7,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.maintenance import backfill_counts
-from wordweir.operators.counts import count_words, rising_words, sliding_counts, top_words, word_stats
+from wordweir.operators.counts import (
+    count_words,
+    count_words_per_message,
+    rising_words,
+    sliding_counts,
+    top_words,
+    word_stats,
+)
 from wordweir.operators.keyed import distinct_messages
 from wordweir.plans import sql
-from wordweir.schemas import MESSAGE_ID
 from wordweir.session import spread, work_folder
 from wordweir.sources.tables import read_table, stream_table
 from wordweir.streaming.outputs import PARTITION_COUNTS, TOPIC_COUNTS, FanOut, drain, sent_time_outputs
@@ -27,7 +33,9 @@ def word_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_counts(read_table(spark, data_dir, "message_log"), work_folder(spark, "backfill"))
 
 
-WORD_COUNT_BACKFILL_SQL = sql.statement("SELECT topic, word, count(*) AS cnt FROM occurrences GROUP BY ALL", sql.MESSAGES)
+WORD_COUNT_BACKFILL_SQL = sql.statement(
+    "SELECT topic, word, count(*) AS cnt FROM occurrences GROUP BY ALL", sql.MESSAGES
+)
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +49,7 @@ DOCUMENT_WORD_COUNT_SQL = f"""
 
 def word_count_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words within each single message."""
-    # Removing copies by identity alone leaves the rows partitioned by message, so counting needs no shuffle.
-    messages = read_table(spark, data_dir, "message_log").dropDuplicates(MESSAGE_ID)
-    return count_words(messages, *MESSAGE_ID)
+    return count_words_per_message(distinct_messages(read_table(spark, data_dir, "message_log"), "msg_value"))
 
 
 WORD_COUNT_PER_MESSAGE_SQL = sql.statement(

@@ -74,7 +74,7 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     is_training = F.col("arrived_at") < F.lit(TRAINED_UNTIL)
     saved = TableSet(spark, work_folder(spark, "topic-model"))
     classifier.train(distinct_messages(log.where(is_training), "msg_value"), CLASSIFIED_TOPICS, saved)
-    return classifier.TopicModel.load(saved).predict(distinct_messages(log.where(~is_training), "msg_value"))
+    return classifier.TopicModel(saved).predict(distinct_messages(log.where(~is_training), "msg_value"))
 
 
 def message_themes(spark: SparkSession, data_dir: str) -> DataFrame:

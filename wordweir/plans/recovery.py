@@ -58,7 +58,7 @@ def running_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = RunningTotals(spark, *locations)
     restarted.run(log.where(~is_early), reader="since-stop")
-    return restarted.result().join(saved, "word", "left").select("word", F.zeroifnull("cnt_at_stop").alias("cnt_at_stop"), "cnt")
+    return restarted.result().join(saved, "word", "left").fillna(0).select("word", "cnt_at_stop", "cnt")
 
 
 RUNNING_COUNTS_RESTART_SQL = sql.statement(

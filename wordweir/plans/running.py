@@ -157,7 +157,8 @@ def _smooth_rate(_topic: tuple, batches: pd.DataFrame, old: tuple | None) -> tup
     messages, last_batch, rate = old or (0, batches.batch_id.min(), 0.0)
     newest = max(last_batch, batches.batch_id.max())
     added = (1 - RATE_MEMORY) * (batches.messages * RATE_MEMORY ** (newest - batches.batch_id)).sum()
-    return int(messages + batches.messages.sum()), int(newest), float(rate * RATE_MEMORY ** (newest - last_batch) + added)
+    faded = rate * RATE_MEMORY ** (newest - last_batch)
+    return int(messages + batches.messages.sum()), int(newest), float(faded + added)
 
 
 def smoothed_topic_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from itertools import groupby, pairwise
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -96,13 +97,20 @@ def _deliver(export: Export, slices: Iterator[tuple[Export, list[int], list[str
     return (*export, messages, first_offset, last_offset, byte_count, digest.hexdigest())
 
 
-@contextmanager
-def folder_writer(folder: str) -> Iterator[Write]:
-    """A writer that fills one file per task: for each slice a line of JSON that names it, then its lines."""
-    with task_file(folder, "txt") as stream:
+def folder_writer(folder: str) -> OpenWriter:
+    """A writer that fills one file per task: for each slice a line of JSON that names it, then its lines.
 
+    The file names are unique to this writer, so whatever the folder already holds is left alone.
+    """
+    name = f"{uuid4().hex}.txt"
+
+    @contextmanager
+    def open_writer() -> Iterator[Write]:
         def write(export: Export, values: Sequence[str | None]) -> None:
             content = as_lines(values)
             stream.write(json.dumps({**export._asdict(), "bytes": len(content)}).encode() + b"\n" + content)
 
-        yield write
+        with task_file(folder, name) as stream:
+            yield write
+
+    return open_writer

@@ -99,7 +99,7 @@ def zookeeper_service(hosts: str) -> Iterator[Put]:
 @contextmanager
 def dry_run_service(folder: str) -> Iterator[Put]:
     """Contacts nothing, and records in ``folder`` what would be sent: one line of JSON per request."""
-    with task_file(f"{folder}/{uuid4().hex}", "json") as stream:
+    with task_file(folder, f"{uuid4().hex}.json") as stream:
 
         def put(entries: Mapping[str, str]) -> None:
             stream.write(json.dumps({"sent_at": time_ns(), "entries": list(entries.items())}).encode() + b"\n")
@@ -110,7 +110,7 @@ def dry_run_service(folder: str) -> Iterator[Put]:
 def read_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that a service would have been given by the requests that ``dry_run_service`` recorded."""
     Files(spark, folder).make_folder(folder)
-    reader = spark.read.schema("sent_at BIGINT, entries ARRAY<ARRAY<STRING>>").option("recursiveFileLookup", True)
-    sent = reader.json(folder).select("sent_at", F.explode("entries").alias("entry"))
+    requests = spark.read.schema("sent_at BIGINT, entries ARRAY<ARRAY<STRING>>").json(folder)
+    sent = requests.select("sent_at", F.explode("entries").alias("entry"))
     key, value = F.col("entry")[0], F.col("entry")[1]
     return sent.groupBy(key.alias("store_key")).agg(F.max_by(value, "sent_at").alias("store_value"))

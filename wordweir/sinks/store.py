@@ -42,14 +42,16 @@ def set_offsets(transaction: Transaction, offsets: DataFrame, layout: Layout) ->
     writes = _last_writes(offsets.withColumn("store_key", layout.offset_key()))
     if layout == PATH_LAYOUT:
         nodes = writes.withColumn("node", F.explode(F.array_append(ancestors("store_key"), F.col("store_key"))))
-        own_values = (F.when(F.col("node") == F.col("store_key"), F.col(name)).alias(name) for name in writes.columns[1:])
+        is_written = F.col("node") == F.col("store_key")
+        own_values = (F.when(is_written, F.col(name)).alias(name) for name in ("next_offset", "sequence"))
         writes = _last_writes(nodes.select(F.col("node").alias("store_key"), *own_values))
     transaction.append(OFFSETS, writes)
 
 
 def add_counts(transaction: Transaction, counts: DataFrame) -> None:
     """Add each word's ``cnt`` to its counter. Raises MalformedStoreError if one of them is not a number."""
-    increments = transaction.append(INCREMENTS, counts.select(counter_key("word").alias("store_key"), F.col("cnt").alias("added")))
+    keyed = counts.select(counter_key("word").alias("store_key"), F.col("cnt").alias("added"))
+    increments = transaction.append(INCREMENTS, keyed)
     if transaction.has(SEED):
         malformed = transaction.read(SEED).where(is_counter("store_key") & as_number("store_value").isNull())
         reject_entries(malformed.join(increments, "store_key"), "counters")

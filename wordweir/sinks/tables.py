@@ -53,6 +53,14 @@ class _Part:
     until: int | None = None
 
 
+def _part_name(commit: int) -> str:
+    return f"v{commit}-{uuid4().hex}"
+
+
+def _commit_of(part_name: str) -> int:
+    return int(part_name[1:].partition("-")[0])
+
+
 class Snapshot:
     """All tables of a location as of one commit, and the small facts (``notes``) committed with them."""
 
@@ -137,7 +145,7 @@ class Transaction(Snapshot):
         self.version += 1
 
     def _write(self, table: Table, rows: DataFrame, compactions: int = 0) -> _Part:
-        part = _Part(f"v{self.version + 1}-{uuid4().hex}", compactions)
+        part = _Part(_part_name(self.version + 1), compactions)
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
@@ -195,6 +203,17 @@ class TableSet:
         """Start writing on top of the newest commit."""
         return Transaction(self, self.version())
 
+    def stale_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the newest ``keep`` commits lists, for a retention job to remove.
+
+        They were replaced, compacted or left by a failed trigger. Writes that may still be committed are spared.
+        """
+        newest = self.version()
+        kept = (self.snapshot(version) for version in range(newest, max(newest - max(keep, 1), 0), -1))
+        listed = {part.name for snapshot in kept for parts in snapshot._parts.values() for part in parts}
+        found = {folder.rpartition("=")[2]: folder for folder in self.files.glob(f"{self.location}/data/*/write=*")}
+        return [folder for name, folder in found.items() if name not in listed and _commit_of(name) <= newest]
+
     def publish(self, contents: dict[Table, DataFrame], **notes: Any) -> Snapshot:
         """Replace whole tables in one commit, as a batch job does on every run."""
         transaction = self.begin()

@@ -13,8 +13,8 @@ from pyspark import TaskContext
 
 
 @contextmanager
-def task_file(folder: str, extension: str) -> Iterator[pa.NativeFile]:
-    """The running task's own file in a shared folder.
+def task_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """The running task's own file in a shared folder, ``part-<task number>-<name>``.
 
     It gets its final name only if the block succeeds, and a retried task uses the same name, so failed
     attempts leave no duplicates. Spark's readers skip the drafts, whose names begin with an underscore.
@@ -28,4 +28,4 @@ def task_file(folder: str, extension: str) -> Iterator[pa.NativeFile]:
     draft = f"{base}/_draft-{uuid4().hex}"
     with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
         yield stream
-    system.move(draft, f"{base}/part-{TaskContext.get().partitionId():05d}.{extension}")
+    system.move(draft, f"{base}/part-{TaskContext.get().partitionId():05d}-{name}")

@@ -58,7 +58,8 @@ class Consumer(MessageJob):
         snapshot = self.tables.snapshot()
         if not snapshot.has(store.OFFSETS):
             return self._starting_positions()
-        return load_positions(store.entries(snapshot, self.layout.group_prefix(self.group)), self.layout, self.group, self.topics)
+        own_entries = store.entries(snapshot, self.layout.group_prefix(self.group))
+        return load_positions(own_entries, self.layout, self.group, self.topics)
 
     def resume(self, source: MessageSource) -> DataFrame:
         """The stream from the stored offsets on. Partitions without one are read wholly.

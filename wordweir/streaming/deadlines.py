@@ -18,7 +18,9 @@ EVENTS = Table(
     "group_id STRING, from_offset BIGINT, until_offset BIGINT, committed_at TIMESTAMP, kind STRING",
     partition_by=("kind",),
 )
-REPORT = Table("deadline_misses", "group_id STRING, topic STRING, minute BIGINT, owed BIGINT, missed BIGINT", clock="minute")
+REPORT = Table(
+    "deadline_misses", "group_id STRING, topic STRING, minute BIGINT, owed BIGINT, missed BIGINT", clock="minute"
+)
 
 
 def interleave(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ class DeadlineWatch(StreamJob):
     affect, so either stream may stall for any time; a watermarked join would drop what comes after a stall.
     """
 
-    def __init__(self, spark: SparkSession, location: str, subscriptions: DataFrame, deadline: int, interval: int = MINUTE):
-        super().__init__(spark, location, interval)
+    def __init__(self, spark: SparkSession, location: str, subscriptions: DataFrame, deadline: int):
+        super().__init__(spark, location, MINUTE)
         self.subscriptions = subscriptions
         self.deadline = deadline
 
@@ -53,7 +55,7 @@ class DeadlineWatch(StreamJob):
         if delivered.isEmpty():
             return
         transaction = self.tables.begin()
-        oldest = transaction.append(EVENTS, delivered).agg(F.min("second")).first()[0]
+        oldest = transaction.append(EVENTS, delivered.distinct()).agg(F.min("second")).first()[0]
         since = (oldest - self.deadline) // MINUTE
         events = transaction.read(EVENTS)
         messages = events.where((F.col("kind") == "message") & (F.col("second") >= since * MINUTE))

@@ -77,7 +77,9 @@ def _opening_totals(snapshot: Snapshot) -> DataFrame:
 class ThresholdAlerts(ChangeFeed):
     """Keep one alert for each power of ten that a total has reached."""
 
-    table = Table("alerts", "topic STRING, word STRING, threshold BIGINT, batch_id BIGINT, cnt BIGINT", clock="batch_id")
+    table = Table(
+        "alerts", "topic STRING, word STRING, threshold BIGINT, batch_id BIGINT, cnt BIGINT", clock="batch_id"
+    )
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
         alerts = threshold_crossings(_advance(delivery, transaction))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from wordweir.operators.keyed import Rule, reduce_by_key, top_by_key
+from wordweir.operators.keyed import Rule, newest_version
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob
 from wordweir.streaming.outputs import Output
@@ -24,13 +24,15 @@ class UpdateRule:
 
     ``value`` maps a message's ``msg_value`` to a value of ``value_type``. ``update(key, batch_id, values, old)``
     gives the new state, a struct with the fields of ``state_schema``; ``old`` is null for a new key.
-    ``combiner`` may replace several of a batch's values by one before the rule sees them, such as their sum.
-    That is what keeps the array short for a key that sends a large share of all messages.
+
+    Without a ``combiner`` the rule gets all of a key's values of the batch in one array. If a key can send a
+    large share of all messages, name an aggregate that may stand in for several values, such as their sum.
+    The rule then gets one such value for each trigger that delivered part of the batch.
     """
 
     value: Callable[[Column], Column]
     value_type: str
-    combiner: Rule
+    combiner: Rule | None
     update: Callable[[Column, Column, Column, Column], Column]
     state_schema: str
 
@@ -38,8 +40,8 @@ class UpdateRule:
 class KeyedState(MessageJob):
     """Fold each key's batches into its state, strictly in batch order and without leaving the JVM.
 
-    A key whose new batches all follow its last one continues from its saved state. One that gets messages
-    for an earlier batch is folded again from its saved values, so delivery order does not matter.
+    A key's newest batch may still grow, so its values are kept beside the state from before it (``settled``).
+    Only a key that gets messages for an older batch is folded again from all its saved values.
     """
 
     reads = ("msg_key", "msg_value")
@@ -48,11 +50,11 @@ class KeyedState(MessageJob):
         super().__init__(spark, location, interval)
         self.rule = rule
         self._state_type = StructType.fromDDL(rule.state_schema).simpleString()
-        self._values = Table("values", f"msg_key STRING, batch_id BIGINT, value {rule.value_type}")
+        self._values = Table("values", f"msg_key STRING, batch_id BIGINT, values ARRAY<{rule.value_type}>")
         self._states = Table(
             "states",
-            f"msg_key STRING, state {self._state_type}, last_batch_id BIGINT, version BIGINT",
-            merge=lambda rows: top_by_key(rows, ["msg_key"], [F.desc("version")], 1).drop("place"),
+            f"{self._values.schema}, settled {self._state_type}, state {self._state_type}, version BIGINT",
+            merge=newest_version(["msg_key"]),
         )
 
     def result(self) -> DataFrame:
@@ -65,28 +67,36 @@ class KeyedState(MessageJob):
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
         history, states = transaction.read(self._values), transaction.read(self._states)
-        values = transaction.append(self._values, reduce_by_key(delivery.messages, ["msg_key", "batch_id"], value=self.rule.combiner))
-        overtaken = values.join(states, "msg_key").where(F.col("batch_id") <= F.col("last_batch_id")).select("msg_key")
-        steps = (
-            values.unionByName(history.join(overtaken, "msg_key", "left_semi"))
-            .repartition("msg_key")
-            .groupBy("msg_key", "batch_id")
-            .agg(F.collect_list("value").alias("values"))
-            .groupBy("msg_key")
-            .agg(F.sort_array(F.collect_list(F.struct("batch_id", "values"))).alias("steps"))
-            .join(states.join(overtaken, "msg_key", "left_anti"), "msg_key", "left")
-        )
-
+        combiner, value = self.rule.combiner, F.col("value")
+        values = (F.collect_list(value) if combiner is None else F.array(combiner(value))).alias("values")
+        batches = transaction.append(self._values, delivery.messages.groupBy("msg_key", "batch_id").agg(values))
+        if transaction.has(self._states):
+            batches, states = _reopen(batches, states, history)
+        transaction.append(self._states, self._fold(batches, states).withColumn("version", F.lit(transaction.version)))
+
+    def _fold(self, batches: DataFrame, states: DataFrame) -> DataFrame:
         def advance(old: Column, step: Column) -> Column:
             return self.rule.update(F.col("msg_key"), step["batch_id"], step["values"], old).cast(self._state_type)
 
-        updated = steps.select(
-            "msg_key",
-            F.aggregate("steps", F.col("state"), advance).alias("state"),
-            F.element_at("steps", -1)["batch_id"].alias("last_batch_id"),
-            F.lit(transaction.version + 1).alias("version"),
+        settled = F.aggregate(F.slice("steps", 1, F.size("steps") - 1), F.col("settled"), advance)
+        return (
+            batches.groupBy("msg_key")
+            .agg(F.sort_array(F.collect_list(F.struct("batch_id", "values"))).alias("steps"))
+            .join(states.select("msg_key", "settled"), "msg_key", "left")
+            .select("msg_key", settled.alias("settled"), F.element_at("steps", -1).alias("newest"))
+            .select("msg_key", "newest.*", "settled", advance(F.col("settled"), F.col("newest")).alias("state"))
         )
-        transaction.append(self._states, updated)
+
+
+def _reopen(batches: DataFrame, states: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new batches together with the old ones to be folded again, and the states to fold them into."""
+    touched = states.join(batches.groupBy("msg_key").agg(F.min("batch_id").alias("oldest_new")), "msg_key")
+    in_order = F.col("oldest_new") >= F.col("batch_id")
+    reopened = touched.where(in_order).select(*batches.columns)
+    if not touched.where(~in_order).isEmpty():
+        reopened = reopened.unionByName(history.join(touched.where(~in_order), "msg_key", "left_semi"))
+    merged = batches.unionByName(reopened).groupBy("msg_key", "batch_id")
+    return merged.agg(F.flatten(F.collect_list("values")).alias("values")), touched.where(in_order)
 
 
 PythonRule = Callable[[tuple, pd.DataFrame, tuple | None], tuple]
@@ -113,7 +123,8 @@ class PythonState(StatefulJob):
         interval: int = LONG_INTERVAL,
     ):
         self._row_schema = f"{key_schema}, {state_schema}"
-        super().__init__(spark, checkpoint, output, contributions, StructType.fromDDL(key_schema).names, self._row_schema, interval)
+        keys = StructType.fromDDL(key_schema).names
+        super().__init__(spark, checkpoint, output, contributions, keys, self._row_schema, interval)
         self.state_schema = state_schema
         self.rule = rule
 

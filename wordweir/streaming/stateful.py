@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordweir.operators.counts import TOP_PLACES, count_words
-from wordweir.operators.keyed import reduce_by_key, top_by_key
+from wordweir.operators.keyed import newest_version, reduce_by_key
 from wordweir.session import default_settings
 from wordweir.sinks.preview import Show, preview_line
 from wordweir.sinks.tables import Table, TableSet, Transaction
@@ -79,7 +79,7 @@ class StatefulJob(ABC):
         self.intake = Intake(spark, f"{checkpoint}/intake", contributions, interval)
         self.tables = TableSet(spark, output)
         self._state_checkpoint = f"{checkpoint}/state"
-        self._table = Table("current", f"{result_schema}, version BIGINT", merge=self._newest)
+        self._table = Table("current", f"{result_schema}, version BIGINT", merge=newest_version(keys))
 
     @abstractmethod
     def track(self, contributions: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ class StatefulJob(ABC):
         """Every key's newest row, including keys that recent triggers did not touch."""
         return self.tables.read(self._table).drop("version")
 
-    def before_commit(self, changed: DataFrame, transaction: Transaction) -> None:
+    def on_changes(self, changed: DataFrame, transaction: Transaction) -> None:
         """Called with each trigger's changed rows once they are written."""
 
     def _start_tracking(self, live: bool) -> StreamingQuery:
@@ -113,13 +113,10 @@ class StatefulJob(ABC):
 
     def _publish(self, changed: DataFrame, _trigger: int) -> None:
         transaction = self.tables.begin()
-        written = transaction.append(self._table, changed.withColumn("version", F.lit(transaction.version + 1)))
-        self.before_commit(written.drop("version"), transaction)
+        written = transaction.append(self._table, changed.withColumn("version", F.lit(transaction.version)))
+        self.on_changes(written.drop("version"), transaction)
         transaction.commit()
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return top_by_key(rows, self.keys, [F.desc("version")], 1).drop("place")
-
 
 class RunningTotals(StatefulJob):
     """A total for every word, or for every topic and word, that is never dropped."""
@@ -150,7 +147,7 @@ class RunningTotals(StatefulJob):
         state = self.spark.read.format("statestore").load(self._state_checkpoint)
         return state.select("key.*", F.col("value.sum").alias("cnt"))
 
-    def before_commit(self, changed: DataFrame, transaction: Transaction) -> None:
+    def on_changes(self, changed: DataFrame, transaction: Transaction) -> None:
         if self.show is None:
             return
         # Totals only grow, so the new leaders are among the old ones and the highest changed totals.

@@ -14,7 +14,9 @@ from wordweir.operators.keyed import reduce_by_key, reducer
 from wordweir.sinks.tables import Snapshot, Table, Transaction
 from wordweir.streaming.job import Delivery, MessageJob
 
-VERSIONS = Table("counter_versions", "batch_id BIGINT, word STRING, cnt BIGINT", merge=reducer(["batch_id", "word"], cnt=F.sum))
+VERSIONS = Table(
+    "counter_versions", "batch_id BIGINT, word STRING, cnt BIGINT", merge=reducer(["batch_id", "word"], cnt=F.sum)
+)
 
 
 class VersionedCounters(MessageJob):
@@ -27,8 +29,8 @@ class VersionedCounters(MessageJob):
         """For each time, the totals of the messages that arrived before it."""
         snapshot = self.tables.snapshot()
         borders = F.lit(self._borders(snapshot, times)).cast("array<long>")
-        earlier = snapshot.read(VERSIONS).withColumn("border", F.explode(borders)).where(F.col("batch_id") < F.col("border"))
-        totals = reduce_by_key(earlier, ["border", "word"], cnt=F.sum)
+        versions = snapshot.read(VERSIONS).withColumn("border", F.explode(borders))
+        totals = reduce_by_key(versions.where(F.col("batch_id") < F.col("border")), ["border", "word"], cnt=F.sum)
         return totals.select(batch_start("border", self.interval).alias("as_of"), "word", "cnt")
 
     def compact(self, retain: Sequence[datetime]) -> None:
