@@ -213,6 +213,14 @@ def test_an_empty_batch_commits_nothing_but_a_wordless_one_advances_offsets(spar
     assert (rows_of(job.entries()), rows_of(job.partition_counts())) == ([("g:t:0", "7")], [])
 
 
+def test_a_restarted_archive_adds_only_what_it_lacks(spark, inbox, location):
+    inbox.deliver(*FIRST, message(0, "other topic", topic="t2"))
+    jobs.archive(spark, inbox.source, topics=["t"], output=location)
+    inbox.deliver(*FIRST, *SECOND)
+    archived = jobs.archive(spark, inbox.source, topics=["t"], output=location)
+    assert rows_of(archived) == sorted(item[:-1] for item in (*FIRST, *SECOND))
+
+
 def test_a_group_may_not_be_named_like_the_counters(spark, location):
     with pytest.raises(ValueError, match="word counters"):
         DurableCounters(spark, location, "wordcount")

@@ -3,12 +3,14 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import at, batch_at, frame, message, rows_of
 from wordweir.functions.keys import KEY_LAYOUT
 from wordweir.schemas import COMMITS, MESSAGES, SUBSCRIPTIONS
 from wordweir.sinks.tables import Table
+from wordweir.streaming.batch_counts import SlidingCounts
 from wordweir.streaming.consumers import CommitApplier
 from wordweir.streaming.deadlines import DeadlineWatch, interleave
 from wordweir.streaming.history import ChangeFeed, ExpiringTotals, FullSnapshots, Leaderboards, ThresholdAlerts
@@ -49,6 +51,33 @@ def test_a_straggler_revises_the_change_feed_from_its_batch_on(spark, location,
     assert by_batch(job) == [(0, "a", 1, None, 1), (0, "b", 3, None, 3), (1, "a", 2, 1, 3), (4, "c", 1, None, 1)]
 
 
+def test_a_backlog_is_revised_once_even_if_it_is_interrupted(spark, inbox, location):
+    revisions = []
+
+    class CountingFeed(ChangeFeed):
+        def revise(self, sums, batches, transaction):
+            revisions.append(batches.start - ZERO)
+            super().revise(sums, batches, transaction)
+
+    for messages in DELIVERIES:
+        inbox.deliver(*messages)
+    interrupted = CountingFeed(spark, location)
+    interrupted.after_commit.append(lambda transaction: 1 / (len(DELIVERIES) - transaction.version))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        interrupted.run(inbox.stream())
+    job = CountingFeed(spark, location)
+    job.run(inbox.stream())
+    assert len(revisions) == 2
+    assert by_batch(job) == [(0, "a", 1, None, 1), (0, "b", 3, None, 3), (1, "a", 2, 1, 3), (4, "c", 1, None, 1)]
+
+
+def test_open_windows_survive_a_restart(spark, location, deliver):
+    make_job = partial(SlidingCounts, spark, location, length=20, step=10)
+    deliver(make_job, message(0, "a", 9))
+    job = deliver(make_job, message(1, "a", 10))
+    assert rows_of(job.result().select("window_start", "cnt")) == [(at(-10), 1), (at(0), 2), (at(10), 1)]
+
+
 def test_snapshots_repeat_untouched_words_but_skip_empty_batches(spark, location, deliver):
     for messages in DELIVERIES:
         job = deliver(partial(FullSnapshots, spark, location), *messages)

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout
 from wordweir.operators.offsets import load_positions
 from wordweir.operators.positions import resume_from
-from wordweir.sinks import store
 from wordweir.sinks.preview import Show, show_on_console
 from wordweir.sinks.services import Connect, Mirror
 from wordweir.sinks.tables import TableSet
@@ -21,6 +21,7 @@ from wordweir.sources.messages import MessageSource
 from wordweir.streaming.batch_counts import BatchCounts
 from wordweir.streaming.consumers import Consumer, DurableCounters, Relay
 from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL
+from wordweir.streaming.outputs import ARCHIVE, FanOut
 from wordweir.streaming.stateful import RunningTotals
 
 
@@ -108,6 +109,15 @@ def count_durably(
     return job
 
 
+def archive(
+    spark: SparkSession, source: MessageSource, *, topics: Sequence[str], output: str, live: bool = False
+) -> DataFrame:
+    """Copy topics from their oldest retained messages into a table with a folder per topic, and return it."""
+    job = FanOut(spark, output, [ARCHIVE])
+    job.run(source.open(spark, topics), live=live)
+    return job.read(ARCHIVE)
+
+
 def _consume(
     job: Consumer, source: MessageSource, stored: DataFrame | None, service: Connect | None, live: bool
 ) -> None:
@@ -136,5 +146,7 @@ def subscribe(
         if "subscribed_at" not in progress.snapshot().notes:
             progress.publish({}, subscribed_at=datetime.now(timezone.utc).isoformat())
         subscribed_at = datetime.fromisoformat(progress.snapshot().notes["subscribed_at"])
-    positions = load_positions(progress.read(store.SEED) if stored is None else stored, PATH_LAYOUT, group, topics)
+    if stored is None:
+        return source.open(progress.spark, topics, since=subscribed_at).where(F.col("arrived_at") >= subscribed_at)
+    positions = load_positions(stored, PATH_LAYOUT, group, topics)
     return resume_from(source.open(progress.spark, topics, positions, subscribed_at), positions, subscribed_at)

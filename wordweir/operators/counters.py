@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from wordweir.functions.keys import KEY_LAYOUT, as_number, counter_word, is_counter
 from wordweir.operators.counts import count_words
 from wordweir.operators.keyed import distinct_messages
-from wordweir.operators.offsets import group_entries
+from wordweir.operators.offsets import listed_positions
 from wordweir.operators.ordered import running
 from wordweir.operators.positions import stop_at
 from wordweir.schemas import PARTITION
-from wordweir.session import broadcast_if_small
 
 
 def split_counters(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +41,8 @@ def audit_counters(log: DataFrame, flat: DataFrame, group: str, topic: str) -> D
 
     Counters also hold messages that have expired, so one above the recount is in order.
     """
-    consumed = stop_at(log.where(F.col("topic") == topic), broadcast_if_small(_usable_positions(flat, group, topic)))
+    positions = listed_positions(flat, KEY_LAYOUT, group, [topic])
+    consumed = stop_at(log.where(F.col("topic") == topic), positions)
     recounts = count_words(distinct_messages(consumed, "msg_value")).withColumnRenamed("cnt", "recount")
     stored = split_counters(flat)[0].withColumnRenamed("cnt", "stored_cnt")
     status = (
@@ -57,7 +57,7 @@ def ranges_to_undo(log: DataFrame, flat: DataFrame, group: str, topic: str, time
     """Per partition, the offsets that a group has consumed from the first message at or after ``time`` on."""
     since = log.where((F.col("topic") == topic) & (F.col("arrived_at") >= F.lit(time)))
     targets = since.groupBy(*PARTITION).agg(F.min("msg_offset").alias("from_offset"))
-    consumed = _usable_positions(flat, group, topic).withColumnRenamed("next_offset", "until_offset")
+    consumed = listed_positions(flat, KEY_LAYOUT, group, [topic]).withColumnRenamed("next_offset", "until_offset")
     return targets.join(consumed, PARTITION).where(F.col("from_offset") < F.col("until_offset"))
 
 
@@ -70,8 +70,3 @@ def undo_counts(log: DataFrame, flat: DataFrame, ranges: DataFrame) -> DataFrame
     return removed.join(split_counters(flat)[0], "word", "left").select(
         "word", old.alias("old_cnt"), "removed", F.greatest(old - F.col("removed"), F.lit(0)).alias("cnt")
     )
-
-
-def _usable_positions(flat: DataFrame, group: str, topic: str) -> DataFrame:
-    found = group_entries(flat, KEY_LAYOUT, group, [topic])
-    return found.where(F.col("topic") == topic).select(*PARTITION, "next_offset").dropna()

@@ -2,28 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.maintenance import backfill_counts
-from wordweir.operators.counts import (
-    count_words,
-    count_words_per_message,
-    rising_words,
-    sliding_counts,
-    top_words,
-    word_stats,
-)
+from wordweir.operators.counts import count_words, count_words_per_message, rising_words, top_words, word_stats
 from wordweir.operators.keyed import distinct_messages
 from wordweir.plans import sql
 from wordweir.session import spread, work_folder
 from wordweir.sources.tables import read_table, stream_table
+from wordweir.streaming.batch_counts import SlidingCounts
 from wordweir.streaming.outputs import PARTITION_COUNTS, TOPIC_COUNTS, FanOut, drain, sent_time_outputs
 from wordweir.streaming.retries import RetryFreeCounts
 
-WINDOW_SECONDS = 30
-STEP_SECONDS = 10
 LATE_AFTER_SECONDS = 120
 RETRY_GAP_SECONDS = 30
 
@@ -120,9 +110,9 @@ TRENDING_WORDS_SQL = sql.statement(
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each topic's words over windows of thirty seconds that start every ten."""
-    interval = math.gcd(WINDOW_SECONDS, STEP_SECONDS)
-    counts = drain(stream_table(spark, data_dir, "message_log"), TOPIC_COUNTS, work_folder(spark, "windows"), interval)
-    return sliding_counts(counts, interval, WINDOW_SECONDS, STEP_SECONDS)
+    job = SlidingCounts(spark, work_folder(spark, "windows"), length=30, step=10)
+    job.run(stream_table(spark, data_dir, "message_log"))
+    return job.result()
 
 
 SLIDING_WINDOW_COUNTS_SQL = sql.statement(

@@ -9,20 +9,29 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.clock import batch_of
 from wordweir.functions.keys import KEY_LAYOUT
-from wordweir.jobs import subscribe
+from wordweir.jobs import archive, subscribe
 from wordweir.operators.counts import with_word_lists
 from wordweir.operators.keyed import distinct_messages, reduce_by_key
-from wordweir.operators.offsets import group_entries
+from wordweir.operators.offsets import listed_positions
 from wordweir.operators.positions import only_listed
 from wordweir.plans import sql
-from wordweir.schemas import PARTITION
-from wordweir.session import broadcast_if_small, materialize, work_folder
+from wordweir.session import materialize, work_folder
 from wordweir.sinks.export import export_in_order, folder_writer
 from wordweir.sources.messages import LogSource, decode
 from wordweir.sources.tables import read_table, stream_table, table_path
 from wordweir.streaming.job import SHORT_INTERVAL
 from wordweir.streaming.latest import LatestValues
-from wordweir.streaming.outputs import ARCHIVE, BATCH_LOAD, RANGES, RECORDS, TOPIC_COUNTS, FanOut, batch_ledger, drain
+from wordweir.streaming.outputs import (
+    ARCHIVE,
+    BATCH_LOAD,
+    KEYED_RECORDS,
+    RANGES,
+    RECORDS,
+    TOPIC_COUNTS,
+    FanOut,
+    batch_ledger,
+    drain,
+)
 from wordweir.streaming.stateful import RunningTotals
 
 JOINED_AT = datetime.fromisoformat("2025-03-14 23:55:30+00:00")
@@ -30,8 +39,8 @@ JOINED_AT = datetime.fromisoformat("2025-03-14 23:55:30+00:00")
 
 def source_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics ``notes``, ``alerts`` and ``lookups`` from their oldest messages, in a folder each."""
-    stream = LogSource(table_path(data_dir, "message_log")).open(spark, ["notes", "alerts", "lookups"])
-    return drain(stream, ARCHIVE, work_folder(spark, "archive"))
+    source = LogSource(table_path(data_dir, "message_log"))
+    return archive(spark, source, topics=["notes", "alerts", "lookups"], output=work_folder(spark, "archive"))
 
 
 SOURCE_FROM_EARLIEST_SQL = sql.statement(
@@ -60,10 +69,9 @@ SOURCE_FROM_LATEST_SQL = sql.statement(
 
 def source_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read just the partitions that group ``auditor`` lists in the flat store, each from its offset."""
-    listed = group_entries(read_table(spark, data_dir, "kv_entries"), KEY_LAYOUT, "auditor", None)
-    positions = broadcast_if_small(listed.select(*PARTITION, "next_offset"))
+    positions = listed_positions(read_table(spark, data_dir, "kv_entries"), KEY_LAYOUT, "auditor")
     stream = only_listed(stream_table(spark, data_dir, "message_log"), positions)
-    return drain(stream, ARCHIVE, work_folder(spark, "archive")).drop("arrived_at")
+    return drain(stream, KEYED_RECORDS, work_folder(spark, "listed-partitions"))
 
 
 SOURCE_FROM_OFFSETS_SQL = sql.statement(

@@ -6,10 +6,13 @@ counters as increments. Its cost therefore follows the batch and not the size of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordweir.functions.keys import PATH_LAYOUT, Layout, ancestors, as_number, counter_key, is_counter
+from wordweir.functions.keys import PATH_LAYOUT, Layout, ancestors, as_number, counter_key
+from wordweir.operators.counters import split_counters
 from wordweir.operators.keyed import reducer
 from wordweir.operators.offsets import reject_entries
 from wordweir.schemas import STORE_ENTRIES
@@ -23,15 +26,16 @@ def _last_writes(writes: DataFrame) -> DataFrame:
 
 
 SEED = Table("store_seed", STORE_ENTRIES)
+MALFORMED_COUNTERS = Table("store_malformed_counters", STORE_ENTRIES)
 # A row without an offset stands for a folder node, which is created if absent and otherwise left alone.
 OFFSETS = Table("store_offsets", "store_key STRING, next_offset BIGINT, sequence BIGINT", merge=_last_writes)
 INCREMENTS = Table("store_increments", "store_key STRING, added BIGINT", merge=reducer(["store_key"], added=F.sum))
 
 
-def seed(tables: TableSet, entries: DataFrame) -> None:
+def seed(tables: TableSet, starting: DataFrame) -> None:
     """Give a new store its starting entries. A store that already has commits keeps what it holds."""
     if tables.version() == 0:
-        tables.publish({SEED: entries})
+        tables.publish({SEED: starting, MALFORMED_COUNTERS: split_counters(starting)[1]})
 
 
 def set_offsets(transaction: Transaction, offsets: DataFrame, layout: Layout) -> None:
@@ -52,23 +56,25 @@ def add_counts(transaction: Transaction, counts: DataFrame) -> None:
     """Add each word's ``cnt`` to its counter. Raises MalformedStoreError if one of them is not a number."""
     keyed = counts.select(counter_key("word").alias("store_key"), F.col("cnt").alias("added"))
     increments = transaction.append(INCREMENTS, keyed)
-    if transaction.has(SEED):
-        malformed = transaction.read(SEED).where(is_counter("store_key") & as_number("store_value").isNull())
-        reject_entries(malformed.join(increments, "store_key"), "counters")
+    if transaction.has(MALFORMED_COUNTERS):
+        reject_entries(transaction.read(MALFORMED_COUNTERS).join(increments, "store_key"), "counters")
 
 
 def entries(snapshot: Snapshot, prefix: str = "") -> DataFrame:
     """The store as ``store_key`` and ``store_value``, or just its keys that start with ``prefix``."""
-    starting, offsets, increments = (
-        snapshot.read(table).where(F.col("store_key").startswith(prefix)) for table in (SEED, OFFSETS, INCREMENTS)
-    )
+    return _current(snapshot, lambda rows: rows.where(F.col("store_key").startswith(prefix)))
+
+
+def changed_entries(snapshot: Snapshot, table: Table, earlier: Snapshot) -> DataFrame:
+    """The entries that ``OFFSETS`` or ``INCREMENTS`` may have given a new value since an earlier snapshot."""
+    changed = snapshot.read_since(table, earlier).dropna()
+    return _current(snapshot, lambda rows: rows.join(changed, "store_key", "left_semi"))
+
+
+def _current(snapshot: Snapshot, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    starting, offsets, increments = (choose_keys(snapshot.read(table)) for table in (SEED, OFFSETS, INCREMENTS))
     changes = offsets.unionByName(increments, allowMissingColumns=True)
     changed = F.coalesce("next_offset", F.zeroifnull(as_number("store_value")) + F.col("added"))
     return starting.join(changes, "store_key", "full").select(
         "store_key", F.coalesce(changed.cast("string"), "store_value").alias("store_value")
     )
-
-
-def changed_entries(snapshot: Snapshot, table: Table, earlier: Snapshot) -> DataFrame:
-    """The entries that ``OFFSETS`` or ``INCREMENTS`` has given a new value since an earlier snapshot."""
-    return entries(snapshot).join(snapshot.read_since(table, earlier).dropna(), "store_key", "left_semi")

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from wordweir.errors import ConcurrentCommitError
 from wordweir.files import Files
+from wordweir.session import alongside
 
 COMPACT_EVERY = 16
 LARGE_BYTES = 8 << 30
@@ -84,7 +86,7 @@ class Snapshot:
         return self._read(table, self._parts.get(table.name, []))
 
     def read_since(self, table: Table, earlier: Snapshot) -> DataFrame:
-        """The rows written to the table after an earlier snapshot."""
+        """The rows written to the table after an earlier snapshot, including older ones compacted with them."""
         known = {part.name for part in earlier._parts.get(table.name, [])}
         return self._read(table, [part for part in self._parts.get(table.name, []) if part.name not in known])
 
@@ -112,18 +114,27 @@ class Transaction(Snapshot):
     """Writes on top of a snapshot. It sees them at once; everyone else sees them after ``commit``.
 
     Each write returns the written rows as read back from their files, so using them again recomputes nothing.
+    Different tables may be written from different threads.
     """
 
+    def __init__(self, tables: TableSet, version: int):
+        super().__init__(tables, version)
+        self._written: set[Table] = set()
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
         part = self._write(table, rows)
         self._parts.setdefault(table.name, []).append(part)
-        self._compact(table)
+        self._written.add(table)
         return self._read(table, [part])
 
+    def clear(self, table: Table) -> None:
+        """Make the table empty."""
+        self._parts[table.name] = []
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self._parts[table.name] = []
+        self.clear(table)
         return self.append(table, rows)
 
     def revise(self, table: Table, rows: DataFrame, since: int) -> DataFrame:
@@ -136,6 +147,8 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Publish all writes and notes in one step."""
+        for table in self._written:
+            self._compact(table)
         tables = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
         path = self._tables.commit_path(self.version + 1)
         try:
@@ -217,8 +230,9 @@ class TableSet:
     def publish(self, contents: dict[Table, DataFrame], **notes: Any) -> Snapshot:
         """Replace whole tables in one commit, as a batch job does on every run."""
         transaction = self.begin()
-        for table, rows in contents.items():
-            transaction.replace(table, rows)
+        with ExitStack() as writes:
+            for table, rows in contents.items():
+                writes.enter_context(alongside(self.spark, partial(transaction.replace, table, rows)))
         transaction.notes.update(notes)
         transaction.commit()
         return transaction

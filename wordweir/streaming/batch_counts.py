@@ -1,19 +1,16 @@
-"""Word counts within each batch."""
+"""Word counts within each batch, and within windows of several batches."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.operators.counts import count_words
-from wordweir.operators.keyed import reducer
+from wordweir.operators.counts import sliding_counts
 from wordweir.sinks.preview import Show, preview_batches
-from wordweir.sinks.tables import Table, Transaction
+from wordweir.sinks.tables import Transaction
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
-
-COUNTS = Table(
-    "batch_counts", "batch_id BIGINT, word STRING, cnt BIGINT", merge=reducer(["batch_id", "word"], cnt=F.sum)
-)
+from wordweir.streaming.outputs import BATCH_COUNTS, TOPIC_COUNTS, FanOut
 
 
 class BatchCounts(MessageJob):
@@ -25,9 +22,27 @@ class BatchCounts(MessageJob):
 
     def result(self) -> DataFrame:
         """The committed counts by batch and word."""
-        return self.tables.read(COUNTS)
+        return self.tables.read(BATCH_COUNTS.table)
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        counts = transaction.append(COUNTS, count_words(delivery.messages, "batch_id"))
+        counts = transaction.append(BATCH_COUNTS.table, BATCH_COUNTS.action(delivery.messages))
         if self.show:
             preview_batches(counts, self.show)
+
+
+class SlidingCounts(FanOut):
+    """Counts each topic's words over windows of ``length`` seconds that start every ``step`` seconds.
+
+    It saves counts for the longest batches that fit into both, so no word is stored once per window.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, length: int, step: int):
+        if not 0 < step <= length:
+            raise ValueError(f"the step must lie between one second and the window's length, not at {step}")
+        super().__init__(spark, location, [TOPIC_COUNTS], math.gcd(length, step))
+        self.length = length
+        self.step = step
+
+    def result(self) -> DataFrame:
+        """The counts of every window so far, open ones included."""
+        return sliding_counts(self.read(TOPIC_COUNTS), self.interval, self.length, self.step)

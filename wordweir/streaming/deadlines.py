@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wordweir.functions.clock import MINUTE
 from wordweir.operators.commits import deadline_misses
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID
-from wordweir.sinks.tables import Table
-from wordweir.streaming.job import StreamJob
+from wordweir.sinks.tables import Table, Transaction
+from wordweir.streaming.revising import DeferringJob
 
 # Messages and commits side by side; ``second`` is when either happened.
 EVENTS = Table(
@@ -34,7 +34,7 @@ def interleave(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return arrivals.unionByName(reports, allowMissingColumns=True)
 
 
-class DeadlineWatch(StreamJob):
+class DeadlineWatch(DeferringJob):
     """Reports, per subscription and minute, the messages not committed within ``deadline`` seconds.
 
     A message counts as missed until its commit is seen. Each trigger revises the minutes that its events can
@@ -55,10 +55,14 @@ class DeadlineWatch(StreamJob):
         if delivered.isEmpty():
             return
         transaction = self.tables.begin()
-        oldest = transaction.append(EVENTS, delivered.distinct()).agg(F.min("second")).first()[0]
-        since = (oldest - self.deadline) // MINUTE
-        events = transaction.read(EVENTS)
-        messages = events.where((F.col("kind") == "message") & (F.col("second") >= since * MINUTE))
-        commits = events.where((F.col("kind") == "commit") & (F.col("second") >= since * MINUTE - self.deadline))
-        transaction.revise(REPORT, deadline_misses(messages, commits, self.subscriptions, self.deadline), since)
+        oldest, newest = transaction.append(EVENTS, delivered.distinct()).agg(F.min("second"), F.max("second")).first()
+        minutes = range((oldest - self.deadline) // MINUTE, (newest + self.deadline) // MINUTE + 1)
+        if not self.defer(minutes, transaction):
+            self.catch_up(minutes, transaction)
         transaction.commit()
+
+    def catch_up(self, batches: range, transaction: Transaction) -> None:
+        events, first_second = transaction.read(EVENTS), batches.start * MINUTE
+        messages = events.where((F.col("kind") == "message") & (F.col("second") >= first_second))
+        commits = events.where((F.col("kind") == "commit") & (F.col("second") >= first_second - self.deadline))
+        transaction.revise(REPORT, deadline_misses(messages, commits, self.subscriptions, self.deadline), batches.start)

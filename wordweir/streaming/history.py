@@ -1,8 +1,4 @@
-"""Jobs that report on running totals batch by batch.
-
-A straggler changes the totals of its own batch and of every later one. Each trigger therefore recomputes
-the batches from its oldest message on and revises just those; with punctual input that is the newest batch.
-"""
+"""Jobs that report on running totals batch by batch."""
 
 from __future__ import annotations
 
@@ -11,61 +7,53 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.operators.counts import count_words
-from wordweir.operators.keyed import reduce_by_key, reducer
+from wordweir.operators.keyed import reducer
 from wordweir.operators.running import full_snapshots, leaderboards, merge_spells, threshold_crossings, total_changes
-from wordweir.session import alongside, cached
+from wordweir.session import cached
 from wordweir.sinks.tables import Snapshot, Table, Transaction
-from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob
+from wordweir.streaming.job import LONG_INTERVAL, Delivery
+from wordweir.streaming.outputs import BATCH_COUNTS, TOPIC_COUNTS
+from wordweir.streaming.revising import RevisingJob
 
 _COUNT_KEY = ["topic", "batch_id", "word"]
 
 CHANGES = Table(
     "changes", "topic STRING, batch_id BIGINT, word STRING, added BIGINT, old_cnt BIGINT, cnt BIGINT", clock="batch_id"
 )
-# The totals over the batches before the note ``reopened_at``, from which the last trigger recomputed.
+# The totals over the batches before the note ``reopened_at``, from which the last revision started.
 OPENING = Table("opening_totals", "topic STRING, word STRING, cnt BIGINT", merge=reducer(["topic", "word"], cnt=F.sum))
 BATCHES = Table("batches", "topic STRING, batch_id BIGINT")
 
 
-class ChangeFeed(MessageJob):
+class ChangeFeed(RevisingJob):
     """Emit the totals per topic and word that each batch changed."""
 
     table = CHANGES
-
-    def __init__(self, spark: SparkSession, location: str, interval: int = LONG_INTERVAL):
-        super().__init__(spark, location, interval)
+    pending = TOPIC_COUNTS.table
 
     def result(self) -> DataFrame:
         """The job's report as of the newest commit."""
         return self.tables.read(self.table)
 
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        _advance(delivery, transaction)
-
-
-def _advance(delivery: Delivery, transaction: Transaction) -> DataFrame:
-    """Revise and return the changes from the delivery's first batch on."""
-    counts = count_words(delivery.messages, "topic", "batch_id")
-    if not transaction.has(CHANGES):
-        changes = transaction.append(CHANGES, total_changes(counts))
-        transaction.notes["reopened_at"] = delivery.batches.start
-        return changes
-    since = delivery.batches.start
-    added = transaction.read(CHANGES).select(*_COUNT_KEY, F.col("added").alias("cnt"))
-    _move_opening(transaction, added, since)
-    counts = reduce_by_key(counts.unionByName(added.where(F.col("batch_id") >= since)), _COUNT_KEY, cnt=F.sum)
-    changes = total_changes(counts.unionByName(_opening_totals(transaction)))
-    return transaction.revise(CHANGES, changes.where(F.col("batch_id") >= since), since)
-
-
-def _move_opening(transaction: Transaction, added: DataFrame, since: int) -> None:
-    """Bring the opening totals forward or back to batch ``since``, touching only the batches in between."""
-    previous, transaction.notes["reopened_at"] = transaction.notes["reopened_at"], since
-    if since != previous:
+    def summarize(self, messages: DataFrame) -> DataFrame:
+        return TOPIC_COUNTS.action(messages)
+
+    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
+        _revise_changes(sums, batches.start, transaction)
+
+
+def _revise_changes(counts: DataFrame, since: int, transaction: Transaction) -> DataFrame:
+    """Take in new counts, and rewrite and return the changes from batch ``since`` on."""
+    previous, transaction.notes["reopened_at"] = transaction.notes.get("reopened_at"), since
+    if previous is not None:
+        added = transaction.read(CHANGES).select(*_COUNT_KEY, F.col("added").alias("cnt"))
+        # The opening totals move forward or back by just the batches in between.
         passed = added.where(F.col("batch_id").between(min(previous, since), max(previous, since) - 1))
         sign = 1 if since > previous else -1
         transaction.append(OPENING, OPENING.merge(passed.withColumn("cnt", sign * F.col("cnt"))))
+        reopened = added.where(F.col("batch_id") >= since)
+        counts = TOPIC_COUNTS.table.merge(counts.unionByName(reopened)).unionByName(_opening_totals(transaction))
+    return transaction.revise(CHANGES, total_changes(counts).where(F.col("batch_id") >= since), since)
 
 
 def _opening_totals(snapshot: Snapshot) -> DataFrame:
@@ -81,28 +69,30 @@ class ThresholdAlerts(ChangeFeed):
         "alerts", "topic STRING, word STRING, threshold BIGINT, batch_id BIGINT, cnt BIGINT", clock="batch_id"
     )
 
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        alerts = threshold_crossings(_advance(delivery, transaction))
-        transaction.revise(self.table, alerts, delivery.batches.start)
+    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
+        alerts = threshold_crossings(_revise_changes(sums, batches.start, transaction))
+        transaction.revise(self.table, alerts, batches.start)
 
 
 class _ReportOnAllTotals(ChangeFeed):
     """A report after every batch with messages, which also covers the totals that the batch left untouched."""
 
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        active = delivery.rows.select("topic", "batch_id").distinct()
-        with alongside(self.spark, lambda: transaction.append(BATCHES, active)):
-            changes = _advance(delivery, transaction).select(*_COUNT_KEY, "cnt")
-        since = delivery.batches.start
-        opening = _opening_totals(transaction)
-        batches = transaction.read(BATCHES).where(F.col("batch_id") >= since).union(opening.select("topic", "batch_id"))
-        report = self.report(changes.unionByName(opening), batches.distinct())
-        transaction.revise(self.table, report.where(F.col("batch_id") >= since), since)
-
     @abstractmethod
     def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
         """The rows for ``batches``, given every total as of each batch that changed it."""
 
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        transaction.append(BATCHES, delivery.rows.select("topic", "batch_id").distinct())
+        super().apply(delivery, transaction)
+
+    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
+        is_revised = F.col("batch_id") >= batches.start
+        changes = _revise_changes(sums, batches.start, transaction).select(*_COUNT_KEY, "cnt")
+        opening = _opening_totals(transaction)
+        active = transaction.read(BATCHES).where(is_revised).union(opening.select("topic", "batch_id")).distinct()
+        report = self.report(changes.unionByName(opening), active)
+        transaction.revise(self.table, report.where(is_revised), batches.start)
+
 
 class FullSnapshots(_ReportOnAllTotals):
     """Write the complete table of totals after every batch."""
@@ -122,12 +112,12 @@ class Leaderboards(_ReportOnAllTotals):
         return leaderboards(changes, batches)
 
 
-class ExpiringTotals(MessageJob):
+class ExpiringTotals(RevisingJob):
     """Running totals in bounded state: a word unseen for ``idle_batches`` is retired and later starts anew."""
 
-    _SPELL = "word STRING, first_batch_id BIGINT, last_batch_id BIGINT, cnt BIGINT"
-    LIVE = Table("live_totals", _SPELL)
-    RETIRED = Table("retired_totals", _SPELL, clock="last_batch_id")
+    LIVE = Table("live_totals", "word STRING, first_batch_id BIGINT, last_batch_id BIGINT, cnt BIGINT")
+    RETIRED = Table("retired_totals", LIVE.schema, clock="last_batch_id")
+    pending = BATCH_COUNTS.table
 
     def __init__(self, spark: SparkSession, location: str, idle_batches: int, interval: int = LONG_INTERVAL):
         super().__init__(spark, location, interval)
@@ -139,15 +129,17 @@ class ExpiringTotals(MessageJob):
         live = snapshot.read(self.LIVE).withColumn("retired", F.lit(False))
         return live.unionByName(snapshot.read(self.RETIRED).withColumn("retired", F.lit(True)))
 
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        newest = max(delivery.batches[-1], transaction.notes.get("newest_batch", delivery.batches[-1]))
+    def summarize(self, messages: DataFrame) -> DataFrame:
+        return BATCH_COUNTS.action(messages)
+
+    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
+        newest = max(batches[-1], transaction.notes.get("newest_batch", batches[-1]))
         # A straggler may show that a retired word was not idle after all; totals within its reach are reopened.
-        reach = delivery.batches.start - self.idle_batches
+        reach = batches.start - self.idle_batches
         reopened = transaction.read(self.RETIRED).where(F.col("last_batch_id") >= reach)
-        seen = count_words(delivery.messages, "batch_id").select(
-            "word", F.col("batch_id").alias("first_batch_id"), F.col("batch_id").alias("last_batch_id"), "cnt"
-        )
-        with cached(merge_spells(seen.union(transaction.read(self.LIVE)).union(reopened), self.idle_batches)) as spells:
+        seen = sums.select("word", "batch_id", "batch_id", "cnt")
+        spells = merge_spells(transaction.read(self.LIVE).union(reopened).union(seen), self.idle_batches)
+        with cached(spells):
             is_idle = F.col("last_batch_id") <= newest - self.idle_batches
             transaction.revise(self.RETIRED, spells.where(is_idle), reach)
             transaction.replace(self.LIVE, spells.where(~is_idle))

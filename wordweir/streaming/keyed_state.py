@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from wordweir.operators.keyed import Rule, newest_version
 from wordweir.sinks.tables import Table, Transaction
-from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob
+from wordweir.streaming.job import LONG_INTERVAL
 from wordweir.streaming.outputs import Output
+from wordweir.streaming.revising import RevisingJob
 from wordweir.streaming.stateful import StatefulJob
 
 
@@ -37,7 +38,7 @@ class UpdateRule:
     state_schema: str
 
 
-class KeyedState(MessageJob):
+class KeyedState(RevisingJob):
     """Fold each key's batches into its state, strictly in batch order and without leaving the JVM.
 
     A key's newest batch may still grow, so its values are kept beside the state from before it (``settled``).
@@ -51,6 +52,7 @@ class KeyedState(MessageJob):
         self.rule = rule
         self._state_type = StructType.fromDDL(rule.state_schema).simpleString()
         self._values = Table("values", f"msg_key STRING, batch_id BIGINT, values ARRAY<{rule.value_type}>")
+        self.pending = Table("pending_values", self._values.schema, merge=_gather_values)
         self._states = Table(
             "states",
             f"{self._values.schema}, settled {self._state_type}, state {self._state_type}, version BIGINT",
@@ -65,14 +67,17 @@ class KeyedState(MessageJob):
         keyed = super().narrow(stream).where(F.col("msg_key").isNotNull())
         return keyed.withColumn("value", self.rule.value(F.col("msg_value"))).drop("msg_value")
 
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        history, states = transaction.read(self._values), transaction.read(self._states)
+    def summarize(self, messages: DataFrame) -> DataFrame:
         combiner, value = self.rule.combiner, F.col("value")
-        values = (F.collect_list(value) if combiner is None else F.array(combiner(value))).alias("values")
-        batches = transaction.append(self._values, delivery.messages.groupBy("msg_key", "batch_id").agg(values))
+        values = F.collect_list(value) if combiner is None else F.array(combiner(value))
+        return messages.groupBy("msg_key", "batch_id").agg(values.alias("values"))
+
+    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
+        history, states = transaction.read(self._values), transaction.read(self._states)
+        steps = transaction.append(self._values, sums)
         if transaction.has(self._states):
-            batches, states = _reopen(batches, states, history)
-        transaction.append(self._states, self._fold(batches, states).withColumn("version", F.lit(transaction.version)))
+            steps, states = _reopen(steps, states, history)
+        transaction.append(self._states, self._fold(steps, states).withColumn("version", F.lit(transaction.version)))
 
     def _fold(self, batches: DataFrame, states: DataFrame) -> DataFrame:
         def advance(old: Column, step: Column) -> Column:
@@ -95,8 +100,11 @@ def _reopen(batches: DataFrame, states: DataFrame, history: DataFrame) -> tuple[
     reopened = touched.where(in_order).select(*batches.columns)
     if not touched.where(~in_order).isEmpty():
         reopened = reopened.unionByName(history.join(touched.where(~in_order), "msg_key", "left_semi"))
-    merged = batches.unionByName(reopened).groupBy("msg_key", "batch_id")
-    return merged.agg(F.flatten(F.collect_list("values")).alias("values")), touched.where(in_order)
+    return _gather_values(batches.unionByName(reopened)), touched.where(in_order)
+
+
+def _gather_values(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("msg_key", "batch_id").agg(F.flatten(F.collect_list("values")).alias("values"))
 
 
 PythonRule = Callable[[tuple, pd.DataFrame, tuple | None], tuple]

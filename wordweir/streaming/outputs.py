@@ -74,6 +74,17 @@ RECORDS = Output(
     lambda messages: messages,
 )
 
+KEYED_RECORDS = Output(
+    Table("keyed_records", "topic STRING, partition_id INT, msg_offset BIGINT, msg_key STRING, msg_value STRING"),
+    lambda messages: messages,
+    reads=("msg_key", "msg_value"),
+)
+
+BATCH_COUNTS = Output(
+    Table("batch_counts", "batch_id BIGINT, word STRING, cnt BIGINT", merge=reducer(["batch_id", "word"], cnt=F.sum)),
+    lambda messages: count_words(messages, "batch_id"),
+)
+
 TOPIC_COUNTS = Output(
     Table(
         "topic_counts",
