@@ -101,11 +101,11 @@ class Inbox:
         self._folder = folder
         self._files = 0
 
-    def deliver(self, *messages: Message) -> None:
+    def deliver(self, *messages: Message) -> Path:
         self._files += 1
         draft = self._folder / f"_{self._files}"
         pq.write_table(arrow_table(messages, MESSAGES), draft)
-        draft.rename(self._folder / f"{self._files:04d}.parquet")
+        return draft.rename(self._folder / f"{self._files:04d}.parquet")
 
     def stream(self) -> DataFrame:
         return self.source.open(self._spark)

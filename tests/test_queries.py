@@ -1,11 +1,28 @@
 """Every ready-made query against its SQL, on the sample tables and on awkward ones delivered in disorder."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
 from wordweir.plans.catalog import QUERIES, sql_of
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, run a few at a time because on small tables they mostly wait for Spark."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_of(name), folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(runs, name, tables):
+    runs[name, tables].result()

@@ -1,6 +1,7 @@
 """Reading files and raw messages, and the options that a broker is opened with."""
 
 import json
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -47,6 +48,22 @@ def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path, locat
     assert rows_of(drain(stream, RECORDS, location).select("msg_value")) == [("log.parquet",)]
 
 
+def test_row_groups_below_the_stored_offsets_are_not_read(spark, tmp_path):
+    messages = [message(offset, "a", partition=partition) for partition in (0, 1) for offset in range(100)]
+    pq.write_table(arrow_table(messages, MESSAGES), tmp_path / "log.parquet", row_group_size=10)
+    stream = LogSource(str(tmp_path / "log.parquet")).open(spark, ["t"], frame(spark, [("t", 0, 95)], POSITIONS))
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/saved")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 10 + 100
+
+
+def test_a_late_file_is_read_however_old_it_is(inbox, location):
+    inbox.deliver(message(1, "new"))
+    drain(inbox.stream(), RECORDS, location)
+    os.utime(inbox.deliver(message(0, "restored from a backup")), (1, 1))
+    assert drain(inbox.stream(), RECORDS, location).count() == 2
+
+
 @pytest.mark.parametrize(
     ("since", "start"),
     [

@@ -17,7 +17,7 @@ from wordweir.operators.positions import only_listed
 from wordweir.plans import sql
 from wordweir.session import materialize, work_folder
 from wordweir.sinks.export import export_in_order, folder_writer
-from wordweir.sources.messages import LogSource, decode
+from wordweir.sources.messages import LogSource, decode, skip_unlisted_topics
 from wordweir.sources.tables import read_table, stream_table, table_path
 from wordweir.streaming.job import SHORT_INTERVAL
 from wordweir.streaming.latest import LatestValues
@@ -70,7 +70,7 @@ SOURCE_FROM_LATEST_SQL = sql.statement(
 def source_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read just the partitions that group ``auditor`` lists in the flat store, each from its offset."""
     positions = listed_positions(read_table(spark, data_dir, "kv_entries"), KEY_LAYOUT, "auditor")
-    stream = only_listed(stream_table(spark, data_dir, "message_log"), positions)
+    stream = only_listed(skip_unlisted_topics(stream_table(spark, data_dir, "message_log"), positions), positions)
     return drain(stream, KEYED_RECORDS, work_folder(spark, "listed-partitions"))
 
 

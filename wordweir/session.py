@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ BROADCAST_BYTES = 32 << 20
 
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(name: str = "wordweir", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. The master and cluster sizes come from ``spark-submit`` or ``settings``."""
@@ -29,14 +32,15 @@ def build_session(name: str = "wordweir", settings: Mapping[str, str] | None = N
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not chosen itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

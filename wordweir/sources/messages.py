@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import decode_utf8, is_malformed_utf8
-from wordweir.schemas import MESSAGES
+from wordweir.schemas import MESSAGES, PARTITION
 from wordweir.sources.tables import stream_files
 
+_PUSHED_VALUES = 64
+
 
 class MessageSource(Protocol):
     """Anything that yields a stream of messages.
@@ -52,9 +55,30 @@ class LogSource:
         positions: DataFrame | None = None,
         since: datetime | None = None,
     ) -> DataFrame:
-        """Stream the log with the topic filter pushed into the scan. Files cannot be entered at an offset."""
+        """Stream the log. Topics and positions become filters of the scan, which skips what lies outside them."""
         log = stream_files(spark, self.path, MESSAGES, self.trigger_bytes)
-        return log if topics is None else log.where(F.col("topic").isin(list(topics)))
+        if topics is not None:
+            log = log.where(F.col("topic").isin(list(topics)))
+        return log if positions is None else skip_consumed(log, positions)
+
+
+def skip_consumed(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Spell positions out as a filter, because a scan can skip row groups by a filter but not by a join.
+
+    This only saves reading. It covers a limited number of partitions, so the join must still follow.
+    """
+    conditions = defaultdict(list)
+    for topic, partition, offset in positions.select(*PARTITION, "next_offset").take(_PUSHED_VALUES):
+        conditions[topic].append(f"(partition_id <> {partition} OR msg_offset >= {offset})")
+    for topic, bounds in conditions.items():
+        log = log.where((F.col("topic") != topic) | F.expr(" AND ".join(bounds)))
+    return log
+
+
+def skip_unlisted_topics(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Likewise spell out the topics that have positions, unless there are too many to list."""
+    topics = [row.topic for row in positions.select("topic").distinct().take(_PUSHED_VALUES + 1)]
+    return log if len(topics) > _PUSHED_VALUES else log.where(F.col("topic").isin(topics))
 
 
 def decode(raw: DataFrame) -> DataFrame:

@@ -45,4 +45,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, trigger_bytes: int
         # A file stream takes folders and patterns only, so a lone file is named by a pattern of one.
         escaped = re.sub(r"([\\{}\[\]*?])", r"\\\1", path[:-1])
         path = f"{escaped}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", trigger_bytes).parquet(path)
+    # By default Spark would ignore a late file whose modification time is a week behind the others.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=trigger_bytes, maxFileAge="36500d")
+    return reader.parquet(path)

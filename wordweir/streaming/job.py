@@ -18,10 +18,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wordweir.functions.clock import MICROS_PER_SECOND, batch_of
 from wordweir.operators.bitmaps import chunk_end
 from wordweir.schemas import MESSAGE_ID, PARTITION
-from wordweir.session import alongside
+from wordweir.session import alongside, cached
 from wordweir.sinks.tables import TableSet, Transaction
 from wordweir.streaming import receipts
 
+# Default seconds per batch: short for relays and counts within a batch, long for running totals.
 SHORT_INTERVAL = 5
 LONG_INTERVAL = 10
 
@@ -73,9 +74,10 @@ class Delivery:
     harm. The other facts come from the receipts, which spares a pass over the messages.
     """
 
-    def __init__(self, rows: DataFrame, written_receipts: Future[DataFrame], interval: int):
-        self.rows = rows.withColumn("batch_id", batch_of("arrived_at", interval))
-        self.messages = self.rows.distinct()
+    def __init__(self, messages: DataFrame, rows: DataFrame, written_receipts: Future[DataFrame], interval: int):
+        batch_id = batch_of("arrived_at", interval)
+        self.messages = messages.withColumn("batch_id", batch_id)
+        self.rows = rows.withColumn("batch_id", batch_id)
         self._receipts = written_receipts
         self._interval = interval
 
@@ -101,7 +103,9 @@ class MessageJob(StreamJob):
     example to check or to announce its results. One that raises stops the job.
     """
 
+    # The columns that ``apply`` needs besides identity and arrival, and whether it makes several passes.
     reads: tuple[str, ...] = ("msg_value",)
+    rereads_messages = False
 
     def __init__(self, spark: SparkSession, location: str, interval: int = SHORT_INTERVAL):
         super().__init__(spark, location, interval)
@@ -113,18 +117,22 @@ class MessageJob(StreamJob):
 
     def process(self, delivered: DataFrame) -> None:
         transaction = self.tables.begin()
-        with receipts.unacknowledged(delivered, transaction) as rows:
-            if rows.isEmpty():
-                return
-            with alongside(self.spark, lambda: receipts.acknowledge(rows, transaction)) as written_receipts:
-                self.apply(Delivery(rows, written_receipts, self.interval), transaction)
-        self._commit(transaction)
+        if transaction.has(receipts.RECEIPTS) or self.rereads_messages:
+            with cached(receipts.unacknowledged(delivered, transaction)) as messages:
+                self._take_in(messages, messages, transaction)
+        else:
+            # With nothing to look up, scanning the source again for the receipts is cheaper than caching it.
+            self._take_in(delivered.distinct(), delivered, transaction)
 
     @abstractmethod
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
         """Write what the new messages change. It is not called for a trigger without any."""
 
-    def _commit(self, transaction: Transaction) -> None:
+    def _take_in(self, messages: DataFrame, rows: DataFrame, transaction: Transaction) -> None:
+        if rows.isEmpty():
+            return
+        with alongside(self.spark, lambda: receipts.acknowledge(rows, transaction)) as written_receipts:
+            self.apply(Delivery(messages, rows, written_receipts, self.interval), transaction)
         for hook in self.before_commit:
             hook(transaction)
         transaction.commit()

@@ -7,7 +7,6 @@ adds the shares up on reading, so nothing waits for a watermark and nothing is l
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +18,6 @@ from wordweir.operators.counts import count_words, explode_words
 from wordweir.operators.keyed import reducer
 from wordweir.operators.ranges import consumed_ranges
 from wordweir.schemas import PARTITION
-from wordweir.session import cached
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
 
@@ -40,12 +38,11 @@ class FanOut(MessageJob):
         super().__init__(spark, location, interval)
         self.outputs = outputs
         self.reads = tuple(dict.fromkeys(name for output in outputs for name in output.reads))
+        self.rereads_messages = len(outputs) > 1
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        share = cached if len(self.outputs) > 1 else nullcontext
-        with share(delivery.messages) as messages:
-            for output in self.outputs:
-                transaction.append(output.table, output.action(messages))
+        for output in self.outputs:
+            transaction.append(output.table, output.action(delivery.messages))
 
     def read(self, output: Output) -> DataFrame:
         """What an output holds as of the newest commit."""

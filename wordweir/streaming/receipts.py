@@ -6,14 +6,11 @@ watermark. Receipts are exact for any delay at a fraction of the size.
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.operators.bitmaps import CHUNK_ID, chunk_of, holds, offset_bitmaps
 from wordweir.operators.keyed import reduce_by_key
-from wordweir.session import cached
 from wordweir.sinks.tables import Snapshot, Table, Transaction
 
 RECEIPTS = Table(
@@ -23,18 +20,19 @@ RECEIPTS = Table(
 )
 
 
-def unacknowledged(delivered: DataFrame, snapshot: Snapshot) -> AbstractContextManager[DataFrame]:
-    """The delivered rows that have no receipt yet, ready to be read several times."""
+def unacknowledged(delivered: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """One row for each delivered message that has no receipt yet."""
     if not snapshot.has(RECEIPTS):
-        return nullcontext(delivered)
+        return delivered.distinct()
     # A copy has the arrival time of its original, so only receipts from the trigger's own span can match.
     # The filter reaches the scan, which skips the files of other times.
     arrival = F.unix_micros("arrived_at")
     earliest, latest = delivered.agg(F.min(arrival), F.max(arrival)).first()
     in_span = (F.col("last_arrival") >= F.lit(earliest)) & (F.col("first_arrival") <= F.lit(latest))
     masks = reduce_by_key(snapshot.read(RECEIPTS).where(in_span), CHUNK_ID, mask=F.bit_or)
-    return cached(
-        delivered.withColumn("chunk", chunk_of("msg_offset"))
+    return (
+        delivered.distinct()
+        .withColumn("chunk", chunk_of("msg_offset"))
         .join(masks, CHUNK_ID, "left")
         .where(F.col("mask").isNull() | ~holds("msg_offset"))
         .select(*delivered.columns)

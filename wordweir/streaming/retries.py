@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wordweir.functions.clock import MICROS_PER_SECOND
 from wordweir.operators.keyed import reducer
 from wordweir.operators.retries import added_retries, count_without_retries, send_slots
-from wordweir.session import cached
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
 
@@ -29,6 +28,7 @@ class RetryFreeCounts(MessageJob):
     """
 
     reads = ("msg_key", "msg_value", "sent_at")
+    rereads_messages = True
 
     def __init__(self, spark: SparkSession, location: str, gap: int, interval: int = SHORT_INTERVAL):
         super().__init__(spark, location, interval)
@@ -42,7 +42,6 @@ class RetryFreeCounts(MessageJob):
         earliest = (delivery.batches.start * self.interval - self.gap) * MICROS_PER_SECOND
         latest = (delivery.batches.stop * self.interval + self.gap) * MICROS_PER_SECOND
         earlier = transaction.read(SLOTS).where((F.col("last") >= earliest) & (F.col("first") <= latest))
-        with cached(delivery.messages) as messages:
-            slots = transaction.append(SLOTS, send_slots(messages, self.gap))
-            retries = transaction.append(RETRIES, added_retries(slots, earlier, self.gap))
-            transaction.append(COUNTS, count_without_retries(messages, retries))
+        slots = transaction.append(SLOTS, send_slots(delivery.messages, self.gap))
+        retries = transaction.append(RETRIES, added_retries(slots, earlier, self.gap))
+        transaction.append(COUNTS, count_without_retries(delivery.messages, retries))

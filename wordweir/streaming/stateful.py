@@ -108,7 +108,8 @@ class StatefulJob(ABC):
     def _start_tracking(self, live: bool) -> StreamingQuery:
         writer = self.track(self.intake.feed()).writeStream.outputMode("update").foreachBatch(self._publish)
         writer = with_schedule(writer.option("checkpointLocation", self._state_checkpoint), self.intake.interval, live)
-        with default_settings(self.spark, STATE_SETTINGS):
+        a_store_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, STATE_SETTINGS | a_store_per_core):
             return writer.start()
 
     def _publish(self, changed: DataFrame, _trigger: int) -> None:
