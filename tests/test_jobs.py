@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, batch_at, frame, message, rows_of
 from wordweir import jobs
-from wordweir.errors import MalformedStoreError
+from wordweir.errors import ForeignLocationError, MalformedStoreError
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT
 from wordweir.operators.positions import only_listed
 from wordweir.schemas import MESSAGES, STORE_ENTRIES
@@ -195,6 +195,13 @@ def test_a_lost_checkpoint_counts_nothing_twice(spark, inbox, location, in_order
     assert [value for _, value in rows_of(job.entries("wordcount:"))] == ["1", "3", "2", "2", "1"]
 
 
+def test_positions_combine_the_starting_store_with_whatever_was_committed(spark, inbox, location):
+    inbox.deliver(message(8, "a"), message(-9, "a", partition=2))
+    job = Relay(spark, location, "g", ["t"])
+    job.consume(inbox.source, store_of(spark, {"g:t:0": "3", "g:t:1": "4"}))
+    assert rows_of(job.positions()) == [("t", 0, 9), ("t", 1, 4), ("t", 2, -8)]
+
+
 def test_the_entries_of_a_store_are_enough_to_resume_elsewhere(spark, inbox, location):
     inbox.deliver(*FIRST)
     entries = jobs.count_durably(spark, inbox.source, **GROUP, store_location=f"{location}/old").entries()
@@ -221,6 +228,22 @@ def test_a_restarted_archive_adds_only_what_it_lacks(spark, inbox, location):
     assert rows_of(archived) == sorted(item[:-1] for item in (*FIRST, *SECOND))
 
 
+def test_a_topic_that_is_added_later_is_read_from_its_start(spark, inbox, location):
+    inbox.deliver(message(0, "a"), message(0, "a", topic="u"))
+    jobs.count_durably(spark, inbox.source, group="g", topics=["t"], store_location=location)
+    job = jobs.count_durably(spark, inbox.source, group="g", topics=["t", "u"], store_location=location)
+    assert dict(rows_of(job.entries())) == {"g:t:0": "1", "g:u:0": "1", "wordcount:a": "2"}
+
+
+def test_a_location_is_refused_to_another_job_group_or_interval(spark, inbox, location):
+    inbox.deliver(*FIRST)
+    Relay(spark, location, "g").consume(inbox.source)
+    others = DurableCounters(spark, location, "g"), Relay(spark, location, "h"), Relay(spark, location, "g", interval=9)
+    for job in others:
+        with pytest.raises(ForeignLocationError, match=r"belongs to Relay\(interval=5, group='g'"):
+            job.consume(inbox.source)
+
+
 def test_a_group_may_not_be_named_like_the_counters(spark, location):
     with pytest.raises(ValueError, match="word counters"):
         DurableCounters(spark, location, "wordcount")

@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir import jobs, maintenance
-from wordweir.errors import MalformedStoreError
+from wordweir.errors import WordweirError
 from wordweir.functions.keys import LAYOUTS
 from wordweir.plans.catalog import QUERIES
 from wordweir.schemas import STORE_ENTRIES
@@ -166,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.run(spark, args)
-    except MalformedStoreError as error:
+    except (WordweirError, AnalysisException) as error:
         sys.exit(f"wordweir: {error}")
     if args.export:
         result.write.parquet(args.export)

@@ -1,9 +1,17 @@
 """Errors that callers are expected to handle."""
 
 
-class MalformedStoreError(ValueError):
+class WordweirError(Exception):
+    """The base of this package's own errors."""
+
+
+class MalformedStoreError(WordweirError):
     """A job needs a stored offset or counter that is not a usable number."""
 
 
-class ConcurrentCommitError(RuntimeError):
+class ForeignLocationError(WordweirError):
+    """A location holds the tables of another kind of job, or of one with settings that do not mix."""
+
+
+class ConcurrentCommitError(WordweirError):
     """Another writer committed to the same location first."""

@@ -17,7 +17,7 @@ from wordweir.operators.positions import resume_from
 from wordweir.sinks.preview import Show, show_on_console
 from wordweir.sinks.services import Connect, Mirror
 from wordweir.sinks.tables import TableSet
-from wordweir.sources.messages import MessageSource
+from wordweir.sources.messages import MessageSource, reader_name
 from wordweir.streaming.batch_counts import BatchCounts
 from wordweir.streaming.consumers import Consumer, DurableCounters, Relay
 from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL
@@ -40,7 +40,8 @@ def count_batches(
 ) -> BatchCounts:
     """Subscribe as a consumer group and count the words within each batch. See ``subscribe`` for the start."""
     job = BatchCounts(spark, output, interval, show)
-    job.run(subscribe(job.tables, source, group, topics, stored, subscribed_at), live=live)
+    stream = subscribe(job.tables, source, group, topics, stored, subscribed_at)
+    job.run(stream, live=live, reader=reader_name(source, topics))
     return job
 
 
@@ -60,7 +61,8 @@ def count_running(
 ) -> RunningTotals:
     """Subscribe as a consumer group and keep a checkpointed total for every word."""
     job = RunningTotals(spark, checkpoint, output, interval=interval, show=show)
-    job.run(subscribe(job.intake.tables, source, group, topics, stored, subscribed_at), live=live)
+    stream = subscribe(job.intake.tables, source, group, topics, stored, subscribed_at)
+    job.run(stream, live=live, reader=reader_name(source, topics))
     return job
 
 
@@ -114,7 +116,7 @@ def archive(
 ) -> DataFrame:
     """Copy topics from their oldest retained messages into a table with a folder per topic, and return it."""
     job = FanOut(spark, output, [ARCHIVE])
-    job.run(source.open(spark, topics), live=live)
+    job.run(source.open(spark, topics), live=live, reader=reader_name(source, topics))
     return job.read(ARCHIVE)
 
 

@@ -50,6 +50,26 @@ def stored_offsets(flat: DataFrame, tree: DataFrame) -> DataFrame:
     return in_flat.unionByName(in_tree)
 
 
+def with_partition(rows: DataFrame, layout: Layout, group: str, topics: Sequence[str] | None) -> DataFrame:
+    """The rows whose ``store_key`` lies under a group's ``topics`` (all if None), with the partition it names.
+
+    ``topic`` is null for a key that lies deeper than an offset would, and ``partition_id`` is null unless the
+    key is exactly the one that a partition's offset is written to.
+    """
+    prefix, key = layout.group_prefix(group), F.col("store_key")
+    prefixes, topic = [prefix], layout.parent(F.substr(key, F.lit(len(prefix) + 1)))
+    if topics is not None:
+        prefixes = [f"{prefix}{name}{layout.separator}" for name in topics]
+        topic = F.when(topic.isin(list(topics)), topic)
+    number = layout.suffix(key).try_cast("int")
+    is_exact = F.col("topic").isNotNull() & (number.cast("string") == layout.suffix(key))
+    return (
+        rows.where(reduce(or_, map(key.startswith, prefixes), F.lit(False)))
+        .withColumn("topic", topic)
+        .withColumn("partition_id", F.when(is_exact, number))
+    )
+
+
 def load_positions(
     entries: DataFrame, layout: Layout, group: str, topics: Sequence[str] | None, *, strict: bool = False
 ) -> DataFrame:
@@ -57,22 +77,25 @@ def load_positions(
 
     Keys under a topic that name no partition are ignored, or with ``strict`` are an error too.
     """
-    found = broadcast_if_small(_group_entries(entries, layout, group, topics))
-    is_position = _in_topics(topics) & F.col("partition_id").isNotNull()
-    malformed = is_position & F.col("next_offset").isNull()
-    if strict:
-        numbered = layout.suffix("store_key").rlike(r"\A[0-9]{1,9}\z")
-        malformed = ~(_in_topics(topics) & numbered) | F.col("next_offset").isNull()
+    found = broadcast_if_small(_stored_positions(entries, layout, group, topics))
+    is_position, is_number = F.col("partition_id").isNotNull(), F.col("next_offset").isNotNull()
+    is_numbered = F.col("topic").isNotNull() & layout.suffix("store_key").rlike(r"\A[0-9]{1,9}\z")
+    malformed = ~(is_numbered & is_number) if strict else is_position & ~is_number
     reject_entries(found.where(malformed), f"offsets of group {group!r}")
     return found.where(is_position).select(*PARTITION, "next_offset")
 
 
 def listed_positions(entries: DataFrame, layout: Layout, group: str, topics: Sequence[str] | None = None) -> DataFrame:
     """The partitions that a group lists. ``next_offset`` is null where the stored value is not a valid offset."""
-    found = _group_entries(entries, layout, group, topics).where(_in_topics(topics) & F.col("partition_id").isNotNull())
+    found = _stored_positions(entries, layout, group, topics).where(F.col("partition_id").isNotNull())
     return broadcast_if_small(found.select(*PARTITION, "next_offset"))
 
 
+def _stored_positions(entries: DataFrame, layout: Layout, group: str, topics: Sequence[str] | None) -> DataFrame:
+    with_values = entries.where(F.col("store_value").isNotNull()).withColumn("next_offset", as_number("store_value"))
+    return with_partition(with_values, layout, group, topics)
+
+
 def reject_entries(malformed: DataFrame, what: str) -> None:
     """Raise MalformedStoreError, naming a few of the entries, unless there are none."""
     examples = [f"{entry.store_key!r} = {entry.store_value!r}" for entry in malformed.take(5)]
@@ -182,28 +205,6 @@ def upsert_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:
     return entries.join(changes, "store_key", "left_anti").unionByName(changes)
 
 
-def _group_entries(entries: DataFrame, layout: Layout, group: str, topics: Sequence[str] | None) -> DataFrame:
-    """The entries with a value under a group's ``topics`` (all if None), read as far as they make sense.
-
-    ``partition_id`` is set only where the key is exactly the one that the partition's offset is written to.
-    """
-    prefix, key = layout.group_prefix(group), F.col("store_key")
-    prefixes = [prefix] if topics is None else [f"{prefix}{topic}{layout.separator}" for topic in topics]
-    wanted = reduce(or_, map(key.startswith, prefixes), F.lit(False))
-    number = layout.suffix(key).try_cast("int")
-    return entries.where(wanted & F.col("store_value").isNotNull()).select(
-        "store_key",
-        "store_value",
-        layout.parent(F.substr(key, F.lit(len(prefix) + 1))).alias("topic"),
-        F.when(number.cast("string") == layout.suffix(key), number).alias("partition_id"),
-        as_number("store_value").alias("next_offset"),
-    )
-
-
-def _in_topics(topics: Sequence[str] | None) -> Column:
-    return F.lit(True) if topics is None else F.col("topic").isin(list(topics))
-
-
 def _offset_fault(layout: Layout) -> Column:
     return (
         F.when(as_partition(layout.suffix("store_key")).isNull(), "bad_partition")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,15 @@ class MessageSource(Protocol):
         """
 
 
+def reader_name(source: MessageSource, topics: Sequence[str] | None) -> str:
+    """The name under which Spark remembers how far these topics of this kind of source were read.
+
+    A job that is given another topic thus starts reading anew, and its receipts keep out what it already has.
+    """
+    chosen = "all" if topics is None else sha256(repr(sorted(set(topics))).encode()).hexdigest()[:16]
+    return f"{type(source).__name__}-{chosen}"
+
+
 @dataclass(frozen=True)
 class LogSource:
     """A message log kept as Parquet files, which may hold copies and show up in any order."""

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.keys import COUNTER_PREFIX, KEY_LAYOUT, Layout
 from wordweir.operators.keyed import reduce_by_key
-from wordweir.operators.offsets import load_positions
+from wordweir.operators.offsets import load_positions, with_partition
 from wordweir.operators.positions import resume_from
-from wordweir.schemas import GROUP_PARTITION
+from wordweir.schemas import GROUP_PARTITION, PARTITION
+from wordweir.session import broadcast_if_small
 from wordweir.sinks import store
 from wordweir.sinks.tables import Transaction
-from wordweir.sources.messages import MessageSource
+from wordweir.sources.messages import MessageSource, reader_name
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob, StreamJob
 from wordweir.streaming.outputs import PARTITION_COUNTS, RECORDS
 
@@ -23,6 +24,8 @@ from wordweir.streaming.outputs import PARTITION_COUNTS, RECORDS
 class Consumer(MessageJob):
     """Writes each trigger's output and then its offsets. Neither shows until both are committed."""
 
+    fixed_settings = ("interval", "group", "layout.name")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -45,9 +48,10 @@ class Consumer(MessageJob):
             # Checked before they are copied, so that a corrected store can be offered to the same location.
             positions = self._checked_positions(stored)
             store.seed(self.tables, stored)
-            self.run(self._open(source, positions), live=live)
+            stream = self._open(source, positions)
         else:
-            self.run(self.resume(source), live=live)
+            stream = self.resume(source)
+        self.run(stream, live=live, reader=reader_name(source, self.topics))
 
     def entries(self, prefix: str = "") -> DataFrame:
         """The store as of the newest commit."""
@@ -55,11 +59,9 @@ class Consumer(MessageJob):
 
     def positions(self) -> DataFrame:
         """The group's stored offsets. Raises MalformedStoreError if one is unusable."""
-        snapshot = self.tables.snapshot()
-        if not snapshot.has(store.OFFSETS):
-            return self._starting_positions()
-        own_entries = store.entries(snapshot, self.layout.group_prefix(self.group))
-        return load_positions(own_entries, self.layout, self.group, self.topics)
+        committed = with_partition(self.tables.read(store.OFFSETS), self.layout, self.group, self.topics).dropna()
+        both = committed.select(*PARTITION, "next_offset").unionByName(self._starting_positions())
+        return broadcast_if_small(reduce_by_key(both, PARTITION, next_offset=F.max))
 
     def resume(self, source: MessageSource) -> DataFrame:
         """The stream from the stored offsets on. Partitions without one are read wholly.
@@ -116,6 +118,8 @@ class DurableCounters(Consumer):
 class CommitApplier(StreamJob):
     """Upserts a journal of offset commits into a store. The highest ``commit_id`` wins, whenever it arrives."""
 
+    fixed_settings = ("layout.name",)
+
     def __init__(self, spark: SparkSession, location: str, layout: Layout, interval: int = SHORT_INTERVAL):
         super().__init__(spark, location, interval)
         self.layout = layout
@@ -132,6 +136,6 @@ class CommitApplier(StreamJob):
     def process(self, delivered: DataFrame) -> None:
         if delivered.isEmpty():
             return
-        transaction = self.tables.begin()
+        transaction = self.begin()
         store.set_offsets(transaction, delivered, self.layout)
         transaction.commit()

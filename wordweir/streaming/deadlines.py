@@ -41,6 +41,8 @@ class DeadlineWatch(DeferringJob):
     affect, so either stream may stall for any time; a watermarked join would drop what comes after a stall.
     """
 
+    fixed_settings = ("deadline",)
+
     def __init__(self, spark: SparkSession, location: str, subscriptions: DataFrame, deadline: int):
         super().__init__(spark, location, MINUTE)
         self.subscriptions = subscriptions
@@ -54,7 +56,7 @@ class DeadlineWatch(DeferringJob):
     def process(self, delivered: DataFrame) -> None:
         if delivered.isEmpty():
             return
-        transaction = self.tables.begin()
+        transaction = self.begin()
         oldest, newest = transaction.append(EVENTS, delivered.distinct()).agg(F.min("second"), F.max("second")).first()
         minutes = range((oldest - self.deadline) // MINUTE, (newest + self.deadline) // MINUTE + 1)
         if not self.defer(minutes, transaction):

@@ -22,6 +22,8 @@ class HeavyHitters(MessageJob):
     bounds every error and stays below half the reporting threshold, whatever the order of the messages.
     """
 
+    fixed_settings = ("one_in",)
+
     def __init__(self, spark: SparkSession, location: str, one_in: int, interval: int = LONG_INTERVAL):
         super().__init__(spark, location, interval)
         self.one_in = one_in

@@ -118,6 +118,7 @@ class ExpiringTotals(RevisingJob):
     LIVE = Table("live_totals", "word STRING, first_batch_id BIGINT, last_batch_id BIGINT, cnt BIGINT")
     RETIRED = Table("retired_totals", LIVE.schema, clock="last_batch_id")
     pending = BATCH_COUNTS.table
+    fixed_settings = ("interval", "idle_batches")
 
     def __init__(self, spark: SparkSession, location: str, idle_batches: int, interval: int = LONG_INTERVAL):
         super().__init__(spark, location, interval)

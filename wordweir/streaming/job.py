@@ -10,16 +10,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import Future
 from functools import cached_property
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordweir.errors import ForeignLocationError
 from wordweir.functions.clock import MICROS_PER_SECOND, batch_of
 from wordweir.operators.bitmaps import chunk_end
 from wordweir.schemas import MESSAGE_ID, PARTITION
 from wordweir.session import alongside, cached
-from wordweir.sinks.tables import TableSet, Transaction
+from wordweir.sinks.tables import Snapshot, TableSet, Transaction
 from wordweir.streaming import receipts
 
 # Default seconds per batch: short for relays and counts within a batch, long for running totals.
@@ -35,6 +37,9 @@ def with_schedule(writer: DataStreamWriter, interval: int, live: bool) -> DataSt
 class StreamJob(ABC):
     """A job that folds each trigger of a stream into the tables under ``location``."""
 
+    # The attributes that give the saved tables their meaning, and so must not change from run to run.
+    fixed_settings: tuple[str, ...] = ("interval",)
+
     def __init__(self, spark: SparkSession, location: str, interval: int = SHORT_INTERVAL):
         self.spark = spark
         self.tables = TableSet(spark, location)
@@ -46,6 +51,7 @@ class StreamJob(ABC):
         Spark remembers under the name ``reader`` how far the stream was read. Give a different stream its
         own name, for example a backfill that feeds the same job.
         """
+        self._check_location(self.tables.snapshot())
         writer = self.narrow(stream).writeStream.foreachBatch(lambda delivered, _: self.process(delivered))
         writer = writer.option("checkpointLocation", f"{self.tables.location}/readers/{reader}")
         return with_schedule(writer, self.interval, live).start()
@@ -58,6 +64,12 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def begin(self) -> Transaction:
+        """Start a transaction that marks the location as this job's."""
+        transaction = self.tables.begin()
+        transaction.notes["job"] = self._check_location(transaction)
+        return transaction
+
     def narrow(self, stream: DataFrame) -> DataFrame:
         """Drop the rows and columns that the job has no use for, early enough to reach the scan."""
         return stream
@@ -66,6 +78,13 @@ class StreamJob(ABC):
     def process(self, delivered: DataFrame) -> None:
         """Apply one trigger's rows. Applying the same rows again must change nothing."""
 
+    def _check_location(self, snapshot: Snapshot) -> str:
+        settings = ", ".join(f"{name}={attrgetter(name)(self)!r}" for name in self.fixed_settings)
+        this_job = f"{type(self).__name__}({settings})"
+        if snapshot.notes.get("job", this_job) != this_job:
+            raise ForeignLocationError(f"{self.tables.location} belongs to {snapshot.notes['job']}, not to {this_job}")
+        return this_job
+
 
 class Delivery:
     """What a trigger brings that the job has not seen before, with a ``batch_id`` on every row.
@@ -116,7 +135,7 @@ class MessageJob(StreamJob):
         return stream.select(*MESSAGE_ID, "arrived_at", *self.reads)
 
     def process(self, delivered: DataFrame) -> None:
-        transaction = self.tables.begin()
+        transaction = self.begin()
         if transaction.has(receipts.RECEIPTS) or self.rereads_messages:
             with cached(receipts.unacknowledged(delivered, transaction)) as messages:
                 self._take_in(messages, messages, transaction)

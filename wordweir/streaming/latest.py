@@ -24,6 +24,8 @@ class LatestValues(StreamJob):
     key. Picking the newest is unaffected by copies, which is why this job needs no receipts.
     """
 
+    fixed_settings = ()
+
     def result(self) -> DataFrame:
         """The keys that have a value."""
         return self.tables.read(LATEST).where(F.col("msg_value").isNotNull())
@@ -34,6 +36,6 @@ class LatestValues(StreamJob):
     def process(self, delivered: DataFrame) -> None:
         if delivered.isEmpty():
             return
-        transaction = self.tables.begin()
+        transaction = self.begin()
         transaction.append(LATEST, latest_by_key(delivered))
         transaction.commit()

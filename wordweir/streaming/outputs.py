@@ -34,9 +34,12 @@ class Output:
 class FanOut(MessageJob):
     """Run the actions of several outputs, in the given order, and commit them together so that they agree."""
 
+    fixed_settings = ("interval", "table_names")
+
     def __init__(self, spark: SparkSession, location: str, outputs: Sequence[Output], interval: int = SHORT_INTERVAL):
         super().__init__(spark, location, interval)
         self.outputs = outputs
+        self.table_names = sorted(output.table.name for output in outputs)
         self.reads = tuple(dict.fromkeys(name for output in outputs for name in output.reads))
         self.rereads_messages = len(outputs) > 1
 

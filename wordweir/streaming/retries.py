@@ -27,6 +27,7 @@ class RetryFreeCounts(MessageJob):
     Of past messages it keeps a digest and no text, and a trigger looks only at those within reach of its own.
     """
 
+    fixed_settings = ("gap",)
     reads = ("msg_key", "msg_value", "sent_at")
     rereads_messages = True
 

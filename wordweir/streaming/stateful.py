@@ -34,6 +34,8 @@ STATE_SETTINGS = {
 class Intake(MessageJob):
     """Feeds a folder with what each message contributes, exactly once, for another stream to read."""
 
+    fixed_settings = ("interval", "output.table.schema")
+
     def __init__(self, spark: SparkSession, location: str, output: Output, interval: int):
         super().__init__(spark, location, interval)
         self.output = output
