@@ -14,7 +14,8 @@ from wordweir.session import SHARED_FOLDER_SETTING, build_session
 from wordweir.sources.tables import TRIGGER_BYTES_SETTING
 
 SETTINGS = {
-    "spark.master": "local[*]",
+    # As on a cluster, a failed task is tried again.
+    "spark.master": "local[*,2]",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "3",

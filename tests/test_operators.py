@@ -26,11 +26,12 @@ def log(spark):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_running_totals_carry_over_block_borders(spark, inclusive):
+@pytest.mark.parametrize("blocks", [(3,), (2, 3)])
+def test_running_totals_carry_over_block_borders(spark, inclusive, blocks):
     rows = frame(spark, [(key, at, at) for key in "ab" for at in OFFSETS], "key STRING, at BIGINT, total BIGINT")
     sums = list(accumulate(OFFSETS))
     totals = sums if inclusive else [None, *sums]
-    result = running(rows, ["key"], "at", {"total": F.sum}, inclusive=inclusive, block_bits=3)
+    result = running(rows, ["key"], "at", {"total": F.sum}, inclusive=inclusive, blocks=blocks)
     assert rows_of(result) == [(key, *pair) for key in "ab" for pair in zip(OFFSETS, totals)]
 
 
@@ -39,7 +40,7 @@ def test_every_probed_position_gets_the_facts_up_to_it(spark, inclusive):
     facts = frame(spark, [("a", at, at) for at in OFFSETS], "key STRING, at BIGINT, latest BIGINT")
     positions = list(range(-210, 410, 3))
     probes = frame(spark, [("a", None), *(("a", at) for at in positions * 2), ("b", 5)], "key STRING, at BIGINT")
-    result = totals_at(probes, facts, ["key"], "at", {"latest": F.max}, inclusive=inclusive, block_bits=4)
+    result = totals_at(probes, facts, ["key"], "at", {"latest": F.max}, inclusive=inclusive, blocks=(4,))
     answers = [("a", at, max((fact for fact in OFFSETS if fact < at + inclusive), default=None)) for at in positions]
     assert rows_of(result) == [*answers, ("b", 5, None)]
 

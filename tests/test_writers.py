@@ -8,6 +8,7 @@ from hashlib import sha256
 from unittest.mock import MagicMock, call
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -49,6 +50,20 @@ def test_a_writer_is_closed_when_it_fails(one_export, tmp_path):
     assert (tmp_path / "closed").exists()
 
 
+def test_a_retried_task_leaves_its_exports_once(one_export, tmp_path):
+    open_file = folder_writer(str(tmp_path))
+
+    @contextmanager
+    def lost_at_first():
+        with open_file() as write:
+            yield write
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+
+    assert len(export_in_order(one_export, lost_at_first).collect()) == 1
+    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["_draft", "part"]
+
+
 def test_a_service_catches_up_after_an_outage_and_is_sent_nothing_twice(spark, inbox, location):
     def unreachable():
         raise ConnectionError("outage")

@@ -27,8 +27,7 @@ def chunk_of(offset: ColumnOrName) -> Column:
 
 def bit_of(offset: ColumnOrName) -> Column:
     """A mask in which only this offset's bit is set."""
-    place = column(offset).bitwiseAND(CHUNK_SIZE - 1).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_chunk(offset))
 
 
 def holds(offset: ColumnOrName) -> Column:
@@ -38,8 +37,12 @@ def holds(offset: ColumnOrName) -> Column:
 
 def count_below(offset: ColumnOrName) -> Column:
     """How many offsets of the row's mask are below ``offset``, which lies in the same chunk."""
-    place = column(offset).bitwiseAND(CHUNK_SIZE - 1).cast("int")
-    return F.bit_count("mask") - F.bit_count(F.call_function("shiftrightunsigned", F.col("mask"), place))
+    from_offset_on = F.call_function("shiftrightunsigned", F.col("mask"), _place_in_chunk(offset))
+    return F.bit_count("mask") - F.bit_count(from_offset_on)
+
+
+def _place_in_chunk(offset: ColumnOrName) -> Column:
+    return column(offset).bitwiseAND(CHUNK_SIZE - 1).cast("int")
 
 
 def chunk_first() -> Column:
@@ -54,7 +57,8 @@ def chunk_end() -> Column:
 
 def offset_bitmaps(log: DataFrame, *extras: Column) -> DataFrame:
     """One row per chunk with messages: its mask, and any ``extras`` aggregated over its rows."""
-    # The explicit filter keeps all uses of the result alike, so that Spark computes its shuffle once.
+    # The keys are never null. Saying so stops joins from adding null checks of their own to some uses of the
+    # result, which would keep Spark from sharing one scan and shuffle among them.
     chunked = log.where(F.col("topic").isNotNull() & F.col("partition_id").isNotNull())
     return chunked.groupBy(*PARTITION, F.coalesce(chunk_of("msg_offset"), F.lit(0)).alias("chunk")).agg(
         F.bit_or(bit_of("msg_offset")).alias("mask"), *extras

@@ -9,7 +9,7 @@ from wordweir.functions.clock import MICROS_PER_SECOND, MINUTE, batch_of
 from wordweir.operators.bitmaps import count_messages, offset_bitmaps, with_messages_below
 from wordweir.operators.counts import explode_words
 from wordweir.operators.keyed import reduce_by_key
-from wordweir.operators.ordered import TIME_BLOCK_BITS, running, totals_at
+from wordweir.operators.ordered import SPARSE_BLOCKS, TIME_BLOCKS, running, totals_at
 from wordweir.operators.positions import with_end_at
 from wordweir.operators.ranges import CELL_ID, cut_into_cells, messages_in_cells
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID
@@ -23,7 +23,7 @@ def discontinuities(commits: DataFrame) -> DataFrame:
     consumer = ["layout", *GROUP_PARTITION]
     journal = commits.select("commit_id", *consumer, "from_offset", "until_offset").distinct()
     chained = journal.withColumn("previous", F.struct("commit_id", "until_offset"))
-    chained = running(chained, consumer, "commit_id", {"previous": F.max}, inclusive=False)
+    chained = running(chained, consumer, "commit_id", {"previous": F.max}, inclusive=False, blocks=SPARSE_BLOCKS)
     jump = F.col("from_offset") - F.col("previous.until_offset")
     return chained.where(jump != 0).select(
         "commit_id",
@@ -65,6 +65,7 @@ def audit_delivery(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Per group and partition, the messages within its commits' span that it missed, read once or read again."""
     borders = materialize(_borders(commits), "borders")
     ranked = materialize(with_messages_below(borders, offset_bitmaps(log), "border"), "ranked-borders")
+    # Each border now stands for the stretch that ends at it: how often it was read, and its number of messages.
     ranked = ranked.withColumn("below_previous", F.col("below"))
     stretches = running(ranked, GROUP_PARTITION, "border", {"reads": F.sum, "below_previous": F.max}, inclusive=False)
     reads, messages = F.zeroifnull("reads"), F.zeroifnull(F.col("below") - F.col("below_previous"))
@@ -117,9 +118,7 @@ def _owed(messages: DataFrame, members: DataFrame) -> DataFrame:
     keys = ["topic", "minute"]
     starts = members.select(*_SUBSCRIPTION, *_instant_and_minute("subscribed_at"))
     arrivals = count_messages(messages.join(starts, keys, "left_semi"), [*keys, "instant"], "too_early")
-    early = totals_at(
-        starts, arrivals, keys, "instant", {"too_early": F.sum}, inclusive=False, block_bits=TIME_BLOCK_BITS
-    )
+    early = totals_at(starts, arrivals, keys, "instant", {"too_early": F.sum}, inclusive=False, blocks=TIME_BLOCKS)
     unowed = F.zeroifnull(F.when(F.col("minute") == F.col("first_minute"), F.col("too_early")))
     return (
         starts.join(early, [*keys, "instant"])

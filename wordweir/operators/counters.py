@@ -11,7 +11,7 @@ from wordweir.functions.keys import KEY_LAYOUT, as_number, counter_word, is_coun
 from wordweir.operators.counts import count_words
 from wordweir.operators.keyed import distinct_messages
 from wordweir.operators.offsets import listed_positions
-from wordweir.operators.ordered import running
+from wordweir.operators.ordered import SPARSE_BLOCKS, running
 from wordweir.operators.positions import stop_at
 from wordweir.schemas import PARTITION
 
@@ -27,10 +27,10 @@ def split_counters(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
 def rank_counts(counts: DataFrame) -> DataFrame:
     """Add ``place``: one plus the number of words with a higher count.
 
-    Only the distinct counts are put in order. They are few even for a huge vocabulary.
+    Only the distinct counts are put in order, and those block by block.
     """
     histogram = counts.groupBy((-F.col("cnt")).alias("countdown")).agg(F.count("*").alias("higher"))
-    places = running(histogram, [], "countdown", {"higher": F.sum}, inclusive=False).select(
+    places = running(histogram, [], "countdown", {"higher": F.sum}, inclusive=False, blocks=SPARSE_BLOCKS).select(
         (-F.col("countdown")).alias("cnt"), (F.zeroifnull("higher") + 1).alias("place")
     )
     return counts.join(places, "cnt").select("word", "cnt", "place")

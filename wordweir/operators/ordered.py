@@ -1,8 +1,7 @@
 """Running totals and as-of lookups along an ordered key that may hold a large share of all rows.
 
-A plain window would sort a whole hot partition in one task. Here the order is cut into blocks of
-``2 ** block_bits`` positions. Blocks are scanned in parallel, and only one summary row per block passes
-through a window over the whole key.
+A plain window would sort a whole hot partition in one task. Here the order is cut into blocks, which are
+scanned in parallel. Only one summary row per block passes through a window over the whole key.
 """
 
 from __future__ import annotations
@@ -13,11 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordweir.functions import ColumnOrName
-from wordweir.operators.keyed import Rule
+from wordweir.operators.keyed import Rule, reduce_by_key
 
-BLOCK_BITS = 16
-# For positions that are instants in microseconds: blocks of about 17 seconds.
-TIME_BLOCK_BITS = 24
+# Block sizes as powers of two. A second size cuts the summaries into blocks again.
+OFFSET_BLOCKS = (16,)
+# For instants in microseconds: about 17 seconds.
+TIME_BLOCKS = (24,)
+# For numbers that may lie far apart. However they are spread, no window sees more than 2**24 positions.
+SPARSE_BLOCKS = (16, 24)
 
 
 def running(
@@ -27,7 +29,7 @@ def running(
     rules: Mapping[str, Rule],
     *,
     inclusive: bool = True,
-    block_bits: int = BLOCK_BITS,
+    blocks: Sequence[int] = OFFSET_BLOCKS,
     ties: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Replace each column named in ``rules`` by its aggregate over the key's rows so far.
@@ -35,25 +37,20 @@ def running(
     ``position`` is a non-null integer that few rows of a key share; ``ties`` orders those that do. A rule
     must accept its own results, as sum, min and max do. Without ``inclusive`` the row itself is left out.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(rule(F.col(name)).alias(name) for name, rule in rules.items()))
-        .withColumns({name: rule(F.col(name)).over(earlier_blocks) for name, rule in rules.items()})
-    )
-    # What a block inherits enters it as one extra row, which sorts first because it has no position.
+    block = f"{position}_block"
+    if blocks:
+        rows = rows.withColumn(block, F.shiftright(position, blocks[0]))
+        summaries = reduce_by_key(rows, [*keys, block], **rules)
+        inherited = running(summaries, keys, block, rules, inclusive=False, blocks=blocks[1:])
+        # What a block inherits enters it as one extra row, which sorts first because it has no position.
+        rows, keys = rows.unionByName(inherited, allowMissingColumns=True), [*keys, block]
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(*keys)
         .orderBy(F.asc_nulls_first(position), *ties)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: rule(F.col(name)).over(so_far) for name, rule in rules.items()})
-        .where(F.col(position).isNotNull())
-        .drop("_block")
-    )
+    totals = rows.withColumns({name: rule(F.col(name)).over(so_far) for name, rule in rules.items()})
+    return totals.where(F.col(position).isNotNull()).drop(block)
 
 
 def totals_at(
@@ -64,7 +61,7 @@ def totals_at(
     rules: Mapping[str, Rule],
     *,
     inclusive: bool = True,
-    block_bits: int = BLOCK_BITS,
+    blocks: Sequence[int] = OFFSET_BLOCKS,
 ) -> DataFrame:
     """For each distinct key and position among ``probes``, the aggregates of the key's facts up to there.
 
@@ -75,4 +72,4 @@ def totals_at(
     known = facts.select(*keys, position, *rules, F.lit(False).alias("_asked"))
     tie = F.asc("_asked") if inclusive else F.desc("_asked")
     merged = known.unionByName(asked, allowMissingColumns=True)
-    return running(merged, keys, position, rules, block_bits=block_bits, ties=[tie]).where("_asked").drop("_asked")
+    return running(merged, keys, position, rules, blocks=blocks, ties=[tie]).where("_asked").drop("_asked")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordweir.functions.keys import as_number, is_counter, offset_key_in_own_layout
 from wordweir.operators import bitmaps
 from wordweir.operators.keyed import distinct_messages
-from wordweir.operators.ordered import TIME_BLOCK_BITS, running, totals_at
+from wordweir.operators.ordered import TIME_BLOCKS, running, totals_at
 from wordweir.operators.ranges import consumed_ranges
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID, PARTITION
 from wordweir.session import materialize
@@ -57,9 +57,7 @@ def with_end_at(probes: DataFrame, log: DataFrame, time: str, name: str, *, incl
         (F.max("msg_offset") + 1).alias(name)
     )
     timed = probes.withColumn("instant", F.unix_micros(time))
-    ends = totals_at(
-        timed, arrivals, PARTITION, "instant", {name: F.max}, inclusive=inclusive, block_bits=TIME_BLOCK_BITS
-    )
+    ends = totals_at(timed, arrivals, PARTITION, "instant", {name: F.max}, inclusive=inclusive, blocks=TIME_BLOCKS)
     return timed.join(ends, [*PARTITION, "instant"], "left").drop("instant")
 
 

@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -96,11 +96,12 @@ class Snapshot:
         if not parts:
             return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         reader = spark.read.schema(schema).option("basePath", self._base(table))
-        pieces = []
-        for until in dict.fromkeys(part.until for part in parts):
-            piece = reader.parquet(*(self._folder(table, part) for part in parts if part.until == until))
-            pieces.append(piece if until is None else piece.where(F.col(table.clock) < until))
-        rows = reduce(DataFrame.union, (piece.select(*schema.names) for piece in pieces))
+        rows = reader.parquet(*(self._folder(table, part) for part in parts))
+        # Spark reads the folder names as the column ``write``, so one scan can cut each part at its own point.
+        cuts = [f"WHEN '{part.name}' THEN {table.clock} < {part.until}" for part in parts if part.until is not None]
+        if cuts:
+            rows = rows.where(f"CASE write {' '.join(cuts)} ELSE true END")
+        rows = rows.select(*schema.names)
         return table.merge(rows) if table.merge and len(parts) > 1 else rows
 
     def _base(self, table: Table) -> str:
