@@ -72,20 +72,15 @@ def with_stored_value(subscriptions: DataFrame, partitions: DataFrame, stores: D
 def plan_resumption(subscriptions: DataFrame, log: DataFrame, stores: DataFrame) -> DataFrame:
     """Where each group starts in each partition and why (``origin``), and what catching up would read."""
     masks = bitmaps.offset_bitmaps(log)
-    stored = with_stored_value(subscriptions, bitmaps.partition_extents(masks), stores)
-    joined = with_end_at(materialize(stored, "subscribed"), log, "subscribed_at", "end_then", inclusive=False)
     origin = (
         F.when(as_number("store_value").isNotNull(), "stored")
         .when(F.col("store_value").isNotNull(), "invalid")
         .when(F.col("reset_policy") == "smallest", "earliest")
         .otherwise("latest")
     )
-    start = (
-        F.when(F.col("store_value").isNotNull(), as_number("store_value"))
-        .when(F.col("reset_policy") == "smallest", F.col("first_offset"))
-        .otherwise(F.coalesce("end_then", "first_offset"))
-    )
-    starts = joined.select(*GROUP_PARTITION, origin.alias("origin"), start.alias("start_offset"), "end_offset", "total")
+    stored = with_stored_value(subscriptions, bitmaps.partition_extents(masks), stores)
+    starts = _with_start_offset(materialize(stored.withColumn("origin", origin), "origins"), log)
+    starts = starts.select(*GROUP_PARTITION, "origin", "start_offset", "end_offset", "total")
     counted = bitmaps.with_messages_below(materialize(starts, "starts"), masks, "start_offset")
     can_start = F.col("start_offset").isNotNull()
     return counted.select(
@@ -97,6 +92,19 @@ def plan_resumption(subscriptions: DataFrame, log: DataFrame, stores: DataFrame)
     )
 
 
+def _with_start_offset(origins: DataFrame, log: DataFrame) -> DataFrame:
+    is_latest = F.col("origin") == "latest"
+    # Only what arrived before the last such group joined can matter, which is usually little of the log.
+    last_joined = origins.where(is_latest).groupBy(*PARTITION).agg(F.max("subscribed_at").alias("last_joined"))
+    earlier = log.join(broadcast_if_small(last_joined), PARTITION).where(F.col("arrived_at") < F.col("last_joined"))
+    start = (
+        F.when(is_latest, F.coalesce("end_then", "first_offset"))
+        .when(F.col("origin") == "earliest", F.col("first_offset"))
+        .otherwise(as_number("store_value"))
+    )
+    return with_end_at(origins, earlier, "subscribed_at", "end_then", inclusive=False).withColumn("start_offset", start)
+
+
 def plan_reset(subscriptions: DataFrame, log: DataFrame, stores: DataFrame, time: datetime) -> DataFrame:
     """The old and new stored text of every subscribed offset when all groups are moved to ``time``."""
     stored = with_stored_value(subscriptions, positions_at(log, time), stores)

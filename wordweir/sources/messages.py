@@ -16,7 +16,8 @@ from wordweir.functions.text import decode_utf8, is_malformed_utf8
 from wordweir.schemas import MESSAGES, PARTITION
 from wordweir.sources.tables import stream_files
 
-_PUSHED_VALUES = 64
+# About twice as many conditions make the generated scan too long for the JVM to compile, and ten times slower.
+_PUSHED_VALUES = 32
 
 
 class MessageSource(Protocol):
@@ -75,10 +76,13 @@ class LogSource:
 def skip_consumed(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Spell positions out as a filter, because a scan can skip row groups by a filter but not by a join.
 
-    This only saves reading. It covers a limited number of partitions, so the join must still follow.
+    This only saves reading, and is left out for many partitions, so the join must still follow.
     """
+    listed = positions.select(*PARTITION, "next_offset").take(_PUSHED_VALUES + 1)
+    if len(listed) > _PUSHED_VALUES:
+        return log
     conditions = defaultdict(list)
-    for topic, partition, offset in positions.select(*PARTITION, "next_offset").take(_PUSHED_VALUES):
+    for topic, partition, offset in listed:
         conditions[topic].append(f"(partition_id <> {partition} OR msg_offset >= {offset})")
     for topic, bounds in conditions.items():
         log = log.where((F.col("topic") != topic) | F.expr(" AND ".join(bounds)))
