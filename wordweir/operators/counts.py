@@ -58,11 +58,10 @@ def word_stats(messages: DataFrame) -> DataFrame:
     """For each word its occurrences, the messages that hold it, and when it was first and last seen."""
     # One pass over every word followed by every distinct word: the first run counts occurrences,
     # the second messages. That saves grouping by message and word, which would barely shrink the rows.
-    listed = messages.select("arrived_at", split_words("msg_value").alias("words")).select(
-        "arrived_at", F.size("words").alias("total"), F.concat("words", F.array_distinct("words")).alias("words")
-    )
+    listed = messages.select("arrived_at", split_words("msg_value").alias("words")).withColumn("total", F.size("words"))
+    both_runs = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word")
     is_occurrence = F.col("position") < F.col("total")
-    values = listed.select("arrived_at", "total", F.posexplode("words").alias("position", "word")).select(
+    values = listed.select("arrived_at", "total", both_runs).select(
         "word",
         is_occurrence.cast("long").alias("cnt"),
         (~is_occurrence).cast("long").alias("messages"),

@@ -67,8 +67,8 @@ def subscription_units(subscriptions: DataFrame) -> DataFrame:
 
 def neighbour_weights(messages: DataFrame) -> DataFrame:
     """How often each ``word`` and a different ``neighbour`` stand side by side, once in each direction."""
-    listed = messages.select(F.array_remove(split_words("msg_value"), "").alias("words")).where(F.size("words") > 1)
-    gaps = F.size("words") - 1
+    listed = messages.select(F.array_remove(split_words("msg_value"), "").alias("words"))
+    gaps = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = listed.select(F.inline(F.arrays_zip(F.slice("words", 1, gaps), F.slice("words", 2, gaps))).alias("a", "b"))
     weights = (
         pairs.where(F.col("a") != F.col("b"))

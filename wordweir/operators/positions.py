@@ -17,7 +17,7 @@ from wordweir.operators.keyed import distinct_messages
 from wordweir.operators.ordered import TIME_BLOCKS, running, totals_at
 from wordweir.operators.ranges import consumed_ranges
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID, PARTITION
-from wordweir.session import materialize
+from wordweir.session import broadcast_if_small, materialize
 
 
 def resume_from(messages: DataFrame, positions: DataFrame, since: datetime | None = None) -> DataFrame:
