@@ -21,6 +21,7 @@ COMMANDS = {
         "SELECT batch_id, 'chatter' AS topic, partition_id, msg_offset, msg_value "
         f"FROM ({sql_of('job_relay_key_offsets')})"
     ),
+    f"archive {LOG} --topic notes --topic alerts --topic lookups": sql_of("source_from_earliest"),
     "backfill --data {data}": sql_of("word_count_backfill"),
     "migrate-offsets --data {data}": sql_of("offsets_migrate_layout"),
     "reset-offsets --data {data} --time 2025-03-15T00:59+01:00": sql_of("offsets_reset_to_time"),
@@ -42,6 +43,14 @@ def test_queries_are_listed_and_shown(spark, sample_dir, capsys):
     assert "longest_word" in capsys.readouterr().out
 
 
+def test_the_folder_of_a_replaced_table_is_reported_as_stale(spark, sample_dir, location, capsys):
+    for _ in range(2):
+        main(["backfill", "--data", sample_dir, "--output", location])
+    first_folder = capsys.readouterr().out.splitlines()[0].removeprefix("wrote topic_totals to ")
+    main(["stale-folders", location, "--keep", "1"])
+    assert capsys.readouterr().out == f"file:{first_folder}\n"
+
+
 def test_a_malformed_store_ends_with_a_plain_message(spark, inbox, tmp_path, location):
     pq.write_table(arrow_table([("g:t:0", "x")], STORE_ENTRIES), stored := tmp_path / "store.parquet")
     options = ["--log", inbox.source.path, "--stored", str(stored), "--output", location]

@@ -67,6 +67,14 @@ def test_running_totals_continue_after_a_restart_and_keep_untouched_words(spark,
     assert shown == ["totals: 'a'=2 'b'=2 'c'=1", "totals: 'a'=3 'b'=2 'c'=2 ''=1 'd'=1"]
 
 
+def test_a_new_checkpoint_starts_the_totals_from_zero(spark, inbox, location):
+    inbox.deliver(*FIRST, *SECOND)
+    for name, start in (("old", at(0)), ("new", at(20))):
+        settings = GROUP | {"checkpoint": f"{location}/{name}", "output": location, "subscribed_at": start}
+        job = jobs.count_running(spark, inbox.source, **settings)
+    assert rows_of(job.result()) == [("", 1), ("a", 1), ("c", 1), ("d", 1)]
+
+
 @pytest.mark.parametrize("moment", ["before_commit", "after_commit"])
 def test_running_totals_survive_a_crash_of_their_intake(spark, inbox, location, moment):
     inbox.deliver(*FIRST)

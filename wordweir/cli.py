@@ -56,6 +56,11 @@ def durable_counters(spark: SparkSession, args: Namespace) -> DataFrame:
     return jobs.count_durably(spark, store_location=args.output, service=service, **settings).entries()
 
 
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy topics from their oldest messages into a table."""
+    return jobs.archive(spark, output=args.output, **_stream_settings(args))
+
+
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the words of each topic over a whole stored log."""
     counts = maintenance.backfill_counts(read_table(spark, args.data, "message_log"), args.output)
@@ -107,7 +112,7 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    def add_consumer(run: Command, interval: int) -> ArgumentParser:
+    def add_stream(run: Command) -> ArgumentParser:
         command = add(run)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--log", metavar="PATH", help="a message log in Parquet")
@@ -115,12 +120,16 @@ def build_parser() -> ArgumentParser:
         pairs = {"type": _pair, "action": "append", "default": []}
         command.add_argument("--partitions", metavar="TOPIC=N", help="lets a broker seek to stored offsets", **pairs)
         command.add_argument("--broker-option", metavar="NAME=VALUE", help="passed to the Kafka connector", **pairs)
-        command.add_argument("--group", required=True)
         command.add_argument("--topic", required=True, action="append", help="may be given several times")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables")
+        command.add_argument("--live", action="store_true", help="keep running after the backlog")
+        return command
+
+    def add_consumer(run: Command, interval: int) -> ArgumentParser:
+        command = add_stream(run)
+        command.add_argument("--group", required=True)
         command.add_argument("--stored", metavar="PATH", help="a store snapshot in Parquet to start from")
         command.add_argument("--interval", type=_positive, default=interval, help="seconds per batch (%(default)s)")
-        command.add_argument("--live", action="store_true", help="keep running after the backlog")
         return command
 
     def add_maintenance(run: Command) -> ArgumentParser:
@@ -139,6 +148,7 @@ def build_parser() -> ArgumentParser:
     relaying.add_argument("--publish", metavar="ADDRESS", help="a Redis URL (layout key) or ZooKeeper hosts (path)")
     add_consumer(durable_counters, SHORT_INTERVAL).add_argument("--publish", metavar="URL", help="a Redis URL")
 
+    add_stream(archive)
     add_maintenance(backfill)
     add_maintenance(migrate_offsets)
     add_maintenance(reset_offsets).add_argument("--time", type=_time, required=True)
@@ -175,16 +185,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _consumer_settings(spark: SparkSession, args: Namespace) -> dict:
+def _stream_settings(args: Namespace) -> dict:
     counts = {topic: int(count) for topic, count in args.partitions}
-    return {
-        "source": LogSource(args.log) if args.log else BrokerSource(args.brokers, counts, dict(args.broker_option)),
-        "group": args.group,
-        "topics": args.topic,
-        "interval": args.interval,
-        "stored": spark.read.schema(STORE_ENTRIES).parquet(args.stored) if args.stored else None,
-        "live": args.live,
-    }
+    source = LogSource(args.log) if args.log else BrokerSource(args.brokers, counts, dict(args.broker_option))
+    return {"source": source, "topics": args.topic, "live": args.live}
+
+
+def _consumer_settings(spark: SparkSession, args: Namespace) -> dict:
+    stored = spark.read.schema(STORE_ENTRIES).parquet(args.stored) if args.stored else None
+    return _stream_settings(args) | {"group": args.group, "interval": args.interval, "stored": stored}
 
 
 def _announce(spark: SparkSession, location: str, *tables: Table) -> None:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout, ancestors, counter_key
@@ -45,6 +45,11 @@ def backfill_counts(log: DataFrame, location: str) -> DataFrame:
     return TableSet(log.sparkSession, location).publish({TOPIC_TOTALS: counts}).read(TOPIC_TOTALS)
 
 
+def read_topic_totals(spark: SparkSession, location: str, topic: str) -> DataFrame:
+    """One topic's ``word`` and ``cnt`` from the table that ``backfill_counts`` wrote."""
+    return TableSet(spark, location).read(TOPIC_TOTALS).where(F.col("topic") == topic).drop("topic")
+
+
 def export_offsets(entries: DataFrame, layout: Layout, location: str) -> DataFrame:
     """Write and return every group's offsets. Unusable ones go to the quarantine table and never become 0."""
     return _publish_with_quarantine(location, TYPED_OFFSETS, *split_offsets(entries, layout))

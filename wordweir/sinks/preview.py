@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Iterable
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from wordweir.operators.counts import top_words
 
@@ -18,13 +18,13 @@ def show_on_console(line: str) -> None:
     print(line, file=sys.stderr)
 
 
-def preview_line(title: str, counts: Iterable[Row]) -> str:
+def preview_line(title: str, counts: Iterable[tuple[str, int]]) -> str:
     """One line of counts. Words are quoted, since they may be empty or hold line breaks."""
-    return f"{title}: " + " ".join(f"{row.word!r}={row.cnt}" for row in counts)
+    return f"{title}: " + " ".join(f"{word!r}={count}" for word, count in counts)
 
 
 def preview_batches(counts: DataFrame, show: Show) -> None:
     """Show the ten most frequent words of each batch, oldest batch first."""
     leaders = top_words(counts, ["batch_id"]).orderBy("batch_id", "place").toLocalIterator()
     for batch_id, rows in groupby(leaders, key=lambda row: row.batch_id):
-        show(preview_line(f"batch {batch_id}", rows))
+        show(preview_line(f"batch {batch_id}", ((row.word, row.cnt) for row in rows)))

@@ -98,9 +98,9 @@ class Snapshot:
         reader = spark.read.schema(schema).option("basePath", self._base(table))
         rows = reader.parquet(*(self._folder(table, part) for part in parts))
         # Spark reads the folder names as the column ``write``, so one scan can cut each part at its own point.
-        cuts = [f"WHEN '{part.name}' THEN {table.clock} < {part.until}" for part in parts if part.until is not None]
+        cuts = ", ".join(f"'{part.name}', {part.until}L" for part in parts if part.until is not None)
         if cuts:
-            rows = rows.where(f"CASE write {' '.join(cuts)} ELSE true END")
+            rows = rows.where(f"coalesce({table.clock} < try_element_at(map({cuts}), write), true)")
         rows = rows.select(*schema.names)
         return table.merge(rows) if table.merge and len(parts) > 1 else rows
 

@@ -126,6 +126,12 @@ BATCH_LOAD = Output(
 )
 
 
+def partition_list(counts: DataFrame, batch_id: int, topic: str, partition_id: int) -> DataFrame:
+    """From ``PARTITION_COUNTS``, one partition's whole list for a batch. The files are sorted for this lookup."""
+    wanted = (F.col("batch_id") == batch_id) & (F.col("topic") == topic) & (F.col("partition_id") == partition_id)
+    return counts.where(wanted).select("word", "cnt")
+
+
 def batch_ledger(load: DataFrame, interval: int) -> DataFrame:
     """The rows of ``BATCH_LOAD`` with each batch's start, and the number of empty batches just before it."""
     previous = F.lag("batch_id").over(Window.partitionBy("topic").orderBy("batch_id"))

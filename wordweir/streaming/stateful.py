@@ -10,10 +10,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordweir.errors import ForeignLocationError
 from wordweir.operators.counts import TOP_PLACES, count_words
 from wordweir.operators.keyed import newest_version, reduce_by_key
 from wordweir.session import default_settings
@@ -89,12 +90,17 @@ class StatefulJob(ABC):
 
     def run(self, stream: DataFrame, *, live: bool = False, reader: str = "main") -> None:
         """Follow ``stream`` until stopped if ``live``, else to its current end. A restart continues the state."""
-        queries = [self.intake.start(stream, live=live, reader=reader)]
+        if owner := self.tables.snapshot().notes.get("job"):
+            raise ForeignLocationError(f"{self.tables.location} belongs to {owner}")
+        queries = []
         try:
-            if not live:
-                queries.pop().awaitTermination()
+            if live:
+                queries.append(self.intake.start(stream, live=True, reader=reader))
+            else:
+                self.intake.run(stream, reader=reader)
             queries.append(self._start_tracking(live))
-            while not any(query.awaitTermination(1) for query in queries):
+            # Either stream ending, or raising here, ends the job.
+            while not any(query.awaitTermination(timeout=1) for query in queries):
                 pass
         finally:
             for query in queries:
@@ -114,8 +120,12 @@ class StatefulJob(ABC):
         with default_settings(self.spark, STATE_SETTINGS | a_store_per_core):
             return writer.start()
 
-    def _publish(self, changed: DataFrame, _trigger: int) -> None:
+    def _publish(self, changed: DataFrame, trigger: int) -> None:
         transaction = self.tables.begin()
+        if trigger == 0:
+            # A new checkpoint starts from empty state, which must not mix with what an earlier one published.
+            transaction.clear(self._table)
+            transaction.notes.clear()
         written = transaction.append(self._table, changed.withColumn("version", F.lit(transaction.version)))
         self.on_changes(written.drop("version"), transaction)
         transaction.commit()
@@ -156,6 +166,6 @@ class RunningTotals(StatefulJob):
         # Totals only grow, so the new leaders are among the old ones and the highest changed totals.
         challengers = changed.orderBy(F.desc("cnt"), *self.keys).take(TOP_PLACES)
         totals = {tuple(row[:-1]): row[-1] for row in (*transaction.notes.get("leaders", ()), *challengers)}
-        leaders = [(*key, total) for key, total in sorted(totals.items(), key=lambda item: (-item[1], item[0]))]
-        transaction.notes["leaders"] = leaders[:TOP_PLACES]
-        self.show(preview_line("totals", (Row(word=word, cnt=total) for *_, word, total in leaders[:TOP_PLACES])))
+        leaders = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:TOP_PLACES]
+        transaction.notes["leaders"] = [(*key, total) for key, total in leaders]
+        self.show(preview_line("totals", ((" ".join(key), total) for key, total in leaders)))
