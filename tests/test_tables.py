@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from wordweir.errors import ConcurrentCommitError
 from wordweir.operators.keyed import reducer
-from wordweir.session import SHARED_FOLDER_SETTING, alongside, broadcast_if_small, default_settings, work_folder
+from wordweir.session import SHARED_FOLDER_SETTING, alongside, broadcast_if_small, cached, default_settings, work_folder
 from wordweir.sinks import tables as sink
 from wordweir.sinks.tables import Table, TableSet
 
@@ -96,6 +96,12 @@ def test_partition_folders_keep_their_names_as_text(spark, tables):
     assert Path(snapshot.folders(table)[0], "topic=007").is_dir()
 
 
+def test_a_small_cache_has_one_partition_and_is_released(spark):
+    with cached(spark.range(100).groupBy(F.col("id") % 10).count()) as rows:
+        assert rows.select(F.spark_partition_id()).distinct().count() == 1
+    assert not rows.is_cached
+
+
 def test_only_rows_that_prove_small_are_broadcast(spark):
     rows = spark.range(10)
     assert broadcast_if_small(rows, max_rows=9) is rows
