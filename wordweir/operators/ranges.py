@@ -10,7 +10,8 @@ from wordweir.schemas import PARTITION
 CELL_ID = [*PARTITION, "cell_bits", "cell"]
 
 # Cells hold 2**5, 2**15, ... offsets. A range uses the finest size of which it spans at most MAX_CELLS.
-CELL_BITS = range(5, 64, 10)
+FINEST_BITS = 5
+CELL_BITS = range(FINEST_BITS, 64, 10)
 MAX_CELLS = 1 << CELL_BITS.step
 
 
@@ -46,15 +47,31 @@ def cut_into_cells(ranges: DataFrame) -> DataFrame:
 
 
 def messages_in_cells(messages: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Pair each message with the pieces from ``cut_into_cells`` that cover it."""
-    sizes_in_use = pieces.agg(F.collect_set("cell_bits")).scalar()
-    located = (
-        messages.withColumn("cell_bits", sizes_in_use)
-        .withColumn("cell_bits", F.explode("cell_bits"))
-        .withColumn("cell", _cell_of(F.col("msg_offset")))
-    )
+    """Pair each message with the pieces from ``cut_into_cells`` that cover it.
+
+    Messages are joined once, on the finest cells, so no join key holds more than a few of them.
+    """
+    located = messages.withColumn("cell", F.shiftright("msg_offset", FINEST_BITS))
     inside = (F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset"))
-    return located.join(pieces, CELL_ID).where(inside).drop("cell_bits", "cell", "from_offset", "until_offset")
+    paired = located.join(_in_finest_cells(pieces, located), [*PARTITION, "cell"]).where(inside)
+    return paired.drop("cell_bits", "cell", "from_offset", "until_offset")
+
+
+def _in_finest_cells(pieces: DataFrame, located: DataFrame) -> DataFrame:
+    """Repeat each coarse piece for the finest cells within it that hold messages, which skips all holes."""
+    coarse = pieces.where(F.col("cell_bits") > FINEST_BITS)
+    sizes = [row.cell_bits for row in coarse.select("cell_bits").distinct().take(len(CELL_BITS))]
+    if not sizes:
+        return pieces
+    occupied = (
+        located.select(*PARTITION, F.shiftleft("cell", FINEST_BITS).alias("start"))
+        .distinct()
+        .withColumn("cell_bits", F.explode(F.lit(sizes)))
+        .withColumn("cell", _cell_of(F.col("start")))
+    )
+    overlaps = (F.col("start") < F.col("until_offset")) & (F.col("start") + (1 << FINEST_BITS) > F.col("from_offset"))
+    refined = occupied.join(coarse, CELL_ID).where(overlaps).withColumn("cell", F.shiftright("start", FINEST_BITS))
+    return pieces.where(F.col("cell_bits") == FINEST_BITS).unionByName(refined.drop("start"))
 
 
 def _cell_of(offset: Column) -> Column:
