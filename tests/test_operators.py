@@ -10,11 +10,11 @@ from tests.support import frame, message, rows_of
 from wordweir.functions.keys import LAYOUTS
 from wordweir.operators import bitmaps, graphs
 from wordweir.operators.counts import sliding_counts
-from wordweir.operators.keyed import reduce_by_key
+from wordweir.operators.keyed import join_skewed, reduce_by_key
 from wordweir.operators.offsets import split_offsets
 from wordweir.operators.ordered import running, totals_at
 from wordweir.operators.positions import limited_ranges
-from wordweir.operators.ranges import MAX_CELLS, cut_into_cells, messages_in_cells
+from wordweir.operators.ranges import MAX_CELLS, cut_into_cells, in_finest_cells, messages_in_cells
 from wordweir.schemas import MESSAGES
 
 OFFSETS = sorted({*Random(1).sample(range(-200, 400), 250), 63, 64, 2**22 - 1, 2**22, 10**15})
@@ -63,7 +63,7 @@ def test_ranges_of_any_length_find_their_messages_once(spark, log):
     )
     pieces = cut_into_cells(ranges)
     assert pieces.groupBy("number").count().agg(F.max("count")).first()[0] <= MAX_CELLS
-    assert rows_of(messages_in_cells(log.distinct(), pieces).select("number", "msg_offset")) == [
+    assert rows_of(messages_in_cells(log.distinct(), in_finest_cells(pieces, log)).select("number", "msg_offset")) == [
         (number, offset) for number, (low, high) in enumerate(spans) for offset in OFFSETS if low <= offset < high
     ]
 
@@ -85,6 +85,12 @@ def test_reducing_in_two_steps_equals_reducing_at_once(spark):
     assert rows_of(reduce(halves)) == rows_of(reduce(rows))
 
 
+def test_a_skewed_join_matches_keys_of_different_widths(spark):
+    rows = frame(spark, [(1,), (2,), (None,)], "key INT")
+    table = frame(spark, [(1, "found"), (2**32 + 2, "too wide")], "key BIGINT, note STRING")
+    assert rows_of(join_skewed(rows, table, ["key"], "left")) == [(None, None), (1, "found"), (2, None)]
+
+
 def test_window_length_need_not_be_a_multiple_of_the_step(spark):
     schema = "topic STRING, batch_id BIGINT, word STRING, cnt BIGINT"
     counts = frame(spark, [("t", 4, "a", 1), ("t", 5, "a", 10)], schema)

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_sql
 from tests.support import batch_at, frame, message, rows_of
 from wordweir import maintenance
-from wordweir.plans.catalog import QUERIES
+from wordweir.operators.keyed import join_skewed
+from wordweir.plans.catalog import QUERIES, sql_of
 from wordweir.schemas import MESSAGES
+from wordweir.session import default_settings
 from wordweir.streaming.outputs import PARTITION_COUNTS, drain, partition_list
 
 
@@ -45,6 +49,34 @@ def test_a_top_ten_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["trending_words"](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("join", "is_split"), [(join_skewed, True), (lambda rows, table, keys: rows.join(table, keys), False)]
+)
+def test_a_hot_key_between_aggregates_is_split_where_a_plain_join_is_not(spark, plan_of, join, is_split):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with default_settings(spark, as_if_large):
+        rows = spark.range(0, 50_000, 1, 4).withColumn("key", F.least("id", F.lit(100)))
+        sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+        result = join(rows, sizes, ["key"]).groupBy("key").agg(F.max("id"), F.max("size"))
+        assert sorted(result.collect())[-2:] == [(99, 99, 1), (100, 49_999, 49_900)]
+    assert ("skew=true" in plan_of(result)) == is_split
+
+
+@pytest.mark.parametrize("name", ["replay_overcount", "resume_all_groups", "counter_rewind", "job_relay_key_offsets"])
+def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("wordweir.session.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("wordweir.operators.commits.BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_reading_one_topic_of_a_backfill_reaches_the_scan(spark, location, plan_of):
     maintenance.backfill_counts(frame(spark, [message(0, "a a"), message(0, "b", topic="u")], MESSAGES), location)
     totals = maintenance.read_topic_totals(spark, location, "t")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions import ColumnOrName, column
+from wordweir.operators.keyed import join_skewed
 from wordweir.operators.ordered import totals_at
 from wordweir.schemas import PARTITION
 
@@ -87,7 +88,7 @@ def with_messages_below(probes: DataFrame, bitmaps: DataFrame, offset: str) -> D
     located = probes.withColumn("chunk", chunk_of(offset))
     whole_chunks = totals_at(located, sizes, PARTITION, "chunk", {"below": F.sum}, inclusive=False)
     return (
-        located.join(whole_chunks.join(bitmaps, CHUNK_ID, "left"), CHUNK_ID, "left")
+        join_skewed(located, whole_chunks.join(bitmaps, CHUNK_ID, "left"), CHUNK_ID, "left")
         .withColumn("below", F.zeroifnull("below") + F.zeroifnull(count_below(offset)))
         .drop("chunk", "mask")
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wordweir.functions.clock import MICROS_PER_SECOND, MINUTE, batch_of
 from wordweir.operators.bitmaps import count_messages, offset_bitmaps, with_messages_below
 from wordweir.operators.counts import explode_words
-from wordweir.operators.keyed import reduce_by_key
+from wordweir.operators.keyed import join_skewed, reduce_by_key
 from wordweir.operators.ordered import SPARSE_BLOCKS, TIME_BLOCKS, running, totals_at
 from wordweir.operators.positions import with_end_at
-from wordweir.operators.ranges import CELL_ID, cut_into_cells, messages_in_cells
+from wordweir.operators.ranges import CELL_ID, cut_into_cells, in_finest_cells, messages_in_cells
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID
-from wordweir.session import materialize
+from wordweir.session import BROADCAST_ROWS, materialize
 
 _SUBSCRIPTION = ["group_id", "topic"]
 
@@ -87,9 +87,13 @@ def overcounted_words(commits: DataFrame, log: DataFrame) -> DataFrame:
     replayed = stretches.where(F.col("reads") > 1).select(
         *GROUP_PARTITION, "from_offset", F.col("border").alias("until_offset"), (F.col("reads") - 1).alias("overcount")
     )
-    # Few messages are replayed, so copies are removed after the join and not from the whole log.
-    pieces = materialize(cut_into_cells(replayed), "replayed-ranges")
-    messages = messages_in_cells(log.select(*MESSAGE_ID, "msg_value"), pieces).distinct()
+    pieces = materialize(in_finest_cells(cut_into_cells(materialize(replayed, "replayed")), log), "replayed-cells")
+    rows = log.select(*MESSAGE_ID, "msg_value")
+    if pieces.count() <= BROADCAST_ROWS:
+        # With few ranges the log is not shuffled at all, and only the replayed messages need their copies removed.
+        messages = messages_in_cells(rows, F.broadcast(pieces)).distinct()
+    else:
+        messages = messages_in_cells(rows.distinct(), pieces)
     return reduce_by_key(explode_words(messages, "group_id", "overcount"), ["group_id", "word"], overcount=F.sum)
 
 
@@ -117,7 +121,7 @@ def _owed(messages: DataFrame, members: DataFrame) -> DataFrame:
     """Counts per minute, less the part of its first minute that a subscription came too late for."""
     keys = ["topic", "minute"]
     starts = members.select(*_SUBSCRIPTION, *_instant_and_minute("subscribed_at"))
-    arrivals = count_messages(messages.join(starts, keys, "left_semi"), [*keys, "instant"], "too_early")
+    arrivals = count_messages(join_skewed(messages, starts, keys, "left_semi"), [*keys, "instant"], "too_early")
     early = totals_at(starts, arrivals, keys, "instant", {"too_early": F.sum}, inclusive=False, blocks=TIME_BLOCKS)
     unowed = F.zeroifnull(F.when(F.col("minute") == F.col("first_minute"), F.col("too_early")))
     return (
@@ -135,12 +139,13 @@ def _committed_in_time(messages: DataFrame, commits: DataFrame, members: DataFra
     # them first keeps a consumer that commits the same range over and over from multiplying its messages.
     slack = deadline * MICROS_PER_SECOND
     pieces = (
-        cut_into_cells(commits.join(members, _SUBSCRIPTION))
+        cut_into_cells(join_skewed(commits, members, _SUBSCRIPTION))
         .groupBy("group_id", *CELL_ID, "from_offset", "until_offset", batch_of("committed_at", deadline).alias("slot"))
         .agg(
             F.min(F.greatest(F.unix_micros("committed_at") - slack, F.unix_micros("subscribed_at"))).alias("earliest"),
             F.max(F.unix_micros("committed_at") + slack).alias("latest"),
         )
     )
-    covered = messages_in_cells(messages, pieces).where(F.col("instant").between(F.col("earliest"), F.col("latest")))
+    in_time = F.col("instant").between(F.col("earliest"), F.col("latest"))
+    covered = messages_in_cells(messages, in_finest_cells(pieces, messages)).where(in_time)
     return count_messages(covered, [*_SUBSCRIPTION, "minute"], "in_time")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.keys import KEY_LAYOUT, as_number, counter_word, is_counter
 from wordweir.operators.counts import count_words
-from wordweir.operators.keyed import distinct_messages
+from wordweir.operators.keyed import distinct_messages, join_skewed
 from wordweir.operators.offsets import listed_positions
 from wordweir.operators.ordered import SPARSE_BLOCKS, running
 from wordweir.operators.positions import stop_at
@@ -42,8 +42,8 @@ def audit_counters(log: DataFrame, flat: DataFrame, group: str, topic: str) -> D
     Counters also hold messages that have expired, so one above the recount is in order.
     """
     positions = listed_positions(flat, KEY_LAYOUT, group, [topic])
-    consumed = stop_at(log.where(F.col("topic") == topic), positions)
-    recounts = count_words(distinct_messages(consumed, "msg_value")).withColumnRenamed("cnt", "recount")
+    consumed = stop_at(distinct_messages(log.where(F.col("topic") == topic), "msg_value"), positions)
+    recounts = count_words(consumed).withColumnRenamed("cnt", "recount")
     stored = split_counters(flat)[0].withColumnRenamed("cnt", "stored_cnt")
     status = (
         F.when(F.col("stored_cnt").isNull(), "missing")
@@ -64,7 +64,7 @@ def ranges_to_undo(log: DataFrame, flat: DataFrame, group: str, topic: str, time
 def undo_counts(log: DataFrame, flat: DataFrame, ranges: DataFrame) -> DataFrame:
     """The counters before and after taking out the words in ``ranges``, one range per partition."""
     inside = (F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset"))
-    undone = distinct_messages(log.join(ranges, PARTITION).where(inside), "msg_value")
+    undone = join_skewed(distinct_messages(log, "msg_value"), ranges, PARTITION).where(inside)
     removed = count_words(undone).withColumnRenamed("cnt", "removed")
     old = F.zeroifnull("cnt")
     return removed.join(split_counters(flat)[0], "word", "left").select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import split_words
+from wordweir.operators.keyed import join_skewed
 from wordweir.session import materialize
 
 DAMPING = 0.85
@@ -31,13 +32,13 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest neighbour."""
     lowest = _lowest_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_skewed(edges, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its lower neighbours over to the lowest of them."""
     handed = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    compared = edges.join(_lowest_roots(edges), "node")
+    compared = join_skewed(edges, _lowest_roots(edges), ["node"])
     return compared.select(handed.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
@@ -53,7 +54,7 @@ def subscription_units(subscriptions: DataFrame) -> DataFrame:
     links = subscriptions.select("group_id", "topic").distinct()
     anchors = links.groupBy("topic").agg(F.min("group_id").alias("root"))
     # Tying each group to one anchor per topic connects the same groups as tying all pairs would.
-    anchored = links.join(anchors, "topic").select(F.col("group_id").alias("node"), "root")
+    anchored = join_skewed(links, anchors, ["topic"]).select(F.col("group_id").alias("node"), "root")
     roots = connected_components(anchored.where(F.col("node") != F.col("root")))
     groups = (
         anchored.groupBy("node")
@@ -62,7 +63,7 @@ def subscription_units(subscriptions: DataFrame) -> DataFrame:
         .select(F.col("node").alias("group_id"), F.coalesce("root", "node").alias("unit"), "anchored_topics")
     )
     sizes = groups.groupBy("unit").agg(F.count("*").alias("group_count"), F.sum("anchored_topics").alias("topic_count"))
-    return groups.join(sizes, "unit").select("group_id", "unit", "group_count", "topic_count")
+    return join_skewed(groups, sizes, ["unit"]).select("group_id", "unit", "group_count", "topic_count")
 
 
 def neighbour_weights(messages: DataFrame) -> DataFrame:

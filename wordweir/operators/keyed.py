@@ -35,6 +35,17 @@ def reducer(keys: Sequence[str], **rules: Rule) -> Callable[[DataFrame], DataFra
     return lambda rows: reduce_by_key(rows, keys, **rules)
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys of which one may hold a large share of ``rows``, so that adaptive execution can split it.
+
+    Spark leaves a hot key in one task if the join shares its shuffle with an aggregate before or after it.
+    An extra join column that nothing else uses gives the join a shuffle of its own. Broadcasts are unaffected.
+    """
+    key_hash = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def top_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int) -> DataFrame:
     """The first ``places`` rows of each key, numbered in ``place``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.keys import as_number, is_counter, offset_key_in_own_layout
 from wordweir.operators import bitmaps
-from wordweir.operators.keyed import distinct_messages
+from wordweir.operators.keyed import distinct_messages, join_skewed
 from wordweir.operators.ordered import TIME_BLOCKS, running, totals_at
 from wordweir.operators.ranges import consumed_ranges
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID, PARTITION
@@ -24,20 +24,20 @@ def resume_from(messages: DataFrame, positions: DataFrame, since: datetime | Non
     """Read listed partitions from their position, and the others wholly or from the time ``since``."""
     unlisted = F.lit(True) if since is None else F.col("arrived_at") >= F.lit(since)
     wanted = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), unlisted)
-    return messages.join(positions, PARTITION, "left").where(wanted).select(*messages.columns)
+    return join_skewed(messages, positions, PARTITION, "left").where(wanted).select(*messages.columns)
 
 
 def only_listed(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Read listed partitions from their position and no others. A null position fails once it is needed."""
     complaint = F.format_string("malformed start position for %s partition %d, needed at offset %d", *MESSAGE_ID)
     start = F.coalesce("next_offset", F.raise_error(complaint))
-    return messages.join(positions, PARTITION).where(F.col("msg_offset") >= start).select(*messages.columns)
+    return join_skewed(messages, positions, PARTITION).where(F.col("msg_offset") >= start).select(*messages.columns)
 
 
 def stop_at(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Read listed partitions up to their position, exclusive, and no others."""
     below = F.col("msg_offset") < F.col("next_offset")
-    return messages.join(positions, PARTITION).where(below).select(*messages.columns)
+    return join_skewed(messages, positions, PARTITION).where(below).select(*messages.columns)
 
 
 def end_positions(messages: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def _with_start_offset(origins: DataFrame, log: DataFrame) -> DataFrame:
     is_latest = F.col("origin") == "latest"
     # Only what arrived before the last such group joined can matter, which is usually little of the log.
     last_joined = origins.where(is_latest).groupBy(*PARTITION).agg(F.max("subscribed_at").alias("last_joined"))
-    earlier = log.join(broadcast_if_small(last_joined), PARTITION).where(F.col("arrived_at") < F.col("last_joined"))
+    is_earlier = F.col("arrived_at") < F.col("last_joined")
+    earlier = join_skewed(log, broadcast_if_small(last_joined), PARTITION).where(is_earlier)
     start = (
         F.when(is_latest, F.coalesce("end_then", "first_offset"))
         .when(F.col("origin") == "earliest", F.col("first_offset"))
@@ -157,8 +158,8 @@ def backlog(offsets: DataFrame, log: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        probes.join(behind, [*PARTITION, "countdown"], "left")
-        .join(extents, PARTITION, "left")
+        join_skewed(probes, extents, PARTITION, "left")
+        .join(behind, [*PARTITION, "countdown"], "left")
         .fillna({"pending": 0})
         .select(*offsets.columns, "end_offset", "pending", "oldest_pending", status.alias("status"))
     )

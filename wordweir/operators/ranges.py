@@ -46,25 +46,14 @@ def cut_into_cells(ranges: DataFrame) -> DataFrame:
     )
 
 
-def messages_in_cells(messages: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Pair each message with the pieces from ``cut_into_cells`` that cover it.
-
-    Messages are joined once, on the finest cells, so no join key holds more than a few of them.
-    """
-    located = messages.withColumn("cell", F.shiftright("msg_offset", FINEST_BITS))
-    inside = (F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset"))
-    paired = located.join(_in_finest_cells(pieces, located), [*PARTITION, "cell"]).where(inside)
-    return paired.drop("cell_bits", "cell", "from_offset", "until_offset")
-
-
-def _in_finest_cells(pieces: DataFrame, located: DataFrame) -> DataFrame:
+def in_finest_cells(pieces: DataFrame, log: DataFrame) -> DataFrame:
     """Repeat each coarse piece for the finest cells within it that hold messages, which skips all holes."""
     coarse = pieces.where(F.col("cell_bits") > FINEST_BITS)
     sizes = [row.cell_bits for row in coarse.select("cell_bits").distinct().take(len(CELL_BITS))]
     if not sizes:
         return pieces
     occupied = (
-        located.select(*PARTITION, F.shiftleft("cell", FINEST_BITS).alias("start"))
+        log.select(*PARTITION, F.col("msg_offset").bitwiseAND(-1 << FINEST_BITS).alias("start"))
         .distinct()
         .withColumn("cell_bits", F.explode(F.lit(sizes)))
         .withColumn("cell", _cell_of(F.col("start")))
@@ -74,5 +63,13 @@ def _in_finest_cells(pieces: DataFrame, located: DataFrame) -> DataFrame:
     return pieces.where(F.col("cell_bits") == FINEST_BITS).unionByName(refined.drop("start"))
 
 
+def messages_in_cells(messages: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Pair each message with the pieces from ``in_finest_cells`` that cover it. A cell has few distinct messages."""
+    located = messages.withColumn("cell", F.shiftright("msg_offset", FINEST_BITS))
+    inside = (F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset"))
+    paired = located.join(pieces, [*PARTITION, "cell"]).where(inside)
+    return paired.drop("cell_bits", "cell", "from_offset", "until_offset")
+
+
 def _cell_of(offset: Column) -> Column:
     return F.call_function("shiftright", offset, F.col("cell_bits"))

@@ -20,12 +20,15 @@ SEND = ["sent_at", "digest_high", "digest_low"]
 
 
 def send_slots(messages: DataFrame, gap: int) -> DataFrame:
-    """One row per send and slot: its ``messages`` and their first and last arrival in microseconds."""
+    """One row per send and slot: its ``messages``, their first and last arrival, and one of them as ``example``."""
     arrival = F.unix_micros("arrived_at")
+    example = F.struct(
+        F.min_by("partition_id", "msg_offset").alias("partition_id"), F.min("msg_offset").alias("msg_offset")
+    ).alias("example")
     return (
         _with_send(messages)
         .groupBy(*SEND, batch_of("arrived_at", gap).alias("slot"))
-        .agg(F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .agg(F.count("*").alias("messages"), F.min(arrival).alias("first"), F.max(arrival).alias("last"), example)
         .drop("slot")
     )
 
@@ -44,13 +47,16 @@ def added_retries(slots: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
     is_new = F.col("is_new")
     gained = F.when(is_new, F.col("messages")).otherwise(0) - originals(F.lit(True)) + originals(~is_new)
     both = slots.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    changed = both.withColumn("retries", gained).where(F.col("retries") != 0)
-    return reduce_by_key(changed, SEND, retries=F.sum)
+    whole_send = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new_example = F.first(F.when(is_new, F.col("example")), ignorenulls=True).over(whole_send)
+    changed = both.withColumns({"retries": gained, "example": new_example}).where(F.col("retries") != 0)
+    return reduce_by_key(changed, [*SEND, "example"], retries=F.sum).select(*SEND, "example.*", "retries")
 
 
 def count_without_retries(messages: DataFrame, retries: DataFrame) -> DataFrame:
     """Per topic and word, what messages and their ``added_retries`` add to ``cnt`` and to ``retry_cnt``."""
-    texts = _with_send(messages).join(retries, SEND).select(*SEND, "topic", "msg_value", "retries").distinct()
+    # The words of a send are taken from a single one of its messages, so this join has no hot key.
+    texts = _with_send(messages).join(retries, [*SEND, "partition_id", "msg_offset"])
     moved = texts.select("topic", "msg_value", -F.col("retries"), "retries")
     weighted = messages.select("topic", "msg_value", F.lit(1).alias("cnt"), F.lit(0).alias("retry_cnt")).union(moved)
     words = explode_words(weighted, "topic", "cnt", "retry_cnt")

@@ -31,7 +31,10 @@ def build_session(name: str = "wordweir", settings: Mapping[str, str] | None = N
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session has not chosen itself."""
+    """Within the block, apply those of ``settings`` that the session has not chosen itself.
+
+    Other threads wait for the block to end before they enter one, so it must not wait for a stream.
+    """
     with _SETTINGS_LOCK:
         missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:

@@ -12,8 +12,9 @@ from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
 
 _SEND = "sent_at TIMESTAMP, digest_high BIGINT, digest_low BIGINT"
-SLOTS = Table("send_slots", f"{_SEND}, messages BIGINT, first BIGINT, last BIGINT")
-RETRIES = Table("retried_sends", f"{_SEND}, retries BIGINT")
+_EXAMPLE = "partition_id INT, msg_offset BIGINT"
+SLOTS = Table("send_slots", f"{_SEND}, messages BIGINT, first BIGINT, last BIGINT, example STRUCT<{_EXAMPLE}>")
+RETRIES = Table("retried_sends", f"{_SEND}, {_EXAMPLE}, retries BIGINT")
 COUNTS = Table(
     "retry_free_counts",
     "topic STRING, word STRING, cnt BIGINT, retry_cnt BIGINT",
