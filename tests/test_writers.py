@@ -2,7 +2,7 @@
 
 import json
 import sys
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from hashlib import sha256
 from unittest.mock import MagicMock, call
@@ -18,6 +18,7 @@ from wordweir.schemas import MESSAGES, STORE_ENTRIES
 from wordweir.session import default_settings
 from wordweir.sinks import services
 from wordweir.sinks.export import export_in_order, folder_writer
+from wordweir.sinks.task_files import TaskFolder
 
 
 @pytest.fixture
@@ -28,7 +29,7 @@ def one_export(spark):
 
 def test_an_export_larger_than_a_chunk_arrives_whole_and_in_order(spark, one_export, tmp_path):
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        receipts = rows_of(export_in_order(one_export, folder_writer(f"file://{tmp_path}")))
+        receipts = rows_of(export_in_order(one_export, folder_writer(spark, f"file://{tmp_path}")))
     content = "a \nnull\n\né\n\nz\n".encode()
     assert receipts == [(7, "t", 0, 5, 0, 9, len(content), sha256(content).hexdigest())]
     (path,) = tmp_path.iterdir()
@@ -50,8 +51,8 @@ def test_a_writer_is_closed_when_it_fails(one_export, tmp_path):
     assert (tmp_path / "closed").exists()
 
 
-def test_a_retried_task_leaves_its_exports_once(one_export, tmp_path):
-    open_file = folder_writer(str(tmp_path))
+def test_a_retried_task_leaves_its_exports_once(spark, one_export, tmp_path):
+    open_file = folder_writer(spark, str(tmp_path))
 
     @contextmanager
     def lost_at_first():
@@ -64,35 +65,60 @@ def test_a_retried_task_leaves_its_exports_once(one_export, tmp_path):
     assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["_draft", "part"]
 
 
-def test_a_service_catches_up_after_an_outage_and_is_sent_nothing_twice(spark, inbox, location):
+def test_tasks_get_a_path_that_names_its_file_system(spark, tmp_path):
+    files = TaskFolder(spark, f"{tmp_path}/a b%20")
+    assert files.address == f"file:{tmp_path}/a b%20"
+    with files.create("name") as stream:
+        stream.write(b"content")
+    assert (tmp_path / "a b%20" / "name").read_bytes() == files.open("name").read() == b"content"
+
+
+def test_a_service_catches_up_after_an_outage_and_gets_only_what_the_job_added(spark, inbox, location, monkeypatch):
     def unreachable():
         raise ConnectionError("outage")
 
+    def send_from_here(entries, connect, request):
+        if rows := dict(rows_of(entries)):
+            request(connect(), rows)
+        return len(rows)
+
     stored = frame(spark, [("wordcount:a", "40"), ("untouched", "x")], STORE_ENTRIES)
     count = partial(jobs.count_durably, spark, inbox.source, group="g", topics=["t"], store_location=location)
-    service = partial(services.dry_run_service, f"{location}/sent")
     inbox.deliver(message(0, "a b"))
     with pytest.raises(StreamingQueryException, match="outage"):
         count(stored=stored, service=unreachable)
     inbox.deliver(message(1, "a"))
-    job = count(service=service)
-    held = dict(rows_of(services.read_dry_run(spark, f"{location}/sent")))
-    assert held == {"g:t:0": "2", "wordcount:a": "42", "wordcount:b": "1"}
-    assert services.Mirror(job.tables, service).sync() == 0
-
-
-def test_redis_gets_many_entries_in_one_request(monkeypatch):
+    monkeypatch.setattr(services, "_send", send_from_here)
+    job = count(service=(connect := MagicMock()))
+    writer = connect().add.call_args.args[0]
+    assert connect().mock_calls == [
+        call.add(writer, {"wordcount:a": 1, "wordcount:b": 1}),
+        call.put({"g:t:0": "1"}),
+        call.add(writer, {"wordcount:a": 2}),
+        call.put({"g:t:0": "2"}),
+    ]
+    assert services.Mirror(job.tables, connect).sync() == 0
+
+
+def test_redis_counters_are_raised_by_what_is_missing_and_never_overwritten(monkeypatch):
     monkeypatch.setitem(sys.modules, "redis", redis := MagicMock())
-    with services.redis_service("redis://host") as put:
-        put({"a": "1", "b": "2"})
-    connection = redis.Redis.from_url.return_value
-    connection.__enter__.return_value.mset.assert_called_once_with({"a": "1", "b": "2"})
-    connection.__exit__.assert_called_once()
+    services.RedisService("redis://host").add("w", {"new": 3, "grown": 5, "retried": 4})
+    step, *watched = redis.Redis.from_url().transaction.call_args.args
+    step(pipeline := MagicMock(**{"mget.return_value": [None, b"2", b"4"]}))
+    assert watched == ["published/w/new", "published/w/grown", "published/w/retried"]
+    assert pipeline.mock_calls == [
+        call.mget(watched),
+        call.multi(),
+        call.incrby("new", 3),
+        call.set("published/w/new", 3),
+        call.incrby("grown", 3),
+        call.set("published/w/grown", 5),
+    ]
 
 
 def test_zookeeper_nodes_are_created_before_they_are_set(monkeypatch):
     monkeypatch.setitem(sys.modules, "kazoo.client", kazoo := MagicMock())
-    with services.zookeeper_service("host:2181") as put:
-        put({"/a/b": "1"})
+    with closing(services.ZooKeeperService("host:2181")) as service:
+        service.put({"/a/b": "1"})
     expected = [call.start(), call.ensure_path("/a/b"), call.set("/a/b", b"1"), call.stop(), call.close()]
     assert kazoo.KazooClient.return_value.mock_calls == expected

@@ -18,7 +18,7 @@ from wordweir.functions.keys import LAYOUTS
 from wordweir.plans.catalog import QUERIES
 from wordweir.schemas import STORE_ENTRIES
 from wordweir.session import build_session
-from wordweir.sinks.services import redis_service, zookeeper_service
+from wordweir.sinks.services import RedisService, ZooKeeperService
 from wordweir.sinks.tables import Table, TableSet
 from wordweir.sources.broker import BrokerSource
 from wordweir.sources.messages import LogSource
@@ -27,7 +27,7 @@ from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
-_SERVICES = {"key": redis_service, "path": zookeeper_service}
+_SERVICES = {"key": RedisService, "path": ZooKeeperService}
 
 
 def batch_counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -52,7 +52,7 @@ def relay(spark: SparkSession, args: Namespace) -> DataFrame:
 def durable_counters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add word counts to durable counters, committed together with the offsets."""
     settings = _consumer_settings(spark, args)
-    service = args.publish and partial(redis_service, args.publish)
+    service = args.publish and partial(RedisService, args.publish)
     return jobs.count_durably(spark, store_location=args.output, service=service, **settings).entries()
 
 

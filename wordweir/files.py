@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualify(self, path: str) -> str:
+        """The absolute path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -30,6 +36,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder under a new name that starts with ``prefix``, and remove it after the block."""
+        folder = f"{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error and is never replaced."""
         if self.exists(target):

@@ -165,7 +165,7 @@ def ordered_partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each batch of each partition to files in offset order, and return the receipts."""
     log = read_table(spark, data_dir, "message_log")
     messages = distinct_messages(log, "msg_value", batch_of("arrived_at", SHORT_INTERVAL).alias("batch_id"))
-    receipts = export_in_order(messages, folder_writer(work_folder(spark, "exports")))
+    receipts = export_in_order(messages, folder_writer(spark, work_folder(spark, "exports")))
     return materialize(receipts, "export-receipts")
 
 

@@ -12,10 +12,10 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wordweir.sinks.task_files import task_file
+from wordweir.sinks.task_files import TaskFolder
 
 
 class Export(NamedTuple):
@@ -97,12 +97,12 @@ def _deliver(export: Export, slices: Iterator[tuple[Export, list[int], list[str
     return (*export, messages, first_offset, last_offset, byte_count, digest.hexdigest())
 
 
-def folder_writer(folder: str) -> OpenWriter:
+def folder_writer(spark: SparkSession, folder: str) -> OpenWriter:
     """A writer that fills one file per task: for each slice a line of JSON that names it, then its lines.
 
     The file names are unique to this writer, so whatever the folder already holds is left alone.
     """
-    name = f"{uuid4().hex}.txt"
+    files, suffix = TaskFolder(spark, folder), f"{uuid4().hex}.txt"
 
     @contextmanager
     def open_writer() -> Iterator[Write]:
@@ -110,7 +110,7 @@ def folder_writer(folder: str) -> OpenWriter:
             content = as_lines(values)
             stream.write(json.dumps({**export._asdict(), "bytes": len(content)}).encode() + b"\n" + content)
 
-        with task_file(folder, name) as stream:
+        with files.create(files.own_name(suffix)) as stream:
             yield write
 
     return open_writer

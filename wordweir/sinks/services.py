@@ -1,53 +1,43 @@
-"""Publishing a job's counters and offsets to a live service that other applications read.
+"""Publishing a job's counters and offsets to a live service that other applications read and write.
 
-The job's own store stays the record of truth. The service is sent whole values and never increments, so a
-retried task or a repeated sync cannot count anything twice.
+Offsets belong to one group and are set. Counters are shared, so they are only ever added to. The service notes
+how much each writer has added to a counter, which makes a retried task or a repeated sync harmless.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import closing
 from importlib import import_module
 from itertools import chain
-from time import time_ns
+from typing import Any, Protocol
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordweir.files import Files
 from wordweir.sinks import store
 from wordweir.sinks.tables import Snapshot, TableSet
-from wordweir.sinks.task_files import task_file
 
-Put = Callable[[Mapping[str, str]], None]
-Connect = Callable[[], AbstractContextManager[Put]]
 
+class Service(Protocol):
+    """A connection, which a task opens and closes."""
 
-def put_entries(entries: DataFrame, connect: Connect) -> int:
-    """Send entries to a service and return their number.
+    def put(self, entries: Mapping[str, str]) -> None:
+        """Set keys to values."""
 
-    Each task with entries opens one connection and sends them some thousands at a time.
-    """
+    def add(self, writer: str, totals: Mapping[str, int]) -> None:
+        """Raise each counter by the part of ``writer``'s own total that it has not been given yet."""
+
+    def close(self) -> None: ...
 
-    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(chunks, None)
-        if first is None:
-            return
-        with connect() as put:
-            for chunk in chain([first], chunks):
-                put(dict(zip(*chunk.to_pydict().values())))
-                yield pa.record_batch({"sent": [chunk.num_rows]})
 
-    receipts = entries.select("store_key", "store_value").mapInArrow(send, "sent BIGINT")
-    return receipts.agg(F.zeroifnull(F.sum("sent"))).first()[0]
+Connect = Callable[[], Service]
 
 
 class Mirror:
-    """Keeps a service, which holds the store's starting entries, in step with the store.
+    """Keeps a service in step with what a job adds to its store.
 
     Add ``sync`` to a consumer's ``after_commit``, or call it at any time. It remembers under ``name`` which
     commit it last published, so whatever an outage held back goes out with the next call.
@@ -61,56 +51,78 @@ class Mirror:
     def sync(self, snapshot: Snapshot | None = None) -> int:
         """Publish the entries that changed up to a commit, by default the newest. Returns their number."""
         snapshot = snapshot or self.tables.snapshot()
-        published = self.tables.snapshot(self._progress.snapshot().notes.get("version", 0))
+        if self._progress.version() == 0:
+            self._progress.publish({}, version=0, writer=uuid4().hex)
+        progress = self._progress.snapshot().notes
+        published, writer = self.tables.snapshot(progress["version"]), progress["writer"]
         if snapshot.version <= published.version:
             return 0
+        totals = store.changed_rows(snapshot, store.INCREMENTS, published).select("store_key", "added")
+        offsets = store.changed_rows(snapshot, store.OFFSETS, published)
+        offsets = offsets.select("store_key", F.col("next_offset").cast("string"))
         # Counters go first, so that an offset in the service vouches for the counts before it.
-        written = filter(snapshot.has, (store.INCREMENTS, store.OFFSETS))
-        sent = sum(put_entries(store.changed_entries(snapshot, table, published), self.connect) for table in written)
+        sent = _send(totals, self.connect, lambda service, entries: service.add(writer, entries))
+        sent += _send(offsets, self.connect, lambda service, entries: service.put(entries))
         self._progress.publish({}, version=snapshot.version)
         return sent
 
 
-@contextmanager
-def redis_service(url: str) -> Iterator[Put]:
-    """A connection to Redis, for the flat layout. The executors need the ``redis`` package."""
-    with import_module("redis").Redis.from_url(url) as client:
-        yield client.mset
+class RedisService:
+    """Redis, for the flat layout. The executors need the ``redis`` package."""
 
+    def __init__(self, url: str):
+        self._client = import_module("redis").Redis.from_url(url)
 
-@contextmanager
-def zookeeper_service(hosts: str) -> Iterator[Put]:
-    """A connection to ZooKeeper, for the hierarchical layout. The executors need the ``kazoo`` package."""
-    client = import_module("kazoo.client").KazooClient(hosts=hosts)
+    def put(self, entries: Mapping[str, str]) -> None:
+        self._client.mset(entries)
 
-    def put(entries: Mapping[str, str]) -> None:
-        for path, value in entries.items():
-            client.ensure_path(path)
-            client.set(path, value.encode())
+    def add(self, writer: str, totals: Mapping[str, int]) -> None:
+        ledger = [f"published/{writer}/{key}" for key in totals]
+
+        def add_the_rest(pipeline: Any) -> None:
+            given = pipeline.mget(ledger)
+            pipeline.multi()
+            for note, before, (key, total) in zip(ledger, given, totals.items()):
+                if (rest := total - int(before or 0)) > 0:
+                    pipeline.incrby(key, rest)
+                    pipeline.set(note, total)
+
+        self._client.transaction(add_the_rest, *ledger)
 
-    client.start()
-    try:
-        yield put
-    finally:
-        client.stop()
-        client.close()
+    def close(self) -> None:
+        self._client.close()
 
 
-@contextmanager
-def dry_run_service(folder: str) -> Iterator[Put]:
-    """Contacts nothing, and records in ``folder`` what would be sent: one line of JSON per request."""
-    with task_file(folder, f"{uuid4().hex}.json") as stream:
+class ZooKeeperService:
+    """ZooKeeper, for the hierarchical layout. The executors need the ``kazoo`` package."""
 
-        def put(entries: Mapping[str, str]) -> None:
-            stream.write(json.dumps({"sent_at": time_ns(), "entries": list(entries.items())}).encode() + b"\n")
+    def __init__(self, hosts: str):
+        self._client = import_module("kazoo.client").KazooClient(hosts=hosts)
+        self._client.start()
 
-        yield put
+    def put(self, entries: Mapping[str, str]) -> None:
+        for path, value in entries.items():
+            self._client.ensure_path(path)
+            self._client.set(path, value.encode())
+
+    def add(self, writer: str, totals: Mapping[str, int]) -> None:
+        raise ValueError("the hierarchical layout holds no counters")
+
+    def close(self) -> None:
+        self._client.stop()
+        self._client.close()
 
 
-def read_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries that a service would have been given by the requests that ``dry_run_service`` recorded."""
-    Files(spark, folder).make_folder(folder)
-    requests = spark.read.schema("sent_at BIGINT, entries ARRAY<ARRAY<STRING>>").json(folder)
-    sent = requests.select("sent_at", F.explode("entries").alias("entry"))
-    key, value = F.col("entry")[0], F.col("entry")[1]
-    return sent.groupBy(key.alias("store_key")).agg(F.max_by(value, "sent_at").alias("store_value"))
+def _send(entries: DataFrame, connect: Connect, request: Callable[[Service, dict], None]) -> int:
+    """Each task with entries opens one connection and sends them some thousands at a time. Returns their number."""
+
+    def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(chunks, None)
+        if first is None:
+            return
+        with closing(connect()) as service:
+            for chunk in chain([first], chunks):
+                request(service, dict(zip(*chunk.to_pydict().values())))
+                yield pa.record_batch({"sent": [chunk.num_rows]})
+
+    return entries.mapInArrow(send, "sent BIGINT").agg(F.zeroifnull(F.sum("sent"))).first()[0]

@@ -6,8 +6,6 @@ counters as increments. Its cost therefore follows the batch and not the size of
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,19 +60,16 @@ def add_counts(transaction: Transaction, counts: DataFrame) -> None:
 
 def entries(snapshot: Snapshot, prefix: str = "") -> DataFrame:
     """The store as ``store_key`` and ``store_value``, or just its keys that start with ``prefix``."""
-    return _current(snapshot, lambda rows: rows.where(F.col("store_key").startswith(prefix)))
-
-
-def changed_entries(snapshot: Snapshot, table: Table, earlier: Snapshot) -> DataFrame:
-    """The entries that ``OFFSETS`` or ``INCREMENTS`` may have given a new value since an earlier snapshot."""
-    changed = snapshot.read_since(table, earlier).dropna()
-    return _current(snapshot, lambda rows: rows.join(changed, "store_key", "left_semi"))
-
-
-def _current(snapshot: Snapshot, choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    starting, offsets, increments = (choose_keys(snapshot.read(table)) for table in (SEED, OFFSETS, INCREMENTS))
+    starting, offsets, increments = (
+        snapshot.read(table).where(F.col("store_key").startswith(prefix)) for table in (SEED, OFFSETS, INCREMENTS)
+    )
     changes = offsets.unionByName(increments, allowMissingColumns=True)
     changed = F.coalesce("next_offset", F.zeroifnull(as_number("store_value")) + F.col("added"))
     return starting.join(changes, "store_key", "full").select(
         "store_key", F.coalesce(changed.cast("string"), "store_value").alias("store_value")
     )
+
+
+def changed_rows(snapshot: Snapshot, table: Table, earlier: Snapshot) -> DataFrame:
+    """The merged rows of ``OFFSETS`` or ``INCREMENTS`` that may have changed since an earlier snapshot."""
+    return snapshot.read(table).join(snapshot.read_since(table, earlier).dropna(), "store_key", "left_semi")

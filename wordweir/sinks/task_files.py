@@ -1,31 +1,52 @@
-"""Files that Python code writes from inside a task."""
+"""Files that Python code writes and reads from inside a task."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
 
+from wordweir.files import Files
 
-@contextmanager
-def task_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """The running task's own file in a shared folder, ``part-<task number>-<name>``.
 
-    It gets its final name only if the block succeeds, and a retried task uses the same name, so failed
-    attempts leave no duplicates. Spark's readers skip the drafts, whose names begin with an underscore.
+class TaskFolder:
+    """A shared folder that can be sent to tasks.
+
+    The path is resolved beforehand, as Spark would resolve it, so one without a scheme lies on the cluster's
+    default file system and not on each executor's own disk.
     """
-    address = urlsplit(folder)
-    if address.scheme in ("", "file"):
-        system, base = fs.LocalFileSystem(), address.path
-    else:
-        system, base = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    system.create_dir(base)
-    draft = f"{base}/_draft-{uuid4().hex}"
-    with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, f"{base}/part-{TaskContext.get().partitionId():05d}-{name}")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.address = Files(spark, path).qualify(path)
+
+    @staticmethod
+    def own_name(suffix: str) -> str:
+        """The name of the running task's file. Every attempt of the task has the same one."""
+        return f"part-{TaskContext.get().partitionId():05d}-{suffix}"
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A new file that gets its name only if the block succeeds, so failed attempts leave no duplicates.
+
+        Spark's readers skip the drafts, whose names begin with an underscore.
+        """
+        system, base = self._locate()
+        system.create_dir(base)
+        draft = f"{base}/_draft-{uuid4().hex}"
+        with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
+            yield stream
+        system.move(draft, f"{base}/{name}")
+
+    def open(self, name: str) -> pa.NativeFile:
+        """One of the folder's files, for reading at any position."""
+        system, base = self._locate()
+        return system.open_input_file(f"{base}/{name}")
+
+    def _locate(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(quote(self.address.replace("s3a://", "s3://", 1), safe="/:@"))
