@@ -16,6 +16,7 @@ from wordweir.operators.ordered import running, totals_at
 from wordweir.operators.positions import limited_ranges
 from wordweir.operators.ranges import MAX_CELLS, cut_into_cells, in_finest_cells, messages_in_cells
 from wordweir.schemas import MESSAGES
+from wordweir.session import materialize
 
 OFFSETS = sorted({*Random(1).sample(range(-200, 400), 250), 63, 64, 2**22 - 1, 2**22, 10**15})
 
@@ -112,7 +113,7 @@ def test_offsets_survive_being_written_and_parsed(spark, layout):
 def test_a_long_chain_becomes_one_component(spark):
     chain = Random(2).sample(range(200), 200)
     edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(501, 500)]
-    roots = graphs.connected_components(frame(spark, edges, "node INT, root INT"))
+    roots = graphs.connected_components(frame(spark, edges, "node INT, root INT"), lambda rows: materialize(rows, "e"))
     assert rows_of(roots) == [*((node, 0) for node in range(1, 200)), (501, 500)]
 
 

@@ -68,7 +68,7 @@ def test_a_hot_key_between_aggregates_is_split_where_a_plain_join_is_not(spark,
 
 @pytest.mark.parametrize("name", ["replay_overcount", "resume_all_groups", "counter_rewind", "job_relay_key_offsets"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("wordweir.session.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("wordweir.session.BROADCAST_ROW_BYTES", -1)
     monkeypatch.setattr("wordweir.operators.commits.BROADCAST_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from wordweir.functions.text import split_words
 from wordweir.operators.keyed import join_skewed
-from wordweir.session import materialize
+from wordweir.session import Keep, materialize, scratch
 
 DAMPING = 0.85
 NEIGHBOURS_PER_ROW = 10_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """Given edges from a ``node`` to a lower ``root``, link every node straight to the lowest of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al. ("Connected Components in MapReduce and
     Beyond", 2014). A chain needs a logarithmic number of passes, and the edges never grow in number.
     """
-    edges = materialize(edges.distinct(), "components")
+    edges = keep(edges.distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = keep(_small_star(_large_star(edges)))
     return edges
 
 
@@ -55,7 +55,8 @@ def subscription_units(subscriptions: DataFrame) -> DataFrame:
     anchors = links.groupBy("topic").agg(F.min("group_id").alias("root"))
     # Tying each group to one anchor per topic connects the same groups as tying all pairs would.
     anchored = join_skewed(links, anchors, ["topic"]).select(F.col("group_id").alias("node"), "root")
-    roots = connected_components(anchored.where(F.col("node") != F.col("root")))
+    with scratch(subscriptions.sparkSession, "stars") as keep:
+        roots = materialize(connected_components(anchored.where(F.col("node") != F.col("root")), keep), "units")
     groups = (
         anchored.groupBy("node")
         .agg(F.count_if(F.col("node") == F.col("root")).alias("anchored_topics"))
@@ -85,25 +86,25 @@ def rank_words(weights: DataFrame, iterations: int) -> DataFrame:
     Neighbours are packed into lists, so that an iteration joins one row per word rather than one per edge.
     A very common word gets several lists, which keeps every row small.
     """
-    weights = materialize(weights, "word-weights")
+    with scratch(weights.sparkSession, "word-graph") as keep:
+        words, lists = _neighbour_lists(keep(weights), keep)
+        scores = words.select("id", F.lit(1.0).alias("score"))
+        for _ in range(iterations):
+            received = lists.join(scores, "id").select("score", F.inline("shares"))
+            new_score = (1 - DAMPING) + DAMPING * F.sum(F.col("score") * F.col("share"))
+            scores = keep(received.groupBy(F.col("target").alias("id")).agg(new_score.alias("score")))
+        return materialize(words.join(scores, "id").select("word", "strength", "score"), "word-scores")
+
+
+def _neighbour_lists(weights: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The words with an ``id`` each, and for each id the ``shares`` of its score that go to its neighbours."""
     words = weights.groupBy("word").agg(
         F.sum("weight").alias("strength"), F.ceil(F.count("*") / NEIGHBOURS_PER_ROW).alias("slices")
     )
     # Numbers are cheaper to shuffle than words. Writing them down makes them survive a recomputed task.
-    words = materialize(words.withColumn("id", F.monotonically_increasing_id()), "word-ids")
+    words = keep(words.withColumn("id", F.monotonically_increasing_id()))
     targets = words.select(F.col("word").alias("neighbour"), F.col("id").alias("target"))
     share = F.struct("target", (F.col("weight") / F.col("strength")).alias("share"))
-    lists = materialize(
-        weights.join(words, "word")
-        .join(targets, "neighbour")
-        .groupBy("id", F.pmod(F.hash("target"), "slices"))
-        .agg(F.collect_list(share).alias("shares"))
-        .select("id", "shares"),
-        "word-neighbours",
-    )
-    scores = words.select("id", F.lit(1.0).alias("score"))
-    for _ in range(iterations):
-        received = lists.join(scores, "id").select("score", F.inline("shares"))
-        new_score = (1 - DAMPING) + DAMPING * F.sum(F.col("score") * F.col("share"))
-        scores = materialize(received.groupBy(F.col("target").alias("id")).agg(new_score.alias("score")), "word-scores")
-    return words.join(scores, "id").select("word", "strength", "score")
+    edges = join_skewed(join_skewed(weights, words, ["word"]), targets, ["neighbour"])
+    lists = edges.groupBy("id", F.pmod(F.hash("target"), "slices")).agg(F.collect_list(share).alias("shares"))
+    return words, keep(lists.select("id", "shares"))

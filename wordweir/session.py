@@ -14,11 +14,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordweir.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 32 << 20
+BROADCAST_ROW_BYTES = 512
 
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 _SETTINGS_LOCK = RLock()
 
@@ -51,18 +54,33 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. This cuts their lineage and survives lost executors."""
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function like ``materialize`` whose tables are removed when the block ends."""
+    shared = _shared_folder(spark)
+    with Files(spark, shared).temporary_folder(f"{shared}/{purpose}") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wordweir-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/wordweir/{purpose}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/wordweir"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. This cuts their lineage and survives lost executors."""
-    folder = work_folder(rows.sparkSession, purpose)
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -93,10 +111,19 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
     Beyond the limit they are returned as they are and take part in an ordinary shuffled join.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+    # A row beyond its share of the bytes travels as null, so the fetch is bounded however wide the rows are.
+    row = F.struct(*rows.columns)
+    fits = F.octet_length(F.to_json(row)) <= BROADCAST_ROW_BYTES
+    head = rows.limit(max_rows + 1).select(F.when(fits, row).alias("row"))
+    fetched = head.toArrow()
+    if fetched.num_rows > max_rows or fetched["row"].null_count:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, head.schema).select("row.*"))
+
+
+def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Ask for a stored table of fixed-width rows to be broadcast, if counting them shows that they are few."""
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def spread(scan: DataFrame) -> DataFrame:
