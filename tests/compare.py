@@ -9,17 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from wordweir.schemas import TABLES
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in the folder."""
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 

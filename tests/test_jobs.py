@@ -3,6 +3,7 @@
 import threading
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +12,12 @@ from tests.support import at, batch_at, frame, message, rows_of
 from wordweir import jobs
 from wordweir.errors import ForeignLocationError, MalformedStoreError
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT
-from wordweir.operators.positions import only_listed
+from wordweir.operators.offsets import split_offsets
+from wordweir.operators.positions import backlog, only_listed
 from wordweir.schemas import MESSAGES, STORE_ENTRIES
 from wordweir.sinks.tables import TableSet
 from wordweir.streaming.consumers import DurableCounters, Relay
-from wordweir.streaming.stateful import RunningTotals
+from wordweir.streaming.totals import RunningTotals
 
 GROUP = {"group": "g", "topics": ["t"]}
 FIRST = message(0, "a b a"), message(0, "b c", partition=1)
@@ -45,6 +47,33 @@ def test_batch_counts_carry_nothing_over_and_show_ten_at_most(spark, inbox, loca
     assert shown[1].startswith(f"batch {first + 1}: 'k'=2 'a'=1") and shown[1].count("=") == 10
 
 
+def test_every_batch_is_shown_with_its_true_counts_however_files_cut_it(spark, inbox, location):
+    shown, first = [], batch_at(0, 5)
+    early = message(0, "a a a b"), message(1, "c", 5), message(2, "d", 10)
+    for delivery in (early, (message(3, "a b b", 4), message(4, "d", 11))):
+        inbox.deliver(*delivery)
+        jobs.count_batches(spark, inbox.source, **GROUP, output=location, subscribed_at=at(0), show=shown.append)
+    boards = [(0, "'a'=3 'b'=1"), (1, "'c'=1"), (2, "'d'=1"), (0, "'a'=4 'b'=3"), (2, "'d'=2")]
+    assert shown == [f"batch {first + batch}: {board}" for batch, board in boards]
+
+
+@pytest.mark.parametrize("running", [False, True])
+def test_a_counting_group_stores_offsets_that_show_no_lag_and_serve_a_successor(spark, inbox, location, running):
+    def count(name, stored):
+        settings = GROUP | {"output": f"{location}/{name}", "stored": stored, "subscribed_at": at(0), "show": None}
+        if running:
+            return jobs.count_running(spark, inbox.source, checkpoint=f"{location}/{name}-saved", **settings)
+        return jobs.count_batches(spark, inbox.source, **settings)
+
+    inbox.deliver(*FIRST)
+    job = count("first", store_of(spark, {"/consumers/g/offsets/t/7": "0099"}))
+    stored = (job.intake if running else job).offsets.entries()
+    lag = backlog(split_offsets(stored, PATH_LAYOUT)[0], frame(spark, FIRST, MESSAGES))
+    assert rows_of(lag.select("partition_id", "next_offset", "pending")) == [(0, 1, 0), (1, 1, 0), (7, 99, 0)]
+    inbox.deliver(*SECOND)
+    assert rows_of(count("successor", stored).result().select("word", "cnt")) == [("", 1), ("a", 1), ("c", 1), ("d", 1)]
+
+
 def test_a_new_group_remembers_when_it_subscribed(spark, inbox, location):
     inbox.deliver(*FIRST)
     assert rows_of(jobs.count_batches(spark, inbox.source, **GROUP, output=location).result()) == []
@@ -64,7 +93,10 @@ def test_running_totals_continue_after_a_restart_and_keep_untouched_words(spark,
     inbox.deliver(*SECOND, *FIRST)
     restarted = jobs.count_running(spark, inbox.source, **settings, show=shown.append)
     assert rows_of(restarted.result()) == [("", 1), ("a", 3), ("b", 2), ("c", 2), ("d", 1)]
-    assert shown == ["totals: 'a'=2 'b'=2 'c'=1", "totals: 'a'=3 'b'=2 'c'=2 ''=1 'd'=1"]
+    assert shown == [
+        f"totals after batch {batch_at(0, 10)}: 'a'=2 'b'=2 'c'=1",
+        f"totals after batch {batch_at(20, 10)}: 'a'=3 'b'=2 'c'=2 ''=1 'd'=1",
+    ]
 
 
 def test_a_new_checkpoint_starts_the_totals_from_zero(spark, inbox, location):
@@ -136,12 +168,19 @@ def test_a_relay_that_fails_commits_no_offset_and_later_no_duplicate(spark, inbo
     job.before_commit.append(crash)
     with pytest.raises(StreamingQueryException, match="crash"):
         job.consume(inbox.source)
-    assert (rows_of(job.entries()), rows_of(job.records())) == ([], [])
+    assert (rows_of(job.entries()), rows_of(job.records())) == ([], []) and not Path(job.output_folder).exists()
 
     job.before_commit.clear()
     job.consume(inbox.source)
-    assert rows_of(job.positions()) == [("t", 0, 1), ("t", 1, 1)]
-    assert job.records().count() == 2
+    assert rows_of(job.offsets.positions()) == [("t", 0, 1), ("t", 1, 1)]
+    assert rows_of(spark.read.parquet(job.output_folder).select("msg_value")) == [("a b a",), ("b c",)]
+
+
+def test_a_padded_partition_counts_unless_a_shorter_key_names_it(spark, inbox, location):
+    starting = {"g:t:07": "1", "g:t:007": "0", "g:t:0": "1", "g:t:00": "9"}
+    inbox.deliver(*(message(offset, f"w{offset}", partition=number) for number in (0, 7) for offset in (0, 1)))
+    job = jobs.count_durably(spark, inbox.source, **GROUP, store_location=location, stored=store_of(spark, starting))
+    assert dict(rows_of(job.entries())) == starting | {"g:t:0": "2", "g:t:7": "2", "wordcount:w1": "2"}
 
 
 @pytest.mark.parametrize(
@@ -197,7 +236,7 @@ def test_counters_and_offsets_move_together_through_a_crash(spark, inbox, locati
 def test_a_lost_checkpoint_counts_nothing_twice(spark, inbox, location, in_order):
     source, job = replace(inbox.source, in_order=in_order), DurableCounters(spark, location, "g")
     inbox.deliver(*FIRST)
-    job.run(job.resume(source), reader="lost")
+    job.run(job.offsets.resume(source), reader="lost")
     inbox.deliver(*SECOND)
     job.consume(source)
     assert [value for _, value in rows_of(job.entries("wordcount:"))] == ["1", "3", "2", "2", "1"]
@@ -207,7 +246,7 @@ def test_positions_combine_the_starting_store_with_whatever_was_committed(spark,
     inbox.deliver(message(8, "a"), message(-9, "a", partition=2))
     job = Relay(spark, location, "g", ["t"])
     job.consume(inbox.source, store_of(spark, {"g:t:0": "3", "g:t:1": "4"}))
-    assert rows_of(job.positions()) == [("t", 0, 9), ("t", 1, 4), ("t", 2, -8)]
+    assert rows_of(job.offsets.positions()) == [("t", 0, 9), ("t", 1, 4), ("t", 2, -8)]
 
 
 def test_the_entries_of_a_store_are_enough_to_resume_elsewhere(spark, inbox, location):

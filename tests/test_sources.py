@@ -3,18 +3,27 @@
 import json
 import os
 from collections import Counter
+from datetime import datetime, timezone
+from random import Random
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, at, frame, message, rows_of, words_of
+from wordweir.errors import WordweirError
+from wordweir.operators.positions import only_listed, resume_from
 from wordweir.plans import reading
 from wordweir.schemas import MESSAGES
 from wordweir.sources.broker import BrokerSource, records_to_messages
-from wordweir.sources.messages import LogSource
+from wordweir.sources.messages import LogSource, skip_consumed, skip_unlisted
+from wordweir.streaming.batch_counts import BatchCounts
 from wordweir.streaming.outputs import RECORDS, drain
 
 POSITIONS = "topic STRING, partition_id INT, next_offset BIGINT"
+BROKER_RECORDS = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+)
 
 
 def raw_messages(data_dir):
@@ -57,6 +66,28 @@ def test_row_groups_below_the_stored_offsets_are_not_read(spark, tmp_path):
     assert query.lastProgress["numInputRows"] == 10 + 100
 
 
+@pytest.mark.parametrize(("skip", "unlisted_rows"), [(skip_consumed, 100), (skip_unlisted, 0)])
+def test_row_groups_are_skipped_for_a_thousand_partitions(spark, tmp_path, skip, unlisted_rows):
+    messages = [message(offset, "a", partition=partition) for partition in range(1001) for offset in range(100)]
+    # Each row group has ten offsets of 125 partitions, as in a log that is written over time.
+    messages.sort(key=lambda item: (item.partition_id // 125, item.msg_offset // 10))
+    pq.write_table(arrow_table(messages, MESSAGES), tmp_path / "log.parquet", row_group_size=1250)
+    positions = frame(spark, [("t", partition, 90 + partition % 7) for partition in range(1000)], POSITIONS)
+    stream = skip(LogSource(str(tmp_path / "log.parquet")).open(spark), positions)
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/saved")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 1000 * 10 + unlisted_rows
+
+
+@pytest.mark.parametrize(("skip", "join"), [(skip_consumed, resume_from), (skip_unlisted, only_listed)])
+def test_skipping_loses_nothing_among_many_topics_with_gaps(spark, skip, join):
+    random, partitions = Random(2), [(f"t{topic}", partition) for topic in range(12) for partition in range(20)]
+    log = [message(offset, "a", topic=topic, partition=number) for topic, number in partitions for offset in range(9)]
+    positions = frame(spark, [(*key, random.randint(3, 8)) for key in random.sample(partitions, 200)], POSITIONS)
+    log = frame(spark, log, MESSAGES)
+    assert rows_of(join(skip(log, positions), positions)) == rows_of(join(log, positions))
+
+
 def test_a_late_file_is_read_however_old_it_is(inbox, location):
     inbox.deliver(message(1, "new"))
     drain(inbox.stream(), RECORDS, location)
@@ -72,25 +103,38 @@ def test_a_late_file_is_read_however_old_it_is(inbox, location):
     ],
 )
 def test_a_group_without_offsets_starts_at_the_oldest_message_or_at_a_time(spark, since, start):
-    broker = BrokerSource("host:9092", settings={"minPartitions": "64"})
+    broker = BrokerSource("host:9092", {"t": 1, "u": 1}, settings={"minPartitions": "64"})
     common = {"kafka.bootstrap.servers": "host:9092", "subscribe": "t,u", "minPartitions": "64"}
-    assert broker.options(["t", "u"], frame(spark, [], POSITIONS), since) == common | start
+    bounded = {"maxOffsetsPerTrigger": "10000000"}
+    assert broker.options(["t", "u"], frame(spark, [], POSITIONS), since) == common | bounded | start
 
 
-def test_stored_offsets_are_sought_only_if_every_partition_can_be_named(spark):
+@pytest.mark.parametrize(("since", "unlisted"), [(None, -2), (at(0), -1)])
+def test_stored_offsets_are_sought_and_need_the_number_of_partitions(spark, since, unlisted):
     positions = frame(spark, [("t", 0, 7), ("t", 2, 5 * 10**9), ("t", 9, 1)], POSITIONS)
-    seeking = BrokerSource("host:9092", {"t": 3}).options(["t"], positions, at(0))
-    assert json.loads(seeking["startingOffsets"]) == {"t": {"0": 7, "1": -2, "2": 5 * 10**9}}
-    assert BrokerSource("host:9092").options(["t"], positions, at(0))["startingOffsets"] == "earliest"
+    seeking = BrokerSource("host:9092", {"t": 3}).options(["t"], positions, since)
+    assert json.loads(seeking["startingOffsets"]) == {"t": {"0": 7, "1": unlisted, "2": 5 * 10**9}}
+    with pytest.raises(WordweirError, match="number of partitions"):
+        BrokerSource("host:9092").options(["t"], positions, since)
 
 
 def test_broker_records_become_messages(spark):
     # The stray byte is made up for the test.
-    records = frame(
-        spark,
-        [(None, b"a\xff", "t", 1, 7, at(3), 0), (b"k", None, "t", 1, 8, at(4), 1)],
-        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT",
-    )
-    messages = records_to_messages(records)
+    records = frame(spark, [(None, b"a\xff", "t", 1, 7, at(3), 0), (b"k", None, "t", 1, 8, at(4), 1)], BROKER_RECORDS)
+    began, messages = datetime.now(timezone.utc), records_to_messages(records).drop("stamped_at")
     assert messages.dtypes == frame(spark, [], MESSAGES).dtypes
-    assert rows_of(messages) == [("t", 1, 7, None, "a�", at(3), at(3)), ("t", 1, 8, "k", None, at(4), None)]
+    by_sender, by_broker = rows_of(messages)
+    assert by_sender[:5] + by_sender[6:] == ("t", 1, 7, None, "a\ufffd", at(3)) and by_sender[5] >= began
+    assert by_broker == ("t", 1, 8, "k", None, at(4), None)
+
+
+def test_a_record_from_a_slow_clock_is_counted_and_only_once(spark, location):
+    now = datetime.now(timezone.utc)
+    records = frame(spark, [(None, b"a", "t", 0, 7, now, 0), (None, b"slow", "t", 0, 8, at(0), 0)], BROKER_RECORDS)
+    session = MagicMock()
+    session.readStream.format().options().load.return_value = records
+    job = BatchCounts(spark, location)
+    for _ in range(2):
+        messages = BrokerSource("host:9092", {"t": 1}).open(session, ["t"], frame(spark, [], POSITIONS), now)
+        job.process(job.narrow(messages))
+    assert rows_of(job.result().drop("batch_id")) == [("a", 1), ("slow", 1)]

@@ -13,7 +13,7 @@ from wordweir.sinks.tables import Table
 from wordweir.streaming.batch_counts import SlidingCounts
 from wordweir.streaming.consumers import CommitApplier
 from wordweir.streaming.deadlines import DeadlineWatch, interleave
-from wordweir.streaming.history import ChangeFeed, ExpiringTotals, FullSnapshots, Leaderboards, ThresholdAlerts
+from wordweir.streaming.expiry import ExpiringTotals
 from wordweir.streaming.keyed_state import KeyedState, UpdateRule
 from wordweir.streaming.latest import LatestValues
 from wordweir.streaming.outputs import RANGES, RECORDS, FanOut, Output, sent_time_outputs
@@ -41,34 +41,25 @@ def deliver(spark):
     return to_new_job
 
 
-def by_batch(job):
-    return rows_of(job.result().withColumn("batch_id", F.col("batch_id") - ZERO).drop("topic"))
-
-
-def test_a_straggler_revises_the_change_feed_from_its_batch_on(spark, location, deliver):
-    for messages in DELIVERIES:
-        job = deliver(partial(ChangeFeed, spark, location), *messages)
-    assert by_batch(job) == [(0, "a", 1, None, 1), (0, "b", 3, None, 3), (1, "a", 2, 1, 3), (4, "c", 1, None, 1)]
-
-
 def test_a_backlog_is_revised_once_even_if_it_is_interrupted(spark, inbox, location):
     revisions = []
 
-    class CountingFeed(ChangeFeed):
+    class Counting(ExpiringTotals):
         def revise(self, sums, batches, transaction):
             revisions.append(batches.start - ZERO)
             super().revise(sums, batches, transaction)
 
     for messages in DELIVERIES:
         inbox.deliver(*messages)
-    interrupted = CountingFeed(spark, location)
+    interrupted = Counting(spark, location, idle_batches=4)
     interrupted.after_commit.append(lambda transaction: 1 / (len(DELIVERIES) - transaction.version))
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         interrupted.run(inbox.stream())
-    job = CountingFeed(spark, location)
+    job = Counting(spark, location, idle_batches=4)
     job.run(inbox.stream())
     assert len(revisions) == 2
-    assert by_batch(job) == [(0, "a", 1, None, 1), (0, "b", 3, None, 3), (1, "a", 2, 1, 3), (4, "c", 1, None, 1)]
+    spells = [("a", ZERO, ZERO + 1, 3, False), ("b", ZERO, ZERO, 3, True), ("c", ZERO + 4, ZERO + 4, 1, False)]
+    assert rows_of(job.result()) == spells
 
 
 def test_open_windows_survive_a_restart(spark, location, deliver):
@@ -78,28 +69,6 @@ def test_open_windows_survive_a_restart(spark, location, deliver):
     assert rows_of(job.result().select("window_start", "cnt")) == [(at(-10), 1), (at(0), 2), (at(10), 1)]
 
 
-def test_snapshots_repeat_untouched_words_but_skip_empty_batches(spark, location, deliver):
-    for messages in DELIVERIES:
-        job = deliver(partial(FullSnapshots, spark, location), *messages)
-    later = [(batch, word, 3) for batch in (1, 3, 4) for word in "ab"]
-    assert by_batch(job) == [(0, "a", 1), (0, "b", 3), *later, (4, "c", 1)]
-
-
-def test_words_absent_from_a_batch_keep_their_place_on_the_board(spark, location, deliver):
-    for messages in DELIVERIES[:3]:
-        job = deliver(partial(Leaderboards, spark, location), *messages)
-    later = [row for batch in (1, 3) for row in ((batch, 1, "a", 3), (batch, 2, "b", 1))]
-    assert by_batch(job) == [(0, 1, "a", 1), (0, 2, "b", 1), *later]
-
-
-def test_no_alert_is_raised_twice(spark, location, deliver):
-    make_job, burst = partial(ThresholdAlerts, spark, location), message(1, "a " * 101, 10)
-    deliver(make_job, message(0, "a " * 9))
-    deliver(make_job, burst)
-    job = deliver(make_job, burst, message(2, "a", 20))
-    assert by_batch(job) == [("a", 10, 1, 110), ("a", 100, 1, 110)]
-
-
 def test_idle_totals_leave_the_state_and_a_straggler_can_rejoin_them(spark, location, deliver):
     make_job = partial(ExpiringTotals, spark, location, idle_batches=6)
     deliver(make_job, message(0, "a b", 0))
@@ -109,13 +78,14 @@ def test_idle_totals_leave_the_state_and_a_straggler_can_rejoin_them(spark, loca
     assert rows_of(job.result()) == [("a", ZERO, ZERO + 7, 3, False), ("b", ZERO, ZERO, 1, True)]
 
 
-@pytest.mark.parametrize("combiner", [F.sum, None])
-def test_a_callers_rule_sees_whole_batches_in_order(spark, location, deliver, combiner):
+@pytest.mark.parametrize("batches_per_fold", [1, 100])
+def test_a_callers_rule_sees_whole_batches_in_order(spark, location, deliver, monkeypatch, batches_per_fold):
     def append_sum(key, _batch, values, old):
         batch_sum = F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
         return F.struct(F.concat(F.coalesce(old["trail"], key), F.lit(">"), batch_sum.cast("string")))
 
-    rule = UpdateRule(F.length, "BIGINT", combiner, append_sum, "trail STRING")
+    monkeypatch.setattr("wordweir.streaming.keyed_state.BATCHES_PER_FOLD", batches_per_fold)
+    rule = UpdateRule(F.length, "BIGINT", F.sum, append_sum, "trail STRING")
     make_job = partial(KeyedState, spark, location, rule)
     deliver(make_job, message(0, "x", 0, key="k"), message(1, "xxxxx", 0, key="idle"), message(2, "x", 0))
     job = deliver(make_job, message(5, "xxx", 20, key="k"))

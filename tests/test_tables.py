@@ -1,12 +1,15 @@
 """Committed output tables, and the helpers that place intermediate data."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from wordweir import session
 from wordweir.errors import ConcurrentCommitError
 from wordweir.operators.keyed import reducer
 from wordweir.session import SHARED_FOLDER_SETTING, alongside, broadcast_if_small, cached, default_settings, work_folder
@@ -15,7 +18,8 @@ from wordweir.sinks.tables import Table, TableSet
 
 SCHEMA = "tick BIGINT, cnt BIGINT"
 SUMS = Table("sums", SCHEMA, merge=reducer(["tick"], cnt=F.sum))
-REPORT = Table("report", SCHEMA, clock="tick")
+REPORT = Table("report", SCHEMA)
+SHARED = Table("shared", SCHEMA, partition_by=("tick",), shared=True)
 
 
 @pytest.fixture
@@ -74,18 +78,43 @@ def test_the_newest_commit_is_found_for_any_number_of_commits(spark, tables):
         tables.publish({})
 
 
-def test_compaction_keeps_sums_and_revisions_in_few_folders(spark, tables, monkeypatch):
+def test_a_commit_lists_few_folders_however_old_the_job_is(spark, tables, monkeypatch):
     monkeypatch.setattr(sink, "COMPACT_EVERY", 3)
-    report = {}
-    for step, since in enumerate([0, 2, 4, 3, 6, 1, 5, 7, 9, 8]):
-        report = {tick: cnt for tick, cnt in report.items() if tick < since} | {since: step, since + 1: step}
+    rows = [(step % 2, step) for step in range(10)]
+    for row in rows:
         transaction = tables.begin()
-        transaction.append(SUMS, frame(spark, [(step % 2, step)], SCHEMA))
-        transaction.revise(REPORT, frame(spark, [(since, step), (since + 1, step)], SCHEMA), since)
+        for table in (SUMS, REPORT, SHARED):
+            transaction.append(table, frame(spark, [row], SCHEMA))
         transaction.commit()
     assert rows_of(tables.read(SUMS)) == [(0, 20), (1, 25)]
-    assert rows_of(tables.read(REPORT)) == sorted(report.items())
-    assert len(tables.snapshot().folders(SUMS)) == 2
+    assert rows_of(tables.read(REPORT)) == rows_of(tables.read(SHARED)) == sorted(rows)
+    assert [len(tables.snapshot().folders(table)) for table in (SUMS, REPORT, SHARED)] == [2, 2, 1]
+
+
+def test_a_release_that_stops_halfway_is_finished_by_the_next_writer(spark, tables, monkeypatch):
+    def copy_one_file_and_crash(source, target):
+        if target.endswith(".json"):
+            return move(source, target)
+        # An object store moves a file by copying and then deleting it.
+        Path(target).parent.mkdir(parents=True)
+        shutil.copy(source, target)
+        raise OSError("crash")
+
+    move, rows, transaction = tables.files.move, [(1, 1), (2, 2), (3, 3)], tables.begin()
+    transaction.append(SHARED, frame(spark, rows, SCHEMA))
+    monkeypatch.setattr(tables.files, "move", copy_one_file_and_crash)
+    with pytest.raises(OSError, match="crash"):
+        transaction.commit()
+    assert rows_of(tables.read(SHARED)) == rows and spark.read.parquet(tables.shared_folder("shared")).count() == 1
+    TableSet(spark, tables.location).begin()
+    assert rows_of(spark.read.parquet(tables.shared_folder("shared"))) == rows
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with session.scratch(spark, "trial") as keep:
+        file = Path(urlsplit(keep(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
 
 
 def test_partition_folders_keep_their_names_as_text(spark, tables):
@@ -107,6 +136,8 @@ def test_only_rows_that_prove_small_are_broadcast(spark):
     assert broadcast_if_small(rows, max_rows=9) is rows
     copy = broadcast_if_small(rows, max_rows=10)
     assert copy is not rows and rows_of(copy) == rows_of(rows)
+    wide = rows.withColumn("text", F.repeat(F.lit("x"), session.BROADCAST_ROW_BYTES))
+    assert broadcast_if_small(wide) is wide
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

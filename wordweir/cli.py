@@ -84,6 +84,14 @@ def reset_offsets(spark: SparkSession, args: Namespace) -> DataFrame:
     return report
 
 
+def move_log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the log with offsets that restart at zero, and both stores translated to match."""
+    log = read_table(spark, args.data, "message_log")
+    report = maintenance.move_log(log, *read_stores(spark, args.data), args.output)
+    _announce(spark, args.output, maintenance.MOVED_LOG, maintenance.FLAT_STORE, maintenance.TREE_STORE)
+    return report
+
+
 def rewind_counters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the flat store with a group's counters and offsets rolled back to a point in time."""
     log, flat = read_table(spark, args.data, "message_log"), read_table(spark, args.data, "kv_entries")
@@ -118,7 +126,7 @@ def build_parser() -> ArgumentParser:
         source.add_argument("--log", metavar="PATH", help="a message log in Parquet")
         source.add_argument("--brokers", metavar="HOSTS", help="Kafka bootstrap servers")
         pairs = {"type": _pair, "action": "append", "default": []}
-        command.add_argument("--partitions", metavar="TOPIC=N", help="lets a broker seek to stored offsets", **pairs)
+        command.add_argument("--partitions", metavar="TOPIC=N", help="needed by a group that reads brokers", **pairs)
         command.add_argument("--broker-option", metavar="NAME=VALUE", help="passed to the Kafka connector", **pairs)
         command.add_argument("--topic", required=True, action="append", help="may be given several times")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables")
@@ -151,6 +159,7 @@ def build_parser() -> ArgumentParser:
     add_stream(archive)
     add_maintenance(backfill)
     add_maintenance(migrate_offsets)
+    add_maintenance(move_log)
     add_maintenance(reset_offsets).add_argument("--time", type=_time, required=True)
     rewinding = add_maintenance(rewind_counters)
     rewinding.add_argument("--time", type=_time, required=True)

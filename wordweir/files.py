@@ -26,9 +26,16 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def data_files(self, folder: str) -> list[str]:
+        """The relative paths of the files under a folder, without the hidden ones that Spark's readers skip."""
+        found = []
+        for entry in self._system.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                found += [f"{name}/{inner}" for inner in self.data_files(f"{folder}/{name}") if name[0] not in "._"]
+            elif name[0] not in "._":
+                found.append(name)
+        return found
 
     def glob(self, pattern: str) -> list[str]:
         return [found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or ()]
@@ -50,6 +57,7 @@ class Files:
         """Rename a file or folder. An existing target is an error and is never replaced."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

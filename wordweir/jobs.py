@@ -6,23 +6,20 @@ Calling a job again with the same locations continues where it left off.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout
-from wordweir.operators.offsets import load_positions
-from wordweir.operators.positions import resume_from
 from wordweir.sinks.preview import Show, show_on_console
 from wordweir.sinks.services import Connect, Mirror
-from wordweir.sinks.tables import TableSet
 from wordweir.sources.messages import MessageSource, reader_name
 from wordweir.streaming.batch_counts import BatchCounts
 from wordweir.streaming.consumers import Consumer, DurableCounters, Relay
-from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL
+from wordweir.streaming.groups import GroupOffsets
+from wordweir.streaming.job import LONG_INTERVAL, SHORT_INTERVAL, MessageJob
 from wordweir.streaming.outputs import ARCHIVE, FanOut
-from wordweir.streaming.stateful import RunningTotals
+from wordweir.streaming.totals import RunningTotals
 
 
 def count_batches(
@@ -40,7 +37,7 @@ def count_batches(
 ) -> BatchCounts:
     """Subscribe as a consumer group and count the words within each batch. See ``subscribe`` for the start."""
     job = BatchCounts(spark, output, interval, show)
-    stream = subscribe(job.tables, source, group, topics, stored, subscribed_at)
+    stream = subscribe(job, source, group, topics, stored, subscribed_at)
     job.run(stream, live=live, reader=reader_name(source, topics))
     return job
 
@@ -61,7 +58,7 @@ def count_running(
 ) -> RunningTotals:
     """Subscribe as a consumer group and keep a checkpointed total for every word."""
     job = RunningTotals(spark, checkpoint, output, interval=interval, show=show)
-    stream = subscribe(job.intake.tables, source, group, topics, stored, subscribed_at)
+    stream = subscribe(job.intake, source, group, topics, stored, subscribed_at)
     job.run(stream, live=live, reader=reader_name(source, topics))
     return job
 
@@ -79,7 +76,7 @@ def relay(
     service: Connect | None = None,
     live: bool = False,
 ) -> Relay:
-    """Pass every message value to ``output`` and commit the group's offsets after it.
+    """Pass every message value to the plain Parquet folder ``<output>/records``, committing offsets after it.
 
     ``stored`` holds the entries that the job's store starts with; it is read on the first run only.
     Committed offsets are also published to ``service``, if one is given.
@@ -131,24 +128,17 @@ def _consume(
 
 
 def subscribe(
-    progress: TableSet,
+    job: MessageJob,
     source: MessageSource,
     group: str,
     topics: Sequence[str],
     stored: DataFrame | None,
     subscribed_at: datetime | None,
 ) -> DataFrame:
-    """The stream that a subscribing group sees.
+    """Have ``job`` keep a group's offsets in a hierarchical store, and return the stream that the group sees.
 
-    A partition for which the hierarchical store ``stored`` has an offset is read from there, any other from
-    ``subscribed_at``. That defaults to the time of the job's first start, which is noted in ``progress`` so
-    that a restart does not skip what arrived in between.
+    The store starts with the entries of ``stored``, which is read on the first run only. A partition that has
+    an offset there is read from it, any other from ``subscribed_at``, by default the time of the first start.
     """
-    if subscribed_at is None:
-        if "subscribed_at" not in progress.snapshot().notes:
-            progress.publish({}, subscribed_at=datetime.now(timezone.utc).isoformat())
-        subscribed_at = datetime.fromisoformat(progress.snapshot().notes["subscribed_at"])
-    if stored is None:
-        return source.open(progress.spark, topics, since=subscribed_at).where(F.col("arrived_at") >= subscribed_at)
-    positions = load_positions(stored, PATH_LAYOUT, group, topics)
-    return resume_from(source.open(progress.spark, topics, positions, subscribed_at), positions, subscribed_at)
+    job.offsets = GroupOffsets(job.tables, group, topics, PATH_LAYOUT)
+    return job.offsets.subscribe(source, stored, subscribed_at)

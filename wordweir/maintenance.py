@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout, ancestors, counter_key
+from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout, ancestors, counter_key, offset_key_in_own_layout
 from wordweir.operators.counters import ranges_to_undo, split_counters, undo_counts
 from wordweir.operators.counts import count_words
 from wordweir.operators.keyed import distinct_messages, reduce_by_key
-from wordweir.operators.offsets import both_stores, plan_migration, split_offsets, upsert_entries
-from wordweir.operators.positions import plan_reset
-from wordweir.schemas import STORE_ENTRIES
+from wordweir.operators.offsets import both_stores, plan_migration, split_offsets, stored_offsets, upsert_entries
+from wordweir.operators.positions import plan_reset, renumber, translate
+from wordweir.schemas import MESSAGES, STORE_ENTRIES
 from wordweir.session import broadcast_if_small
 from wordweir.sinks.tables import Table, TableSet
 
@@ -33,6 +33,12 @@ RESET = Table(
     "store_key STRING, old_value STRING, store_value STRING",
 )
 REWIND = Table("rewind", "word STRING, old_cnt BIGINT, removed BIGINT, cnt BIGINT")
+MOVED_LOG = Table("message_log", f"{MESSAGES}, original_offset BIGINT")
+TRANSLATION = Table(
+    "translation",
+    "layout STRING, group_id STRING, topic STRING, partition_id INT, "
+    "old_offset BIGINT, new_offset BIGINT, resumes_at BIGINT",
+)
 
 
 def backfill_counts(log: DataFrame, location: str) -> DataFrame:
@@ -94,6 +100,22 @@ def reset_offsets(
     return report.drop("layout")
 
 
+def move_log(log: DataFrame, flat: DataFrame, tree: DataFrame, location: str) -> DataFrame:
+    """Write the log for a new cluster, where offsets restart at zero, and both stores with offsets to match.
+
+    The stores appear in the same commit as the complete log. Returns each stored offset's translation.
+    """
+    transaction = TableSet(log.sparkSession, location).begin()
+    renumbered = transaction.replace(MOVED_LOG, renumber(log))
+    report = transaction.replace(TRANSLATION, translate(stored_offsets(flat, tree), renumbered))
+    entry = {"store_key": offset_key_in_own_layout(), "store_value": F.col("new_offset").cast("string")}
+    for table, entries, layout in ((FLAT_STORE, flat, KEY_LAYOUT), (TREE_STORE, tree, PATH_LAYOUT)):
+        own = report.where(F.col("layout") == layout.name)
+        transaction.replace(table, upsert_entries(entries, own.withColumns(entry)))
+    transaction.commit()
+    return report
+
+
 def rewind_counters(
     log: DataFrame, flat: DataFrame, group: str, topic: str, time: datetime, location: str
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from wordweir.operators.offsets import listed_positions
 from wordweir.operators.ordered import SPARSE_BLOCKS, running
 from wordweir.operators.positions import stop_at
 from wordweir.schemas import PARTITION
+from wordweir.session import broadcast_if_small
 
 
 def split_counters(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +34,7 @@ def rank_counts(counts: DataFrame) -> DataFrame:
     places = running(histogram, [], "countdown", {"higher": F.sum}, inclusive=False, blocks=SPARSE_BLOCKS).select(
         (-F.col("countdown")).alias("cnt"), (F.zeroifnull("higher") + 1).alias("place")
     )
-    return counts.join(places, "cnt").select("word", "cnt", "place")
+    return join_skewed(counts, broadcast_if_small(places), ["cnt"]).select("word", "cnt", "place")
 
 
 def audit_counters(log: DataFrame, flat: DataFrame, group: str, topic: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from wordweir.functions import ColumnOrName
 from wordweir.schemas import MESSAGE_ID
+from wordweir.session import broadcast_if_small
 
 Rule = Callable[[Column], Column]
 
+_PUSHED_KEYS = 100
+
 
 def distinct_messages(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per message, with its identity and ``columns``.
@@ -46,18 +49,37 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def top_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int) -> DataFrame:
-    """The first ``places`` rows of each key, numbered in ``place``.
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows which equal a row of ``keys``, in columns of text or whole numbers.
+
+    Unless the keys are too many to broadcast, no other row is shuffled. A few also become a filter, by which
+    a scan skips most of a file that is sorted by key.
+    """
+    wanted = broadcast_if_small(keys.distinct())
+    few = wanted.take(_PUSHED_KEYS + 1)
+
+    def choose(rows: DataFrame) -> DataFrame:
+        for name in keys.columns if len(few) <= _PUSHED_KEYS else ():
+            rows = rows.where(F.col(name).isin({key[name] for key in few} - {None}))
+        return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+
+    return choose
+
+
+def top_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int, name: str = "place"
+) -> DataFrame:
+    """The first ``places`` rows of each key, numbered in the column ``name``.
 
     Spark applies the limit in every task before the shuffle, so a key's rows never gather in one task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
 def newest_version(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The merge step of a table of upserts: each key keeps its row with the highest ``version``."""
-    return lambda rows: top_by_key(rows, keys, [F.desc("version")], 1).drop("place")
+    return lambda rows: top_by_key(rows, keys, [F.desc("version")], 1, "_age").drop("_age")
 
 
 def latest_by_key(messages: DataFrame) -> DataFrame:

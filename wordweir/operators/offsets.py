@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordweir.errors import MalformedStoreError
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout, as_number, as_partition, is_counter
+from wordweir.operators.keyed import top_by_key
 from wordweir.schemas import GROUP_PARTITION, PARTITION
 from wordweir.session import broadcast_if_small
 
@@ -75,13 +76,17 @@ def load_positions(
 ) -> DataFrame:
     """Where a group resumes: ``next_offset`` per partition. Raises MalformedStoreError rather than guess.
 
-    Keys under a topic that name no partition are ignored, or with ``strict`` are an error too.
+    Keys under a topic that name no partition are ignored. With ``strict`` they are an error too, except that
+    zeros may pad the number; of the keys that then name one partition, the shortest counts.
     """
     found = broadcast_if_small(_stored_positions(entries, layout, group, topics))
     is_position, is_number = F.col("partition_id").isNotNull(), F.col("next_offset").isNotNull()
     is_numbered = F.col("topic").isNotNull() & layout.suffix("store_key").rlike(r"\A[0-9]{1,9}\z")
     malformed = ~(is_numbered & is_number) if strict else is_position & ~is_number
     reject_entries(found.where(malformed), f"offsets of group {group!r}")
+    if strict and not found.where(~is_position).isEmpty():
+        numbered = found.withColumn("partition_id", layout.suffix("store_key").cast("int"))
+        found = broadcast_if_small(top_by_key(numbered, PARTITION, [F.length("store_key")], 1))
     return found.where(is_position).select(*PARTITION, "next_offset")
 
 

@@ -165,6 +165,26 @@ def backlog(offsets: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def renumber(log: DataFrame) -> DataFrame:
+    """Each message once, with its partition numbered from 0 without holes and its old number in ``original_offset``."""
+    messages = log.distinct().withColumn("place", F.lit(1).cast("long"))
+    numbers = {"original_offset": F.col("msg_offset"), "msg_offset": F.col("place") - 1}
+    return running(messages, PARTITION, "msg_offset", {"place": F.sum}).withColumns(numbers).drop("place")
+
+
+def translate(offsets: DataFrame, renumbered: DataFrame) -> DataFrame:
+    """For each stored offset, the ``new_offset`` from which the renumbered log has the same messages.
+
+    ``resumes_at`` is the original number of the first of them, null if there is none.
+    """
+    originals = renumbered.select(*PARTITION, F.col("original_offset").alias("msg_offset"))
+    moved = bitmaps.with_messages_below(offsets, bitmaps.offset_bitmaps(originals), "next_offset")
+    firsts = renumbered.selectExpr(*PARTITION, "msg_offset AS below", "original_offset AS resumes_at")
+    return join_skewed(moved, firsts, [*PARTITION, "below"], "left").selectExpr(
+        "layout", *GROUP_PARTITION, "next_offset AS old_offset", "below AS new_offset", "resumes_at"
+    )
+
+
 def limited_ranges(unread: DataFrame, limit: int) -> DataFrame:
     """Cut each partition's unread messages into ranges of ``limit`` messages, numbered in ``round_no``."""
     if limit < 1:

@@ -19,12 +19,19 @@ from wordweir.session import broadcast_if_small
 _POWERS_OF_TEN = [10**exponent for exponent in range(1, 19)]
 
 
-def total_changes(batch_counts: DataFrame) -> DataFrame:
-    """For each topic, batch and word: what the batch ``added``, and the total before and after it."""
-    so_far = Window.partitionBy("word", "topic").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    totals = batch_counts.withColumnRenamed("cnt", "added").withColumn("cnt", F.sum("added").over(so_far))
-    old_total = F.nullifzero(F.col("cnt") - F.col("added"))
-    return totals.select("topic", "batch_id", "word", "added", old_total.alias("old_cnt"), "cnt")
+def total_changes(counts: DataFrame) -> DataFrame:
+    """For each topic, batch and word: what the batch ``added``, and the total before and after it.
+
+    ``counts`` has each word's total in a row without a batch, and its counts in the newest batches. Those are
+    taken off the total one by one, so older batches are not needed.
+    """
+    summed = reduce_by_key(counts.repartition("word", "topic"), ["topic", "batch_id", "word"], cnt=F.sum)
+    backwards = Window.partitionBy("word", "topic").orderBy(F.desc_nulls_first("batch_id"))
+    signed = F.when(F.col("batch_id").isNull(), F.col("cnt")).otherwise(-F.col("cnt"))
+    undone = summed.withColumn("before", F.sum(signed).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    return undone.where(F.col("batch_id").isNotNull()).selectExpr(
+        "topic", "batch_id", "word", "cnt AS added", "nullifzero(before) AS old_cnt", "before + cnt AS cnt"
+    )
 
 
 def full_snapshots(changes: DataFrame, batches: DataFrame) -> DataFrame:
@@ -44,13 +51,15 @@ def full_snapshots(changes: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def leaderboards(changes: DataFrame, batches: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+def leaderboards(changes: DataFrame, batches: DataFrame, standing: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The highest totals of each topic after each of its ``batches``.
 
     Totals only grow, so a new board is drawn from the previous board and the best totals that the batch
     changed. Spark finds those few challengers; passing the board from batch to batch is all that is serial.
+    ``standing`` has the boards from before the changes, starting with the last one that they leave as it is.
     """
     challengers = top_words(changes, ["topic", "batch_id"], places)
+    challengers = challengers.unionByName(standing.select(*challengers.columns))
     end_of_batch = {"place": F.lit(places + 1), "cnt": F.lit(0)}
     turns = (
         challengers.unionByName(batches.withColumns(end_of_batch), allowMissingColumns=True)
@@ -67,7 +76,7 @@ def leaderboards(changes: DataFrame, batches: DataFrame, places: int = TOP_PLACE
                 if topic != current_topic:
                     current_topic, board = topic, {}
                 if place <= places:
-                    board[word] = total
+                    board[word] = max(total, board.get(word, 0))
                 else:
                     board = dict(sorted(board.items(), key=lambda entry: (-entry[1], entry[0]))[:places])
                     standings += [(topic, batch, rank, *entry) for rank, entry in enumerate(board.items(), 1)]

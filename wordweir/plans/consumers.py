@@ -14,6 +14,7 @@ from wordweir.operators.commits import lag_at_commit
 from wordweir.operators.offsets import both_stores, load_positions, stored_offsets
 from wordweir.plans import sql
 from wordweir.session import work_folder
+from wordweir.sources.messages import skip_consumed
 from wordweir.sources.tables import read_stores, read_table
 
 RESET_TO = datetime.fromisoformat("2025-03-14 23:59:00+00:00")
@@ -130,7 +131,7 @@ SAFE_TRUNCATION_POINTS_SQL = sql.statement(
 def rate_limited_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the ``chatter`` backlog of group ``relay-b`` into steps of a hundred messages per partition."""
     stored = load_positions(read_table(spark, data_dir, "kv_entries"), KEY_LAYOUT, "relay-b", ["chatter"])
-    log = read_table(spark, data_dir, "message_log").where(F.col("topic") == "chatter")
+    log = skip_consumed(read_table(spark, data_dir, "message_log").where(F.col("topic") == "chatter"), stored)
     return positions.limited_ranges(positions.resume_from(log, stored), CATCH_UP_LIMIT).drop("topic")
 
 

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from wordweir import jobs
 from wordweir.functions.keys import KEY_LAYOUT, PATH_LAYOUT, Layout
+from wordweir.maintenance import move_log
 from wordweir.plans import sql
-from wordweir.session import broadcast_if_small, work_folder
+from wordweir.schemas import PARTITION
+from wordweir.session import alongside, broadcast_if_small, work_folder
 from wordweir.sources.messages import LogSource
-from wordweir.sources.tables import read_table, table_path
+from wordweir.sources.tables import read_stores, read_table, table_path
+from wordweir.streaming.batch_counts import BatchCounts
+from wordweir.streaming.job import MessageJob
+from wordweir.streaming.receipts import messages_taken
+from wordweir.streaming.totals import RunningTotals
 
 SUBSCRIBED_AT = datetime.fromisoformat("2025-03-14 23:55:30+00:00")
 
@@ -24,17 +30,30 @@ def _subscribed_occurrences(group: str) -> str:
           AND coalesce(msg_offset >= {sql.number("store_value")}, arrived_at >= {sql.instant(SUBSCRIBED_AT)})"""
 
 
+def _subscription(spark: SparkSession, data_dir: str, group: str) -> dict:
+    return {
+        "source": LogSource(table_path(data_dir, "message_log")),
+        "group": group,
+        "topics": ["chatter"],
+        "stored": read_table(spark, data_dir, "tree_nodes"),
+        "subscribed_at": SUBSCRIBED_AT,
+    }
+
+
+def _count_batches(spark: SparkSession, data_dir: str) -> BatchCounts:
+    folder = work_folder(spark, "batch-counts")
+    return jobs.count_batches(spark, output=folder, **_subscription(spark, data_dir, "peek"))
+
+
+def _count_running(spark: SparkSession, data_dir: str) -> RunningTotals:
+    folder = work_folder(spark, "running-counts")
+    locations = {"checkpoint": f"{folder}/checkpoint", "output": f"{folder}/totals"}
+    return jobs.count_running(spark, **locations, **_subscription(spark, data_dir, "totals"))
+
+
 def job_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ``peek`` subscribes to ``chatter`` and counts the words within each five-second batch."""
-    return jobs.count_batches(
-        spark,
-        LogSource(table_path(data_dir, "message_log")),
-        group="peek",
-        topics=["chatter"],
-        output=work_folder(spark, "batch-counts"),
-        stored=read_table(spark, data_dir, "tree_nodes"),
-        subscribed_at=SUBSCRIBED_AT,
-    ).result()
+    return _count_batches(spark, data_dir).result()
 
 
 JOB_BATCH_COUNTS_SQL = sql.statement(
@@ -45,17 +64,7 @@ JOB_BATCH_COUNTS_SQL = sql.statement(
 
 def job_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ``totals`` subscribes to ``chatter`` and keeps a checkpointed running total for every word."""
-    folder = work_folder(spark, "running-counts")
-    return jobs.count_running(
-        spark,
-        LogSource(table_path(data_dir, "message_log")),
-        group="totals",
-        topics=["chatter"],
-        checkpoint=f"{folder}/checkpoint",
-        output=f"{folder}/totals",
-        stored=read_table(spark, data_dir, "tree_nodes"),
-        subscribed_at=SUBSCRIBED_AT,
-    ).result()
+    return _count_running(spark, data_dir).result()
 
 
 JOB_RUNNING_COUNTS_SQL = sql.statement(
@@ -63,6 +72,38 @@ JOB_RUNNING_COUNTS_SQL = sql.statement(
 )
 
 
+def job_counts_commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both counting groups, and report per partition what each has read and which offset it has stored."""
+    partitions = read_table(spark, data_dir, "message_log").where(F.col("topic") == "chatter").select(*PARTITION)
+
+    def progress(job: MessageJob) -> DataFrame:
+        group = job.offsets.group
+        return (
+            partitions.distinct()
+            .withColumns({"group_id": F.lit(group), "store_key": PATH_LAYOUT.offset_key(F.lit(group))})
+            .join(messages_taken(job.tables.snapshot()), PARTITION, "left")
+            .join(job.offsets.entries(PATH_LAYOUT.group_prefix(group)), "store_key", "left")
+            .select("group_id", "partition_id", F.zeroifnull("messages").alias("messages"), "store_value")
+        )
+
+    with alongside(spark, lambda: _count_batches(spark, data_dir)) as peek:
+        totals = _count_running(spark, data_dir)
+    return progress(peek.result()).union(progress(totals.intake))
+
+
+JOB_COUNTS_COMMIT_OFFSETS_SQL = sql.statement(
+    f"""
+    SELECT group_id, partition_id, count(*) FILTER (is_read) AS messages,
+           coalesce((max(msg_offset) FILTER (is_read) + 1)::VARCHAR, any_value(store_value)) AS store_value
+    FROM (SELECT *, coalesce(msg_offset >= {sql.number("store_value")},
+                             arrived_at >= {sql.instant(SUBSCRIBED_AT)}) AS is_read
+          FROM (SELECT *, unnest(['peek', 'totals']) AS group_id FROM messages WHERE topic = 'chatter')
+          LEFT JOIN tree_nodes ON store_key = '/consumers/' || group_id || '/offsets/chatter/' || partition_id)
+    GROUP BY group_id, partition_id""",
+    sql.MESSAGES,
+)
+
+
 def _relay_chatter(spark: SparkSession, data_dir: str, group: str, layout: Layout, store_table: str) -> DataFrame:
     """The relayed records, each beside the offset that its partition finally stored."""
     job = jobs.relay(
@@ -82,12 +123,20 @@ def _relay_chatter(spark: SparkSession, data_dir: str, group: str, layout: Layou
     )
 
 
-def _relay_sql(store_table: str, prefix: str) -> str:
+def _flat_offsets(prefix: str) -> str:
+    """The entries under a prefix, by their unpadded keys. Of those for one partition, the shortest key counts."""
+    return f"""(
+        SELECT '{prefix}' || TRY_CAST(substr(kv.store_key, {len(prefix) + 1}) AS INT) AS store_key,
+               arg_min(kv.store_value, length(kv.store_key)) AS store_value
+        FROM kv_entries kv WHERE starts_with(kv.store_key, '{prefix}') GROUP BY 1)"""
+
+
+def _relay_sql(store: str, prefix: str) -> str:
     return sql.statement(
         f"""
         SELECT partition_id, msg_offset, short_batch AS batch_id, msg_value, '{prefix}' || partition_id AS store_key,
                (max(msg_offset) OVER (PARTITION BY partition_id) + 1)::VARCHAR AS store_value
-        FROM messages LEFT JOIN {store_table} s ON s.store_key = '{prefix}' || partition_id
+        FROM messages LEFT JOIN {store} s ON s.store_key = '{prefix}' || partition_id
         WHERE topic = 'chatter' AND coalesce(msg_offset >= {sql.number("s.store_value")}, true)""",
         sql.MESSAGES,
     )
@@ -106,7 +155,7 @@ def job_relay_key_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _relay_chatter(spark, data_dir, "relay-b", KEY_LAYOUT, "kv_entries")
 
 
-JOB_RELAY_KEY_OFFSETS_SQL = _relay_sql("kv_entries", "relay-b:chatter:")
+JOB_RELAY_KEY_OFFSETS_SQL = _relay_sql(_flat_offsets("relay-b:chatter:"), "relay-b:chatter:")
 
 
 def job_durable_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +172,8 @@ def job_durable_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TALLIED = f"""
 unread AS (
-    SELECT messages.* FROM messages LEFT JOIN kv_entries ON store_key = 'tally:notes:' || partition_id
+    SELECT messages.*
+    FROM messages LEFT JOIN {_flat_offsets("tally:notes:")} ON store_key = 'tally:notes:' || partition_id
     WHERE topic = 'notes' AND coalesce(msg_offset >= {sql.number("store_value")}, true)),
 tallied AS (
     SELECT 'wordcount:' || word AS store_key, (added + coalesce(cnt, 0))::VARCHAR AS store_value
@@ -138,3 +188,20 @@ JOB_DURABLE_COUNTERS_SQL = sql.statement(
     sql.COUNTERS,
     _TALLIED,
 )
+
+
+def job_move_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the log for a cluster where offsets restart at zero; returns where each stored offset moves to."""
+    log = read_table(spark, data_dir, "message_log")
+    return move_log(log, *read_stores(spark, data_dir), work_folder(spark, "moved-log"))
+
+
+JOB_MOVE_LOG_SQL = sql.statement(
+    """
+    SELECT layout, group_id, topic, partition_id, next_offset AS old_offset,
+           count(*) FILTER (msg_offset < next_offset) AS new_offset,
+           min(msg_offset) FILTER (msg_offset >= next_offset) AS resumes_at
+    FROM offsets LEFT JOIN messages USING (topic, partition_id) GROUP BY ALL""",
+    sql.MESSAGES,
+    sql.OFFSETS,
+)

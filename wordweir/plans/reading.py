@@ -17,7 +17,7 @@ from wordweir.operators.positions import only_listed
 from wordweir.plans import sql
 from wordweir.session import materialize, work_folder
 from wordweir.sinks.export import export_in_order, folder_writer
-from wordweir.sources.messages import LogSource, decode, skip_unlisted_topics
+from wordweir.sources.messages import LogSource, decode, skip_unlisted
 from wordweir.sources.tables import read_table, stream_table, table_path
 from wordweir.streaming.job import SHORT_INTERVAL
 from wordweir.streaming.latest import LatestValues
@@ -32,7 +32,7 @@ from wordweir.streaming.outputs import (
     batch_ledger,
     drain,
 )
-from wordweir.streaming.stateful import RunningTotals
+from wordweir.streaming.totals import RunningTotals
 
 JOINED_AT = datetime.fromisoformat("2025-03-14 23:55:30+00:00")
 
@@ -55,7 +55,7 @@ def source_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive what a new group without offsets sees of ``chatter`` and ``notes``: only what follows its joining."""
     job = FanOut(spark, work_folder(spark, "archive"), [ARCHIVE])
     source = LogSource(table_path(data_dir, "message_log"))
-    job.run(subscribe(job.tables, source, "newcomer", ["chatter", "notes"], None, JOINED_AT))
+    job.run(subscribe(job, source, "newcomer", ["chatter", "notes"], None, JOINED_AT))
     return job.read(ARCHIVE)
 
 
@@ -70,7 +70,7 @@ SOURCE_FROM_LATEST_SQL = sql.statement(
 def source_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read just the partitions that group ``auditor`` lists in the flat store, each from its offset."""
     positions = listed_positions(read_table(spark, data_dir, "kv_entries"), KEY_LAYOUT, "auditor")
-    stream = only_listed(skip_unlisted_topics(stream_table(spark, data_dir, "message_log"), positions), positions)
+    stream = only_listed(skip_unlisted(stream_table(spark, data_dir, "message_log"), positions), positions)
     return drain(stream, KEYED_RECORDS, work_folder(spark, "listed-partitions"))
 
 

@@ -10,17 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.operators.positions import end_positions, stop_at
+from wordweir.operators.positions import end_positions, resume_from, stop_at
 from wordweir.plans import sql
-from wordweir.schemas import PARTITION
+from wordweir.schemas import MESSAGE_ID, PARTITION
 from wordweir.session import broadcast_if_small, materialize, work_folder
 from wordweir.sinks.tables import Snapshot, Transaction
-from wordweir.sources.messages import LogSource
-from wordweir.sources.tables import read_table, stream_table, table_path
+from wordweir.sources.messages import LogSource, reader_name
+from wordweir.sources.tables import read_table, table_path
 from wordweir.streaming.consumers import DurableCounters, Relay
 from wordweir.streaming.job import MessageJob
 from wordweir.streaming.outputs import RECORDS
-from wordweir.streaming.stateful import RunningTotals
+from wordweir.streaming.totals import RunningTotals
 
 STOPPED_AT = datetime.fromisoformat("2025-03-15 00:00:00+00:00")
 CRASHED_AT = datetime.fromisoformat("2025-03-15 00:00:05+00:00")
@@ -47,17 +47,22 @@ def _run_until_crash(job: MessageJob, stream: DataFrame, *, reader: str, after_c
 
 
 def running_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the running count at midnight, read its saved state, and let it continue with the rest of the log."""
+    """Stop the running count at midnight, read its saved state, and let it continue with the rest of the log.
+
+    The log reaches the job in two deliveries. The restart takes from its checkpoint that the first is done.
+    """
     folder = work_folder(spark, "restarted-counts")
-    locations = f"{folder}/checkpoint", f"{folder}/totals"
-    log, is_early = stream_table(spark, data_dir, "message_log"), F.col("arrived_at") < F.lit(STOPPED_AT)
+    locations, inbox = (f"{folder}/checkpoint", f"{folder}/totals"), LogSource(f"{folder}/inbox")
+    log, is_early = read_table(spark, data_dir, "message_log"), F.col("arrived_at") < F.lit(STOPPED_AT)
 
+    log.where(is_early).write.parquet(inbox.path)
     stopped = RunningTotals(spark, *locations)
-    stopped.run(log.where(is_early), reader="until-stop")
+    stopped.run(inbox.open(spark))
     saved = materialize(stopped.saved_totals().withColumnRenamed("cnt", "cnt_at_stop"), "saved-totals")
 
+    log.where(~is_early).write.mode("append").parquet(inbox.path)
     restarted = RunningTotals(spark, *locations)
-    restarted.run(log.where(~is_early), reader="since-stop")
+    restarted.run(inbox.open(spark))
     return restarted.result().join(saved, "word", "left").fillna(0).select("word", "cnt_at_stop", "cnt")
 
 
@@ -79,7 +84,7 @@ def counters_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     location = work_folder(spark, "rebuilt-counters")
 
     job = DurableCounters(spark, location, "rebuild")
-    first_leg = stop_at(job.resume(source), broadcast_if_small(first_eighth))
+    first_leg = stop_at(job.offsets.resume(source), broadcast_if_small(first_eighth))
     _run_until_crash(job, first_leg, reader="lost", after_commit=False)
     _run_until_crash(job, first_leg, reader="lost", after_commit=True)
     job.run(first_leg, reader="lost")
@@ -108,10 +113,10 @@ def relay_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     def until(time: datetime, stream: DataFrame) -> DataFrame:
         return stop_at(stream, broadcast_if_small(end_positions(log.where(F.col("arrived_at") < F.lit(time)))))
 
-    job.run(until(STOPPED_AT, job.resume(source)), reader="committed")
-    one_trigger = replace(source, trigger_bytes=sys.maxsize)
-    at_crash = _run_until_crash(job, until(CRASHED_AT, job.resume(one_trigger)), reader="crashed", after_commit=False)
-    resumed = job.positions().withColumnRenamed("next_offset", "resumed_from")
+    job.run(until(STOPPED_AT, job.offsets.resume(source)), reader="committed")
+    one_trigger = job.offsets.resume(replace(source, trigger_bytes=sys.maxsize))
+    at_crash = _run_until_crash(job, until(CRASHED_AT, one_trigger), reader="crashed", after_commit=False)
+    resumed = job.offsets.positions().withColumnRenamed("next_offset", "resumed_from")
     committed = job.tables.snapshot()
     job.consume(source)
 
@@ -122,7 +127,7 @@ def relay_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("written"))
         .join(resumed, PARTITION, "left")
         .join(replayed, PARTITION, "left")
-        .join(job.positions(), PARTITION, "left")
+        .join(job.offsets.positions(), PARTITION, "left")
         .select(*PARTITION, "resumed_from", F.zeroifnull("replayed").alias("replayed"), "written", "next_offset")
     )
 
@@ -140,3 +145,46 @@ RELAY_CRASH_REPLAY_SQL = sql.statement(
     GROUP BY ALL""",
     sql.MESSAGES,
 )
+
+
+def job_relay_shared_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a relay's output as a plain table while it runs, and again after a crash and a restart.
+
+    Returns the second reading. ``seen_early`` counts each message's records in the first, which is taken once
+    the log up to midnight is committed.
+    """
+    folder = work_folder(spark, "shared-relay")
+    inbox = LogSource(f"{folder}/inbox")
+    log, reader = read_table(spark, data_dir, "message_log"), reader_name(inbox, None)
+    midnight = broadcast_if_small(end_positions(log.where(F.col("arrived_at") < F.lit(STOPPED_AT))))
+    job = Relay(spark, f"{folder}/relay", "shared")
+    job.tables.files.make_folder(job.output_folder)
+
+    def read_from_outside() -> DataFrame:
+        return spark.read.schema(RECORDS.table.schema).parquet(job.output_folder)
+
+    stop_at(log, midnight).write.parquet(inbox.path)
+    running = job.start(job.offsets.resume(inbox), live=True, reader=reader)
+    try:
+        running.processAllAvailable()
+        early = materialize(read_from_outside().groupBy(*MESSAGE_ID).agg(F.count("*").alias("seen_early")), "reading")
+    finally:
+        running.stop()
+
+    resume_from(log, midnight).write.mode("append").parquet(inbox.path)
+    # The first delivery is complete in every partition, so the rest lies at or past the stored offsets.
+    rest = replace(inbox, in_order=True)
+    _run_until_crash(job, job.offsets.resume(rest), reader=reader, after_commit=False)
+    Relay(spark, job.tables.location, "shared").consume(rest)
+    late = read_from_outside().join(early, MESSAGE_ID, "left")
+    return late.select(*MESSAGE_ID, "msg_value", F.zeroifnull("seen_early").alias("seen_early"))
+
+
+JOB_RELAY_SHARED_OUTPUT_SQL = sql.statement(
+    f"""
+    SELECT topic, partition_id, msg_offset, msg_value,
+           coalesce(msg_offset <= max(msg_offset) FILTER (arrived_at < {sql.instant(STOPPED_AT)})
+                                  OVER (PARTITION BY topic, partition_id), false)::BIGINT AS seen_early
+    FROM messages""",
+    sql.MESSAGES,
+)

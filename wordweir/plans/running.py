@@ -12,10 +12,11 @@ from wordweir.operators.vocabulary import vocabulary_curve
 from wordweir.plans import sql
 from wordweir.session import work_folder
 from wordweir.sources.tables import read_table, stream_table
-from wordweir.streaming.history import ChangeFeed, ExpiringTotals, FullSnapshots, Leaderboards, ThresholdAlerts
+from wordweir.streaming.expiry import ExpiringTotals
 from wordweir.streaming.job import LONG_INTERVAL
 from wordweir.streaming.keyed_state import KeyedState, PythonState, UpdateRule
 from wordweir.streaming.outputs import BATCH_LOAD
+from wordweir.streaming.totals import ALERTS, LEADERBOARDS, SNAPSHOTS, Report, RunningTotals
 
 IDLE_BATCHES = 6
 RATE_MEMORY = 0.8
@@ -34,11 +35,16 @@ snapshots AS (
     GROUP BY ALL)"""
 
 
+def _totals_by_topic(messages: DataFrame, *reports: Report) -> RunningTotals:
+    folder = work_folder(messages.sparkSession, "topic-totals")
+    job = RunningTotals(messages.sparkSession, f"{folder}/checkpoint", folder, per_topic=True, reports=reports)
+    job.run(messages)
+    return job
+
+
 def running_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the totals per topic and word that each ten-second batch touched."""
-    job = ChangeFeed(spark, work_folder(spark, "count-changes"))
-    job.run(stream_table(spark, data_dir, "message_log"))
-    return job.result()
+    return _totals_by_topic(stream_table(spark, data_dir, "message_log")).changes()
 
 
 RUNNING_COUNT_CHANGES_SQL = sql.statement(
@@ -48,9 +54,8 @@ RUNNING_COUNT_CHANGES_SQL = sql.statement(
 
 def running_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All running totals of ``chatter`` after every ten-second batch, touched or not."""
-    job = FullSnapshots(spark, work_folder(spark, "count-snapshots"))
-    job.run(stream_table(spark, data_dir, "message_log").where(F.col("topic") == "chatter"))
-    return job.result().drop("topic")
+    chatter = stream_table(spark, data_dir, "message_log").where(F.col("topic") == "chatter")
+    return _totals_by_topic(chatter, SNAPSHOTS).read(SNAPSHOTS).drop("topic")
 
 
 RUNNING_COUNT_SNAPSHOTS_SQL = sql.statement(
@@ -60,9 +65,7 @@ RUNNING_COUNT_SNAPSHOTS_SQL = sql.statement(
 
 def running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ten highest running totals after every ten-second batch."""
-    job = Leaderboards(spark, work_folder(spark, "leaderboards"))
-    job.run(stream_table(spark, data_dir, "message_log"))
-    return job.result()
+    return _totals_by_topic(stream_table(spark, data_dir, "message_log"), LEADERBOARDS).read(LEADERBOARDS)
 
 
 RUNNING_TOP_WORDS_SQL = sql.statement(
@@ -78,9 +81,7 @@ RUNNING_TOP_WORDS_SQL = sql.statement(
 
 def count_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each power of ten that a word's running total in a topic reaches."""
-    job = ThresholdAlerts(spark, work_folder(spark, "threshold-alerts"))
-    job.run(stream_table(spark, data_dir, "message_log"))
-    return job.result()
+    return _totals_by_topic(stream_table(spark, data_dir, "message_log"), ALERTS).read(ALERTS).drop("correction")
 
 
 COUNT_THRESHOLD_ALERTS_SQL = sql.statement(

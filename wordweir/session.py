@@ -111,14 +111,13 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
     Beyond the limit they are returned as they are and take part in an ordinary shuffled join.
     """
-    # A row beyond its share of the bytes travels as null, so the fetch is bounded however wide the rows are.
-    row = F.struct(*rows.columns)
-    fits = F.octet_length(F.to_json(row)) <= BROADCAST_ROW_BYTES
-    head = rows.limit(max_rows + 1).select(F.when(fits, row).alias("row"))
-    fetched = head.toArrow()
-    if fetched.num_rows > max_rows or fetched["row"].null_count:
+    # A row that is too wide travels as nulls, so the fetch is bounded whatever the rows hold.
+    fits = F.octet_length(F.to_json(F.struct(*rows.columns))) <= BROADCAST_ROW_BYTES
+    columns = (F.when(fits, F.col(name)).alias(name) for name in rows.columns)
+    head = rows.limit(max_rows + 1).select(*columns, F.when(fits, True).alias("_fits")).toArrow()
+    if head.num_rows > max_rows or head["_fits"].null_count:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, head.schema).select("row.*"))
+    return F.broadcast(rows.sparkSession.createDataFrame(head.drop_columns("_fits"), rows.schema))
 
 
 def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from wordweir.operators.counts import top_words
-
 Show = Callable[[str], None]
 
 
@@ -18,13 +16,12 @@ def show_on_console(line: str) -> None:
     print(line, file=sys.stderr)
 
 
-def preview_line(title: str, counts: Iterable[tuple[str, int]]) -> str:
-    """One line of counts. Words are quoted, since they may be empty or hold line breaks."""
-    return f"{title}: " + " ".join(f"{word!r}={count}" for word, count in counts)
-
+def show_boards(boards: DataFrame, title: str, show: Show) -> None:
+    """Show a line for each batch's rows of ``place``, ``word`` and ``cnt``, oldest batch first.
 
-def preview_batches(counts: DataFrame, show: Show) -> None:
-    """Show the ten most frequent words of each batch, oldest batch first."""
-    leaders = top_words(counts, ["batch_id"]).orderBy("batch_id", "place").toLocalIterator()
-    for batch_id, rows in groupby(leaders, key=lambda row: row.batch_id):
-        show(preview_line(f"batch {batch_id}", ((row.word, row.cnt) for row in rows)))
+    Words are quoted, since they may be empty or hold line breaks.
+    """
+    keys = [name for name in ("batch_id", "topic") if name in boards.columns]
+    ordered = boards.repartition(1).sortWithinPartitions(*keys, "place").toLocalIterator()
+    for key, rows in groupby(ordered, key=lambda row: " ".join(str(row[name]) for name in keys)):
+        show(f"{title} {key}: " + " ".join(f"{row.word!r}={row.cnt}" for row in rows))

@@ -2,8 +2,7 @@
 
 Spark repeats a trigger after a crash, and a job must move several tables (say counters and offsets) in one
 step. So every write goes to a new folder under ``data/``, and takes effect only when a numbered file under
-``commits/`` lists it. Nothing is overwritten or deleted, and earlier commits stay readable. A location has
-one writer at a time.
+``commits/`` lists it. Nothing is overwritten or deleted. A location has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -25,7 +24,8 @@ from wordweir.files import Files
 from wordweir.session import alongside
 
 COMPACT_EVERY = 16
-LARGE_BYTES = 8 << 30
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -33,26 +33,28 @@ class Table:
     """What an output table holds and how it is laid out.
 
     ``merge`` combines the rows of separate writes, such as partial counts; each write must already be
-    combined in itself. ``clock`` is the column from which ``Transaction.revise`` replaces rows.
-    ``partition_by`` makes a folder for each value. ``sort_by`` orders each file instead, which lets a filter
-    skip most of it and suits columns with too many values for folders.
+    combined in itself. ``partition_by`` makes a folder for each value. ``sort_by`` orders each file instead,
+    which lets a filter skip most of it and suits columns with too many values for folders.
+
+    A ``shared`` table is only appended to. Its committed files move to a plain Parquet folder, which other
+    applications can read at any time, and commits stop listing them.
     """
 
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    clock: str | None = None
+    merge: Transform | None = None
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    shared: bool = False
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One write. Its rows with a clock value of ``until`` or more were revised by a later write."""
+    """One write."""
 
     name: str
     compactions: int = 0
-    until: int | None = None
+    shared: bool = False
 
 
 def _part_name(commit: int) -> str:
@@ -79,36 +81,48 @@ class Snapshot:
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
-        return [self._folder(table, part) for part in self._parts.get(table.name, [])]
+        return [self._folder(table.name, part) for part in self._parts.get(table.name, [])]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        return self._read(table, self._parts.get(table.name, []))
+    def read(self, table: Table, choose: Transform | None = None) -> DataFrame:
+        """The table's rows; none if it was never written. ``choose`` picks rows before writes are merged.
+
+        A shared table has no history: it holds whatever has been committed by now.
+        """
+        if not table.shared:
+            return self._read(table, self._parts.get(table.name, []), choose)
+        folder = self._tables.shared_folder(table.name)
+        waiting = self._scan(table, list(self._unreleased(table.name)), self._base(table.name))
+        rows = self._scan(table, [folder] * self._tables.files.exists(folder), folder).union(waiting)
+        return choose(rows) if choose else rows
 
     def read_since(self, table: Table, earlier: Snapshot) -> DataFrame:
         """The rows written to the table after an earlier snapshot, including older ones compacted with them."""
         known = {part.name for part in earlier._parts.get(table.name, [])}
         return self._read(table, [part for part in self._parts.get(table.name, []) if part.name not in known])
 
-    def _read(self, table: Table, parts: list[_Part]) -> DataFrame:
-        spark = self._tables.spark
-        schema = StructType.fromDDL(table.schema)
-        if not parts:
-            return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        reader = spark.read.schema(schema).option("basePath", self._base(table))
-        rows = reader.parquet(*(self._folder(table, part) for part in parts))
-        # Spark reads the folder names as the column ``write``, so one scan can cut each part at its own point.
-        cuts = ", ".join(f"'{part.name}', {part.until}L" for part in parts if part.until is not None)
-        if cuts:
-            rows = rows.where(f"coalesce({table.clock} < try_element_at(map({cuts}), write), true)")
-        rows = rows.select(*schema.names)
+    def _read(self, table: Table, parts: list[_Part], choose: Transform | None = None) -> DataFrame:
+        rows = self._scan(table, [self._folder(table.name, part) for part in parts], self._base(table.name))
+        rows = choose(rows) if choose and parts else rows
         return table.merge(rows) if table.merge and len(parts) > 1 else rows
 
-    def _base(self, table: Table) -> str:
-        return f"{self._tables.location}/data/{table.name}"
+    def _scan(self, table: Table, paths: list[str], base: str) -> DataFrame:
+        spark, schema = self._tables.spark, StructType.fromDDL(table.schema)
+        if not paths:
+            return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+        return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+    def _unreleased(self, name: str) -> dict[str, str]:
+        """The files of a shared table that are not yet in its plain folder, each with its place there."""
+        files, target = self._tables.files, self._tables.shared_folder(name)
+        folders = (self._folder(name, part) for part in self._parts.get(name, []) if part.shared)
+        moves = {f"{folder}/{file}": f"{target}/{file}" for folder in folders for file in files.data_files(folder)}
+        return {source: place for source, place in moves.items() if not files.exists(place)}
 
-    def _folder(self, table: Table, part: _Part) -> str:
-        return f"{self._base(table)}/write={part.name}"
+    def _base(self, name: str) -> str:
+        return f"{self._tables.location}/data/{name}"
+
+    def _folder(self, name: str, part: _Part) -> str:
+        return f"{self._base(name)}/write={part.name}"
 
 
 class Transaction(Snapshot):
@@ -121,6 +135,8 @@ class Transaction(Snapshot):
     def __init__(self, tables: TableSet, version: int):
         super().__init__(tables, version)
         self._written: set[Table] = set()
+        # This makes up for a crash between the last commit and the release of its files.
+        self._release()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
@@ -133,19 +149,16 @@ class Transaction(Snapshot):
         """Make the table empty."""
         self._parts[table.name] = []
 
+    def start_over(self) -> None:
+        """Forget all tables and notes."""
+        self._parts.clear()
+        self.notes.clear()
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         self.clear(table)
         return self.append(table, rows)
 
-    def revise(self, table: Table, rows: DataFrame, since: int) -> DataFrame:
-        """Withdraw the rows whose clock is ``since`` or later, and add ``rows``. No old file is rewritten."""
-        self._parts[table.name] = [
-            replace(part, until=since if part.until is None else min(part.until, since))
-            for part in self._parts.get(table.name, [])
-        ]
-        return self.append(table, rows)
-
     def commit(self) -> None:
         """Publish all writes and notes in one step."""
         for table in self._written:
@@ -157,26 +170,28 @@ class Transaction(Snapshot):
         except FileExistsError as error:
             raise ConcurrentCommitError(f"another writer has already committed {path}") from error
         self.version += 1
+        self._release()
+
+    def _release(self) -> None:
+        """Files move one by one, since an object store cannot rename a folder in one step."""
+        for name, parts in self._parts.items():
+            for source, place in self._unreleased(name).items():
+                self._tables.files.move(source, place)
+            parts[:] = [part for part in parts if not part.shared]
 
     def _write(self, table: Table, rows: DataFrame, compactions: int = 0) -> _Part:
-        part = _Part(_part_name(self.version + 1), compactions)
+        part = _Part(_part_name(self.version + 1), compactions, table.shared)
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(table, part))
+        rows.write.partitionBy(*table.partition_by).parquet(self._folder(table.name, part))
         return part
 
     def _compact(self, table: Table) -> None:
-        """Rewrite runs of similar writes as one, so that a long-running job leaves few folders to read.
-
-        Large runs are left alone unless merging can shrink them.
-        """
+        """Rewrite runs of similar writes as one. Even a billion triggers then leave about a hundred folders."""
         parts = self._parts[table.name]
         while len(parts) >= COMPACT_EVERY and parts[-COMPACT_EVERY].compactions == parts[-1].compactions:
             run = parts[-COMPACT_EVERY:]
-            sizes = (self._tables.files.size(self._folder(table, part)) for part in run)
-            if table.merge is None and sum(sizes) > LARGE_BYTES:
-                return
             parts[-COMPACT_EVERY:] = [self._write(table, self._read(table, run), run[-1].compactions + 1)]
 
 
@@ -193,6 +208,10 @@ class TableSet:
         """The file that lists the folders of one commit."""
         return f"{self.location}/commits/{version:012d}.json"
 
+    def shared_folder(self, name: str) -> str:
+        """The plain Parquet folder of a shared table."""
+        return f"{self.location}/{name}"
+
     def version(self) -> int:
         """The number of the newest commit, 0 if there is none."""
         # Commits are numbered without gaps, so a few probes find the newest without listing them all.

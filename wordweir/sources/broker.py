@@ -10,21 +10,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordweir.errors import WordweirError
 from wordweir.functions.text import decode_utf8
+from wordweir.operators.positions import resume_from
 
-# The connector's codes for "oldest retained message" and for a timestamp set by the sender.
+# The connector's codes for the end and the start of a partition, and for a timestamp set by the broker.
+_LATEST_OFFSET = -1
 _EARLIEST_OFFSET = -2
-_CREATE_TIME = 0
+_APPEND_TIME = 1
+_DEFAULT_SETTINGS = {"maxOffsetsPerTrigger": "10000000"}
 
 
 @dataclass(frozen=True)
 class BrokerSource:
     """Live brokers, entered at stored offsets, at a point in time or at their oldest messages.
 
-    The connector seeks to stored offsets only if it is told one for every partition, so seeking needs
-    ``partition_counts`` (topic to number of partitions). Without them a job with stored offsets but no
-    checkpoint reads from the oldest messages and skips those it has consumed. ``settings`` go to the
-    connector as they are, for example ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    The connector seeks to stored offsets only if it is told one for every partition, so a consumer group needs
+    ``partition_counts`` (topic to number of partitions). ``settings`` go to the connector as they are, for
+    example ``minPartitions``, or ``maxOffsetsPerTrigger``, which is ten million unless set.
     """
 
     servers: str
@@ -39,32 +42,35 @@ class BrokerSource:
         positions: DataFrame | None = None,
         since: datetime | None = None,
     ) -> DataFrame:
-        """Subscribe to ``topics``, or to all topics, and stream their decoded messages."""
-        return records_to_messages(self.records(spark, self.options(topics, positions, since)))
+        """Subscribe to ``topics``, or to all topics, and stream their decoded messages.
 
-    def records(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        """The connector's stream of undecoded records."""
-        return spark.readStream.format("kafka").options(**options).load()
+        The start is settled as offsets. No message is dropped for its timestamp, which may be the sender's.
+        """
+        records = spark.readStream.format("kafka").options(**self.options(topics, positions, since)).load()
+        messages = records_to_messages(records)
+        return messages if positions is None else resume_from(messages, positions)
 
     def options(
         self, topics: Sequence[str] | None, positions: DataFrame | None, since: datetime | None
     ) -> dict[str, str]:
-        """The connector options that start no later than the job wants to read."""
+        """The connector options that start where the job wants to read."""
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
-        stored = positions is not None and not positions.isEmpty()
-        if stored and topics is not None and all(topic in self.partition_counts for topic in topics):
-            start = {"startingOffsets": self._offsets_json(topics, positions)}
-        elif not stored and since is not None:
+        if positions is not None and (topics is None or not set(topics) <= set(self.partition_counts)):
+            raise WordweirError("to resume from offsets, a broker needs each topic's name and number of partitions")
+        if positions is not None and not positions.isEmpty():
+            unlisted = _EARLIEST_OFFSET if since is None else _LATEST_OFFSET
+            start = {"startingOffsets": self._offsets_json(topics, positions, unlisted)}
+        elif since is not None:
             start = {
                 "startingTimestamp": str(int(since.timestamp() * 1000)),
                 "startingOffsetsByTimestampStrategy": "latest",
             }
         else:
             start = {"startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **start, **self.settings}
+        return {"kafka.bootstrap.servers": self.servers, **subscription, **start, **_DEFAULT_SETTINGS, **self.settings}
 
-    def _offsets_json(self, topics: Sequence[str], positions: DataFrame) -> str:
-        starts = {topic: dict.fromkeys(range(self.partition_counts[topic]), _EARLIEST_OFFSET) for topic in topics}
+    def _offsets_json(self, topics: Sequence[str], positions: DataFrame, unlisted: int) -> str:
+        starts = {topic: dict.fromkeys(range(self.partition_counts[topic]), unlisted) for topic in topics}
         for position in positions.toLocalIterator():
             if position.partition_id in starts.get(position.topic, ()):
                 starts[position.topic][position.partition_id] = position.next_offset
@@ -72,13 +78,19 @@ class BrokerSource:
 
 
 def records_to_messages(records: DataFrame) -> DataFrame:
-    """Give the connector's records the columns of a message log. The record's timestamp cuts the batches."""
+    """Give the connector's records the columns of a message log.
+
+    A record has arrived when the broker stamped it, or else when its trigger began: a sender's clock says
+    nothing about arrival. ``stamped_at`` is the record's own time, which is the same whenever it is read.
+    """
+    by_broker = F.col("timestampType") == _APPEND_TIME
     return records.select(
         "topic",
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         decode_utf8("key").alias("msg_key"),
         decode_utf8("value").alias("msg_value"),
-        F.col("timestamp").alias("arrived_at"),
-        F.when(F.col("timestampType") == _CREATE_TIME, F.col("timestamp")).alias("sent_at"),
+        F.when(by_broker, F.col("timestamp")).otherwise(F.current_timestamp()).alias("arrived_at"),
+        F.when(~by_broker, F.col("timestamp")).alias("sent_at"),
+        F.col("timestamp").alias("stamped_at"),
     )

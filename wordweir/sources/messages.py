@@ -6,18 +6,22 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from hashlib import sha256
+from operator import or_
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import decode_utf8, is_malformed_utf8
+from wordweir.operators.positions import resume_from
 from wordweir.schemas import MESSAGES, PARTITION
 from wordweir.sources.tables import stream_files
 
 # About twice as many conditions make the generated scan too long for the JVM to compile, and ten times slower.
-_PUSHED_VALUES = 32
+_PUSHED_PARTITIONS = 32
+_PUSHED_STRETCHES = 16
 
 
 class MessageSource(Protocol):
@@ -37,8 +41,7 @@ class MessageSource(Protocol):
     ) -> DataFrame:
         """Stream the messages of ``topics``, or of all topics.
 
-        The job wants partitions listed in ``positions`` from those offsets and the others from ``since``.
-        A source may use that to skip ahead; the job filters out whatever earlier messages still come.
+        Partitions listed in ``positions`` start at those offsets, and the others at the time ``since`` if given.
         """
 
 
@@ -70,29 +73,51 @@ class LogSource:
         log = stream_files(spark, self.path, MESSAGES, self.trigger_bytes)
         if topics is not None:
             log = log.where(F.col("topic").isin(list(topics)))
-        return log if positions is None else skip_consumed(log, positions)
+        if positions is not None:
+            return resume_from(skip_consumed(log, positions), positions, since)
+        return log if since is None else log.where(F.col("arrived_at") >= F.lit(since))
 
 
 def skip_consumed(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Spell positions out as a filter, because a scan can skip row groups by a filter but not by a join.
 
-    This only saves reading, and is left out for many partitions, so the join must still follow.
+    The filter has a fixed size. Many partitions are taken in unbroken stretches that share their lowest offset,
+    so this only saves reading and the join must still follow.
     """
-    listed = positions.select(*PARTITION, "next_offset").take(_PUSHED_VALUES + 1)
-    if len(listed) > _PUSHED_VALUES:
-        return log
+    bounds = positions.select("topic", "partition_id", "partition_id", "next_offset").take(_PUSHED_PARTITIONS + 1)
+    if len(bounds) > _PUSHED_PARTITIONS:
+        unbroken = _in_stretches(positions, _PUSHED_STRETCHES // 2).groupBy("topic", "stretch", "run")
+        stretches = unbroken.agg(*_extent()).drop("stretch", "run")
+        bounds = stretches.orderBy(F.expr("(high - low + 1D) * offset").desc()).take(_PUSHED_STRETCHES)
     conditions = defaultdict(list)
-    for topic, partition, offset in listed:
-        conditions[topic].append(f"(partition_id <> {partition} OR msg_offset >= {offset})")
-    for topic, bounds in conditions.items():
-        log = log.where((F.col("topic") != topic) | F.expr(" AND ".join(bounds)))
+    for topic, low, high, offset in bounds:
+        outside = f"partition_id <> {low}" if low == high else f"partition_id < {low} OR partition_id > {high}"
+        conditions[topic].append(f"({outside} OR msg_offset >= {offset})")
+    for topic, own in conditions.items():
+        log = log.where((F.col("topic") != topic) | F.expr(" AND ".join(own)))
     return log
 
 
-def skip_unlisted_topics(log: DataFrame, positions: DataFrame) -> DataFrame:
-    """Likewise spell out the topics that have positions, unless there are too many to list."""
-    topics = [row.topic for row in positions.select("topic").distinct().take(_PUSHED_VALUES + 1)]
-    return log if len(topics) > _PUSHED_VALUES else log.where(F.col("topic").isin(topics))
+def skip_unlisted(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Likewise for a reader that wants only the listed partitions. A null position skips none of its partition."""
+    stretches = _in_stretches(positions.fillna({"next_offset": -(2**63)}), _PUSHED_STRETCHES).groupBy("stretch")
+    wanted = (
+        F.col("topic").between(first, last) & F.col("partition_id").between(low, high) & (F.col("msg_offset") >= offset)
+        for _, first, last, low, high, offset in stretches.agg(F.min("topic"), F.max("topic"), *_extent()).collect()
+    )
+    return log.where(reduce(or_, wanted, F.lit(False)))
+
+
+def _in_stretches(positions: DataFrame, count: int) -> DataFrame:
+    """Cut the ordered partitions into stretches. Neighbours with no gap between them have the same ``run``."""
+    order = Window.orderBy(*PARTITION)
+    run = F.col("partition_id").cast("long") - F.row_number().over(order)
+    return positions.withColumns({"stretch": F.ntile(count).over(order), "run": run})
+
+
+def _extent() -> list[Column]:
+    partition = F.col("partition_id")
+    return [F.min(partition).alias("low"), F.max(partition).alias("high"), F.min("next_offset").alias("offset")]
 
 
 def decode(raw: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordweir.operators.counts import sliding_counts
-from wordweir.sinks.preview import Show, preview_batches
-from wordweir.sinks.tables import Transaction
+from wordweir.operators.counts import sliding_counts, top_words
+from wordweir.operators.keyed import among
+from wordweir.sinks.preview import Show, show_boards
+from wordweir.sinks.tables import Snapshot, Transaction
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
 from wordweir.streaming.outputs import BATCH_COUNTS, TOPIC_COUNTS, FanOut
 
@@ -25,9 +27,18 @@ class BatchCounts(MessageJob):
         return self.tables.read(BATCH_COUNTS.table)
 
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        counts = transaction.append(BATCH_COUNTS.table, BATCH_COUNTS.action(delivery.messages))
+        transaction.append(BATCH_COUNTS.table, BATCH_COUNTS.action(delivery.messages))
+
+    def announce(self, delivery: Delivery, snapshot: Snapshot) -> None:
+        """Show every batch that the delivery touched, with the shares that earlier triggers gave it."""
+
+        def touched(counts: DataFrame) -> DataFrame:
+            in_span = F.col("batch_id").between(delivery.batches[0], delivery.batches[-1])
+            return among(delivery.rows.select("batch_id"))(counts.where(in_span))
+
         if self.show:
-            preview_batches(counts, self.show)
+            counts = snapshot.read(BATCH_COUNTS.table, None if delivery.is_first else touched)
+            show_boards(top_words(counts, ["batch_id"]), "batch", self.show)
 
 
 class SlidingCounts(FanOut):

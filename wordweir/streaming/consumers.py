@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.functions.keys import COUNTER_PREFIX, KEY_LAYOUT, Layout
+from wordweir.functions.keys import KEY_LAYOUT, Layout
 from wordweir.operators.keyed import reduce_by_key
-from wordweir.operators.offsets import load_positions, with_partition
-from wordweir.operators.positions import resume_from
-from wordweir.schemas import GROUP_PARTITION, PARTITION
-from wordweir.session import broadcast_if_small
+from wordweir.schemas import GROUP_PARTITION
 from wordweir.sinks import store
 from wordweir.sinks.tables import Transaction
 from wordweir.sources.messages import MessageSource, reader_name
+from wordweir.streaming.groups import GroupOffsets
 from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob, StreamJob
 from wordweir.streaming.outputs import PARTITION_COUNTS, RECORDS
 
@@ -24,7 +21,7 @@ from wordweir.streaming.outputs import PARTITION_COUNTS, RECORDS
 class Consumer(MessageJob):
     """Writes each trigger's output and then its offsets. Neither shows until both are committed."""
 
-    fixed_settings = ("interval", "group", "layout.name")
+    fixed_settings = ("interval", "group", "offsets.layout.name")
 
     def __init__(
         self,
@@ -35,68 +32,29 @@ class Consumer(MessageJob):
         layout: Layout = KEY_LAYOUT,
         interval: int = SHORT_INTERVAL,
     ):
-        if layout.group_prefix(group).startswith(COUNTER_PREFIX):
-            raise ValueError(f"the offsets of group {group!r} could not be told from word counters")
         super().__init__(spark, location, interval)
         self.group = group
-        self.topics = topics
-        self.layout = layout
+        self.offsets = GroupOffsets(self.tables, group, topics, layout)
 
     def consume(self, source: MessageSource, stored: DataFrame | None = None, *, live: bool = False) -> None:
         """Resume from the stored offsets and run. A new store first takes over the entries of ``stored``."""
-        if stored is not None and self.tables.version() == 0:
-            # Checked before they are copied, so that a corrected store can be offered to the same location.
-            positions = self._checked_positions(stored)
-            store.seed(self.tables, stored)
-            stream = self._open(source, positions)
-        else:
-            stream = self.resume(source)
-        self.run(stream, live=live, reader=reader_name(source, self.topics))
+        self.run(self.offsets.resume(source, stored), live=live, reader=reader_name(source, self.offsets.topics))
 
     def entries(self, prefix: str = "") -> DataFrame:
         """The store as of the newest commit."""
-        return store.entries(self.tables.snapshot(), prefix)
-
-    def positions(self) -> DataFrame:
-        """The group's stored offsets. Raises MalformedStoreError if one is unusable."""
-        committed = with_partition(self.tables.read(store.OFFSETS), self.layout, self.group, self.topics).dropna()
-        both = committed.select(*PARTITION, "next_offset").unionByName(self._starting_positions())
-        return broadcast_if_small(reduce_by_key(both, PARTITION, next_offset=F.max))
-
-    def resume(self, source: MessageSource) -> DataFrame:
-        """The stream from the stored offsets on. Partitions without one are read wholly.
-
-        A source that is not in order may still owe messages below the stored offsets. For such a source
-        the stream reaches back to where this store began, and receipts sort out what was consumed.
-        """
-        return self._open(source, self.positions() if source.in_order else self._starting_positions())
-
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        self.emit(delivery.messages, transaction)
-        # With the offset as its own sequence number, a straggler never moves a partition backwards.
-        offsets = delivery.end_positions().withColumn("sequence", F.col("next_offset"))
-        store.set_offsets(transaction, offsets.withColumn("group_id", F.lit(self.group)), self.layout)
-
-    @abstractmethod
-    def emit(self, messages: DataFrame, transaction: Transaction) -> None:
-        """Write the output for new messages."""
-
-    def _open(self, source: MessageSource, positions: DataFrame) -> DataFrame:
-        return resume_from(source.open(self.spark, self.topics, positions), positions)
-
-    def _starting_positions(self) -> DataFrame:
-        return self._checked_positions(self.tables.read(store.SEED))
-
-    def _checked_positions(self, entries: DataFrame) -> DataFrame:
-        # Nodes of other kinds are normal in a tree. In the flat store a stray key means damage.
-        return load_positions(entries, self.layout, self.group, self.topics, strict=self.layout == KEY_LAYOUT)
+        return self.offsets.entries(prefix)
 
 
 class Relay(Consumer):
     """Passes every message value on to the output, null values included."""
 
-    def emit(self, messages: DataFrame, transaction: Transaction) -> None:
-        transaction.append(RECORDS.table, messages)
+    @property
+    def output_folder(self) -> str:
+        """Plain Parquet that anyone may read while the job runs. It has each committed message once."""
+        return self.tables.shared_folder(RECORDS.table.name)
+
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        transaction.append(RECORDS.table, delivery.messages)
 
     def records(self) -> DataFrame:
         """The committed output, one row per message."""
@@ -106,8 +64,8 @@ class Relay(Consumer):
 class DurableCounters(Consumer):
     """Adds word counts to the counters of the store, and reports what each partition and batch added."""
 
-    def emit(self, messages: DataFrame, transaction: Transaction) -> None:
-        report = transaction.append(PARTITION_COUNTS.table, PARTITION_COUNTS.action(messages))
+    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
+        report = transaction.append(PARTITION_COUNTS.table, PARTITION_COUNTS.action(delivery.messages))
         store.add_counts(transaction, reduce_by_key(report, ["word"], cnt=F.sum))
 
     def partition_counts(self) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweir.functions.clock import MINUTE
 from wordweir.operators.commits import deadline_misses
+from wordweir.operators.keyed import among, newest_version
 from wordweir.schemas import GROUP_PARTITION, MESSAGE_ID
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.revising import DeferringJob
@@ -17,10 +18,15 @@ EVENTS = Table(
     "second BIGINT, topic STRING, partition_id INT, msg_offset BIGINT, arrived_at TIMESTAMP, "
     "group_id STRING, from_offset BIGINT, until_offset BIGINT, committed_at TIMESTAMP, kind STRING",
     partition_by=("kind",),
+    sort_by=("second",),
 )
 REPORT = Table(
-    "deadline_misses", "group_id STRING, topic STRING, minute BIGINT, owed BIGINT, missed BIGINT", clock="minute"
+    "deadline_misses",
+    "group_id STRING, topic STRING, minute BIGINT, owed BIGINT, missed BIGINT, version BIGINT",
+    merge=newest_version(["group_id", "topic", "minute"]),
 )
+# The minutes of each topic whose report is out of date.
+AFFECTED = Table("affected_minutes", "topic STRING, minute BIGINT", merge=lambda rows: rows.distinct())
 
 
 def interleave(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -57,14 +63,28 @@ class DeadlineWatch(DeferringJob):
         if delivered.isEmpty():
             return
         transaction = self.begin()
-        oldest, newest = transaction.append(EVENTS, delivered.distinct()).agg(F.min("second"), F.max("second")).first()
-        minutes = range((oldest - self.deadline) // MINUTE, (newest + self.deadline) // MINUTE + 1)
-        if not self.defer(minutes, transaction):
-            self.catch_up(minutes, transaction)
+        events = transaction.append(EVENTS, delivered.distinct())
+        slack = F.when(F.col("kind") == "commit", self.deadline).otherwise(0)
+        minutes = F.sequence(_minute(F.col("second") - slack), _minute(F.col("second") + slack))
+        affected = transaction.append(AFFECTED, events.select("topic", F.explode(minutes).alias("minute")).distinct())
+        first, last = affected.agg(F.min("minute"), F.max("minute")).first()
+        if not self.defer(range(first, last + 1), transaction):
+            self.catch_up(range(first, last + 1), transaction)
         transaction.commit()
 
     def catch_up(self, batches: range, transaction: Transaction) -> None:
-        events, first_second = transaction.read(EVENTS), batches.start * MINUTE
-        messages = events.where((F.col("kind") == "message") & (F.col("second") >= first_second))
-        commits = events.where((F.col("kind") == "commit") & (F.col("second") >= first_second - self.deadline))
-        transaction.revise(REPORT, deadline_misses(messages, commits, self.subscriptions, self.deadline), batches.start)
+        def events_near(kind: str, reach: int) -> DataFrame:
+            minutes = F.explode(F.sequence(F.col("minute") - reach, F.col("minute") + reach))
+            wanted = transaction.read(AFFECTED).select("topic", minutes.alias("minute"))
+            in_span = F.col("second").between((batches.start - reach) * MINUTE, (batches.stop + reach) * MINUTE - 1)
+            events = transaction.read(EVENTS).where((F.col("kind") == kind) & in_span)
+            return among(wanted)(events.withColumn("minute", _minute(F.col("second")))).drop("minute")
+
+        messages, commits = events_near("message", 0), events_near("commit", -(-self.deadline // MINUTE))
+        report = deadline_misses(messages, commits, self.subscriptions, self.deadline)
+        transaction.append(REPORT, report.withColumn("version", F.lit(transaction.version)))
+        transaction.clear(AFFECTED)
+
+
+def _minute(second: Column) -> Column:
+    return F.floor(second / MINUTE)

@@ -1,122 +1,29 @@
-"""Jobs that report on running totals batch by batch."""
+"""Running totals that are retired when their word stays away."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordweir.operators.keyed import reducer
-from wordweir.operators.running import full_snapshots, leaderboards, merge_spells, threshold_crossings, total_changes
+from wordweir.operators.keyed import reduce_by_key
+from wordweir.operators.running import merge_spells
 from wordweir.session import cached
-from wordweir.sinks.tables import Snapshot, Table, Transaction
-from wordweir.streaming.job import LONG_INTERVAL, Delivery
-from wordweir.streaming.outputs import BATCH_COUNTS, TOPIC_COUNTS
+from wordweir.sinks.tables import Table, Transaction
+from wordweir.streaming.job import LONG_INTERVAL
+from wordweir.streaming.outputs import BATCH_COUNTS
 from wordweir.streaming.revising import RevisingJob
 
-_COUNT_KEY = ["topic", "batch_id", "word"]
-
-CHANGES = Table(
-    "changes", "topic STRING, batch_id BIGINT, word STRING, added BIGINT, old_cnt BIGINT, cnt BIGINT", clock="batch_id"
-)
-# The totals over the batches before the note ``reopened_at``, from which the last revision started.
-OPENING = Table("opening_totals", "topic STRING, word STRING, cnt BIGINT", merge=reducer(["topic", "word"], cnt=F.sum))
-BATCHES = Table("batches", "topic STRING, batch_id BIGINT")
-
-
-class ChangeFeed(RevisingJob):
-    """Emit the totals per topic and word that each batch changed."""
-
-    table = CHANGES
-    pending = TOPIC_COUNTS.table
-
-    def result(self) -> DataFrame:
-        """The job's report as of the newest commit."""
-        return self.tables.read(self.table)
-
-    def summarize(self, messages: DataFrame) -> DataFrame:
-        return TOPIC_COUNTS.action(messages)
-
-    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
-        _revise_changes(sums, batches.start, transaction)
-
-
-def _revise_changes(counts: DataFrame, since: int, transaction: Transaction) -> DataFrame:
-    """Take in new counts, and rewrite and return the changes from batch ``since`` on."""
-    previous, transaction.notes["reopened_at"] = transaction.notes.get("reopened_at"), since
-    if previous is not None:
-        added = transaction.read(CHANGES).select(*_COUNT_KEY, F.col("added").alias("cnt"))
-        # The opening totals move forward or back by just the batches in between.
-        passed = added.where(F.col("batch_id").between(min(previous, since), max(previous, since) - 1))
-        sign = 1 if since > previous else -1
-        transaction.append(OPENING, OPENING.merge(passed.withColumn("cnt", sign * F.col("cnt"))))
-        reopened = added.where(F.col("batch_id") >= since)
-        counts = TOPIC_COUNTS.table.merge(counts.unionByName(reopened)).unionByName(_opening_totals(transaction))
-    return transaction.revise(CHANGES, total_changes(counts).where(F.col("batch_id") >= since), since)
-
-
-def _opening_totals(snapshot: Snapshot) -> DataFrame:
-    """The opening totals, dated to the batch just before the reopened ones."""
-    batch_before = F.lit(snapshot.notes["reopened_at"] - 1).cast("long")
-    return snapshot.read(OPENING).where(F.col("cnt") > 0).withColumn("batch_id", batch_before)
-
-
-class ThresholdAlerts(ChangeFeed):
-    """Keep one alert for each power of ten that a total has reached."""
-
-    table = Table(
-        "alerts", "topic STRING, word STRING, threshold BIGINT, batch_id BIGINT, cnt BIGINT", clock="batch_id"
-    )
-
-    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
-        alerts = threshold_crossings(_revise_changes(sums, batches.start, transaction))
-        transaction.revise(self.table, alerts, batches.start)
-
-
-class _ReportOnAllTotals(ChangeFeed):
-    """A report after every batch with messages, which also covers the totals that the batch left untouched."""
-
-    @abstractmethod
-    def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
-        """The rows for ``batches``, given every total as of each batch that changed it."""
-
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        transaction.append(BATCHES, delivery.rows.select("topic", "batch_id").distinct())
-        super().apply(delivery, transaction)
-
-    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
-        is_revised = F.col("batch_id") >= batches.start
-        changes = _revise_changes(sums, batches.start, transaction).select(*_COUNT_KEY, "cnt")
-        opening = _opening_totals(transaction)
-        active = transaction.read(BATCHES).where(is_revised).union(opening.select("topic", "batch_id")).distinct()
-        report = self.report(changes.unionByName(opening), active)
-        transaction.revise(self.table, report.where(is_revised), batches.start)
-
-
-class FullSnapshots(_ReportOnAllTotals):
-    """Write the complete table of totals after every batch."""
-
-    table = Table("snapshots", "topic STRING, batch_id BIGINT, word STRING, cnt BIGINT", clock="batch_id")
-
-    def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
-        return full_snapshots(changes, batches)
-
-
-class Leaderboards(_ReportOnAllTotals):
-    """Write each topic's ten highest totals after every batch."""
-
-    table = Table("leaderboards", "topic STRING, batch_id BIGINT, place INT, word STRING, cnt BIGINT", clock="batch_id")
 
-    def report(self, changes: DataFrame, batches: DataFrame) -> DataFrame:
-        return leaderboards(changes, batches)
+def _net_spells(spells: DataFrame) -> DataFrame:
+    """A spell is taken back by writing it again with the opposite count."""
+    return reduce_by_key(spells, ["word", "first_batch_id", "last_batch_id"], cnt=F.sum).where(F.col("cnt") != 0)
 
 
 class ExpiringTotals(RevisingJob):
     """Running totals in bounded state: a word unseen for ``idle_batches`` is retired and later starts anew."""
 
     LIVE = Table("live_totals", "word STRING, first_batch_id BIGINT, last_batch_id BIGINT, cnt BIGINT")
-    RETIRED = Table("retired_totals", LIVE.schema, clock="last_batch_id")
+    RETIRED = Table("retired_totals", LIVE.schema, merge=_net_spells)
     pending = BATCH_COUNTS.table
     fixed_settings = ("interval", "idle_batches")
 
@@ -142,6 +49,7 @@ class ExpiringTotals(RevisingJob):
         spells = merge_spells(transaction.read(self.LIVE).union(reopened).union(seen), self.idle_batches)
         with cached(spells):
             is_idle = F.col("last_batch_id") <= newest - self.idle_batches
-            transaction.revise(self.RETIRED, spells.where(is_idle), reach)
+            taken_back = reopened.withColumn("cnt", -F.col("cnt"))
+            transaction.append(self.RETIRED, _net_spells(spells.where(is_idle).unionByName(taken_back)))
             transaction.replace(self.LIVE, spells.where(~is_idle))
         transaction.notes["newest_batch"] = newest

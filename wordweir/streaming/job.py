@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordweir.errors import ForeignLocationError
-from wordweir.functions.clock import MICROS_PER_SECOND, batch_of
+from wordweir.functions.clock import batch_of
 from wordweir.operators.bitmaps import chunk_end
 from wordweir.schemas import MESSAGE_ID, PARTITION
 from wordweir.session import alongside, cached
 from wordweir.sinks.tables import Snapshot, TableSet, Transaction
 from wordweir.streaming import receipts
+from wordweir.streaming.groups import GroupOffsets
 
 # Default seconds per batch: short for relays and counts within a batch, long for running totals.
 SHORT_INTERVAL = 5
@@ -51,7 +52,7 @@ class StreamJob(ABC):
         Spark remembers under the name ``reader`` how far the stream was read. Give a different stream its
         own name, for example a backfill that feeds the same job.
         """
-        self._check_location(self.tables.snapshot())
+        self.begin()
         writer = self.narrow(stream).writeStream.foreachBatch(lambda delivered, _: self.process(delivered))
         writer = writer.option("checkpointLocation", f"{self.tables.location}/readers/{reader}")
         return with_schedule(writer, self.interval, live).start()
@@ -90,21 +91,20 @@ class Delivery:
     """What a trigger brings that the job has not seen before, with a ``batch_id`` on every row.
 
     ``messages`` has each message once. ``rows`` may still hold copies, and saves a shuffle where those do no
-    harm. The other facts come from the receipts, which spares a pass over the messages.
+    harm. ``is_first`` says that the job has taken in nothing before.
     """
 
-    def __init__(self, messages: DataFrame, rows: DataFrame, written_receipts: Future[DataFrame], interval: int):
+    def __init__(self, messages: DataFrame, rows: DataFrame, written: Future[DataFrame], interval: int, is_first: bool):
         batch_id = batch_of("arrived_at", interval)
         self.messages = messages.withColumn("batch_id", batch_id)
         self.rows = rows.withColumn("batch_id", batch_id)
-        self._receipts = written_receipts
-        self._interval = interval
+        self.is_first = is_first
+        self._receipts = written
 
     @cached_property
     def batches(self) -> range:
         """The batches from that of the oldest message to that of the newest."""
-        span = self._receipts.result().agg(F.min("first_arrival"), F.max("last_arrival")).first()
-        first, last = (micros // (self._interval * MICROS_PER_SECOND) for micros in span)
+        first, last = self.rows.agg(F.min("batch_id"), F.max("batch_id")).first()
         return range(first, last + 1)
 
     def end_positions(self) -> DataFrame:
@@ -119,7 +119,8 @@ class MessageJob(StreamJob):
     triggers and a lost Spark checkpoint thus have no effect, and a straggler is never dropped as too late.
 
     The functions in ``before_commit`` and ``after_commit`` are called with each trigger's transaction, for
-    example to check or to announce its results. One that raises stops the job.
+    example to check or to announce its results. One that raises stops the job. A job that reads for a consumer
+    group has ``offsets``, which it writes after its results and commits with them.
     """
 
     # The columns that ``apply`` needs besides identity and arrival, and whether it makes several passes.
@@ -128,16 +129,20 @@ class MessageJob(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, interval: int = SHORT_INTERVAL):
         super().__init__(spark, location, interval)
+        self.offsets: GroupOffsets | None = None
         self.before_commit: list[Callable[[Transaction], None]] = []
         self.after_commit: list[Callable[[Transaction], None]] = []
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*MESSAGE_ID, "arrived_at", *self.reads)
+        return stream.select(*MESSAGE_ID, "arrived_at", *self.reads, *{receipts.STAMP}.intersection(stream.columns))
 
     def process(self, delivered: DataFrame) -> None:
         transaction = self.begin()
-        if transaction.has(receipts.RECEIPTS) or self.rereads_messages:
-            with cached(receipts.unacknowledged(delivered, transaction)) as messages:
+        if transaction.has(receipts.RECEIPTS):
+            with cached(delivered), cached(receipts.unacknowledged(delivered, transaction)) as messages:
+                self._take_in(messages, messages, transaction)
+        elif self.rereads_messages:
+            with cached(delivered.distinct()) as messages:
                 self._take_in(messages, messages, transaction)
         else:
             # With nothing to look up, scanning the source again for the receipts is cheaper than caching it.
@@ -147,13 +152,21 @@ class MessageJob(StreamJob):
     def apply(self, delivery: Delivery, transaction: Transaction) -> None:
         """Write what the new messages change. It is not called for a trigger without any."""
 
+    def announce(self, delivery: Delivery, snapshot: Snapshot) -> None:
+        """Called once the results of a delivery are committed."""
+
     def _take_in(self, messages: DataFrame, rows: DataFrame, transaction: Transaction) -> None:
         if rows.isEmpty():
             return
+        is_first = not transaction.has(receipts.RECEIPTS)
         with alongside(self.spark, lambda: receipts.acknowledge(rows, transaction)) as written_receipts:
-            self.apply(Delivery(messages, rows, written_receipts, self.interval), transaction)
+            delivery = Delivery(messages, rows, written_receipts, self.interval, is_first)
+            self.apply(delivery, transaction)
+        if self.offsets:
+            self.offsets.advance(delivery.end_positions(), transaction)
         for hook in self.before_commit:
             hook(transaction)
         transaction.commit()
+        self.announce(delivery, transaction)
         for hook in self.after_commit:
             hook(transaction)

@@ -11,29 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from wordweir.operators.keyed import Rule, newest_version
+from wordweir.operators.keyed import Rule, among, top_by_key
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import LONG_INTERVAL
 from wordweir.streaming.outputs import Output
 from wordweir.streaming.revising import RevisingJob
 from wordweir.streaming.stateful import StatefulJob
 
+# The most batches of a key that are gathered in one row. A longer history is folded in several steps.
+BATCHES_PER_FOLD = 10_000
+
 
 @dataclass(frozen=True)
 class UpdateRule:
     """How a key's state follows from its messages.
 
-    ``value`` maps a message's ``msg_value`` to a value of ``value_type``. ``update(key, batch_id, values, old)``
+    ``value`` maps a message's ``msg_value`` to a value. ``update(key, batch_id, values, old)``
     gives the new state, a struct with the fields of ``state_schema``; ``old`` is null for a new key.
 
-    Without a ``combiner`` the rule gets all of a key's values of the batch in one array. If a key can send a
-    large share of all messages, name an aggregate that may stand in for several values, such as their sum.
-    The rule then gets one such value for each trigger that delivered part of the batch.
+    ``combiner`` is an aggregate that may stand in for several values, such as their sum, and gives a
+    ``value_type``. The rule gets one such value for each trigger that delivered part of the batch, so a key that
+    sends a large share of all messages costs no more than any other.
     """
 
     value: Callable[[Column], Column]
     value_type: str
-    combiner: Rule | None
+    combiner: Rule
     update: Callable[[Column, Column, Column, Column], Column]
     state_schema: str
 
@@ -51,12 +54,14 @@ class KeyedState(RevisingJob):
         super().__init__(spark, location, interval)
         self.rule = rule
         self._state_type = StructType.fromDDL(rule.state_schema).simpleString()
-        self._values = Table("values", f"msg_key STRING, batch_id BIGINT, values ARRAY<{rule.value_type}>")
-        self.pending = Table("pending_values", self._values.schema, merge=_gather_values)
+        values = f"msg_key STRING, batch_id BIGINT, values ARRAY<{rule.value_type}>"
+        self._values = Table("values", values, sort_by=("msg_key",))
+        self.pending = Table("pending_values", values, merge=_gather_values)
         self._states = Table(
             "states",
-            f"{self._values.schema}, settled {self._state_type}, state {self._state_type}, version BIGINT",
-            merge=newest_version(["msg_key"]),
+            f"{values}, settled {self._state_type}, state {self._state_type}, version BIGINT",
+            merge=lambda rows: top_by_key(rows, ["msg_key"], [F.desc("version"), F.desc("batch_id")], 1).drop("place"),
+            sort_by=("msg_key",),
         )
 
     def result(self) -> DataFrame:
@@ -68,16 +73,22 @@ class KeyedState(RevisingJob):
         return keyed.withColumn("value", self.rule.value(F.col("msg_value"))).drop("msg_value")
 
     def summarize(self, messages: DataFrame) -> DataFrame:
-        combiner, value = self.rule.combiner, F.col("value")
-        values = F.collect_list(value) if combiner is None else F.array(combiner(value))
-        return messages.groupBy("msg_key", "batch_id").agg(values.alias("values"))
+        return messages.groupBy("msg_key", "batch_id").agg(F.array(self.rule.combiner(F.col("value"))).alias("values"))
 
     def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
-        history, states = transaction.read(self._values), transaction.read(self._states)
+        history = transaction.read(self._values)
         steps = transaction.append(self._values, sums)
+        states = transaction.read(self._states, lambda rows: among(steps.select("msg_key"))(rows))
         if transaction.has(self._states):
-            steps, states = _reopen(steps, states, history)
-        transaction.append(self._states, self._fold(steps, states).withColumn("version", F.lit(transaction.version)))
+            steps, states, batches = _reopen(steps, states, history, batches)
+        starts, stretch = states.select("msg_key", "settled"), F.floor(F.col("batch_id") / BATCHES_PER_FOLD)
+        folds = [steps]
+        if len(batches) > BATCHES_PER_FOLD:
+            folds = [steps.where(stretch == row[0]) for row in sorted(steps.select(stretch).distinct().collect())]
+        for fold in folds:
+            folded = self._fold(fold, starts).withColumn("version", F.lit(transaction.version))
+            reached = transaction.append(self._states, folded).select("msg_key", "state")
+            starts = starts.join(reached, "msg_key", "left_anti").union(reached)
 
     def _fold(self, batches: DataFrame, states: DataFrame) -> DataFrame:
         def advance(old: Column, step: Column) -> Column:
@@ -93,14 +104,16 @@ class KeyedState(RevisingJob):
         )
 
 
-def _reopen(batches: DataFrame, states: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new batches together with the old ones to be folded again, and the states to fold them into."""
-    touched = states.join(batches.groupBy("msg_key").agg(F.min("batch_id").alias("oldest_new")), "msg_key")
+def _reopen(new: DataFrame, states: DataFrame, history: DataFrame, span: range) -> tuple[DataFrame, DataFrame, range]:
+    """The new batches with the old ones to be folded again, the states to fold them into, and their span."""
+    touched = states.join(new.groupBy("msg_key").agg(F.min("batch_id").alias("oldest_new")), "msg_key")
     in_order = F.col("oldest_new") >= F.col("batch_id")
-    reopened = touched.where(in_order).select(*batches.columns)
+    reopened = touched.where(in_order).select(*new.columns)
     if not touched.where(~in_order).isEmpty():
-        reopened = reopened.unionByName(history.join(touched.where(~in_order), "msg_key", "left_semi"))
-    return _gather_values(batches.unionByName(reopened)), touched.where(in_order)
+        replayed = among(touched.where(~in_order).select("msg_key"))(history)
+        first, last = replayed.agg(F.min("batch_id"), F.max("batch_id")).first()
+        reopened, span = reopened.unionByName(replayed), range(min(first, span.start), max(last + 1, span.stop))
+    return _gather_values(new.unionByName(reopened)), touched.where(in_order), span
 
 
 def _gather_values(batches: DataFrame) -> DataFrame:
@@ -113,7 +126,7 @@ PythonRule = Callable[[tuple, pd.DataFrame, tuple | None], tuple]
 class PythonState(StatefulJob):
     """State for rules that cannot be written as column expressions.
 
-    ``rule(key, rows, old)`` gets a key's rows of ``contributions`` from one trigger and its old state, or
+    ``rule(key, rows, old)`` gets a bounded slice of a key's rows of ``contributions`` and its old state, or
     None, and returns a tuple that fits ``state_schema``. Unlike ``KeyedState`` it sees triggers in the order
     of delivery, and it costs a Python call for every key that a trigger touches.
     """
@@ -140,7 +153,9 @@ class PythonState(StatefulJob):
         rule, columns = self.rule, StructType.fromDDL(self._row_schema).names
 
         def update(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            new = rule(key, pd.concat(chunks), state.getOption)
+            new = state.getOption
+            for rows in chunks:
+                new = rule(key, rows, new)
             state.update(new)
             yield pd.DataFrame([(*key, *new)], columns=columns)
 

@@ -59,23 +59,26 @@ def drain(stream: DataFrame, output: Output, location: str, interval: int = SHOR
     return job.read(output)
 
 
+_IDENTITY = "topic STRING, partition_id INT, msg_offset BIGINT"
+
 ARCHIVE = Output(
     Table(
         "archive",
-        "topic STRING, partition_id INT, msg_offset BIGINT, msg_key STRING, msg_value STRING, arrived_at TIMESTAMP",
+        f"{_IDENTITY}, msg_key STRING, msg_value STRING, arrived_at TIMESTAMP",
         partition_by=("topic",),
+        shared=True,
     ),
     lambda messages: messages,
     reads=("msg_key", "msg_value"),
 )
 
 RECORDS = Output(
-    Table("records", "batch_id BIGINT, topic STRING, partition_id INT, msg_offset BIGINT, msg_value STRING"),
+    Table("records", f"batch_id BIGINT, {_IDENTITY}, msg_value STRING", shared=True),
     lambda messages: messages,
 )
 
 KEYED_RECORDS = Output(
-    Table("keyed_records", "topic STRING, partition_id INT, msg_offset BIGINT, msg_key STRING, msg_value STRING"),
+    Table("keyed_records", f"{_IDENTITY}, msg_key STRING, msg_value STRING", shared=True),
     lambda messages: messages,
     reads=("msg_key", "msg_value"),
 )
@@ -168,7 +171,7 @@ def sent_time_outputs(lateness: int) -> tuple[Output, Output]:
         "topic STRING, minute_start TIMESTAMP, word STRING, cnt BIGINT, late_cnt BIGINT",
         merge=reducer(keys, cnt=F.sum, late_cnt=F.sum),
     )
-    late = Table("late_messages", f"{ARCHIVE.table.schema}, sent_at TIMESTAMP, minute_start TIMESTAMP")
+    late = Table("late_messages", f"{ARCHIVE.table.schema}, sent_at TIMESTAMP, minute_start TIMESTAMP", shared=True)
     return (
         Output(counts, count, reads=("msg_value", "sent_at")),
         Output(late, lambda messages: by_minute(messages).where(is_late()), reads=("msg_key", "msg_value", "sent_at")),

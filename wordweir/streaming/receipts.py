@@ -10,30 +10,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.operators.bitmaps import CHUNK_ID, chunk_of, holds, offset_bitmaps
-from wordweir.operators.keyed import reduce_by_key
+from wordweir.operators.keyed import reducer
+from wordweir.schemas import PARTITION
+from wordweir.session import BROADCAST_ROWS
 from wordweir.sinks.tables import Snapshot, Table, Transaction
 
+# A source whose arrival times change when it is read again adds this column, with a time that does not.
+STAMP = "stamped_at"
+
 RECEIPTS = Table(
     "receipts",
-    "topic STRING, partition_id INT, chunk BIGINT, mask BIGINT, first_arrival BIGINT, last_arrival BIGINT",
-    sort_by=("last_arrival",),
+    "topic STRING, partition_id INT, chunk BIGINT, mask BIGINT, first_stamp BIGINT, last_stamp BIGINT",
+    merge=reducer(CHUNK_ID, mask=F.bit_or, first_stamp=F.min, last_stamp=F.max),
+    sort_by=("last_stamp",),
 )
 
 
 def unacknowledged(delivered: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """One row for each delivered message that has no receipt yet."""
-    if not snapshot.has(RECEIPTS):
-        return delivered.distinct()
-    # A copy has the arrival time of its original, so only receipts from the trigger's own span can match.
+    """One row for each message of a cached trigger that has no receipt yet.
+
+    The messages are shuffled only if there are copies among them, or too many receipts to broadcast.
+    """
+    chunks = _receipts(delivered)
+    facts = F.count("*"), F.sum(F.col("rows") - F.bit_count("mask")), F.min("first_stamp"), F.max("last_stamp")
+    count, copies, earliest, latest = chunks.agg(*facts).first()
+    messages = delivered.distinct() if copies else delivered
+
+    def small(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+    # A copy has the stamp of its original, so only receipts from the trigger's own span can match.
     # The filter reaches the scan, which skips the files of other times.
-    arrival = F.unix_micros("arrived_at")
-    earliest, latest = delivered.agg(F.min(arrival), F.max(arrival)).first()
-    in_span = (F.col("last_arrival") >= F.lit(earliest)) & (F.col("first_arrival") <= F.lit(latest))
-    masks = reduce_by_key(snapshot.read(RECEIPTS).where(in_span), CHUNK_ID, mask=F.bit_or)
+    in_span = (F.col("last_stamp") >= F.lit(earliest)) & (F.col("first_stamp") <= F.lit(latest))
+    wanted = small(chunks.select(*CHUNK_ID))
+    masks = snapshot.read(RECEIPTS, lambda rows: rows.where(in_span).join(wanted, CHUNK_ID, "left_semi"))
     return (
-        delivered.distinct()
-        .withColumn("chunk", chunk_of("msg_offset"))
-        .join(masks, CHUNK_ID, "left")
+        messages.withColumn("chunk", chunk_of("msg_offset"))
+        .join(small(masks.select(*CHUNK_ID, "mask")), CHUNK_ID, "left")
         .where(F.col("mask").isNull() | ~holds("msg_offset"))
         .select(*delivered.columns)
     )
@@ -41,6 +54,15 @@ def unacknowledged(delivered: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def acknowledge(rows: DataFrame, transaction: Transaction) -> DataFrame:
     """Write and return receipts for messages, to be committed together with their results."""
-    arrival = F.unix_micros("arrived_at")
-    span = F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")
-    return transaction.append(RECEIPTS, offset_bitmaps(rows, *span))
+    return transaction.append(RECEIPTS, _receipts(rows))
+
+
+def messages_taken(snapshot: Snapshot) -> DataFrame:
+    """How many ``messages`` the job has taken in from each partition."""
+    return snapshot.read(RECEIPTS).groupBy(*PARTITION).agg(F.sum(F.bit_count("mask")).alias("messages"))
+
+
+def _receipts(rows: DataFrame) -> DataFrame:
+    stamp = F.unix_micros(STAMP if STAMP in rows.columns else "arrived_at")
+    span = F.min(stamp).alias("first_stamp"), F.max(stamp).alias("last_stamp")
+    return offset_bitmaps(rows, *span, F.count("*").alias("rows"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordweir.functions.clock import MICROS_PER_SECOND
-from wordweir.operators.keyed import reducer
+from wordweir.operators.keyed import among, reducer
 from wordweir.operators.retries import added_retries, count_without_retries, send_slots
+from wordweir.schemas import MESSAGES
 from wordweir.sinks.tables import Table, Transaction
-from wordweir.streaming.job import SHORT_INTERVAL, Delivery, MessageJob
+from wordweir.streaming.job import SHORT_INTERVAL
+from wordweir.streaming.revising import RevisingJob
 
 _SEND = "sent_at TIMESTAMP, digest_high BIGINT, digest_low BIGINT"
 _EXAMPLE = "partition_id INT, msg_offset BIGINT"
@@ -22,15 +24,17 @@ COUNTS = Table(
 )
 
 
-class RetryFreeCounts(MessageJob):
+class RetryFreeCounts(RevisingJob):
     """Counts a message as a retry if an equal one arrived at most ``gap`` seconds before it.
 
-    Of past messages it keeps a digest and no text, and a trigger looks only at those within reach of its own.
+    Of past messages it keeps a digest and no text, and a trigger looks only at those of its own sends.
+    The files of a backlog may overlap in time, so they are judged together, once.
     """
 
     fixed_settings = ("gap",)
     reads = ("msg_key", "msg_value", "sent_at")
     rereads_messages = True
+    pending = Table("pending_messages", MESSAGES)
 
     def __init__(self, spark: SparkSession, location: str, gap: int, interval: int = SHORT_INTERVAL):
         super().__init__(spark, location, interval)
@@ -40,10 +44,14 @@ class RetryFreeCounts(MessageJob):
         """Per topic and word, its occurrences outside retries (``cnt``) and in them (``retry_cnt``)."""
         return self.tables.read(COUNTS)
 
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        earliest = (delivery.batches.start * self.interval - self.gap) * MICROS_PER_SECOND
-        latest = (delivery.batches.stop * self.interval + self.gap) * MICROS_PER_SECOND
-        earlier = transaction.read(SLOTS).where((F.col("last") >= earliest) & (F.col("first") <= latest))
-        slots = transaction.append(SLOTS, send_slots(delivery.messages, self.gap))
-        retries = transaction.append(RETRIES, added_retries(slots, earlier, self.gap))
-        transaction.append(COUNTS, count_without_retries(delivery.messages, retries))
+    def summarize(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def revise(self, sums: DataFrame, batches: range, transaction: Transaction) -> None:
+        earliest = (batches.start * self.interval - self.gap) * MICROS_PER_SECOND
+        latest = (batches.stop * self.interval + self.gap) * MICROS_PER_SECOND
+        in_reach = (F.col("last") >= earliest) & (F.col("first") <= latest)
+        slots, before = transaction.append(SLOTS, send_slots(sums, self.gap)), self.tables.snapshot()
+        earlier = before.read(SLOTS, lambda rows: among(slots.select("digest_high"))(rows.where(in_reach)))
+        retries = transaction.replace(RETRIES, added_retries(slots, earlier, self.gap))
+        transaction.append(COUNTS, count_without_retries(sums, retries))

@@ -2,26 +2,25 @@
 
 They run as two chained streams. The intake removes copies and sums each trigger's messages up by key; the
 second stream folds those sums into state. The state thus has an entry per key and none per message, and a
-hot key reaches it as a single row.
+hot key reaches it as one row per batch.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordweir.errors import ForeignLocationError
-from wordweir.operators.counts import TOP_PLACES, count_words
-from wordweir.operators.keyed import newest_version, reduce_by_key
+from wordweir.operators.keyed import newest_version
 from wordweir.session import default_settings
-from wordweir.sinks.preview import Show, preview_line
 from wordweir.sinks.tables import Table, TableSet, Transaction
-from wordweir.streaming.job import LONG_INTERVAL, Delivery, MessageJob, with_schedule
-from wordweir.streaming.outputs import Output
+from wordweir.streaming.job import with_schedule
+from wordweir.streaming.outputs import FanOut, Output
 
 # State as large as a vocabulary belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -32,38 +31,6 @@ STATE_SETTINGS = {
 }
 
 
-class Intake(MessageJob):
-    """Feeds a folder with what each message contributes, exactly once, for another stream to read."""
-
-    fixed_settings = ("interval", "output.table.schema")
-
-    def __init__(self, spark: SparkSession, location: str, output: Output, interval: int):
-        super().__init__(spark, location, interval)
-        self.output = output
-        self.reads = output.reads
-        self._feed = f"{self.tables.location}/feed"
-        self.tables.files.make_folder(self._feed)
-
-    def feed(self) -> DataFrame:
-        """The stream of committed contributions."""
-        reader = self.spark.readStream.schema(self.output.table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._feed)
-
-    def process(self, delivered: DataFrame) -> None:
-        # A write joins the feed only after its commit. Releasing first as well makes up for a crash in between.
-        self._release()
-        super().process(delivered)
-        self._release()
-
-    def apply(self, delivery: Delivery, transaction: Transaction) -> None:
-        transaction.replace(self.output.table, self.output.action(delivery.messages))
-
-    def _release(self) -> None:
-        for folder in self.tables.snapshot().folders(self.output.table):
-            if self.tables.files.exists(folder):
-                self.tables.files.move(folder, f"{self._feed}/{folder.rpartition('=')[2]}")
-
-
 class StatefulJob(ABC):
     """State and progress are saved under ``checkpoint``; each key's newest row is kept under ``output``."""
 
@@ -79,7 +46,8 @@ class StatefulJob(ABC):
     ):
         self.spark = spark
         self.keys = list(keys)
-        self.intake = Intake(spark, f"{checkpoint}/intake", contributions, interval)
+        self._feed = replace(contributions.table, shared=True)
+        self.intake = FanOut(spark, f"{checkpoint}/intake", [replace(contributions, table=self._feed)], interval)
         self.tables = TableSet(spark, output)
         self._state_checkpoint = f"{checkpoint}/state"
         self._table = Table("current", f"{result_schema}, version BIGINT", merge=newest_version(keys))
@@ -110,62 +78,29 @@ class StatefulJob(ABC):
         """Every key's newest row, including keys that recent triggers did not touch."""
         return self.tables.read(self._table).drop("version")
 
-    def on_changes(self, changed: DataFrame, transaction: Transaction) -> None:
-        """Called with each trigger's changed rows once they are written."""
+    def publish(self, emitted: DataFrame, transaction: Transaction) -> None:
+        """Write and commit what ``track`` emitted in one trigger."""
+        transaction.append(self._table, emitted.withColumn("version", F.lit(transaction.version)))
+        transaction.commit()
 
     def _start_tracking(self, live: bool) -> StreamingQuery:
-        writer = self.track(self.intake.feed()).writeStream.outputMode("update").foreachBatch(self._publish)
+        folder = self.intake.tables.shared_folder(self._feed.name)
+        self.intake.tables.files.make_folder(folder)
+        contributions = self.spark.readStream.schema(self._feed.schema).parquet(folder)
+        writer = self.track(contributions).writeStream.outputMode("update").foreachBatch(self._publish_once)
         writer = with_schedule(writer.option("checkpointLocation", self._state_checkpoint), self.intake.interval, live)
         a_store_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, STATE_SETTINGS | a_store_per_core):
             return writer.start()
 
-    def _publish(self, changed: DataFrame, trigger: int) -> None:
+    def _publish_once(self, emitted: DataFrame, trigger: int) -> None:
         transaction = self.tables.begin()
         if trigger == 0:
             # A new checkpoint starts from empty state, which must not mix with what an earlier one published.
-            transaction.clear(self._table)
-            transaction.notes.clear()
-        written = transaction.append(self._table, changed.withColumn("version", F.lit(transaction.version)))
-        self.on_changes(written.drop("version"), transaction)
-        transaction.commit()
-
-
-class RunningTotals(StatefulJob):
-    """A total for every word, or for every topic and word, that is never dropped."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        checkpoint: str,
-        output: str,
-        *,
-        per_topic: bool = False,
-        interval: int = LONG_INTERVAL,
-        show: Show | None = None,
-    ):
-        scope = ["topic"] if per_topic else []
-        schema = "".join(f"{name} STRING, " for name in scope) + "word STRING, cnt BIGINT"
-        counts = Output(Table("counts", schema), lambda messages: count_words(messages, *scope))
-        super().__init__(spark, checkpoint, output, counts, [*scope, "word"], schema, interval)
-        self.show = show
-
-    def track(self, contributions: DataFrame) -> DataFrame:
-        return reduce_by_key(contributions, self.keys, cnt=F.sum)
-
-    def saved_totals(self) -> DataFrame:
-        """The totals as they lie in the checkpoint of a stopped job, read from the state store itself."""
-        if not self.tables.snapshot().has(self._table):
-            return self.result()
-        state = self.spark.read.format("statestore").load(self._state_checkpoint)
-        return state.select("key.*", F.col("value.sum").alias("cnt"))
-
-    def on_changes(self, changed: DataFrame, transaction: Transaction) -> None:
-        if self.show is None:
-            return
-        # Totals only grow, so the new leaders are among the old ones and the highest changed totals.
-        challengers = changed.orderBy(F.desc("cnt"), *self.keys).take(TOP_PLACES)
-        totals = {tuple(row[:-1]): row[-1] for row in (*transaction.notes.get("leaders", ()), *challengers)}
-        leaders = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:TOP_PLACES]
-        transaction.notes["leaders"] = [(*key, total) for key, total in leaders]
-        self.show(preview_line("totals", ((" ".join(key), total) for key, total in leaders)))
+            transaction.start_over()
+        if transaction.notes.get("trigger") == trigger:
+            # It was published before a crash. The state store still needs all its rows to be read.
+            emitted.write.format("noop").mode("append").save()
+        else:
+            transaction.notes["trigger"] = trigger
+            self.publish(emitted, transaction)
