@@ -62,6 +62,16 @@ def test_planted_themes_are_found_and_recognized_in_held_out_messages(spark):
     assert found == {0.75: {"sea"}, 0.25: {"sky"}}
 
 
+def test_planted_themes_are_found_in_a_large_vocabulary_of_rare_words(spark):
+    random, subjects = Random(5), ["sea", "sky"] * 1500
+    lines = (" ".join(f"{subject}{random.randrange(20_000)}" for _ in range(60)) for subject in subjects)
+    messages = frame(spark, [message(at, line, key=subjects[at]) for at, line in enumerate(lines)], MESSAGES)
+    model = themes.fit_themes(messages, themes=2)
+    assert model.count() > 39_000
+    pairs = rows_of(themes.assign_themes(messages, model).select("msg_key", "theme").distinct())
+    assert pairs in ([("sea", 0), ("sky", 1)], [("sea", 1), ("sky", 0)])
+
+
 def test_themes_account_for_every_message_with_words(spark, awkward_dir):
     rows = rows_of(mining.message_themes(spark, awkward_dir))
     messages = stored_messages(awkward_dir)

@@ -1,56 +1,65 @@
 """Finding recurring themes among messages.
 
 The model is a mixture of unigrams (Nigam et al., 2000): each message has one theme, and each theme its own
-word frequencies. That suits lines of a few words better than models that mix themes within a text. Words are
-hashed into a fixed number of buckets, so the model has a fixed size and no word is left out. Every step of
-the fit is one pass over all messages, in which the tasks tally and Spark adds their tallies up.
+word frequencies. That suits lines of a few words better than models that mix themes within a text. It is a
+table with a row per ``word`` and its ``tallies`` by theme, so it grows with the vocabulary and is never fetched.
+A null word stands for the message itself, which every message has once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import split_words
-from wordweir.operators.keyed import top_by_key
+from wordweir.operators.keyed import join_skewed, top_by_key
 from wordweir.schemas import MESSAGE_ID
-from wordweir.session import materialize
+from wordweir.session import materialize, scratch
 
-BUCKETS = 1 << 15
-MAX_THEMES = 256
 SMOOTHING = 0.1
+# The most tallies that are broadcast. A larger model is joined like any other table.
+BROADCAST_TALLIES = 4_000_000
 
 
-def fit_themes(messages: DataFrame, themes: int, max_passes: int = 15, tolerance: float = 1e-4) -> np.ndarray:
-    """Fit by expectation maximization, from a fixed pseudo-random start.
+def fit_themes(messages: DataFrame, themes: int, tolerance: float = 1e-3) -> DataFrame:
+    """Fit by collapsed expectation maximization, from a fixed pseudo-random start, and return the model.
 
-    Returns log-probabilities with a row per theme: one column per bucket, and a last one for the theme itself.
-    Stops early once a pass moves less than the share ``tolerance`` of all words between themes.
+    Each pass shares every message out among the themes, judging it by the tallies of all other messages. The
+    fit has converged once a pass raises their log-likelihood by less than ``tolerance`` per word, and by less
+    than the pass before. The likelihood is bounded, so that always happens.
     """
-    if not 1 <= themes <= MAX_THEMES:
-        raise ValueError(f"the number of themes must lie between 1 and {MAX_THEMES}, not {themes}")
-    start = F.pmod(F.hash(*MESSAGE_ID), themes).alias("theme")
-    hashed = materialize(_with_words(messages).select(start, _buckets().alias("buckets")), "theme-buckets")
-    tallies = _tally(hashed, themes, None)
-    for _ in range(max_passes):
-        previous, tallies = tallies, _tally(hashed, themes, _log_probabilities(tallies))
-        if np.abs(tallies - previous).sum() <= tolerance * tallies.sum():
-            break
-    return _log_probabilities(tallies)
-
-
-def assign_themes(messages: DataFrame, model: np.ndarray) -> DataFrame:
+    if themes < 1 or tolerance <= 0:
+        raise ValueError("there must be at least one theme, and a positive tolerance")
+    start = F.pmod(F.hash(*MESSAGE_ID), themes)
+    shares = F.array(*((start == theme).cast("double") for theme in range(themes))).alias("shares")
+    with scratch(messages.sparkSession, "themes") as keep:
+        # Numbers are cheaper to shuffle than words. Writing them down makes them survive a recomputed task.
+        numbered = keep(_with_words(messages).select(F.monotonically_increasing_id().alias("id"), "words", shares))
+        bags = keep(numbered.select("id", "shares", _bag()))
+        beliefs, likelihood, gain = bags, -math.inf, -math.inf
+        while not beliefs.isEmpty():
+            model = keep(_tallies(beliefs.select("shares", F.inline("bag")), "key", themes))
+            beliefs = keep(bags.drop("shares").join(_judged(beliefs, model, themes), "id"))
+            reached = beliefs.agg(F.sum("likelihood") / F.sum("length")).first()[0]
+            if reached - likelihood < min(tolerance, gain) or reached <= likelihood:
+                break
+            likelihood, gain = reached, reached - likelihood if likelihood > -math.inf else gain
+        words = numbered.drop("shares").join(beliefs, "id").select("shares", _each_word(), F.lit(1).alias("n"))
+        return materialize(_tallies(words, "word", themes), "theme-model")
+
+
+def assign_themes(messages: DataFrame, model: DataFrame) -> DataFrame:
     """The messages that have nonempty ``words``, each with its most likely ``theme``."""
-
-    @F.arrow_udf("int")
-    def best_theme(buckets: pa.Array) -> pa.Array:
-        return pa.array(_scores(model, *_flatten(buckets)).argmax(axis=0), pa.int32())
-
-    return _with_words(messages).withColumn("theme", best_theme(_buckets()))
+    numbered = materialize(_with_words(messages).withColumn("id", F.monotonically_increasing_id()), "theme-messages")
+    if model.isEmpty():
+        return numbered.drop("id").withColumn("theme", F.lit(0))
+    themes = len(model.first().tallies)
+    unseen = numbered.select("id", F.array_repeat(F.lit(0.0), themes).alias("shares"), _bag())
+    judged = _judged(unseen, model.select(F.xxhash64("word").alias("key"), "tallies"), themes)
+    best = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
+    return numbered.join(judged.select("id", best.alias("theme")), "id").drop("id")
 
 
 def describe_themes(assigned: DataFrame, places: int = 10) -> DataFrame:
@@ -58,10 +67,7 @@ def describe_themes(assigned: DataFrame, places: int = 10) -> DataFrame:
 
     Words lead by how much they set the theme apart: their count times the log of their lift over all messages.
     """
-    # A null word stands for the message itself, so one pass counts both words and messages.
-    listed = F.array_append("words", F.lit(None).cast("string"))
-    counts = assigned.select("theme", F.explode(listed).alias("word")).groupBy("theme", "word").count()
-    counts = materialize(counts, "theme-counts")
+    counts = materialize(assigned.select("theme", _each_word()).groupBy("theme", "word").count(), "theme-counts")
     words = counts.where(F.col("word").isNotNull())
     sizes = counts.where(F.col("word").isNull()).select("theme", F.col("count").alias("messages"))
     lift = (F.col("count") / F.col("in_theme")) / (F.col("of_word") / words.agg(F.sum("count")).scalar())
@@ -83,46 +89,43 @@ def _with_words(messages: DataFrame) -> DataFrame:
     return messages.where(F.rtrim("msg_value") != "").withColumn("words", F.array_remove(split_words("msg_value"), ""))
 
 
-def _buckets() -> Column:
-    """The bucket of each word, followed by the extra bucket that every message falls into once."""
-    return F.array_append(F.transform("words", lambda word: F.pmod(F.hash(word), BUCKETS)), BUCKETS)
-
-
-def _tally(hashed: DataFrame, themes: int, model: np.ndarray | None) -> np.ndarray:
-    """The expected count of each theme and bucket under ``model``, or under the starting assignment."""
-    names = [f"theme_{theme}" for theme in range(themes)]
+def _each_word() -> Column:
+    return F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
 
-    def tally_task(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = np.zeros((themes, BUCKETS + 1))
-        for chunk in chunks:
-            buckets, lengths = _flatten(chunk["buckets"])
-            if model is None:
-                weights = np.eye(themes)[:, chunk["theme"].to_numpy()]
-            else:
-                scores = _scores(model, buckets, lengths)
-                weights = np.exp(scores - scores.max(axis=0))
-            for tally, shares in zip(tallies, weights / weights.sum(axis=0)):
-                tally += np.bincount(buckets, np.repeat(shares, lengths), BUCKETS + 1)
-        used = np.flatnonzero(tallies.any(axis=0))
-        yield pa.record_batch([used, *tallies[:, used]], names=["bucket", *names])
 
-    schema = ", ".join(["bucket BIGINT", *(f"{name} DOUBLE" for name in names)])
-    bucket, *sums = hashed.mapInArrow(tally_task, schema).groupBy("bucket").sum(*names).toArrow().columns
-    totals = np.zeros((themes, BUCKETS + 1))
-    totals[:, bucket.to_numpy()] = [values.to_numpy() for values in sums]
-    return totals
+def _bag() -> Column:
+    """For each distinct word of a message, the null word included, a 64-bit ``key`` and its count ``n``."""
+    keys = "sort_array(transform(array_append(words, string(NULL)), word -> xxhash64(word)))"
+    ends = "filter(sequence(1, size(keys)), end -> NOT keys[end - 1] <=> get(keys, end))"
+    runs = "transform(ends, (end, run) -> struct(keys[end - 1] AS key, end - nvl(get(ends, run - 1), 0) AS n))"
+    return F.expr(f"transform(array({keys}), keys -> transform(array({ends}), ends -> {runs})[0])[0] AS bag")
 
 
-def _log_probabilities(tallies: np.ndarray) -> np.ndarray:
-    words, messages = tallies[:, :BUCKETS] + SMOOTHING, tallies[:, BUCKETS:] + SMOOTHING
-    return np.log(np.hstack([words / words.sum(axis=1, keepdims=True), messages / messages.sum()]))
+def _tallies(occurrences: DataFrame, key: str, themes: int) -> DataFrame:
+    return occurrences.groupBy(key).agg(F.expr(_by_theme("sum(n * shares[{k}])", themes)).alias("tallies"))
 
 
-def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().to_numpy().astype(np.intp), lists.value_lengths().to_numpy()
+def _judged(beliefs: DataFrame, model: DataFrame, themes: int) -> DataFrame:
+    """Each message's new ``shares``, ``likelihood`` and ``length``, with its old shares taken out of the model."""
+    is_word = "key != xxhash64(string(NULL))"
+    sums = _by_theme(f"sum(if({is_word}, tallies[{{k}}], 0))", themes)
+    vocabulary, totals = model.agg(F.count("*"), F.expr(sums)).first()
+    occurrences = beliefs.select("id", "shares", F.inline("bag"))
+    tallied = join_skewed(
+        occurrences, F.broadcast(model) if vocabulary * themes <= BROADCAST_TALLIES else model, ["key"], "left"
+    )
+    length = f"sum(if({is_word}, n, 0))"
+    scores = (
+        f"sum(n * ln(nvl(tallies[{k}], 0) - n * shares[{k}] + {SMOOTHING}D))"
+        f" - {length} * ln({total + vocabulary * SMOOTHING!r}D - {length} * min(shares[{k}]))"
+        for k, total in enumerate(totals)
+    )
+    scored = tallied.groupBy("id").agg(F.expr(f"{length} AS length"), F.expr(f"array({', '.join(scores)}) AS scores"))
+    odds = " + ".join(f"exp(scores[{k}] - array_max(scores))" for k in range(themes))
+    return scored.selectExpr("*", f"array_max(scores) + ln({odds}) AS likelihood").selectExpr(
+        "id", "length", "likelihood", _by_theme("exp(scores[{k}] - likelihood)", themes) + " AS shares"
+    )
 
 
-def _scores(model: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The log-likelihood of each theme (rows) for each message (columns)."""
-    starts = np.cumsum(lengths) - lengths
-    return np.array([np.add.reduceat(theme[buckets], starts) for theme in model])
+def _by_theme(entry: str, themes: int) -> str:
+    return f"array({', '.join(entry.format(k=k) for k in range(themes))})"
