@@ -21,6 +21,7 @@ from wordweir.operators.keyed import top_by_key
 from wordweir.session import Keep, scratch
 
 _ROWS_PER_BLOCK = 256
+_WEIGHT_RATE, _VECTOR_RATE = 2.0, 0.3
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,10 @@ class Training:
     # So many hashes get parameters: those most tied to the label, and the most frequent, which may matter in pairs.
     max_terms: int = 4096
     factors: int = 8
-    steps: int = 2000
-    # The penalties on absolute weights and on squared vectors, against the loss summed over all rows.
-    weight_penalty: float = 0.5
+    steps: int = 1000
+    # The penalties on absolute weights and on squared vectors, against the loss summed over all rows. Chance ties
+    # to the label grow as the square root of a term's frequency, and so does its penalty.
+    weight_penalty: float = 0.07
     vector_penalty: float = 1.0
     seed: int = 0
 
@@ -123,32 +125,30 @@ def _presence(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator
 def _descend(hashes: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
     """Minimise the penalised logistic loss over mini-batches: weights by FTRL, vectors by proximal AdaGrad."""
     random = np.random.default_rng(training.seed)
+    frequencies = sum((np.unpackbits(row, count=len(hashes)) for row in bits), np.zeros(len(hashes), np.float32))
+    strictness = np.sqrt(frequencies)
     vectors = random.normal(0, 0.01, (len(hashes), training.factors)).astype(np.float32)
+    vector_squares = np.zeros_like(frequencies)
     # The bias is the last weight. It has no penalty.
-    weights, pull, weight_squares = np.zeros((3, len(hashes) + 1), np.float32)
-    penalised = np.arange(len(weights)) < len(hashes)
-    vector_squares, seen = np.zeros((2, len(hashes), 1), np.float32)
+    weights, pull, weight_squares, penalties = np.zeros((4, len(hashes) + 1), np.float32)
     size = min(_ROWS_PER_BLOCK, len(labels))
-    for step in range(1, training.steps + 1 if size else 0):
+    for _ in range(training.steps if size else 0):
         rows = random.choice(len(labels), size, replace=False)
         present = np.unpackbits(bits[rows], axis=1, count=len(hashes)).astype(np.float32)
         model = FactorizationMachine(hashes, weights[-1], weights[:-1], vectors)
         errors = (_sigmoid(model.log_odds(present)) - labels[rows]).astype(np.float32)
-        passes = step * size / len(labels)
+        share = size / len(labels)
 
         gradient = np.append(errors @ present, errors.sum())
-        pull += gradient - (np.sqrt(weight_squares + gradient**2) - np.sqrt(weight_squares)) * weights
+        pull += gradient - (np.sqrt(weight_squares + gradient**2) - np.sqrt(weight_squares)) * weights / _WEIGHT_RATE
         weight_squares += gradient**2
-        excess = np.maximum(np.abs(pull) - np.float32(training.weight_penalty * passes) * penalised, 0)
-        weights = -np.sign(pull) * excess / (1 + np.sqrt(weight_squares))
+        penalties[:-1] += training.weight_penalty * share * strictness
+        weights = -_WEIGHT_RATE * (pull - pull.clip(-penalties, penalties)) / (1 + np.sqrt(weight_squares))
 
         slope = present.T @ (errors[:, None] * (present @ vectors)) - gradient[:-1, None] * vectors
-        vector_squares += np.square(slope).sum(axis=1, keepdims=True)
-        rate = 0.3 / (1 + np.sqrt(vector_squares))
-        # A frequent term meets more terms by chance, so its vector needs stronger evidence.
-        seen += present.sum(axis=0)[:, None]
-        decay = training.vector_penalty * np.sqrt(1 + seen / passes) * size / len(labels)
-        vectors = (vectors - rate * slope) / (1 + rate * decay)
+        vector_squares += np.square(slope).sum(axis=1)
+        rate = (_VECTOR_RATE / (1 + np.sqrt(vector_squares)))[:, None]
+        vectors = (vectors - rate * slope) / (1 + rate * training.vector_penalty * share * strictness[:, None])
     return FactorizationMachine(hashes, float(weights[-1]), weights[:-1].astype(float), vectors.astype(float))
 
 
