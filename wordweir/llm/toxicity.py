@@ -34,10 +34,10 @@ class Training:
     max_terms: int = 4096
     factors: int = 8
     steps: int = 1000
-    # The penalties on absolute weights and on squared vectors, against the loss summed over all rows. Chance ties
-    # to the label grow as the square root of a term's frequency, and so does its penalty.
+    # The penalties on the size of each weight and vector, against the loss summed over all rows. Chance ties to
+    # the label grow as the square root of a term's frequency, and so do its penalties.
     weight_penalty: float = 0.07
-    vector_penalty: float = 1.0
+    vector_penalty: float = 0.7
     seed: int = 0
 
 
@@ -123,7 +123,11 @@ def _presence(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator
 
 
 def _descend(hashes: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: Training) -> FactorizationMachine:
-    """Minimise the penalised logistic loss over mini-batches: weights by FTRL, vectors by proximal AdaGrad."""
+    """Minimise the penalised logistic loss over mini-batches: weights by FTRL, vectors by proximal AdaGrad.
+
+    Vectors that are all zero cannot grow again, so their penalty is phased in. Those that merely memorise rows
+    then fall to zero, and those of pairs that matter remain.
+    """
     random = np.random.default_rng(training.seed)
     frequencies = sum((np.unpackbits(row, count=len(hashes)) for row in bits), np.zeros(len(hashes), np.float32))
     strictness = np.sqrt(frequencies)
@@ -132,7 +136,7 @@ def _descend(hashes: np.ndarray, bits: np.ndarray, labels: np.ndarray, training:
     # The bias is the last weight. It has no penalty.
     weights, pull, weight_squares, penalties = np.zeros((4, len(hashes) + 1), np.float32)
     size = min(_ROWS_PER_BLOCK, len(labels))
-    for _ in range(training.steps if size else 0):
+    for step in range(training.steps if size else 0):
         rows = random.choice(len(labels), size, replace=False)
         present = np.unpackbits(bits[rows], axis=1, count=len(hashes)).astype(np.float32)
         model = FactorizationMachine(hashes, weights[-1], weights[:-1], vectors)
@@ -147,8 +151,10 @@ def _descend(hashes: np.ndarray, bits: np.ndarray, labels: np.ndarray, training:
 
         slope = present.T @ (errors[:, None] * (present @ vectors)) - gradient[:-1, None] * vectors
         vector_squares += np.square(slope).sum(axis=1)
-        rate = (_VECTOR_RATE / (1 + np.sqrt(vector_squares)))[:, None]
-        vectors = (vectors - rate * slope) / (1 + rate * training.vector_penalty * share * strictness[:, None])
+        rate = _VECTOR_RATE / (1 + np.sqrt(vector_squares))
+        vectors -= rate[:, None] * slope
+        shortening = rate * strictness * (training.vector_penalty * share * (step + 1) / training.steps)
+        vectors *= (1 - shortening / np.maximum(np.linalg.norm(vectors, axis=1) + 1e-12, shortening))[:, None]
     return FactorizationMachine(hashes, float(weights[-1]), weights[:-1].astype(float), vectors.astype(float))
 
 
