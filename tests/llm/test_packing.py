@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, encode, odd_texts, prose
 from tests.support import frame, rows_of
-from wordweir.llm.packing import assign_batches, optimal_limits, pack_documents
+from wordweir.llm.packing import assign_batches, fill_batches, optimal_limits, pack_documents
+from wordweir.llm.records import read_records, write_records
 
 SETTINGS = {"max_length": 256, "buckets": 4, "token_budget": 1000}
 
@@ -47,6 +48,19 @@ def test_every_token_is_placed_once_in_full_batches_whatever_the_partitioning(sp
         assert len(slots) == 1000 // length or (batch_id + 1, length) not in batches
 
 
+def test_filled_batches_hold_each_documents_ids_and_then_padding(spark, location):
+    texts = [(doc_id, prose(Random(doc_id), doc_id * 7)) for doc_id in range(30)]
+    write_records(documents(spark, texts), location)
+    batches = fill_batches(pack_documents(documents(spark, texts), **SETTINGS), read_records(spark, location), 70_000)
+    found = []
+    for _, padded_length, doc_ids, lengths, ids in rows_of(batches):
+        for doc_id, length, row in zip(doc_ids, lengths, np.frombuffer(ids, "<u4").reshape(-1, padded_length)):
+            found.append((doc_id, row[:length].tolist()))
+            assert (row[length:] == 70_000).all()
+    whole = ((doc_id, [*encode(text), 0]) for doc_id, text in texts)
+    assert sorted(found) == sorted((n, ids[at : at + 256]) for n, ids in whole for at in range(0, len(ids), 256))
+
+
 def test_no_documents_give_no_batches(spark):
     assert rows_of(pack_documents(documents(spark, []))) == []
 

@@ -82,6 +82,25 @@ def assign_batches(sequences: DataFrame, buckets: int, token_budget: int, seed:
     )
 
 
+def fill_batches(placements: DataFrame, records: DataFrame, pad_id: int = 0) -> DataFrame:
+    """One row per batch, from ``pack_documents`` and the ``records.read_records`` of the same documents.
+
+    ``ids`` is the batch's matrix of little-endian unsigned 32-bit integers, with a row of ``padded_length`` for
+    each of ``doc_ids``, of which the first ``lengths`` are tokens. Documents must have distinct ids.
+    """
+    own = F.substring("ids", (4 * F.col("first_token") + 1).cast("int"), (4 * F.col("n_tokens")).cast("int"))
+    padded = F.rpad(own, (4 * F.col("padded_length")).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    sequences = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))))
+    batches = placements.join(records.select("doc_id", "ids"), "doc_id").groupBy("batch_id", "padded_length")
+    return batches.agg(sequences.alias("sequences")).selectExpr(
+        "batch_id",
+        "padded_length",
+        "sequences.doc_id AS doc_ids",
+        "sequences.n_tokens AS lengths",
+        "aggregate(sequences.ids, X'', (matrix, row) -> concat(matrix, row)) AS ids",
+    )
+
+
 def optimal_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The upper limits of at most ``buckets`` buckets that pad a histogram of ascending lengths the least.
 
