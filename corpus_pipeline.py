@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wordweir.files import Files
 from wordweir.llm.decontamination import drop_contaminated
 from wordweir.llm.near_duplicates import drop_near_duplicates
 from wordweir.llm.packing import pack_documents
 from wordweir.llm.quality_rules import drop_low_quality
 from wordweir.llm.secret_examples import corpus_scanner
 from wordweir.llm.tables import read_table
-from wordweir.session import materialize, scratch
+from wordweir.session import build_session, work_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +51,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Only the last stage's table outlives the call."""
-    *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch(spark, "corpus-stages") as keep:
-        for _, stage in filters:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "corpus-batches")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the last one's table.
+
+    Each stage's table lies under its name in ``output``, by default a new folder under ``spark.checkpoint.dir``.
+    A run with the same ``output`` skips the stages that are complete.
+    """
+    output = output or work_folder(spark, "corpus")
+    files, rows = Files(spark, output), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not files.exists(f"{output}/{name}/_SUCCESS"):
+            # A failed attempt leaves only its own draft behind, so nothing ever has to be overwritten.
+            draft = f"{output}/_draft-{uuid4().hex}"
+            stage(spark, rows, sf_dir).write.parquet(draft)
+            files.move(draft, f"{output}/{name}")
+        rows = spark.read.parquet(f"{output}/{name}")
+    return rows
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="where the stages' tables go")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)

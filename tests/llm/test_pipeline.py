@@ -42,6 +42,8 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, folder):
     assert placed == {doc_id: len(encode(text)) + 1 for doc_id, text in expected[-1]}
 
 
-def test_an_empty_corpus_passes_all_stages(spark, folder):
+def test_an_empty_corpus_passes_all_stages_and_a_second_run_repeats_none(spark, folder, location, monkeypatch):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert rows_of(corpus_pipeline.run(spark, folder)) == []
+    assert rows_of(corpus_pipeline.run(spark, folder, location)) == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert "batch_id" in corpus_pipeline.run(spark, folder, location).columns
