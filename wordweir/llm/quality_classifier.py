@@ -57,7 +57,7 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def fit_discriminant(
-    features: DataFrame, labels: DataFrame, *, pooling: float = 0.05, shrinkage: float = 0.05
+    features: DataFrame, labels: DataFrame, *, pooling: float = 0.6, shrinkage: float = 0.002
 ) -> Discriminant:
     """Fit to all labelled rows in one aggregation, of which only two means and two covariances are fetched.
 
