@@ -62,7 +62,9 @@ def example_findings(spark: SparkSession, dictionary: Sequence[str], rows: int =
         return joined(f"{case}(dictionary[{number('size(dictionary)', 'i')}])", least, most, separator)
 
     prose = f"{words(2, 4, repr(' '))} || ' '"
-    named = f"{prose} || {one_of(_CREDENTIAL_NAMES)} || {one_of(_ASSIGNMENTS)}"
+    # Talk of a commit or a checksum may happen to stand near a credential.
+    aside = f"if({number(4)} = 0, {one_of(_DIGEST_LEADS)} || {words(1, 1)} || ' ', '')"
+    named = f"{prose} || {aside} || {one_of(_CREDENTIAL_NAMES)} || {one_of(_ASSIGNMENTS)}"
     plainly_named = f"{prose} || {one_of(_PLAIN_NAMES)} || {one_of(_ASSIGNMENTS)}"
     service_token = either(
         f"{one_of(['AKIA', 'ASIA'])} || {drawn(ascii_uppercase + '234567', 16)}",
