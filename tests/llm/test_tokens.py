@@ -46,7 +46,7 @@ def test_bounded_batches_keep_every_row_in_order(monkeypatch):
     assert len(batches) > 1 and [text for batch in batches for text in batch["text"].to_pylist()] == texts
 
 
-def test_counts_stay_exact_through_stored_rounds_of_edits(spark):
+def test_counts_stay_exact_when_stored_trees_are_edited_again(spark):
     random = Random(1)
 
     def fragments(most):

@@ -10,7 +10,7 @@ from wordweir.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
