@@ -1,7 +1,6 @@
 """A trigger costs about as much as its own rows, however much a job has taken in before."""
 
-from contextlib import contextmanager
-from itertools import count
+import re
 
 import pytest
 
@@ -18,54 +17,60 @@ from wordweir.streaming.totals import ALERTS, LEADERBOARDS, RunningTotals
 HISTORY = [message(n, f"w{n} the", n / 100, key=f"k{n}", sent=n / 100) for n in range(20_000)]
 
 
-@contextmanager
-def shuffled_rows(spark):
-    """Fills a list with the rows that each stage started in the block wrote to a shuffle."""
-    context, rows = spark.sparkContext._jsc.sc(), []
-    first = context.dagScheduler().nextStageId()
-    yield rows
-    context.listenerBus().waitUntilEmpty()
-    for stage in count(first):
-        if spark.sparkContext.statusTracker().getStageInfo(stage) is None:
-            break
-        rows.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+@pytest.fixture
+def shuffled_rows(spark, tmp_path_factory):
+    """Runs an action, and returns how many rows its tasks wrote to shuffles according to Spark's event log."""
+
+    def measure(action):
+        context, folder = spark.sparkContext._jsc.sc(), tmp_path_factory.mktemp("events")
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "trial", context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()), plain
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "trial").read_text())))
+
+    return measure
 
 
 @pytest.mark.parametrize(
     "make_job",
     [
-        lambda spark, at: RunningTotals(spark, f"{at}/saved", at, per_topic=True, reports=[LEADERBOARDS, ALERTS]),
-        lambda spark, at: KeyedState(spark, at, WORDS_PER_SENDER),
-        lambda spark, at: RetryFreeCounts(spark, at, gap=30),
+        lambda spark, path: RunningTotals(spark, f"{path}/saved", path, per_topic=True, reports=[LEADERBOARDS, ALERTS]),
+        lambda spark, path: KeyedState(spark, path, WORDS_PER_SENDER),
+        lambda spark, path: RetryFreeCounts(spark, path, gap=30),
     ],
     ids=["totals", "keyed state", "retries"],
 )
-def test_one_late_word_shuffles_next_to_nothing(spark, inbox, location, make_job):
+def test_one_late_word_shuffles_next_to_nothing(spark, inbox, location, shuffled_rows, make_job):
     inbox.deliver(*HISTORY)
     make_job(spark, location).run(inbox.stream())
     for offset, seconds in ((20_000, 199), (20_001, 181)):
         inbox.deliver(message(offset, "the", seconds, key="k19999", sent=seconds))
-        with shuffled_rows(spark) as rows:
-            make_job(spark, location).run(inbox.stream())
-        assert 0 < sum(rows) < 500
+        assert 0 < shuffled_rows(lambda: make_job(spark, location).run(inbox.stream())) < 500
 
 
-def test_a_backlog_of_files_that_overlap_in_time_costs_linear_work(spark, inbox, location):
+def test_a_backlog_of_files_that_overlap_in_time_costs_linear_work(spark, inbox, location, shuffled_rows):
     for file in range(20):
         inbox.deliver(*(item._replace(partition_id=file, msg_offset=n) for n, item in enumerate(HISTORY[file::100])))
     job = RetryFreeCounts(spark, location, gap=30)
-    with shuffled_rows(spark) as rows:
-        job.run(inbox.stream())
+    assert shuffled_rows(lambda: job.run(inbox.stream())) < 5 * 4000
     assert rows_of(job.result().where("word = 'the'")) == [("t", "the", 4000, 0)]
-    assert sum(rows) < 5 * 4000
 
 
-def test_a_relay_shuffles_no_messages_when_there_are_no_copies(spark, location):
+def test_a_relay_shuffles_no_messages_when_there_are_no_copies(spark, location, shuffled_rows):
     job = Relay(spark, location, "g")
     job.process(job.narrow(frame(spark, HISTORY[:10], MESSAGES)))
-    with shuffled_rows(spark) as rows:
-        job.process(job.narrow(frame(spark, HISTORY, MESSAGES)))
-    assert job.records().count() == len(HISTORY) > 10 * sum(rows)
+    shuffled = shuffled_rows(lambda: job.process(job.narrow(frame(spark, HISTORY, MESSAGES))))
+    assert job.records().count() == len(HISTORY) > 10 * shuffled
 
 
 def test_an_old_commit_rewrites_only_the_minutes_of_its_topic_that_it_can_affect(spark, location):
