@@ -133,8 +133,11 @@ def hamming_links(signatures: DataFrame, scheme: MinHash, keep: Keep) -> DataFra
     """Edges that connect exactly what all pairs of ``doc_id`` and ``signature`` within the radius would."""
     blanks = combinations(range(scheme.chunk_size), scheme.radius // scheme.chunks)
     masks = [np.uint64(sum(0xFF << 8 * place for place in blank)).astype(np.int64).item() for blank in blanks]
+    # A signature becomes over a hundred rows, so a split of their files is far too much for one task.
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = (
-        signatures.select("doc_id", F.posexplode("signature").alias("place", "chunk"))
+        signatures.repartition(tasks, "doc_id")
+        .select("doc_id", F.posexplode("signature").alias("place", "chunk"))
         .withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
         .select(F.xxhash64("place", "mask", F.col("chunk").bitwiseOR(F.col("mask"))).alias("group"), "doc_id")
     )
