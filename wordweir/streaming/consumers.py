@@ -19,7 +19,7 @@ from wordweir.streaming.outputs import PARTITION_COUNTS, RECORDS
 
 
 class Consumer(MessageJob):
-    """Writes each trigger's output and then its offsets. Neither shows until both are committed."""
+    """Commits each trigger's offsets once its output has succeeded. Neither shows without the other."""
 
     fixed_settings = ("interval", "group", "offsets.layout.name")
 

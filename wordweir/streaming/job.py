@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from concurrent.futures import Future
 from functools import cached_property
 from operator import attrgetter
 
@@ -94,12 +93,11 @@ class Delivery:
     harm. ``is_first`` says that the job has taken in nothing before.
     """
 
-    def __init__(self, messages: DataFrame, rows: DataFrame, written: Future[DataFrame], interval: int, is_first: bool):
+    def __init__(self, messages: DataFrame, rows: DataFrame, interval: int, is_first: bool):
         batch_id = batch_of("arrived_at", interval)
         self.messages = messages.withColumn("batch_id", batch_id)
         self.rows = rows.withColumn("batch_id", batch_id)
         self.is_first = is_first
-        self._receipts = written
 
     @cached_property
     def batches(self) -> range:
@@ -107,10 +105,6 @@ class Delivery:
         first, last = self.rows.agg(F.min("batch_id"), F.max("batch_id")).first()
         return range(first, last + 1)
 
-    def end_positions(self) -> DataFrame:
-        """For each partition with messages, ``next_offset``: one past the highest of them."""
-        return self._receipts.result().groupBy(*PARTITION).agg(F.max(chunk_end()).alias("next_offset"))
-
 
 class MessageJob(StreamJob):
     """A job that takes in every message exactly once.
@@ -120,7 +114,7 @@ class MessageJob(StreamJob):
 
     The functions in ``before_commit`` and ``after_commit`` are called with each trigger's transaction, for
     example to check or to announce its results. One that raises stops the job. A job that reads for a consumer
-    group has ``offsets``, which it writes after its results and commits with them.
+    group has ``offsets``, which move on in the same commit, and so never ahead of its results.
     """
 
     # The columns that ``apply`` needs besides identity and arrival, and whether it makes several passes.
@@ -158,15 +152,17 @@ class MessageJob(StreamJob):
     def _take_in(self, messages: DataFrame, rows: DataFrame, transaction: Transaction) -> None:
         if rows.isEmpty():
             return
-        is_first = not transaction.has(receipts.RECEIPTS)
-        with alongside(self.spark, lambda: receipts.acknowledge(rows, transaction)) as written_receipts:
-            delivery = Delivery(messages, rows, written_receipts, self.interval, is_first)
+        delivery = Delivery(messages, rows, self.interval, is_first=not transaction.has(receipts.RECEIPTS))
+        with alongside(self.spark, lambda: self._record_progress(rows, transaction)):
             self.apply(delivery, transaction)
-        if self.offsets:
-            self.offsets.advance(delivery.end_positions(), transaction)
         for hook in self.before_commit:
             hook(transaction)
         transaction.commit()
         self.announce(delivery, transaction)
         for hook in self.after_commit:
             hook(transaction)
+
+    def _record_progress(self, rows: DataFrame, transaction: Transaction) -> None:
+        written = receipts.acknowledge(rows, transaction)
+        if self.offsets:
+            self.offsets.advance(written.groupBy(*PARTITION).agg(F.max(chunk_end()).alias("next_offset")), transaction)
