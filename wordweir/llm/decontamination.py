@@ -65,12 +65,12 @@ class _Counters:
     def increments(self) -> list[str]:
         return [f"(shiftrightunsigned(shingle, {k}) & {self._ones}L) * weight" for k in range(self.width)]
 
-    def fingerprint(self, sums: list[str], total: str) -> str:
-        """Each lane is raised so that one of its high bits is set exactly if it holds over half of ``total``."""
+    def fingerprint(self, sums: str, total: str) -> str:
+        """Each lane of the array ``sums`` is raised so that a high bit says if it holds over half of ``total``."""
         high = self.width - 2
+        bits = f"transform({sums}, (packed, k) -> shiftleft(shiftright(packed + lift, {high}) & {self._ones}L, k))"
         lift = f"({(1 << high) - 1} - shiftright({total}, 1)) * {self._ones}L"
-        lanes = (f"shiftright({packed} + {lift}, {high}) & {self._ones}L" for packed in sums)
-        return " | ".join(f"shiftleft({bits}, {k})" for k, bits in enumerate(lanes))
+        return let("lift", lift, f"aggregate({bits}, 0L, (so_far, own) -> so_far | own)")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, scheme: SimHash = SimHash()) -> DataFrame:
@@ -167,12 +167,10 @@ def _item_bags(items: DataFrame, scheme: SimHash) -> DataFrame:
 
 
 def _item_fingerprints(bags: DataFrame, counters: _Counters) -> DataFrame:
-    sums = [f"sum(count * {increment})" for increment in counters.increments()]
-    return bags.groupBy("item").agg(
-        F.expr("int(sum(count)) AS size"),
-        F.expr("sum(count * weight) AS item_weight"),
-        F.expr(counters.fingerprint(sums, "sum(count * weight)")).alias("item_print"),
-    )
+    sums = ", ".join(f"sum(count * {increment})" for increment in counters.increments())
+    columns = "int(sum(count)) AS size", "sum(count * weight) AS item_weight", f"array({sums}) AS sums"
+    items = bags.groupBy("item").agg(*map(F.expr, columns))
+    return items.withColumn("item_print", F.expr(counters.fingerprint("sums", "item_weight"))).drop("sums")
 
 
 def _bloom_test(weights: DataFrame) -> str:
@@ -212,16 +210,18 @@ def _window_fingerprints(
     from_zero = F.array_prepend(F.sort_array(F.collect_list("sums")), F.array_repeat(F.lit(0), len(parts) + 1))
     tables = running.toDF("segment", "sums").groupBy("segment").agg(from_zero.alias("sums"))
 
-    known, weight, *lanes = (f"(sums[start + length][{k}] - sums[start][{k}])" for k in range(1, len(parts) + 1))
     windows = (
         tables.selectExpr("*", f"explode(sequence(0, least({stride}, size(sums) - 1) - 1)) AS start")
         .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS size")
         .selectExpr("*", "least(size, size(sums) - 1 - start) AS length")
-        .where(f"{known} / length >= {scheme.threshold}D")
+        .selectExpr("segment", "start", "size", "length", "sums[start] AS before", "sums[start + length] AS after")
+        .where(f"(after[1] - before[1]) / length >= {scheme.threshold}D")
     )
-    fingerprint = counters.fingerprint(lanes, weight)
-    columns = ["segment", "start", "size", "length", f"{weight} AS window_weight", f"{fingerprint} AS fingerprint"]
-    return windows.selectExpr(*columns)
+    # As a generator of its own, the fingerprint stays out of the loop above, which is then short enough to compile.
+    fingerprint = counters.fingerprint(f"slice(inside, 4, {counters.width})", "inside[2]")
+    inside = "zip_with(after, before, (high, low) -> high - low)"
+    measured = f"transform(array({inside}), inside -> struct(inside[2] AS window_weight, {fingerprint} AS fingerprint))"
+    return windows.selectExpr("segment", "start", "size", "length", f"inline({measured})")
 
 
 def _verified(candidates: DataFrame, segments: DataFrame, bags: DataFrame, scheme: SimHash) -> DataFrame:
