@@ -65,7 +65,8 @@ def test_a_document_is_judged_by_its_own_language_and_source(spark):
     def text():
         return prose(random, random.randint(30, 400))
 
-    rows = [(text(), "en", "news") for _ in range(160)] + [(text().upper(), "en", "wire") for _ in range(55)]
+    rows = [(prose(random, 300_000), "en", "news")] + [(text(), "en", "news") for _ in range(159)]
+    rows += [(text().upper(), "en", "wire") for _ in range(55)]
     rows += [(text(), "en", "rare"), (text(), "xx", "news"), (text(), None, None)]
     junk = [
         (text().upper(), "en", "news"),

@@ -52,10 +52,11 @@ def transformed_statistics(prior_words: float) -> dict[str, str]:
     """Expressions over ``STATISTICS`` that are roughly normal for prose: logarithms, and arcsines of shares.
 
     The ratios of a short text are noisy, so it is taken together with ``prior_words`` unremarkable words.
+    Size levels off at a few thousand words, because being as long as a book is no fault.
     """
     words, chars = f"(n_words + {prior_words}D)", f"(word_chars + {5 * prior_words}D)"
     return {
-        "size": "ln(1 + n_words)",
+        "size": "ln((1 + n_words) / (1 + n_words / 5000))",
         "word_length": f"ln({chars} / {words})",
         "symbols": f"asin(sqrt(n_symbols / {chars}))",
         "capitals": f"asin(sqrt(n_capitals / {chars}))",
