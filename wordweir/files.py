@@ -29,12 +29,10 @@ class Files:
     def data_files(self, folder: str) -> list[str]:
         """The relative paths of the files under a folder, without the hidden ones that Spark's readers skip."""
         found = []
-        for entry in self._system.listStatus(self._path(folder)):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                found += [f"{name}/{inner}" for inner in self.data_files(f"{folder}/{name}") if name[0] not in "._"]
-            elif name[0] not in "._":
-                found.append(name)
+        for entry in self._system.listStatus(self._path(folder)) if self.exists(folder) else ():
+            if (name := entry.getPath().getName())[0] in "._":
+                continue
+            found += [name] if entry.isFile() else [f"{name}/{inner}" for inner in self.data_files(f"{folder}/{name}")]
         return found
 
     def glob(self, pattern: str) -> list[str]:

@@ -91,8 +91,8 @@ class Snapshot:
         if not table.shared:
             return self._read(table, self._parts.get(table.name, []), choose)
         folder = self._tables.shared_folder(table.name)
-        waiting = self._scan(table, list(self._unreleased(table.name)), self._base(table.name))
-        rows = self._scan(table, [folder] * self._tables.files.exists(folder), folder).union(waiting)
+        released = self._scan(table, [folder] if self._tables.files.exists(folder) else [], folder)
+        rows = released.union(self._scan(table, list(self._unreleased(table.name)), self._base(table.name)))
         return choose(rows) if choose else rows
 
     def read_since(self, table: Table, earlier: Snapshot) -> DataFrame:
