@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from threading import RLock
 from typing import TypeVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """A function like ``materialize`` whose tables are removed when the block ends."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = _written(rows, f"{folder}/{uuid4().hex}")
+        _return_free_memory(spark)
+        return table
+
     shared = _shared_folder(spark)
     with Files(spark, shared).temporary_folder(f"{shared}/{purpose}") as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+        yield keep
+
+
+def _return_free_memory(spark: SparkSession) -> None:
+    """Have the session's JVM give freed native memory back to the system, if it is one that can.
+
+    A job of many plans keeps the JIT compiler busy, whose spent buffers would else count against a memory limit.
+    """
+    java, javax = spark._jvm.java, spark._jvm.javax
+    with suppress(Py4JError):
+        command = [javax.management.ObjectName("com.sun.management:type=DiagnosticCommand"), "systemTrimNativeHeap"]
+        # The class behind the JVM's management beans is not public, so the call goes through their interface.
+        methods = java.lang.Class.forName("javax.management.MBeanServerConnection").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        beans = java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        invoke.invoke(beans, java.util.ArrayList([*command, None, None]).toArray())
 
 
 def _shared_folder(spark: SparkSession) -> str:
