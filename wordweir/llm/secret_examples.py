@@ -94,7 +94,8 @@ def example_findings(spark: SparkSession, dictionary: Sequence[str], rows: int =
         f"WHEN {kind} THEN struct({value} AS value, {before} AS before, {is_secret} AS is_secret)"
         for kind, (is_secret, before, value) in enumerate(kinds)
     )
-    seeds = spark.range(rows).withColumn("dictionary", F.split(F.lit(" ".join(dictionary)), " "))
+    # Coming from a generator, the dictionary is in the plan once. A constant would be copied to every use.
+    seeds = spark.range(rows).withColumn("dictionary", F.explode(F.array(F.split(F.lit(" ".join(dictionary)), " "))))
     findings = seeds.selectExpr(
         f"inline(array(CASE id % {len(kinds)} {cases} END))", f"' ' || {prose} AS after", f"{one_of(_PATHS)} AS path"
     )
