@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from wordweir.llm.tables import document_id, valid_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 8 << 20
 _PIECES_PER_CALL = 256
 # The UTF-8 lead bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -46,13 +46,15 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into equal slices of at most about 16 MiB of ``text``. A text is never divided."""
+    """Cut batches into equal slices of at most about 8 MiB of ``text``. A text is never divided."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
         if len(ends):
             marks = np.linspace(0, ends[-1], ends[-1] // _BATCH_BYTES + 2)
             rows = np.unique(np.searchsorted(ends, marks, side="right"))
             yield from (batch.slice(first, last - first) for first, last in zip(rows, rows[1:]))
+    # The worker outlives its task, and should not sit on buffers while other stages need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 class Encoder:
