@@ -1,12 +1,14 @@
 """Running totals batch by batch, and their reports. Every delivery goes to a newly started job."""
 
 from collections import Counter
+from queue import Queue
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import batch_at, message, rows_of, word_counts
+from wordweir.session import alongside
 from wordweir.streaming.keyed_state import PythonState
 from wordweir.streaming.outputs import BATCH_LOAD
 from wordweir.streaming.totals import ALERTS, LEADERBOARDS, SNAPSHOTS, RunningTotals
@@ -91,3 +93,15 @@ def test_python_state_continues_after_a_restart_and_keeps_untouched_keys(spark,
         job = PythonState(spark, f"{location}/saved", location, BATCH_LOAD, rule=trail, **schemas)
         job.run(inbox.stream())
     assert rows_of(job.result()) == [("idle", ">1"), ("t", ">2>3")]
+
+
+def test_live_totals_follow_their_trigger_without_waiting_for_the_next(spark, inbox, location):
+    day, shown = 86_400, Queue()
+    inbox.deliver(message(0, "a b a"))
+    job = RunningTotals(spark, f"{location}/saved", location, interval=day, show=shown.put)
+    with alongside(spark, lambda: job.run(inbox.stream(), live=True)):
+        try:
+            assert shown.get(timeout=120) == f"totals after batch {batch_at(0, day)}: 'a'=2 'b'=1"
+        finally:
+            for query in spark.streams.active:
+                query.stop()

@@ -28,7 +28,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A trigger then saves only the keys that it changed, and snapshots are taken in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# How often the second stream looks for new sums. On the intake's own clock it would always just miss them.
+HANDOVER_SECONDS = 2
 
 
 class StatefulJob(ABC):
@@ -88,7 +92,7 @@ class StatefulJob(ABC):
         self.intake.tables.files.make_folder(folder)
         contributions = self.spark.readStream.schema(self._feed.schema).parquet(folder)
         writer = self.track(contributions).writeStream.outputMode("update").foreachBatch(self._publish_once)
-        writer = with_schedule(writer.option("checkpointLocation", self._state_checkpoint), self.intake.interval, live)
+        writer = with_schedule(writer.option("checkpointLocation", self._state_checkpoint), HANDOVER_SECONDS, live)
         a_store_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, STATE_SETTINGS | a_store_per_core):
             return writer.start()
