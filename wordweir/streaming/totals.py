@@ -17,7 +17,7 @@ from wordweir.functions.text import split_words
 from wordweir.operators.counts import TOP_PLACES
 from wordweir.operators.keyed import among, newest_version, reduce_by_key, reducer, top_by_key
 from wordweir.operators.running import full_snapshots, leaderboards, threshold_crossings, total_changes
-from wordweir.session import cached
+from wordweir.session import alongside, cached
 from wordweir.sinks.preview import Show, show_boards
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import LONG_INTERVAL
@@ -48,10 +48,11 @@ CHANGES = Table(
 class Revision:
     """What one trigger did to the totals.
 
-    ``changes`` has its words' rows of ``CHANGES`` from its oldest batch on, and ``replaced`` their rows before.
+    ``changes`` has its words' rows of ``CHANGES`` ``since`` its oldest batch, and ``replaced`` their rows before.
     """
 
-    def __init__(self, emitted: DataFrame, totals: Table, transaction: Transaction):
+    def __init__(self, emitted: DataFrame, since: int, totals: Table, transaction: Transaction):
+        self.since = since
         self._emitted = emitted
         self._totals = totals
         self._transaction = transaction
@@ -60,11 +61,6 @@ class Revision:
         reopened = self.replaced.select(*_BATCH_WORD, F.col("added").alias("cnt"))
         self.changes = transaction.append(CHANGES, total_changes(emitted.unionByName(reopened))).dropna(subset="word")
 
-    @cached_property
-    def since(self) -> int:
-        """The trigger's oldest batch."""
-        return self._emitted.agg(F.min("batch_id")).first()[0]
-
     @property
     def is_revised(self) -> Column:
         return F.col("batch_id") >= self.since
@@ -205,8 +201,11 @@ class RunningTotals(StatefulJob):
     def publish(self, emitted: DataFrame, transaction: Transaction) -> None:
         version = F.lit(transaction.version)
         with cached(emitted):
-            transaction.append(self._table, emitted.where(F.col("batch_id").isNull()).withColumn("version", version))
-            revision, written = Revision(emitted, self._table, transaction), {}
+            # Filling the cache also commits the state, so one action does that before any two run at once.
+            since = emitted.agg(F.min("batch_id")).first()[0]
+            totals = emitted.where(F.col("batch_id").isNull()).withColumn("version", version)
+            with alongside(self.spark, lambda: transaction.append(self._table, totals)):
+                revision, written = Revision(emitted, since, self._table, transaction), {}
             for report in self.reports:
                 written[report] = transaction.append(report.table, report.rows(revision).withColumn("version", version))
         transaction.commit()
