@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wordweir.llm.tables import content_key, document_id
+from wordweir.llm.tables import content_key, document_id, leading_values
 from wordweir.llm.text import let, terms
 from wordweir.session import scratch, work_folder
 
@@ -90,7 +90,7 @@ def frequent_words(docs: DataFrame, size: int = 5000) -> list[str]:
     """A dictionary of the corpus's own languages: its ``size`` most frequent words of 3 to 24 letters."""
     counts = docs.select(F.explode(F.expr(terms("text"))).alias("word")).where(F.length("word").between(3, 24))
     words = counts.where(~F.col("word").rlike(r"\p{N}")).groupBy("word").count()
-    return [row.word for row in words.orderBy(F.desc("count"), "word").limit(size).collect()]
+    return leading_values(words, "word", F.col("count"), size)
 
 
 def train_scanner(

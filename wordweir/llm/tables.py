@@ -48,6 +48,15 @@ def without_rows(docs: DataFrame, unwanted: DataFrame, key: Column) -> DataFrame
     return rows.join(listed, "identity", "left_anti").select("row.*")
 
 
+def leading_values(rows: DataFrame, name: str, weight: Column, limit: int) -> list:
+    """The ``limit`` values of a column with the highest ``weight``, in that order. Ties go to the lower value.
+
+    A task picks them. Fetching a sorted limit directly would bring ``limit`` rows from every partition.
+    """
+    ranked = rows.select((-weight).alias("rank"), F.col(name).alias("value")).orderBy("rank", "value").limit(limit)
+    return ranked.agg(F.sort_array(F.collect_list(F.struct("rank", "value")))["value"]).first()[0]
+
+
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` for each ``doc_id``. Nulls and values besides 0 and 1 are ignored; of both, 1 wins."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("int").isin(0, 1))
