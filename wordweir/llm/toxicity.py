@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordweir.llm.tables import binary_labels, document_id
+from wordweir.llm.tables import binary_labels, document_id, leading_values
 from wordweir.llm.text import terms
 from wordweir.operators.keyed import top_by_key
 from wordweir.session import Keep, scratch
@@ -105,8 +105,8 @@ def _telling_hashes(sample: DataFrame, limit: int, keep: Keep) -> np.ndarray:
     counts = keep(counts.agg(F.count("*").alias("n"), F.sum("label").alias("ones")).where("n > 1"))
     n, ones = F.col("n"), F.col("ones")
     evidence = sum(F.zeroifnull(k * F.log(k / (n * usual))) for k, usual in ((ones, share), (n - ones, 1 - share)))
-    halves = (counts.orderBy(F.desc(order), "term").limit(limit // 2).collect() for order in (evidence, n))
-    return np.unique(np.array([row.term for half in halves for row in half], np.int32))
+    telling, frequent = (leading_values(counts, "term", weight, limit // 2) for weight in (evidence, n))
+    return np.unique(np.array(telling + frequent, np.int32))
 
 
 def _presence(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
