@@ -4,23 +4,40 @@ The model is a mixture of unigrams (Nigam et al., 2000): each message has one th
 word frequencies. That suits lines of a few words better than models that mix themes within a text. It is a
 table with a row per ``word`` and its ``tallies`` by theme, so it grows with the vocabulary and is never fetched.
 A null word stands for the message itself, which every message has once.
+
+Messages and their shares stay in cached blocks. A pass shuffles only tallies, and frees what the last one held.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import split_words
-from wordweir.operators.keyed import join_skewed, top_by_key
+from wordweir.operators.blocks import Chunk, WordBlocks, word_blocks
+from wordweir.operators.keyed import top_by_key
 from wordweir.schemas import MESSAGE_ID
-from wordweir.session import materialize, scratch
+from wordweir.session import materialize, scratch, scratch_folder
 
 SMOOTHING = 0.1
-# The most tallies that are broadcast. A larger model is joined like any other table.
-BROADCAST_TALLIES = 4_000_000
+# The shares are written down this often, which bounds their lineage and the passes that a lost executor costs.
+PASSES_PER_CHECKPOINT = 25
+
+
+class _Beliefs(NamedTuple):
+    """The ``counts`` of each message's distinct words, its ``shares`` by theme, and the messages' log-likelihood."""
+
+    counts: np.ndarray
+    lengths: np.ndarray
+    shares: np.ndarray
+    likelihood: float = 0.0
 
 
 def fit_themes(messages: DataFrame, themes: int, tolerance: float = 1e-3) -> DataFrame:
@@ -32,34 +49,28 @@ def fit_themes(messages: DataFrame, themes: int, tolerance: float = 1e-3) -> Dat
     """
     if themes < 1 or tolerance <= 0:
         raise ValueError("there must be at least one theme, and a positive tolerance")
-    start = F.pmod(F.hash(*MESSAGE_ID), themes)
-    shares = F.array(*((start == theme).cast("double") for theme in range(themes))).alias("shares")
-    with scratch(messages.sparkSession, "themes") as keep:
-        # Numbers are cheaper to shuffle than words. Writing them down makes them survive a recomputed task.
-        numbered = keep(_with_words(messages).select(F.monotonically_increasing_id().alias("id"), "words", shares))
-        bags = keep(numbered.select("id", "shares", _bag()))
-        beliefs, likelihood, gain = bags, -math.inf, -math.inf
-        while not beliefs.isEmpty():
-            model = keep(_tallies(beliefs.select("shares", F.inline("bag")), "key", themes))
-            beliefs = keep(bags.drop("shares").join(_judged(beliefs, model, themes), "id"))
-            reached = beliefs.agg(F.sum("likelihood") / F.sum("length")).first()[0]
-            if reached - likelihood < min(tolerance, gain) or reached <= likelihood:
-                break
-            likelihood, gain = reached, reached - likelihood if likelihood > -math.inf else gain
-        words = numbered.drop("shares").join(beliefs, "id").select("shares", _each_word(), F.lit(1).alias("n"))
-        return materialize(_tallies(words, "word", themes), "theme-model")
+    spark, start = messages.sparkSession, F.pmod(F.hash(*MESSAGE_ID), themes)
+    with scratch(spark, "themes") as keep, scratch_folder(spark, "theme-shares") as folder:
+        started = keep(_with_words(messages).select("msg_value", start.alias("value")))
+        with word_blocks(_with_words(started).select(_words_and_null(), "value")) as blocks:
+            return _fit(blocks, themes, tolerance, folder)
 
 
 def assign_themes(messages: DataFrame, model: DataFrame) -> DataFrame:
     """The messages that have nonempty ``words``, each with its most likely ``theme``."""
-    numbered = materialize(_with_words(messages).withColumn("id", F.monotonically_increasing_id()), "theme-messages")
+    worded = _with_words(messages).drop("words")
+    numbered = materialize(worded.withColumn("id", F.monotonically_increasing_id()), "theme-messages")
     if model.isEmpty():
-        return numbered.drop("id").withColumn("theme", F.lit(0))
+        return _with_words(numbered.drop("id")).withColumn("theme", F.lit(0))
     themes = len(model.first().tallies)
-    unseen = numbered.select("id", F.array_repeat(F.lit(0.0), themes).alias("shares"), _bag())
-    judged = _judged(unseen, model.select(F.xxhash64("word").alias("key"), "tallies"), themes)
-    best = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    return numbered.join(judged.select("id", best.alias("theme")), "id").drop("id")
+    sums = (F.sum(F.when(F.col("word").isNotNull(), F.col("tallies")[theme]).otherwise(0)) for theme in range(themes))
+    vocabulary, totals = model.agg(F.count("*"), F.array(*sums)).first()
+    choose = partial(_likeliest, totals=np.array(totals) + vocabulary * SMOOTHING)
+    with word_blocks(_with_words(numbered).select(_words_and_null(), F.col("id").alias("value"))) as blocks:
+        chosen = blocks.look_up(blocks.chunks, blocks.from_table(model, "tallies", themes), choose)
+        lists = chosen.map(lambda row: row[1].values).toDF("id ARRAY<BIGINT>, theme ARRAY<INT>")
+        best = materialize(lists.select(F.inline(F.arrays_zip("id", "theme"))), "message-themes")
+    return _with_words(numbered.join(best, "id")).select(*worded.drop("id").columns, "words", "theme")
 
 
 def describe_themes(assigned: DataFrame, places: int = 10) -> DataFrame:
@@ -89,43 +100,82 @@ def _with_words(messages: DataFrame) -> DataFrame:
     return messages.where(F.rtrim("msg_value") != "").withColumn("words", F.array_remove(split_words("msg_value"), ""))
 
 
+def _words_and_null() -> Column:
+    return F.array_append("words", F.lit(None).cast("string")).alias("words")
+
+
 def _each_word() -> Column:
-    return F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
+    return F.explode(_words_and_null()).alias("word")
+
+
+def _fit(blocks: WordBlocks, themes: int, tolerance: float, folder: str) -> DataFrame:
+    beliefs = blocks.chunks.mapValues(lambda chunk: _bags(chunk, np.eye(themes)[:, chunk.values]))
+    likelihood, gain = -math.inf, -math.inf
+    held: list[RDD] = []
+    try:
+        _, totals = _summary(beliefs, themes)
+        for passes in count(1) if blocks.vocabulary_size else ():
+            judge = partial(_judged, totals=totals + blocks.vocabulary_size * SMOOTHING)
+            beliefs = blocks.look_up(beliefs, blocks.sum_by_word(beliefs, _tallies), judge)
+            if passes % PASSES_PER_CHECKPOINT == 0:
+                beliefs = _checkpointed(beliefs, f"{folder}/{passes}")
+            held.append(beliefs.persist(StorageLevel.MEMORY_AND_DISK))
+            overall, totals = _summary(beliefs, themes)
+            # This reaches back as far as the cache of the pass before, so that one must go second.
+            beliefs.cleanShuffleDependencies(blocking=True)
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            reached = overall / totals.sum()
+            if reached - likelihood < min(tolerance, gain) or reached <= likelihood:
+                break
+            likelihood, gain = reached, reached - likelihood if likelihood > -math.inf else gain
+        return materialize(blocks.to_table(blocks.sum_by_word(beliefs, _tallies), "tallies"), "theme-model")
+    finally:
+        for cache in held:
+            cache.unpersist()
 
 
-def _bag() -> Column:
-    """For each distinct word of a message, the null word included, a 64-bit ``key`` and its count ``n``."""
-    keys = "sort_array(transform(array_append(words, string(NULL)), word -> xxhash64(word)))"
-    ends = "filter(sequence(1, size(keys)), end -> NOT keys[end - 1] <=> get(keys, end))"
-    runs = "transform(ends, (end, run) -> struct(keys[end - 1] AS key, end - nvl(get(ends, run - 1), 0) AS n))"
-    return F.expr(f"transform(array({keys}), keys -> transform(array({ends}), ends -> {runs})[0])[0] AS bag")
+def _checkpointed(beliefs: RDD, folder: str) -> RDD:
+    beliefs.saveAsPickleFile(folder, batchSize=1)
+    beliefs.cleanShuffleDependencies(blocking=True)
+    return beliefs.context.pickleFile(folder).partitionBy(beliefs.getNumPartitions())
 
 
-def _tallies(occurrences: DataFrame, key: str, themes: int) -> DataFrame:
-    return occurrences.groupBy(key).agg(F.expr(_by_theme("sum(n * shares[{k}])", themes)).alias("tallies"))
+def _summary(beliefs: RDD, themes: int) -> tuple[float, np.ndarray]:
+    """The log-likelihood of all messages, and how many of their words each theme has."""
+    of_chunks = beliefs.map(lambda row: row[1].values).map(lambda own: np.r_[own.likelihood, own.shares @ own.lengths])
+    sums = of_chunks.fold(np.zeros(1 + themes), np.add)
+    return sums[0], sums[1:]
 
 
-def _judged(beliefs: DataFrame, model: DataFrame, themes: int) -> DataFrame:
-    """Each message's new ``shares``, ``likelihood`` and ``length``, with its old shares taken out of the model."""
-    is_word = "key != xxhash64(string(NULL))"
-    sums = _by_theme(f"sum(if({is_word}, tallies[{{k}}], 0))", themes)
-    vocabulary, totals = model.agg(F.count("*"), F.expr(sums)).first()
-    occurrences = beliefs.select("id", "shares", F.inline("bag"))
-    tallied = join_skewed(
-        occurrences, F.broadcast(model) if vocabulary * themes <= BROADCAST_TALLIES else model, ["key"], "left"
-    )
-    length = f"sum(if({is_word}, n, 0))"
-    scores = (
-        f"sum(n * ln(nvl(tallies[{k}], 0) - n * shares[{k}] + {SMOOTHING}D))"
-        f" - {length} * ln({total + vocabulary * SMOOTHING!r}D - {length} * min(shares[{k}]))"
-        for k, total in enumerate(totals)
-    )
-    scored = tallied.groupBy("id").agg(F.expr(f"{length} AS length"), F.expr(f"array({', '.join(scores)}) AS scores"))
-    odds = " + ".join(f"exp(scores[{k}] - array_max(scores))" for k in range(themes))
-    return scored.selectExpr("*", f"array_max(scores) + ln({odds}) AS likelihood").selectExpr(
-        "id", "length", "likelihood", _by_theme("exp(scores[{k}] - likelihood)", themes) + " AS shares"
-    )
+def _bags(chunk: Chunk, shares: np.ndarray) -> Chunk:
+    """The chunk with each message's distinct words, the null word included, and with beliefs as its values."""
+    owners = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
+    pairs, counts = np.unique(owners * len(chunk.vocabulary) + chunk.words, return_counts=True)
+    owners, words = np.divmod(pairs, len(chunk.vocabulary))
+    beliefs = _Beliefs(counts.astype(np.min_scalar_type(counts.max())), chunk.sizes - 1, shares)
+    return Chunk(chunk.vocabulary, words.astype(chunk.words.dtype), np.bincount(owners).astype(np.int32), beliefs)
+
+
+def _tallies(bags: Chunk) -> np.ndarray:
+    counts, _, shares, _ = bags.values
+    return np.column_stack([bags.sum_by_word(counts * np.repeat(share, bags.sizes)) for share in shares])
+
+
+def _judged(bags: Chunk, tallies: np.ndarray, totals: np.ndarray) -> _Beliefs:
+    """New beliefs, with each message's old shares taken out of the tallies and of the themes' smoothed ``totals``."""
+    counts, lengths, shares, _ = bags.values
+    words, starts, scores = bags.words.astype(np.intp), np.cumsum(bags.sizes) - bags.sizes, np.empty(shares.shape)
+    for theme, (share, tally, total) in enumerate(zip(shares, tallies.T.copy(), totals)):
+        of_others = tally[words] - counts * np.repeat(share, bags.sizes)
+        fit = np.add.reduceat(counts * np.log(of_others + SMOOTHING), starts)
+        scores[theme] = fit - lengths * np.log(total - lengths * share)
+    highest = scores.max(axis=0)
+    likelihoods = highest + np.log(np.exp(scores - highest).sum(axis=0))
+    return _Beliefs(counts, lengths, np.exp(scores - likelihoods), likelihoods.sum())
 
 
-def _by_theme(entry: str, themes: int) -> str:
-    return f"array({', '.join(entry.format(k=k) for k in range(themes))})"
+def _likeliest(chunk: Chunk, tallies: np.ndarray, totals: np.ndarray) -> tuple[list[int], list[int]]:
+    """The ids of a chunk's messages, and their themes if they are judged as new to the model."""
+    unseen = _bags(chunk, np.zeros((len(totals), len(chunk.sizes))))
+    return chunk.values.tolist(), _judged(unseen, tallies, totals).shares.argmax(axis=0).tolist()

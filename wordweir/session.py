@@ -72,9 +72,16 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Keep]:
         _return_free_memory(spark)
         return table
 
+    with scratch_folder(spark, purpose) as folder:
+        yield keep
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
     shared = _shared_folder(spark)
     with Files(spark, shared).temporary_folder(f"{shared}/{purpose}") as folder:
-        yield keep
+        yield folder
 
 
 def _return_free_memory(spark: SparkSession) -> None:
