@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, message, rows_of
-from wordweir.operators import themes
+from wordweir.operators import graphs, themes
 from wordweir.schemas import MESSAGE_ID, MESSAGES
 from wordweir.session import default_settings
 
@@ -89,3 +89,29 @@ def test_themes_fitted_over_several_blocks_and_checkpoints_are_those_of_plain_py
 def test_messages_without_words_have_no_themes(spark):
     messages = messages_of(spark, [None, "", "  "])
     assert rows_of(themes.describe_themes(themes.assign_themes(messages, themes.fit_themes(messages, 2)))) == []
+
+
+def test_an_iteration_of_word_ranking_shuffles_no_edges(spark, task_metrics):
+    weights = graphs.neighbour_weights(messages_of(spark, lines_about(["w"] * 1000, words=300, length=100)))
+
+    def shuffled_bytes(iterations):
+        tasks = task_metrics(lambda: graphs.rank_words(weights, iterations))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_bytes(3) - shuffled_bytes(1) < weights.count()
+
+
+def test_words_ranked_over_several_blocks_get_the_scores_of_plain_python(spark, monkeypatch):
+    monkeypatch.setattr("wordweir.operators.blocks.BLOCK_VOCABULARY", 40)
+    weights = graphs.neighbour_weights(messages_of(spark, lines_about(["w"] * 20, words=60, length=5)))
+    edges, strengths = rows_of(weights), Counter()
+    for word, _, weight in edges:
+        strengths[word] += weight
+    scores = dict.fromkeys(strengths, 1.0)
+    for _ in range(3):
+        before, scores = scores, dict.fromkeys(strengths, 0.15)
+        for word, neighbour, weight in edges:
+            scores[neighbour] += 0.85 * before[word] * weight / strengths[word]
+    expected = [(word, strengths[word], pytest.approx(scores[word])) for word in sorted(scores)]
+    assert rows_of(graphs.rank_words(weights, 3)) == expected

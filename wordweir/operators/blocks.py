@@ -110,14 +110,14 @@ class WordBlocks:
 
 
 @contextmanager
-def word_blocks(rows: DataFrame) -> Iterator[WordBlocks]:
+def word_blocks(rows: DataFrame, chunk_rows: int = 10_000) -> Iterator[WordBlocks]:
     """Pack rows of nonempty ``words`` and a numeric ``value``, and keep them cached within the block.
 
     They must be read from a stored table, so that a recomputed task numbers its words as it did before.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     listed = rows.select(F.col("words").cast("array<binary>"), "value").coalesce(cores)
-    pickled = listed.mapInArrow(partial(_pack, tasks=cores, limit=BLOCK_VOCABULARY), _PACKED)
+    pickled = listed.mapInArrow(partial(_pack, tasks=cores, limit=BLOCK_VOCABULARY, chunk_rows=chunk_rows), _PACKED)
     with ExitStack() as held:
 
         def hold(cache: RDD) -> RDD:
@@ -130,11 +130,12 @@ def word_blocks(rows: DataFrame) -> Iterator[WordBlocks]:
         yield blocks
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tasks: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """A chunk for each batch. Its vocabulary indexes the list of words that follows the last chunk of its block."""
+def _pack(batches: Iterator[pa.RecordBatch], tasks: int, limit: int, chunk_rows: int) -> Iterator[pa.RecordBatch]:
+    """Each block's chunks, followed by the list of words that their vocabularies index."""
+    slices = (batch.slice(start, chunk_rows) for batch in batches for start in range(0, len(batch), chunk_rows))
     for block in count(TaskContext.get().partitionId(), tasks):
         places: dict[bytes | None, int] = {}
-        for batch in batches:
+        for batch in slices:
             encoded = batch["words"].flatten().dictionary_encode(null_encoding="encode")
             words = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
             vocabulary = _numbered(encoded.dictionary.to_numpy(zero_copy_only=False), places)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.text import split_words
+from wordweir.operators.blocks import Chunk, word_blocks
 from wordweir.operators.keyed import join_skewed
 from wordweir.session import Keep, materialize, scratch
 
@@ -83,28 +85,31 @@ def neighbour_weights(messages: DataFrame) -> DataFrame:
 def rank_words(weights: DataFrame, iterations: int) -> DataFrame:
     """Weighted PageRank over neighbouring words, as in TextRank (Mihalcea and Tarau, 2004).
 
-    Neighbours are packed into lists, so that an iteration joins one row per word rather than one per edge.
-    A very common word gets several lists, which keeps every row small.
+    ``weights`` has every edge in both directions. The edges are packed once into cached rows of numbers, so
+    that an iteration shuffles only scores. A very common word's neighbours span many rows, which keeps each small.
     """
+    strength_type = weights.agg(F.sum("weight")).schema[0].dataType
     with scratch(weights.sparkSession, "word-graph") as keep:
-        words, lists = _neighbour_lists(keep(weights), keep)
-        scores = words.select("id", F.lit(1.0).alias("score"))
-        for _ in range(iterations):
-            received = lists.join(scores, "id").select("score", F.inline("shares"))
-            new_score = (1 - DAMPING) + DAMPING * F.sum(F.col("score") * F.col("share"))
-            scores = keep(received.groupBy(F.col("target").alias("id")).agg(new_score.alias("score")))
-        return materialize(words.join(scores, "id").select("word", "strength", "score"), "word-scores")
-
-
-def _neighbour_lists(weights: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The words with an ``id`` each, and for each id the ``shares`` of its score that go to its neighbours."""
-    words = weights.groupBy("word").agg(
-        F.sum("weight").alias("strength"), F.ceil(F.count("*") / NEIGHBOURS_PER_ROW).alias("slices")
-    )
-    # Numbers are cheaper to shuffle than words. Writing them down makes them survive a recomputed task.
-    words = keep(words.withColumn("id", F.monotonically_increasing_id()))
-    targets = words.select(F.col("word").alias("neighbour"), F.col("id").alias("target"))
-    share = F.struct("target", (F.col("weight") / F.col("strength")).alias("share"))
-    edges = join_skewed(join_skewed(weights, words, ["word"]), targets, ["neighbour"])
-    lists = edges.groupBy("id", F.pmod(F.hash("target"), "slices")).agg(F.collect_list(share).alias("shares"))
-    return words, keep(lists.select("id", "shares"))
+        ends = F.array("word", "neighbour").alias("words")
+        edges = keep(weights).select(ends, F.col("weight").cast("double").alias("value"))
+        with word_blocks(edges, NEIGHBOURS_PER_ROW) as blocks:
+            strengths = blocks.sum_by_word(blocks.chunks, _received)
+            shards = strengths.getNumPartitions()
+            ranked = strengths.mapValues(lambda strength: (strength, np.ones(len(strength))))
+            for _ in range(iterations):
+                sent = blocks.look_up(blocks.chunks, ranked.mapValues(lambda words: words[1] / words[0]), _sent)
+                scores = blocks.sum_by_word(sent, _received).mapValues(lambda total: (1 - DAMPING) + DAMPING * total)
+                ranked = strengths.join(scores, shards)
+            table = blocks.to_table(ranked.mapValues(np.column_stack), "rank")
+            strength, score = table["rank"][0].cast(strength_type), table["rank"][1]
+            return materialize(table.select("word", strength.alias("strength"), score.alias("score")), "word-scores")
+
+
+def _sent(edges: Chunk, score_per_weight: np.ndarray) -> np.ndarray:
+    """The part of its word's score that each edge carries."""
+    return edges.values * score_per_weight[edges.words[0::2]]
+
+
+def _received(edges: Chunk) -> np.ndarray:
+    """The edges' values, summed by neighbour."""
+    return edges._replace(words=edges.words[1::2]).sum_by_word(edges.values)
