@@ -9,12 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, message, rows_of
+from tests.support import batch_at, frame, message, rows_of
 from wordweir.operators import graphs, themes
 from wordweir.schemas import MESSAGE_ID, MESSAGES
 from wordweir.session import default_settings
+from wordweir.streaming import totals
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+# A thousand words, each of them four times in each of three batches.
+BACKLOG = [message(n, f"w{n % 1000:03d} " * 4, n // 1000 * 10) for n in range(3000)]
+ZERO = batch_at(0, 10)
 
 
 @pytest.fixture
@@ -115,3 +119,15 @@ def test_words_ranked_over_several_blocks_get_the_scores_of_plain_python(spark,
             scores[neighbour] += 0.85 * before[word] * weight / strengths[word]
     expected = [(word, strengths[word], pytest.approx(scores[word])) for word in sorted(scores)]
     assert rows_of(graphs.rank_words(weights, 3)) == expected
+
+
+def test_a_large_trigger_is_worked_out_in_tasks_of_bounded_size(spark, inbox, location, monkeypatch):
+    monkeypatch.setattr(totals, "COUNTS_PER_TASK", 200)
+    job = totals.RunningTotals(spark, f"{location}/saved", location, reports=[totals.LEADERBOARDS])
+    for partition in range(2):
+        inbox.deliver(*(item._replace(partition_id=partition) for item in BACKLOG))
+        job.run(inbox.stream())
+    written = spark.read.parquet(*job.tables.snapshot().folders(totals.CHANGES))
+    assert max(rows for _, rows in rows_of(written.groupBy("_metadata.file_path").count())) < 300
+    boards = [(ZERO + batch, n + 1, f"w{n:03d}", 8 * (batch + 1)) for batch in range(3) for n in range(10)]
+    assert rows_of(job.read(totals.LEADERBOARDS)) == boards

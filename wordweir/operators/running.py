@@ -19,13 +19,14 @@ from wordweir.session import broadcast_if_small
 _POWERS_OF_TEN = [10**exponent for exponent in range(1, 19)]
 
 
-def total_changes(counts: DataFrame) -> DataFrame:
+def total_changes(counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """For each topic, batch and word: what the batch ``added``, and the total before and after it.
 
     ``counts`` has each word's total in a row without a batch, and its counts in the newest batches. Those are
-    taken off the total one by one, so older batches are not needed.
+    taken off the total one by one, so older batches are not needed. ``partitions`` is how many tasks share the words.
     """
-    summed = reduce_by_key(counts.repartition("word", "topic"), ["topic", "batch_id", "word"], cnt=F.sum)
+    by_word = counts.repartition(partitions, "word", "topic") if partitions else counts.repartition("word", "topic")
+    summed = reduce_by_key(by_word, ["topic", "batch_id", "word"], cnt=F.sum)
     backwards = Window.partitionBy("word", "topic").orderBy(F.desc_nulls_first("batch_id"))
     signed = F.when(F.col("batch_id").isNull(), F.col("cnt")).otherwise(-F.col("cnt"))
     undone = summed.withColumn("before", F.sum(signed).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -158,3 +159,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores. A scan with more splits than cores is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The session's number of shuffle partitions, or else as many for every core as ``rows`` need."""
+    usual, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    return usual if rows <= usual * rows_per_task else cores * math.ceil(rows / (cores * rows_per_task))

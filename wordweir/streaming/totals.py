@@ -17,13 +17,16 @@ from wordweir.functions.text import split_words
 from wordweir.operators.counts import TOP_PLACES
 from wordweir.operators.keyed import among, newest_version, reduce_by_key, reducer, top_by_key
 from wordweir.operators.running import full_snapshots, leaderboards, threshold_crossings, total_changes
-from wordweir.session import alongside, cached
+from wordweir.session import alongside, cached, partitions_for
 from wordweir.sinks.preview import Show, show_boards
 from wordweir.sinks.tables import Table, Transaction
 from wordweir.streaming.job import LONG_INTERVAL
 from wordweir.streaming.outputs import Output
 from wordweir.streaming.stateful import StatefulJob
 
+# A stream's own partitions are fixed for life, so a large trigger's counts are dealt out to tasks of this size.
+COUNTS_PER_TASK = 500_000
+
 _WORD = ["topic", "word"]
 _BATCH = ["topic", "batch_id"]
 _BATCH_WORD = [*_BATCH, "word"]
@@ -46,12 +49,12 @@ CHANGES = Table(
 
 
 class Revision:
-    """What one trigger did to the totals.
+    """What one trigger, which ``emitted`` ``size`` rows, did to the totals.
 
     ``changes`` has its words' rows of ``CHANGES`` ``since`` its oldest batch, and ``replaced`` their rows before.
     """
 
-    def __init__(self, emitted: DataFrame, since: int, totals: Table, transaction: Transaction):
+    def __init__(self, emitted: DataFrame, size: int, since: int, totals: Table, transaction: Transaction):
         self.since = since
         self._emitted = emitted
         self._totals = totals
@@ -59,7 +62,12 @@ class Revision:
         self.is_first = not transaction.has(CHANGES)
         self.replaced = self.read(CHANGES, lambda rows: among(emitted.select(*_WORD))(rows.where(self.is_revised)))
         reopened = self.replaced.select(*_BATCH_WORD, F.col("added").alias("cnt"))
-        self.changes = transaction.append(CHANGES, total_changes(emitted.unionByName(reopened))).dropna(subset="word")
+        if not self.is_first and size > COUNTS_PER_TASK:
+            # A small trigger is spared this extra pass, since it must keep up with the clock.
+            size += reopened.count()
+        partitions = partitions_for(emitted.sparkSession, size, COUNTS_PER_TASK)
+        changes = total_changes(emitted.unionByName(reopened), partitions)
+        self.changes = transaction.append(CHANGES, changes).dropna(subset="word")
 
     @property
     def is_revised(self) -> Column:
@@ -202,10 +210,10 @@ class RunningTotals(StatefulJob):
         version = F.lit(transaction.version)
         with cached(emitted):
             # Filling the cache also commits the state, so one action does that before any two run at once.
-            since = emitted.agg(F.min("batch_id")).first()[0]
+            size, since = emitted.agg(F.count("*"), F.min("batch_id")).first()
             totals = emitted.where(F.col("batch_id").isNull()).withColumn("version", version)
             with alongside(self.spark, lambda: transaction.append(self._table, totals)):
-                revision, written = Revision(emitted, since, self._table, transaction), {}
+                revision, written = Revision(emitted, size, since, self._table, transaction), {}
             for report in self.reports:
                 written[report] = transaction.append(report.table, report.rows(revision).withColumn("version", version))
         transaction.commit()
