@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import batch_at, frame, message, rows_of
-from wordweir.operators import graphs, themes
+from wordweir.operators import graphs, running, themes
 from wordweir.schemas import MESSAGE_ID, MESSAGES
 from wordweir.session import default_settings
 from wordweir.streaming import totals
@@ -131,3 +131,14 @@ def test_a_large_trigger_is_worked_out_in_tasks_of_bounded_size(spark, inbox, lo
     assert max(rows for _, rows in rows_of(written.groupBy("_metadata.file_path").count())) < 300
     boards = [(ZERO + batch, n + 1, f"w{n:03d}", 8 * (batch + 1)) for batch in range(3) for n in range(10)]
     assert rows_of(job.read(totals.LEADERBOARDS)) == boards
+
+
+def test_the_shares_of_a_batch_raise_one_alert_without_a_hash_table_of_all_counts(spark, capsys):
+    shares = [(None, 112), (1, 4), (1, 4), (2, 1), (2, 50), (2, 50), (4, 2)]
+    schema = "topic STRING, word STRING, batch_id BIGINT, cnt BIGINT"
+    changes = running.total_changes(frame(spark, [("t", "a", *share) for share in shares], schema))
+    alerts = running.threshold_crossings(changes)
+    assert rows_of(changes) == [("t", 1, "a", 8, 1, 9), ("t", 2, "a", 101, 9, 110), ("t", 4, "a", 2, 110, 112)]
+    assert rows_of(alerts) == [("t", "a", 10, 2, 110), ("t", "a", 100, 2, 110)]
+    alerts.explain()
+    assert "HashAggregate" not in capsys.readouterr().out

@@ -26,12 +26,19 @@ def total_changes(counts: DataFrame, partitions: int | None = None) -> DataFrame
     taken off the total one by one, so older batches are not needed. ``partitions`` is how many tasks share the words.
     """
     by_word = counts.repartition(partitions, "word", "topic") if partitions else counts.repartition("word", "topic")
-    summed = reduce_by_key(by_word, ["topic", "batch_id", "word"], cnt=F.sum)
-    backwards = Window.partitionBy("word", "topic").orderBy(F.desc_nulls_first("batch_id"))
-    signed = F.when(F.col("batch_id").isNull(), F.col("cnt")).otherwise(-F.col("cnt"))
-    undone = summed.withColumn("before", F.sum(signed).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
-    return undone.where(F.col("batch_id").isNotNull()).selectExpr(
-        "topic", "batch_id", "word", "cnt AS added", "nullifzero(before) AS old_cnt", "before + cnt AS cnt"
+    batch = F.col("batch_id")
+    backwards = Window.partitionBy("word", "topic").orderBy(batch.desc_nulls_first())
+    signed = F.when(batch.isNull(), F.col("cnt")).otherwise(-F.col("cnt"))
+    # The sort brings a batch's shares together. Grouping them first would hold nearly every row twice more.
+    undone = by_word.withColumns(
+        {
+            "added": F.sum("cnt").over(backwards.rangeBetween(Window.currentRow, Window.currentRow)),
+            "before": F.sum(signed).over(backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+            "is_last_share": ~F.lead(batch).over(backwards).eqNullSafe(batch),
+        }
+    )
+    return undone.where(batch.isNotNull() & F.col("is_last_share")).selectExpr(
+        "topic", "batch_id", "word", "added", "nullifzero(before) AS old_cnt", "before + added AS cnt"
     )
 
 
