@@ -13,7 +13,7 @@ from tests.support import batch_at, frame, message, rows_of
 from wordweir.operators import graphs, running, themes
 from wordweir.schemas import MESSAGE_ID, MESSAGES
 from wordweir.session import default_settings
-from wordweir.streaming import totals
+from wordweir.streaming import stateful, totals
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
 # A thousand words, each of them four times in each of three batches.
@@ -142,3 +142,16 @@ def test_the_shares_of_a_batch_raise_one_alert_without_a_hash_table_of_all_count
     assert rows_of(alerts) == [("t", "a", 10, 2, 110), ("t", "a", 100, 2, 110)]
     alerts.explain()
     assert "HashAggregate" not in capsys.readouterr().out
+
+
+def test_a_large_first_backlog_gets_more_state_stores_and_keeps_them(spark, inbox, location, monkeypatch):
+    monkeypatch.setattr(stateful, "ROWS_PER_STORE", 300)
+    for messages in (BACKLOG, [message(3000, "w000", 30)]):
+        inbox.deliver(*messages)
+        job = totals.RunningTotals(spark, f"{location}/saved", location)
+        job.run(inbox.stream())
+    stores = spark.read.format("statestore").load(f"{location}/saved/state").groupBy("partition_id").count()
+    assert max(keys for _, keys in rows_of(stores)) < 150
+    changes = [(ZERO, 4, None, 4), (ZERO + 1, 4, 4, 8), (ZERO + 2, 4, 8, 12), (ZERO + 3, 1, 12, 13)]
+    assert rows_of(job.changes().where("word = 'w000'").drop("word")) == changes
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wordweir.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 200_000
 BROADCAST_ROW_BYTES = 512
 
@@ -163,5 +164,17 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """The session's number of shuffle partitions, or else as many for every core as ``rows`` need."""
-    usual, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    usual, cores = int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism
     return usual if rows <= usual * rows_per_task else cores * math.ceil(rows / (cores * rows_per_task))
+
+
+@contextmanager
+def enough_partitions(spark: SparkSession, rows: int, rows_per_task: int) -> Iterator[None]:
+    """Like ``default_settings`` for a shuffle partition per core, but with more of them where ``rows`` need more."""
+    with default_settings(spark, {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, partitions_for(spark, rows, rows_per_task))
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordweir.errors import ForeignLocationError
 from wordweir.operators.keyed import newest_version
-from wordweir.session import default_settings
+from wordweir.session import default_settings, enough_partitions
 from wordweir.sinks.tables import Table, TableSet, Transaction
 from wordweir.streaming.job import with_schedule
 from wordweir.streaming.outputs import FanOut, Output
@@ -33,6 +33,8 @@ STATE_SETTINGS = {
 }
 # How often the second stream looks for new sums. On the intake's own clock it would always just miss them.
 HANDOVER_SECONDS = 2
+# One task holds all the keys that a trigger changes in a store, so a large backlog of sums gets more stores.
+ROWS_PER_STORE = 4_000_000
 
 
 class StatefulJob(ABC):
@@ -93,8 +95,10 @@ class StatefulJob(ABC):
         contributions = self.spark.readStream.schema(self._feed.schema).parquet(folder)
         writer = self.track(contributions).writeStream.outputMode("update").foreachBatch(self._publish_once)
         writer = with_schedule(writer.option("checkpointLocation", self._state_checkpoint), HANDOVER_SECONDS, live)
-        a_store_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, STATE_SETTINGS | a_store_per_core):
+        # The first trigger fixes the number of stores for the life of the checkpoint.
+        has_stores = self.intake.tables.files.exists(f"{self._state_checkpoint}/state")
+        backlog = 0 if has_stores else self.spark.read.schema(self._feed.schema).parquet(folder).count()
+        with default_settings(self.spark, STATE_SETTINGS), enough_partitions(self.spark, backlog, ROWS_PER_STORE):
             return writer.start()
 
     def _publish_once(self, emitted: DataFrame, trigger: int) -> None:
